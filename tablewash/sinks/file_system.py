@@ -1,0 +1,47 @@
+"""Small bookkeeping files on the file system that holds a table."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+from tablewash.errors import LoadError
+
+
+def literal_glob(path: str) -> str:
+    """A glob that matches only this path; Spark reads every input path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class FileSystem:
+    """Spark's own Hadoop client, so that paths and credentials mean what they mean to Spark."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._client = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries, sorted."""
+        entries = self._client.globStatus(self._path(f"{literal_glob(folder)}/*"))
+        return [entry.getPath().getName() for entry in entries]
+
+    def last_match(self, glob: str) -> str | None:
+        """The matching path that sorts last, if any."""
+        entries = self._client.globStatus(self._path(glob))
+        return entries[-1].getPath().toString() if len(entries) else None
+
+    def read_text(self, path: str) -> str:
+        """A file's content."""
+        with closing(self._client.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that appears complete or not at all, and never replaces another."""
+        draft, final = self._path(f"{path}.{uuid.uuid4().hex}"), self._path(path)
+        with closing(self._client.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self._client.exists(final) or not self._client.rename(draft, final):
+            raise LoadError(f"another job has written {path}")
