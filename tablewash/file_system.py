@@ -1,4 +1,4 @@
-"""Small bookkeeping files on the file system that holds a table."""
+"""Listings and small bookkeeping files on the file system that holds a table."""
 
 from __future__ import annotations
 
@@ -23,6 +23,10 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._client = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def size_of(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._client.getContentSummary(self._path(path)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries, sorted."""
         entries = self._client.globStatus(self._path(f"{literal_glob(folder)}/*"))

@@ -13,24 +13,31 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.basics import once
 
+RECORD_TYPE = "map<string,variant>"
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # How Spark's name for a variant's type begins, for every JSON type except numbers.
 _KINDS = {"STR": "string", "ARR": "list", "OBJ": "object", "BOO": "boolean", "VOI": "null"}
 
 
-def parse_document(text: Column, data_type: str) -> Column:
-    """Text that is exactly one JSON value, as ``data_type``; null for any other text.
+def parse_object(text: Column) -> Column:
+    """Text that is exactly one JSON object, as a map of cells; null for any other text.
 
-    Spark's parser stops after the first value and ignores what follows it. Parsing the text as
-    the first of two list elements, the second being its checksum, proves that nothing follows.
+    A key written twice keeps its last value, in a session that accepts repeated keys.
     """
-    checksum = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.format_string(",%d]", checksum)))
-    return once(
-        pair,
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "bigint") == checksum,
-            F.try_variant_get(parsed, "$[0]", data_type),
-        ),
+
+    def last_wins(record: Column) -> Column:
+        is_plain = F.size(F.array_distinct(F.map_keys(record))) == F.size(record)
+        return F.when(is_plain, record).otherwise(F.try_parse_json(text).try_cast(RECORD_TYPE))
+
+    return _parse_whole(text, RECORD_TYPE, ('{"0":', "}"), last_wins)
+
+
+def parse_array(text: Column) -> Column:
+    """Text that is exactly one JSON array, as its elements' JSON texts; null for any other text."""
+    return _parse_whole(
+        text, "array<variant>", ("[", "]"), lambda found: F.transform(found, lambda e: F.to_json(e))
     )
 
 
@@ -54,14 +61,15 @@ def is_filled(cell: Column) -> Column:
 
 def string(cell: Column) -> Column:
     """The cell's text if it is a string, else null."""
-    return F.when(F.schema_of_variant(cell) == "STRING", cell.cast("string"))
+    # Every JSON value can be cast to text, but only a string can be cast to bytes.
+    return cell.try_cast("binary").cast("string")
 
 
 def texts(cell: Column) -> Column:
     """A string as one element, or a list's strings in order; null for any other cell."""
-    lone_string = F.when(F.schema_of_variant(cell) == "STRING", F.array(cell))
-    elements = F.coalesce(cell.try_cast("array<variant>"), lone_string)
-    return F.array_compact(F.transform(elements, string))
+    in_one_piece = F.split(string(cell), " ", limit=1)
+    listed = F.array_compact(cell.try_cast("array<binary>")).cast("array<string>")
+    return F.coalesce(in_one_piece, listed)
 
 
 def text(cell: Column) -> Column:
@@ -91,3 +99,23 @@ def identity(cell: Column) -> Column:
         )
 
     return once(F.schema_of_variant(cell), by_type)
+
+
+def _parse_whole(
+    text: Column, data_type: str, brackets: tuple[str, str], use: Callable[[Column], Column]
+) -> Column:
+    """Parse the text as ``data_type`` and ``use`` it, provided that nothing follows the value.
+
+    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
+    first of two list elements. The second holds its checksum and arrives only if the text ended.
+    """
+    checksum = F.xxhash64(text)
+    opening, closing = brackets
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{opening}"), checksum, F.lit(f"{closing}]"))
+
+    def checked(pair: Column) -> Column:
+        echo = F.get(pair, 1)
+        echo = F.get(echo, 0) if opening == "[" else echo["0"]
+        return F.when(echo.try_cast("bigint") == checksum, use(pair[0]))
+
+    return once(F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON), checked)

@@ -1,7 +1,8 @@
 """Amounts, dates and durations written in free text.
 
-Each parser reads the leftmost thing it recognises and never fails on the rest. The patterns are
-deliberately narrow; ``pattern_coverage`` and ``rows_unmatched`` show what they miss.
+Reading takes two steps: ``first_*`` finds the leftmost thing it recognises, or gives empty text,
+and ``*_value`` converts what was found. The patterns are narrow on purpose; ``pattern_coverage``
+and ``rows_unmatched`` show what they miss.
 """
 
 from __future__ import annotations
@@ -9,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewash.functions.basics import once
-from tablewash.functions.patterns import leftmost, matches, replace_all
+from tablewash.functions.patterns import leftmost, replace_all
 
 # Dollar amounts such as "$21.4 million" and "$1,234,567", the dashes of ranges, and footnote marks.
 AMOUNT_IN_WORDS = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
@@ -37,7 +37,9 @@ def upper_end(text: Column, dashes: str = HYPHEN) -> Column:
 
     A dash before a lower-case letter joins words, as in 're-release', and is left alone.
     """
-    return replace_all(text, rf"\$.*[{dashes}](?![a-z])", r"\$")
+    money_range = rf"\$.*[{dashes}](?![a-z])"
+    # If a line's first dollar sign starts no range, no later one does; trying them all is quadratic.
+    return replace_all(text, rf"(?m)^([^$\n]*+){money_range}", r"$1\$")
 
 
 def without_citations(text: Column) -> Column:
@@ -45,51 +47,45 @@ def without_citations(text: Column) -> Column:
     return replace_all(replace_all(text, CITATION, ""), CITATION, "")
 
 
-def dollars(text: Column, strict: bool = False) -> Column:
-    """The first dollar amount in the text, or null. Currencies are not converted.
+def first_amount(text: Column) -> Column:
+    """The first dollar amount as written. Any dollar sign counts; currencies are not converted."""
+    return leftmost(text, f"{AMOUNT_IN_WORDS}|{AMOUNT_IN_DIGITS}", ignore_case=True)
 
-    An amount that is not a number, such as ``$1.234.567``, is null, or an error if ``strict``.
-    """
-
-    def value(amount: Column) -> Column:
-        number = replace_all(amount, r"[^\d.]", "").try_cast("double")
-        scale = F.when(matches(amount, "[bB]"), 1e9).when(matches(amount, "[mM]"), 1e6)
-        return _where_found(amount, number * scale.otherwise(1.0), strict)
-
-    return once(leftmost(text, f"{AMOUNT_IN_WORDS}|{AMOUNT_IN_DIGITS}", ignore_case=True), value)
 
+def amount_value(found: Column, strict: bool = False) -> Column:
+    """An amount in dollars. One like ``$1.234.567`` is null, or an error if ``strict``."""
+    number = replace_all(found, r"[^\d.]", "").try_cast("double")
+    scale = F.when(found.rlike("[bB]"), 1e9).when(found.rlike("[mM]"), 1e6).otherwise(1.0)
+    return _where_found(found, number * scale, strict)
 
-def first_date(text: Column, strict: bool = False) -> Column:
-    """The first date in the text, or null. A missing month or day is 1.
 
-    Days below 10 fit neither full form, so ``July 4, 1990`` is read as the year 1990. An
-    impossible date is null, or an error if ``strict``.
-    """
+def first_date(text: Column) -> Column:
+    """The first date as written. Days below 10 fit no form, so ``July 4, 1990`` gives ``1990``."""
+    return leftmost(text, "|".join(DATE_FORMS))
 
-    def value(found: Column) -> Column:
-        month = F.array_position(F.split(F.lit(MONTHS), r"\|"), leftmost(found, MONTHS))
-        day = F.regexp_substr(found, F.lit(r"\d\d(?=,)"))
-        named = F.concat_ws("-", leftmost(found, r"\d{4}"), month, day)
-        numeric = replace_all(found, r"(\d{4}).(\d\d).(\d\d)", "$1-$2-$3")
-        iso = F.when(matches(found, r"\A\d"), numeric).otherwise(named)
-        in_year_zero = leftmost(found, r"\d{4}") == "0000"
-        return _where_found(found, F.when(~in_year_zero, iso.try_cast("date")), strict)
 
-    return once(leftmost(text, "|".join(DATE_FORMS)), value)
+def date_value(found: Column, strict: bool = False) -> Column:
+    """A date, with 1 for a missing month or day. An impossible one is null, or an error if ``strict``."""
+    year = leftmost(found, r"\d{4}")
+    month = F.array_position(F.split(F.lit(MONTHS), r"\|"), leftmost(found, MONTHS))
+    day = F.regexp_substr(found, F.lit(r"\d\d(?=,)"))
+    in_digits = replace_all(found, r"(\d{4}).(\d\d).(\d\d)", "$1-$2-$3")
+    iso = F.when(found.rlike(r"\A\d"), in_digits).otherwise(F.concat_ws("-", year, month, day))
+    return _where_found(found, F.when(year != "0000", iso.try_cast("date")), strict)
 
 
-def minutes(text: Column) -> Column:
-    """The first duration in the text, in minutes; 0 if the text has none, null for null."""
+def first_duration(text: Column) -> Column:
+    """The first duration as written."""
+    # A match can only start where a run of digits does; saying so keeps long runs linear.
+    return leftmost(text, rf"(?<!\d)(?:{DURATION})")
 
-    def value(found: Column) -> Column:
-        hours, past_the_hour, alone = (
-            F.concat(F.lit("0"), leftmost(found, DURATION, group)).cast("double")
-            for group in (1, 2, 3)
-        )
-        return hours * 60 + past_the_hour + alone
 
-    # A match can only start where a run of digits does; saying so keeps long runs linear.
-    return once(leftmost(text, rf"(?<!\d)(?:{DURATION})"), value)
+def duration_value(found: Column) -> Column:
+    """A duration in minutes; 0 if none was found."""
+    hours, past_the_hour, alone = (
+        F.concat(F.lit("0"), leftmost(found, DURATION, group)).cast("double") for group in (1, 2, 3)
+    )
+    return hours * 60 + past_the_hour + alone
 
 
 def _where_found(found: Column, value: Column, strict: bool) -> Column:

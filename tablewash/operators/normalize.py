@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,19 +46,21 @@ def normalize_money(
     df: DataFrame, col: str, out: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Read the first dollar amount in a text column, into ``out`` or in place."""
-    return df.withColumn(out or col, free_text.dollars(column(col), strict))
+    value = partial(free_text.amount_value, strict=strict)
+    return _read_first(df, col, out or col, free_text.first_amount, value)
 
 
 def normalize_dates(
     df: DataFrame, col: str, out: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Read the first date in a text column, into ``out`` or in place."""
-    return df.withColumn(out or col, free_text.first_date(column(col), strict))
+    value = partial(free_text.date_value, strict=strict)
+    return _read_first(df, col, out or col, free_text.first_date, value)
 
 
 def normalize_duration(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """Read the first duration in a text column as minutes, into ``out`` or in place."""
-    return df.withColumn(out or col, free_text.minutes(column(col)))
+    return _read_first(df, col, out or col, free_text.first_duration, free_text.duration_value)
 
 
 def to_flag(df: DataFrame, col: str, true_text: str = "True") -> DataFrame:
@@ -68,3 +71,14 @@ def to_flag(df: DataFrame, col: str, true_text: str = "True") -> DataFrame:
 def epoch_to_timestamp(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """Read epoch seconds as a UTC time without zone, into ``out`` or in place."""
     return df.withColumn(out or col, epoch_time(column(col)))
+
+
+def _read_first(
+    df: DataFrame,
+    col: str,
+    out: str,
+    find: Callable[[Column], Column],
+    convert: Callable[[Column], Column],
+) -> DataFrame:
+    # The match gets a column of its own, so that the long text is searched only once.
+    return df.withColumn(out, find(column(col))).withColumn(out, convert(column(out)))

@@ -17,7 +17,6 @@ from tablewash.functions import cells
 from tablewash.functions.basics import all_true, any_true, column, quoted
 
 RECORD = "rec"
-RECORD_TYPE = "map<string,variant>"
 MAX_COLUMNS = 10_000
 
 
@@ -32,10 +31,10 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 def parse_records(df: DataFrame, col: str = RECORD) -> DataFrame:
     """Parse a column of JSON text. Text that is not one JSON object gives a record without keys."""
     accept_repeated_keys(df.sparkSession)
-    no_keys = F.expr(f"CAST(map() AS {RECORD_TYPE})")
-    record = F.coalesce(cells.parse_document(column(col), RECORD_TYPE), no_keys)
-    # Filters are not pushed below a generator, so they cannot make Spark parse the text again.
-    return df.withColumn(col, F.explode(F.array(record)))
+    no_keys = F.expr(f"CAST(map() AS {cells.RECORD_TYPE})")
+    record = F.coalesce(cells.parse_object(column(col)), no_keys)
+    # A pushed-down filter would parse the text again, but filters stop at a generator.
+    return df.withColumn(col, record).withColumn(col, F.explode(F.array(column(col))))
 
 
 def has_keys(

@@ -10,7 +10,7 @@ from tablewash.sources.files import Delivery, files_in_folder, files_in_table
 from tablewash.sources.json_files import scan_json_records
 from tablewash.sources.numeric_csv import scan_csv_numeric
 from tablewash.sources.quoted_csv import scan_csv_raw
-from tablewash.sources.tables import load_table
+from tablewash.sources.tables import load_for_parsing
 
 READERS = {
     "wiki": scan_json_records,
@@ -29,7 +29,8 @@ def folder_delivery(spark: SparkSession, path: str, source: str) -> Delivery:
 
 def archived_delivery(spark: SparkSession, data_dir: str, source: str) -> Delivery:
     """The files of a source, from its archive table."""
-    return READERS[source](files_in_table(load_table(spark, data_dir, ARCHIVES[source])))
+    archive = load_for_parsing(spark, data_dir, ARCHIVES[source], "file_id")
+    return READERS[source](files_in_table(archive))
 
 
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

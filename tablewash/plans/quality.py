@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tablewash.operators import profiling, sketches
 from tablewash.operators.filters import drop_where
 from tablewash.operators.profiling import labelled_union
-from tablewash.operators.records import parse_records
 from tablewash.plans import catalogue, movies, wiki
 from tablewash.plans.ratings import load_ratings
 from tablewash.sources.tables import load_table
@@ -17,9 +16,9 @@ from tablewash.workspace import materialize
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and exact distinct values of every key and column of the three raw sources."""
-    scraped = load_table(spark, data_dir, "wiki_records")
+    n_records = load_table(spark, data_dir, "wiki_records").count()
     profiles = {
-        "wiki": profiling.record_cardinality_profile(parse_records(scraped), scraped.count()),
+        "wiki": profiling.record_cardinality_profile(wiki.load_records(spark, data_dir), n_records),
         "metadata": profiling.cardinality_profile(_catalogue_text(spark, data_dir)),
         "ratings": profiling.cardinality_profile(load_ratings(spark, data_dir)),
     }

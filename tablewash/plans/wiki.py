@@ -20,13 +20,13 @@ from tablewash.operators.records import RECORD
 from tablewash.plans import fields
 from tablewash.sinks.loading import write_replace_rows
 from tablewash.sinks.targets import Target, open_table
-from tablewash.sources.tables import load_table
+from tablewash.sources.tables import load_for_parsing
 from tablewash.workspace import materialize, small_table
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scraped records, parsed."""
-    return shaping.parse_records(load_table(spark, data_dir, "wiki_records"))
+    return shaping.parse_records(load_for_parsing(spark, data_dir, "wiki_records", "src_pos"))
 
 
 def cell(key: str) -> Column:

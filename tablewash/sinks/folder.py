@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewash.sinks.file_system import FileSystem, literal_glob
+from tablewash.file_system import FileSystem, literal_glob
 from tablewash.sinks.table import Table, write_counted
 
 

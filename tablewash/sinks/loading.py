@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewash.errors import LoadError
+from tablewash.file_system import literal_glob
 from tablewash.functions.basics import quoted
 from tablewash.operators.columns import rename_columns
-from tablewash.sinks.file_system import literal_glob
 from tablewash.sinks.folder import Batch, FolderTable
 from tablewash.sinks.table import Table
 from tablewash.sources.numeric_csv import scan_csv_typed

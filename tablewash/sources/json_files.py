@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions import cells
-from tablewash.functions.basics import once
 from tablewash.operators.records import accept_repeated_keys
 from tablewash.sources.files import WHOLE_FILE_BYTES, Delivery, RawFiles
 from tablewash.workspace import materialize
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def scan_json_records(files: RawFiles, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Delivery:
     """Read records as ``file_id``, ``pos`` (from 0) and ``rec``, the object as JSON text.
@@ -27,14 +24,14 @@ def scan_json_records(files: RawFiles, whole_file_bytes: int = WHOLE_FILE_BYTES)
     is_split = has_lines & (F.col("n_bytes") > whole_file_bytes)
 
     # A file that is no array becomes a single null record, which is then found to be no object.
-    elements = F.coalesce(_array_elements(body), F.array(F.lit(None)))
+    elements = F.coalesce(cells.parse_array(body), F.array(F.lit(None)))
     texts = F.when(has_lines, F.filter(F.split(body, "\n"), _has_content)).otherwise(elements)
     parsed = files.bodies.filter(~is_split).select("file_id", F.posexplode(texts).alias("pos", "rec"))
     parsed = parsed.withColumn("pos", F.col("pos").cast("bigint"))
     if files.has_any(is_split):
         parsed = parsed.unionByName(_numbered_lines(files.lines.filter(is_split)))
 
-    is_object = cells.parse_document(F.col("rec"), "struct<any_key:variant>").isNotNull()
+    is_object = cells.parse_object(F.col("rec")).isNotNull()
     first_bad = F.min(F.when(~is_object, F.col("pos")))
     findings = parsed.groupBy("file_id").agg(
         F.lit(True).alias("header_ok"),
@@ -48,22 +45,6 @@ def _has_content(line: Column) -> Column:
     return line.rlike(r"[^ \t\r]")
 
 
-def _array_elements(body: Column) -> Column:
-    """The elements of a JSON array as text; null unless the body is exactly one array.
-
-    As in ``cells.parse_document``, a checksum placed after the body proves that it ends there.
-    Elements are parsed one by one, so the size limit of a variant applies to each of them alone.
-    """
-    checksum = F.xxhash64(body)
-    wrapped = F.concat(F.lit("["), body, F.format_string(",[%d]]", checksum))
-
-    def elements(pair: Column) -> Column:
-        ends_there = F.get(F.get(pair, 1), 0).try_cast("bigint") == checksum
-        return F.when(ends_there, F.transform(pair[0], lambda element: F.to_json(element)))
-
-    return once(F.from_json(wrapped, "array<array<variant>>", _STANDARD_JSON), elements)
-
-
 def _numbered_lines(lines: DataFrame) -> DataFrame:
     """Number the non-blank lines of each file from the line counts of its blocks, unshuffled."""
     filled = lines.filter(_has_content(F.col("line")))

@@ -4,7 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.file_system import FileSystem
+
+# Less compressed text than this is not worth a task of its own.
+_MIN_TASK_BYTES = 256 * 1024
+
+# With this much per core, a table has enough row groups to keep all cores busy by itself.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder. A missing one is an error."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(_path(data_dir, name))
+
+
+def load_for_parsing(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """A table whose rows are costly to process, spread by a unique ``key`` if it is small.
+
+    A row group is read by one task, so a table with few of them would leave most cores idle.
+    Large tables are never shuffled here.
+    """
+    table, path = load_table(spark, data_dir, name), _path(data_dir, name)
+    size, cores = FileSystem(spark, path).size_of(path), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return table.repartition(tasks, key) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else table
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -16,6 +18,19 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    """A table's rows."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """Write rows as tables that have the schemas of the sample tables of the same names."""
+    for name, rows in tables.items():
+        schema = pq.read_schema(f"{sample_dir('sf0.001')}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def sql_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the Parquet tables in a folder."""
     with duckdb.connect() as connection:
