@@ -148,3 +148,6 @@ def _match_keys(films: DataFrame) -> DataFrame:
     return films.select("*", "content.*").selectExpr(
         *films.columns, f"explode(array_distinct(array_compact(flatten({per_title})))) AS match_key"
     )
+
+
+JOBS = (learn_record_links,)

@@ -128,3 +128,6 @@ def _conjugate_gradients(
         }
         state, last_size = state.withColumns(moved), size
     raise NotConvergedError(f"the offsets are not within {tolerance} after {max_steps} steps")
+
+
+JOBS = (adjusted_movie_scores, predict_feed_ratings)

@@ -100,3 +100,6 @@ def recommend_movies(
     recommended = recommend(history, *fit_tastes(history, n_tastes, steps), n)
     later = viewed_pairs(load_feed(spark, data_dir)).withColumn("hit", F.lit(True))
     return left_enrich(recommended, later, ["user_id", "movie_id"]).fillna(False, ["hit"])
+
+
+JOBS = (recommend_movies,)

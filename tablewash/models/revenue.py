@@ -65,3 +65,6 @@ def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     estimated = with_revenue_estimate(materialize(films), is_training="split = 'train'")
     return estimated.select("src_pos", "id", "revenue", "split", "estimate")
+
+
+JOBS = (estimate_missing_revenue,)

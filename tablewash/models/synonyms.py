@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions import cells
@@ -14,12 +14,12 @@ from tablewash.plans import wiki
 from tablewash.plans.fields import SYNONYMS
 from tablewash.workspace import materialize, small_table
 
-# Names and shared values each suggest a synonym. Unlike formats speak against one, and so does
-# occurring together, since a page has no reason to give a field twice.
-SCORE = (
-    "(1 - (1 - name_similarity) * (1 - 0.5 * value_overlap))"
-    " * shape_similarity * (1 - 0.25 * co_occurrence)"
-)
+# A key can show itself a synonym in two ways: its name is nearly the target's, or pages use it
+# instead of the target for the same sort of content. Alike content alone is not enough, since
+# the same people act, write and direct.
+_BY_NAME = "pow(name_similarity, 3) * (1 + shape_similarity) / 2"
+_BY_USE = "sqrt(avoidance) * shape_similarity * (1 - (1 - name_similarity) * (1 - value_overlap))"
+SCORE = f"1 - (1 - {_BY_NAME}) * (1 - {_BY_USE})"
 
 
 def compare_keys(records: DataFrame, established_share: float = 0.1) -> DataFrame:
@@ -31,26 +31,30 @@ def compare_keys(records: DataFrame, established_share: float = 0.1) -> DataFram
     - ``name_similarity``: how alike the letter triples of the two names are;
     - ``value_overlap``: the share of the key's strings that also occur under the target;
     - ``shape_similarity``: how alike the formats of their strings are;
-    - ``co_occurrence``: the share of the key's records that have the target too.
+    - ``avoidance``: how much rarer the target is in the key's records than in all, beyond chance.
     """
     strings = F.transform_values(RECORD, lambda _, cell: cells.texts(cell))
     records = materialize(records.select(strings.alias(RECORD)))
     usage = record_cells(records).groupBy("field").count()
-    targets = sorted(usage.filter(F.col("count") > established_share * records.count()).collect())
+    n_records = records.count()
+    targets = sorted(usage.filter(F.col("count") > established_share * n_records).collect())
     names = [target.field for target in targets]
 
     traits = materialize(_trait_shares(records))
     offered = traits.filter(F.col("field").isin(names)).selectExpr(
         "field AS target", "aspect", "trait", "share AS target_share"
     )
-    alike = "coalesce(sum(if(aspect = '{}', sqrt(share * target_share), NULL)), 0)"
+
+    def total(aspect: str, term: str) -> Column:
+        return F.expr(f"least(sum(if(aspect = '{aspect}', {term}, 0)), 1)")
+
     similarities = (
         join_null_safe(traits, offered, ["aspect", "trait"])
         .groupBy("field", "target")
         .agg(
-            F.expr(alike.format("name")).alias("name_similarity"),
-            F.expr("sum(if(aspect = 'value', share, 0)) AS value_overlap"),
-            F.expr(alike.format("shape")).alias("shape_similarity"),
+            total("name", "sqrt(share * target_share)").alias("name_similarity"),
+            total("value", "share").alias("value_overlap"),
+            total("shape", "sqrt(share * target_share)").alias("shape_similarity"),
         )
     )
     ranks = small_table(
@@ -59,8 +63,14 @@ def compare_keys(records: DataFrame, established_share: float = 0.1) -> DataFram
         "index int, target string, n_target bigint",
     )
     company = _co_occurrence(records, names).join(F.broadcast(ranks), "index")
-    rarer = company.filter("(n_records, field) < (n_target, target)").drop("index", "n_target")
-    return rarer.join(similarities, ["field", "target"])
+    expected = F.col("n_target") / n_records
+    chance = 3 * F.sqrt(expected * (1 - expected) / F.col("n_records"))
+    avoidance = F.greatest(1 - (F.col("co_occurrence") + chance) / expected, F.lit(0))
+    return (
+        company.filter("(n_records, field) < (n_target, target)")
+        .select("field", "target", "n_records", avoidance.alias("avoidance"))
+        .join(similarities, ["field", "target"])
+    )
 
 
 def suggest_key_synonyms(spark: SparkSession, data_dir: str, min_score: float = 0.3) -> DataFrame:
@@ -80,7 +90,7 @@ def suggest_key_synonyms(spark: SparkSession, data_dir: str, min_score: float =
         "name_similarity",
         "value_overlap",
         "shape_similarity",
-        "co_occurrence",
+        "avoidance",
         "score",
         "coalesce(array_contains(merged_with, target), false) AS in_rules",
     )
@@ -119,3 +129,6 @@ def _co_occurrence(records: DataFrame, targets: list[str]) -> DataFrame:
         .agg(F.count("*").alias("n_records"), F.expr(f"CAST(array({shares}) AS array<double>) shares"))
         .selectExpr("field", "n_records", "posexplode(shares) AS (index, co_occurrence)")
     )
+
+
+JOBS = (suggest_key_synonyms,)

@@ -81,3 +81,12 @@ def catalogue_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_head_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first and last ``n`` raw records in file order."""
     return head_tail(load_raw(spark, data_dir), n, order="src_pos")
+
+
+JOBS = (
+    clean_metadata,
+    catalogue_cast_failures,
+    corrupt_catalogue_rows,
+    catalogue_value_counts,
+    catalogue_head_tail,
+)

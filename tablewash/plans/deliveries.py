@@ -37,3 +37,6 @@ def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every archived file before a load: is it usable, and how many records does it hold?"""
     reports = {source: archived_delivery(spark, data_dir, source).report for source in READERS}
     return labelled_union(reports, "source")
+
+
+JOBS = (validate_source_files,)

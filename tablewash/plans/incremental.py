@@ -174,3 +174,12 @@ def catalogue_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed_updates(raw_updates: DataFrame) -> DataFrame:
     return filter_nulls(catalogue.typed_catalogue(raw_updates), "id")
+
+
+JOBS = (
+    append_ratings,
+    upsert_catalogue,
+    merge_latest_ratings,
+    update_rating_counts,
+    catalogue_field_changes,
+)

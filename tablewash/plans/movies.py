@@ -132,3 +132,6 @@ def exploration_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """``movies_with_ratings`` for analysts: budgets read past footnotes, absent counts left null."""
     movies = build_movies(spark, data_dir, skip_citations=True)
     return with_rating_counts(movies, load_ratings(spark, data_dir), zero_fill=False)
+
+
+JOBS = (match_sources, build_movies, movies_with_ratings, exploration_dataset)

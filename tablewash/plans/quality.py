@@ -95,3 +95,13 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catalogue_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.load_raw(spark, data_dir).drop("src_pos")
+
+
+JOBS = (
+    profile_sources,
+    approx_cardinality_profile,
+    approx_quartile_profile,
+    constant_columns,
+    stage_counts,
+    repeated_keys,
+)

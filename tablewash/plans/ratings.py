@@ -166,3 +166,17 @@ def approx_monthly_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """The films and viewers that hold at least ``share`` of the ratings: the keys that skew joins."""
     return heavy_values(load_ratings(spark, data_dir), ["movie_id", "user_id"], share)
+
+
+JOBS = (
+    convert_rating_times,
+    describe_ratings,
+    rating_histogram,
+    sample_ratings,
+    rating_group_counts,
+    pivot_found_ratings,
+    movie_rating_summary,
+    monthly_rating_counts,
+    approx_monthly_raters,
+    approx_heavy_keys,
+)

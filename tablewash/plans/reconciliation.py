@@ -202,3 +202,15 @@ def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_members",
         "n_imdb_ids",
     )
+
+
+JOBS = (
+    title_conflicts,
+    release_date_suspects,
+    compare_sources,
+    fill_provenance,
+    source_coverage,
+    orphan_ratings,
+    link_by_title_year,
+    film_identity_clusters,
+)

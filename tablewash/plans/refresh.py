@@ -148,3 +148,6 @@ def replace_catalogue_rows(
 
 def _in_source_order(records: DataFrame) -> DataFrame:
     return records.withColumn("src_pos", F.struct("file_id", "pos")).drop("file_id", "pos")
+
+
+JOBS = (refresh_database, load_movies_relational, replace_catalogue_rows)

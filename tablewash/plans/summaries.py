@@ -137,3 +137,12 @@ def _pooled_ratings() -> list[Column]:
         F.expr("coalesce(sum(n_ratings), 0) AS n_ratings"),
         F.expr("sum(stars) / sum(n_ratings) AS mean_rating"),
     ]
+
+
+JOBS = (
+    movie_credits,
+    director_summary,
+    genre_year_summary,
+    top_movies_per_year,
+    user_rating_profile,
+)

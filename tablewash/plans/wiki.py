@@ -244,3 +244,17 @@ def strip_budget_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _kept_keys(density: DataFrame) -> list[str]:
     # A kept key fills over a tenth of the records, so there are under ten per key of an average one.
     return sorted(row.field for row in density.filter("kept").collect())
+
+
+JOBS = (
+    clean_wiki,
+    screen_film_records,
+    merge_synonym_keys,
+    fold_alt_titles,
+    records_to_columns,
+    drop_sparse_columns,
+    parse_money,
+    parse_release_dates,
+    parse_running_times,
+    strip_budget_citations,
+)

@@ -122,3 +122,17 @@ def first_hyphenated_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def _texts(spark: SparkSession, data_dir: str, keys: Iterable[str]) -> DataFrame:
     texts = (cells.text(wiki.cell(key)).alias(key) for key in keys)
     return wiki.load_records(spark, data_dir).select("src_pos", *texts)
+
+
+JOBS = (
+    key_census,
+    key_drift,
+    language_value_counts,
+    pattern_coverage,
+    unmatched_values,
+    value_shapes,
+    non_string_cells,
+    records_with_field,
+    slice_records,
+    first_hyphenated_amount,
+)

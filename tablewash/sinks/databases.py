@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from tablewash.errors import LoadError
 from tablewash.operators.columns import nested_to_json
 from tablewash.sinks.table import Table, write_counted
+from tablewash.workspace import materialize
 
 # Rows per insert statement, and connections per load. Callers' options override these.
 JDBC_DEFAULTS = {"batchsize": "10000", "numPartitions": "16"}
@@ -85,8 +86,10 @@ class JdbcTable(Table):
 
     def _insert(self, df: DataFrame, mode: str) -> int:
         options = {**self._options, "dbtable": self.name, "truncate": "true"}
-        rows = self._conform(nested_to_json(df))
-        return write_counted(rows, lambda out: out.save(format="jdbc", mode=mode, **options))
+        # The rows are computed first, so that a fault in them cannot leave the table emptied.
+        rows = materialize(self._conform(nested_to_json(df)))
+        rows.write.save(format="jdbc", mode=mode, **options)
+        return rows.count()
 
 
 def _is_unknown_table(error: Py4JJavaError) -> bool:
