@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.basics import is_finite
 
-# The plain written form of each supported type.
+# The plain written form of each supported type, narrowest first.
 FORMS = {
     "bigint": r"[+-]?[0-9]+",
     "double": r"[+-]?(?:[0-9]++[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?",

@@ -3,7 +3,7 @@
 The offsets minimise the squared error plus ``penalty`` times their own squares. A viewer's best
 offset follows directly from the films' offsets, which leaves one linear system in the films. It
 is solved by preconditioned conjugate gradients. The system's matrix, which has an entry for every
-two films with a common viewer, is never built: multiplying by it is two joins over the ratings.
+two films with a common viewer, is never built: multiplying by it is one pass over the ratings.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.errors import NotConvergedError
-from tablewash.operators.joins import join_null_safe, left_enrich
+from tablewash.models.viewer_graph import viewer_graph
+from tablewash.operators.joins import left_enrich
 from tablewash.plans.fields import RATING_SCALE
 from tablewash.plans.ratings import in_range, load_feed, load_ratings
 from tablewash.workspace import materialize
@@ -40,39 +41,44 @@ def fit_offsets(
     ratings: DataFrame, penalty: float, tolerance: float, max_steps: int = 500
 ) -> Offsets:
     """Fit complete ratings, until no film's offset can be further than ``tolerance`` from its best."""
-    mean = ratings.agg(F.coalesce(F.avg("rating"), F.lit((LOWEST + HIGHEST) / 2))).first()[0]
-    rows = ratings.select("user_id", "movie_id", (F.col("rating") - mean).alias("excess"))
-    shrunk_count = F.count("*") + penalty
-
-    def per_viewer(movies: DataFrame, value: str, out: str) -> DataFrame:
-        joined = join_null_safe(rows, movies, ["movie_id"])
-        return joined.groupBy("user_id").agg((F.expr(f"sum({value})") / shrunk_count).alias(out))
-
-    def with_product(state: DataFrame) -> DataFrame:
-        """Add the matrix times ``direction``."""
-        pulls = per_viewer(state.select("movie_id", "direction"), "direction", "pull")
-        pulled = join_null_safe(rows, pulls, ["user_id"]).groupBy("movie_id")
-        product = F.expr("diagonal * direction - pull")
-        totals = pulled.agg(F.sum("pull").alias("pull"))
-        return state.join(totals, "movie_id").withColumn("product", product).drop("pull")
-
-    viewers = rows.groupBy("user_id").agg(
-        (F.sum("excess") / shrunk_count).alias("pull"), (penalty / shrunk_count).alias("slack")
-    )
-    state = (
-        join_null_safe(rows, viewers, ["user_id"])
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            (F.avg("excess") + mean).alias("raw_mean"),
-            shrunk_count.alias("diagonal"),
-            (F.sum("slack") + penalty).alias("row_sum"),
-            F.expr("sum(excess - pull) AS residual"),
+    pairs = materialize(
+        ratings.groupBy("user_id", "movie_id").agg(
+            F.count("*").alias("n"), F.sum("rating").alias("stars")
         )
     )
-    solved = _conjugate_gradients(materialize(state), with_product, tolerance, max_steps)
+    mean = pairs.selectExpr("sum(stars) / sum(n)").first()[0] or (LOWEST + HIGHEST) / 2
+    pairs = pairs.withColumn("excess", F.col("stars") - F.col("n") * mean).drop("stars")
+
+    # Each rating takes this share of whatever its viewer's offset has to make up for.
+    share = F.col("n") / (F.col("viewer_n") + penalty)
+
+    with viewer_graph(pairs) as graph:
+
+        def with_product(state: DataFrame) -> DataFrame:
+            """Add the ``product`` of the system's matrix and ``direction``."""
+            sums = {"viewer_n": "n", "pull": "n * direction"}
+            pulled = graph.with_viewer_sums(sums, state.select("movie_id", "direction"))
+            totals = pulled.groupBy("movie_id").agg(F.sum(share * F.col("pull")).alias("product"))
+            product = F.expr("diagonal * direction - product")
+            return state.drop("product").join(totals, "movie_id").withColumn("product", product)
+
+        system = (
+            graph.with_viewer_sums({"viewer_n": "n", "viewer_excess": "excess"})
+            .groupBy("movie_id")
+            .agg(
+                F.sum("n").alias("n_ratings"),
+                (F.sum("excess") / F.sum("n") + mean).alias("raw_mean"),
+                (F.sum("n") + penalty).alias("diagonal"),
+                ((F.sum(share) + 1) * penalty).alias("row_sum"),
+                F.sum(F.col("excess") - share * F.col("viewer_excess")).alias("residual"),
+            )
+        )
+        solved = _conjugate_gradients(materialize(system), with_product, tolerance, max_steps)
+
     movies = solved.selectExpr("movie_id", "n_ratings", "raw_mean", "solution AS movie_offset")
-    return Offsets(mean, movies, per_viewer(movies, "excess - movie_offset", "viewer_offset"))
+    viewer_offset = F.expr("sum(excess - n * movie_offset)") / (F.sum("n") + penalty)
+    viewers = pairs.join(movies, "movie_id").groupBy("user_id")
+    return Offsets(mean, movies, viewers.agg(viewer_offset.alias("viewer_offset")))
 
 
 def predict(model: Offsets, pairs: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.operators.joins import join_null_safe, left_enrich
+from tablewash.models.viewer_graph import viewer_graph
+from tablewash.operators.joins import left_enrich
 from tablewash.operators.windows import running_total, top_per_group
 from tablewash.plans.ratings import load_feed, load_ratings
 from tablewash.workspace import materialize
@@ -21,8 +22,12 @@ from tablewash.workspace import materialize
 # A film with this many viewers is judged half by their tastes and half by everyone's.
 _PRIOR_VIEWERS = 10
 
-# A ranking is searched for unrated films in pages, so that no row holds a whole history.
-_PAGE = 1024
+# The ranks that a viewer has rated are marked as bits, one 64-bit page of ranks per row.
+_PAGE = 64
+_RANK_BIT = f"shiftleft(1L, int((rank - 1) % {_PAGE}))"
+
+# Nearly all viewers look up the same first ranks, so this many pages per taste are broadcast.
+_HEAD_PAGES = 16
 
 
 def viewed_pairs(ratings: DataFrame) -> DataFrame:
@@ -31,39 +36,33 @@ def viewed_pairs(ratings: DataFrame) -> DataFrame:
 
 
 def fit_tastes(history: DataFrame, n_tastes: int, steps: int) -> tuple[DataFrame, DataFrame]:
-    """Each viewer's ``taste`` and ``n_rated``, and each film's ``appeal`` to every taste."""
+    """Fit the tastes to stored pairs of viewer and film, starting from a split at random.
+
+    Returns the pairs with their viewer's ``taste`` and ``n_rated``, and the films with their
+    ``appeal`` to every taste.
+    """
     tastes = range(n_tastes)
     assigned = history.selectExpr("*", f"int(pmod(xxhash64(user_id), {n_tastes})) AS taste")
-    for _ in range(steps):
-        tallies = ", ".join(f"count_if(taste = {taste})" for taste in tastes)
-        counts = materialize(
-            assigned.groupBy("movie_id").agg(F.expr(f"array({tallies}) AS fans"), F.expr("count(*) n"))
-        )
-        totals = counts.selectExpr(*(f"1 + coalesce(sum(fans[{t}]), 0)" for t in tastes)).first()
-        shares = [total / sum(totals) for total in totals]
-        appeal = F.zip_with(
-            "fans",
-            F.lit(shares),
-            lambda fans, share: (fans / share + _PRIOR_VIEWERS) / (1 + _PRIOR_VIEWERS / F.col("n")),
-        )
-        films = counts.select("movie_id", appeal.alias("appeal"))
-
-        logs = films.select("movie_id", F.transform("appeal", F.ln).alias("log_appeal"))
-        fits = ", ".join(f"sum(log_appeal[{t}]) + {math.log(shares[t])}D" for t in tastes)
-        viewers = (
-            join_null_safe(history, logs, ["movie_id"])
-            .groupBy("user_id")
-            .agg(F.expr(f"array({fits}) AS fit"), F.count("*").alias("n_rated"))
-            .selectExpr("user_id", "int(array_position(fit, array_max(fit))) - 1 AS taste", "n_rated")
-        )
-        assigned = join_null_safe(history, viewers, ["user_id"])
-    return materialize(viewers), films
-
-
-def recommend(history: DataFrame, viewers: DataFrame, films: DataFrame, n: int) -> DataFrame:
+    with viewer_graph(history) as graph:
+        for _ in range(steps):
+            films, shares = _appeal_to_tastes(assigned, tastes)
+            logs = films.selectExpr("movie_id", *(f"ln(appeal[{t}]) AS log_{t}" for t in tastes))
+            sums = {"n_rated": "1", **{f"fit_{t}": f"log_{t}" for t in tastes}}
+            fits = f"array({', '.join(f'fit_{t} + {math.log(shares[t])}D' for t in tastes)})"
+            assigned = graph.with_viewer_sums(sums, logs).selectExpr(
+                "user_id",
+                "movie_id",
+                f"int(array_position({fits}, array_max({fits}))) - 1 AS taste",
+                "n_rated",
+            )
+        return materialize(assigned), films
+
+
+def recommend(history: DataFrame, films: DataFrame, n: int) -> DataFrame:
     """Each viewer's ``n`` best unrated films: ``user_id``, ``place``, ``movie_id`` and ``score``.
 
-    The score is the chance that the film is the next one they rate, among those they have not.
+    The arguments are the results of ``fit_tastes``. The score is the chance that the film is the
+    next one they rate, among those they have not.
     """
     appeals = films.select("movie_id", F.posexplode("appeal").alias("taste", "appeal"))
     order = [F.desc("appeal"), "movie_id"]
@@ -71,23 +70,26 @@ def recommend(history: DataFrame, viewers: DataFrame, films: DataFrame, n: int)
     ranking = materialize(ranking.selectExpr("taste", "rank", "movie_id", "appeal / total AS chance"))
 
     # Someone who rated r films finds n unrated ones within the first r + n ranks.
-    viewers = viewers.selectExpr("user_id", "taste", f"n_rated + {n} AS depth")
-    rated = join_null_safe(join_null_safe(history, viewers, ["user_id"]), ranking, ["taste", "movie_id"])
-    taken = rated.groupBy("user_id", F.expr(f"(least(rank, depth) - 1) DIV {_PAGE} AS page")).agg(
-        F.expr("collect_list(if(rank <= depth, rank, NULL)) AS taken"), F.sum("chance").alias("spent")
+    rated = history.withColumn("depth", F.col("n_rated") + n).join(ranking, ["taste", "movie_id"])
+    page = F.expr(f"(least(rank, depth) - 1) DIV {_PAGE} AS page")
+    taken = materialize(
+        rated.groupBy("user_id", "taste", "depth", page).agg(
+            F.expr(f"bit_or(if(rank <= depth, {_RANK_BIT}, 0)) AS taken"),
+            F.sum("chance").alias("spent"),
+        )
     )
-    taken = materialize(taken)
+    viewers = taken.groupBy("user_id", "taste", "depth").agg(F.sum("spent").alias("spent"))
     pages = viewers.selectExpr("*", f"explode(sequence(0, (depth - 1) DIV {_PAGE})) AS page")
     on_page = f"sequence(page * {_PAGE} + 1, least((page + 1) * {_PAGE}, depth))"
-    free = left_enrich(pages, taken, ["user_id", "page"]).selectExpr(
-        "user_id",
-        "taste",
-        f"explode(slice(array_except({on_page}, coalesce(taken, array())), 1, {n})) AS rank",
+    free = (
+        pages.join(taken.select("user_id", "page", "taken"), ["user_id", "page"], "left")
+        .selectExpr("user_id", "taste", "spent", "taken", f"explode({on_page}) AS rank")
+        .filter(f"coalesce(taken, 0) & {_RANK_BIT} = 0")
     )
-
-    spent = taken.groupBy("user_id").agg(F.sum("spent").alias("spent"))
-    scored = join_null_safe(join_null_safe(free, ranking, ["taste", "rank"]), spent, ["user_id"])
-    scored = scored.selectExpr("user_id", "movie_id", "chance / greatest(1 - spent, chance) AS score")
+    in_head, keys = F.col("page") < _HEAD_PAGES, ["taste", "rank"]
+    head = F.broadcast(ranking.filter(F.col("rank") <= _HEAD_PAGES * _PAGE))
+    found = free.filter(in_head).join(head, keys).union(free.filter(~in_head).join(ranking, keys))
+    scored = found.selectExpr("user_id", "movie_id", "chance / greatest(1 - spent, chance) AS score")
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], n)
     return best.select("user_id", "place", "movie_id", "score")
 
@@ -97,9 +99,25 @@ def recommend_movies(
 ) -> DataFrame:
     """Recommend ``n`` films to every viewer of the history; ``hit`` says if the feed bears it out."""
     history = materialize(viewed_pairs(load_ratings(spark, data_dir)))
-    recommended = recommend(history, *fit_tastes(history, n_tastes, steps), n)
+    recommended = recommend(*fit_tastes(history, n_tastes, steps), n)
     later = viewed_pairs(load_feed(spark, data_dir)).withColumn("hit", F.lit(True))
     return left_enrich(recommended, later, ["user_id", "movie_id"]).fillna(False, ["hit"])
 
 
+def _appeal_to_tastes(assigned: DataFrame, tastes: range) -> tuple[DataFrame, list[float]]:
+    """The viewers that each film would have if all had one taste, and each taste's share of pairs."""
+    tallies = ", ".join(f"count_if(taste = {taste})" for taste in tastes)
+    counts = materialize(
+        assigned.groupBy("movie_id").agg(F.expr(f"array({tallies}) AS fans"), F.count("*").alias("n"))
+    )
+    totals = counts.selectExpr(*(f"1 + coalesce(sum(fans[{t}]), 0)" for t in tastes)).first()
+    shares = [total / sum(totals) for total in totals]
+    appeal = F.zip_with(
+        "fans",
+        F.lit(shares),
+        lambda fans, share: (fans / share + _PRIOR_VIEWERS) / (1 + _PRIOR_VIEWERS / F.col("n")),
+    )
+    return counts.select("movie_id", appeal.alias("appeal")), shares
+
+
 JOBS = (recommend_movies,)

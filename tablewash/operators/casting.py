@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewash.errors import ConversionError
 from tablewash.functions.basics import all_true, column
-from tablewash.functions.casts import converted, converts
+from tablewash.functions.casts import FORMS, converted, converts
 
 _PROBLEMS = {"bigint": "not_integer", "double": "not_number", "date": "not_date"}
 
@@ -67,6 +67,22 @@ def rows_inconvertible(
     return named.filter(F.size("failed_columns") > 0)
 
 
+def infer_types(df: DataFrame, min_share: float = 0.95) -> DataFrame:
+    """Per text column (``field``): how many filled cells convert to each type, and the likely one.
+
+    That is the narrowest type to which ``min_share`` of them convert, or else 'string'. A few
+    corrupt rows therefore do not make a numeric column text, as they do in schema inference.
+    """
+    texts = df.unpivot([], None, "field", "text")
+    counts = texts.groupBy("field").agg(
+        F.count("text").alias("n_filled"),
+        *(F.count_if(converts(F.col("text"), to)).alias(f"n_{to}") for to in FORMS),
+    )
+    enough = F.greatest(F.col("n_filled") * min_share, F.lit(1))
+    fitting = (F.when(F.col(f"n_{to}") >= enough, to) for to in FORMS)
+    return counts.withColumn("likely_type", F.coalesce(*fitting, F.lit("string")))
+
+
 def _passes(name: str, data_type: str, required: Collection[str]) -> Column:
     text = column(name)
     return F.when(text.isNull(), name not in required).otherwise(converts(text, data_type))

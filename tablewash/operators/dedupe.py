@@ -16,12 +16,12 @@ from tablewash.functions.basics import quoted
 
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row that is least in the ``order`` columns; null is lowest."""
-    return _pick(df, keys, order, "min_by")
+    return _pick(df, keys, order, "min")
 
 
 def dedupe_keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row that is greatest in the ``order`` columns; null is lowest."""
-    return _pick(df, keys, order, "max_by")
+    return _pick(df, keys, order, "max")
 
 
 def sum_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,6 +33,8 @@ def sum_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
     # One aggregate per column, not one for the whole row, lets Spark prune the unused ones.
     rank = f"struct({', '.join(map(quoted, order))})"
-    others = [quoted(name) for name in df.columns if name not in keys]
-    picks = [F.expr(f"{choose}({name}, {rank}) AS {name}") for name in others]
-    return df.groupBy(*map(quoted, keys)).agg(*picks).selectExpr(*map(quoted, df.columns))
+    others = [quoted(name) for name in df.columns if name not in (*keys, *order)]
+    picks = [f"{choose}_by({name}, {rank}) AS {name}" for name in others]
+    picks += [f"{choose}({rank}).{name} AS {name}" for name in map(quoted, order)]
+    picked = df.groupBy(*map(quoted, keys)).agg(*map(F.expr, picks))
+    return picked.selectExpr(*map(quoted, df.columns))

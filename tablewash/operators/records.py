@@ -136,12 +136,11 @@ def records_to_columns(
     others = [name for name in df.columns if name != col]
     if names is None:
         names = column_names(discover_keys(df, col), taken=others)
-    record = column(col)
     keys = F.lit(list(names)).cast("array<string>")
-    values = F.transform(keys, lambda key: cells.json_text(F.try_element_at(record, key)))
-    return df.withColumn(col, values).selectExpr(
+    texts = F.transform_values(column(col), lambda _, cell: cells.json_text(cell))
+    return df.withColumns({"_keys": keys, "_texts": texts}).selectExpr(
         *map(quoted, others),
-        *(f"{quoted(col)}[{index}] AS {quoted(name)}" for index, name in enumerate(names.values())),
+        *(f"_texts[_keys[{index}]] AS {quoted(name)}" for index, name in enumerate(names.values())),
     )
 
 

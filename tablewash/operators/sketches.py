@@ -18,24 +18,23 @@ from tablewash.operators.records import RECORD, record_cells
 _REGISTER_BITS = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate non-null values of any type into a sketch that can be merged with others."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+def distinct_sketch(number: Column) -> Column:
+    """Aggregate a column of integers or hashes into a sketch that can be merged with others."""
+    return F.hll_sketch_agg(number, _REGISTER_BITS)
 
 
 def approx_cardinality(df: DataFrame) -> DataFrame:
     """Per column (``field``): the exact ``n_filled`` and an estimate, ``approx_distinct``."""
-    lines = [
-        F.struct(F.lit(name).alias("field"), *_cardinality(F.expr(value)))
-        for name, value in zip(df.columns, present_values(df), strict=True)
-    ]
-    return _one_row_each(df, lines)
+    hashes = df.selectExpr(*map(_hashed, present_values(df))).toDF(*df.columns)
+    lines = [F.struct(F.lit(name).alias("field"), *_cardinality(name)) for name in df.columns]
+    return _one_row_each(hashes, lines)
 
 
 def approx_record_cardinality(df: DataFrame, col: str = RECORD) -> DataFrame:
     """``approx_cardinality`` with one row per key of free-form records."""
     values = record_cells(df.select(col), col).withColumn("cell", cells.identity(F.col("cell")))
-    return values.groupBy("field").agg(*_cardinality(F.col("cell")))
+    hashes = values.withColumn("cell", F.expr(_hashed("cell")))
+    return hashes.groupBy("field").agg(*_cardinality("cell"))
 
 
 def approx_quartiles(df: DataFrame, cols: Sequence[str], rank_error: float = 0.0002) -> DataFrame:
@@ -44,9 +43,12 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str], rank_error: float = 0.0
     A quartile's rank is off by at most ``rank_error`` times ``n``.
     """
 
-    def line(name: str) -> Column:
+    def finite(name: str) -> Column:
         number = column(name).cast("double")
-        value = F.when(is_finite(number), number)
+        return F.when(is_finite(number), number).alias(name)
+
+    def line(name: str) -> Column:
+        value = column(name)
         estimates = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(1 / rank_error))
         return F.struct(
             F.lit(name).alias("field"),
@@ -56,7 +58,7 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str], rank_error: float = 0.0
             F.max(value).alias("max"),
         )
 
-    return _one_row_each(df, [line(name) for name in cols])
+    return _one_row_each(df.select(*map(finite, cols)), [line(name) for name in cols])
 
 
 def heavy_values(df: DataFrame, cols: Sequence[str], share: float) -> DataFrame:
@@ -85,7 +87,13 @@ def heavy_values(df: DataFrame, cols: Sequence[str], share: float) -> DataFrame:
     )
 
 
-def _cardinality(value: Column) -> list[Column]:
+def _hashed(value: str) -> str:
+    # Done in a projection, where it is compiled; a sketch's own argument is only interpreted.
+    return f"if({value} IS NULL, NULL, xxhash64({value}))"
+
+
+def _cardinality(name: str) -> list[Column]:
+    value = column(name)
     estimate = F.hll_sketch_estimate(distinct_sketch(value))
     return [F.count(value).alias("n_filled"), estimate.alias("approx_distinct")]
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.operators.joins import join_null_safe
@@ -27,6 +27,11 @@ class _Slices(NamedTuple):
     was_cut: bool
 
 
+def group_limit(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is given."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
 def running_total(
     df: DataFrame,
     groups: Sequence[str],
@@ -96,10 +101,9 @@ def top_per_group(
 
 
 def _slice(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> _Slices:
-    limit = int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     rows = materialize(df.withColumn("_slice", F.lit(0)))
     sizes = rows.groupBy(*groups).agg(F.count("*").alias("_size"))
-    if sizes.filter(F.col("_size") > limit).isEmpty():
+    if sizes.filter(F.col("_size") > group_limit(df.sparkSession)).isEmpty():
         return _Slices(rows, was_cut=False)
     # Range boundaries come from a sample, so the slices are stored before anything reads them.
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())

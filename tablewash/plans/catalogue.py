@@ -11,17 +11,25 @@ from tablewash.operators.filters import filter_nulls, rows_outside_domain
 from tablewash.operators.normalize import to_flag
 from tablewash.operators.picking import head_tail
 from tablewash.operators.profiling import value_counts
-from tablewash.plans.fields import CATALOGUE_REQUIRED, CATALOGUE_TYPES
+from tablewash.operators.repair import rejoin_split_rows
+from tablewash.plans.fields import CATALOGUE_COLUMNS, CATALOGUE_REQUIRED, CATALOGUE_TYPES
 from tablewash.sinks.loading import write_replace_rows
 from tablewash.sinks.targets import Target, open_table
 from tablewash.sources.tables import load_table
 
+ADULT_FLAGS = ("True", "False")
+
 
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue as delivered: ``src_pos`` and 21 text columns."""
     return load_table(spark, data_dir, "movie_metadata")
 
 
+def load_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole records delivered later: ``update_id``, ``received_at`` and the same 21 columns."""
+    return load_table(spark, data_dir, "metadata_updates")
+
+
 def load_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed catalogue."""
     return typed_catalogue(load_raw(spark, data_dir))
@@ -69,7 +77,28 @@ def catalogue_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrupt_catalogue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose adult flag is neither 'True' nor 'False', the sign of a broken record."""
-    return rows_outside_domain(load_raw(spark, data_dir), "adult", ["True", "False"])
+    return rows_outside_domain(load_raw(spark, data_dir), "adult", ADULT_FLAGS)
+
+
+def repair_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a line break in their overview cut in two, put back together.
+
+    Left alone, the first half loads without title, date or revenue, and the second is dropped.
+    """
+    starts_record = F.col("adult").isin(*ADULT_FLAGS)
+    raw = load_raw(spark, data_dir)
+    return rejoin_split_rows(raw, CATALOGUE_COLUMNS, "overview", "src_pos", starts_record)
+
+
+def salvage_catalogue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined rows, typed as far as they can be: their ``failed_columns`` are null."""
+    salvaged = casting.cast_lenient(quarantined_rows(load_raw(spark, data_dir)), CATALOGUE_TYPES)
+    return to_flag(salvaged, "video").drop("adult")
+
+
+def infer_catalogue_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each raw column's text suggests, to check the declared types against."""
+    return casting.infer_types(load_raw(spark, data_dir).drop("src_pos"))
 
 
 def catalogue_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +116,9 @@ JOBS = (
     clean_metadata,
     catalogue_cast_failures,
     corrupt_catalogue_rows,
+    repair_split_records,
+    salvage_catalogue_rows,
+    infer_catalogue_types,
     catalogue_value_counts,
     catalogue_head_tail,
 )

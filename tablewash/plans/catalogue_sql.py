@@ -1,6 +1,6 @@
 """The jobs of ``catalogue`` in DuckDB's SQL."""
 
-from tablewash.plans.fields import CATALOGUE_TYPES
+from tablewash.plans.fields import CATALOGUE_COLUMNS, CATALOGUE_TYPES
 
 _FORMS = {
     "bigint": r"[+-]?\d+",
@@ -23,13 +23,14 @@ def _fails(name: str) -> str:
     return failure if name == "budget" else f"({name} IS NOT NULL AND {failure})"
 
 
+_ANY_FAILS = " OR ".join(map(_fails, CATALOGUE_TYPES))
+_CASTS = ", ".join(f"{converted(name, to)} AS {name}" for name, to in CATALOGUE_TYPES.items())
+_TYPED = f"* EXCLUDE (adult) REPLACE ({_CASTS}, video IS NOT DISTINCT FROM 'True' AS video)"
+
+
 def typed_rows(source: str) -> str:
     """A query for the typed, non-adult rows of a relation with the catalogue's columns."""
-    casts = ", ".join(f"{converted(name, to)} AS {name}" for name, to in CATALOGUE_TYPES.items())
-    return f"""
-    SELECT * EXCLUDE (adult) REPLACE ({casts}, video IS NOT DISTINCT FROM 'True' AS video)
-    FROM (FROM {source} WHERE adult = 'False' AND NOT ({" OR ".join(map(_fails, CATALOGUE_TYPES))}))
-    """
+    return f"SELECT {_TYPED} FROM (FROM {source} WHERE adult = 'False' AND NOT ({_ANY_FAILS}))"
 
 
 CLEAN_METADATA = typed_rows("movie_metadata")
@@ -51,6 +52,36 @@ CORRUPT_CATALOGUE_ROWS = """
 SELECT * FROM movie_metadata WHERE adult IS NULL OR adult NOT IN ('True', 'False')
 """
 
+_CUT = CATALOGUE_COLUMNS.index("overview")
+_BEFORE, _AFTER = CATALOGUE_COLUMNS[:_CUT], CATALOGUE_COLUMNS[_CUT + 1 :]
+
+REPAIR_SPLIT_RECORDS = f"""
+SELECT a.src_pos, b.src_pos AS second_pos, {", ".join(f"a.{name}" for name in _BEFORE)},
+       concat_ws(chr(10), a.overview, b.adult) AS overview,
+       {", ".join(f"b.{held} AS {name}" for held, name in zip(CATALOGUE_COLUMNS[1:], _AFTER))}
+FROM movie_metadata b ASOF JOIN movie_metadata a ON b.src_pos > a.src_pos
+WHERE a.adult IN ('True', 'False') AND coalesce(b.adult, '') NOT IN ('True', 'False')
+  AND coalesce({", ".join(f"a.{name}" for name in _AFTER)}) IS NULL
+  AND coalesce({", ".join(f"b.{name}" for name in CATALOGUE_COLUMNS[-_CUT:])}) IS NULL
+"""
+
+_FAILED = ", ".join(f"if({_fails(name)}, '{name}', NULL)" for name in CATALOGUE_TYPES)
+
+SALVAGE_CATALOGUE_ROWS = f"""
+SELECT {_TYPED}
+FROM (SELECT *, [name FOR name IN [{_FAILED}] IF name IS NOT NULL] AS failed_columns
+      FROM movie_metadata WHERE adult = 'False' AND ({_ANY_FAILS}))
+"""
+
+INFER_CATALOGUE_TYPES = f"""
+SELECT field, count(text) AS n_filled,
+       {", ".join(f"count({converted('text', to)}) AS n_{to}" for to in _FORMS)},
+       CASE {" ".join(f"WHEN n_{to} >= greatest(0.95 * n_filled, 1) THEN '{to}'" for to in _FORMS)}
+            ELSE 'string' END AS likely_type
+FROM movie_metadata UNPIVOT INCLUDE NULLS (text FOR field IN ({", ".join(CATALOGUE_COLUMNS)}))
+GROUP BY field
+"""
+
 CATALOGUE_VALUE_COUNTS = """
 SELECT field,
        row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, value NULLS LAST) AS place,

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewash.functions import cells
+from tablewash.operators.columns import rename_columns
 from tablewash.operators.profiling import labelled_union
-from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA
+from tablewash.operators.records import RECORD, parse_records
+from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES
 from tablewash.sources.files import Delivery, files_in_folder, files_in_table
 from tablewash.sources.json_files import scan_json_records
 from tablewash.sources.numeric_csv import scan_csv_numeric
@@ -33,6 +37,26 @@ def archived_delivery(spark: SparkSession, data_dir: str, source: str) -> Delive
     return READERS[source](files_in_table(archive))
 
 
+def read_wiki_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """An index of the JSON files at a path: each record's place, sorted keys and title."""
+    return parse_records(folder_delivery(spark, path, "wiki").records(strict)).select(
+        "file_id",
+        "pos",
+        F.sort_array(F.map_keys(RECORD)).alias("field_names"),
+        cells.string(F.col(RECORD)["title"]).alias("title"),
+    )
+
+
+def read_metadata_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """The records of the catalogue files at a path, each with its place and 21 text fields."""
+    return folder_delivery(spark, path, "metadata").records(strict)
+
+
+def read_rating_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """The typed rows of the ratings files at a path, each with its file."""
+    return rename_columns(folder_delivery(spark, path, "ratings").records(strict), RATING_RENAMES)
+
+
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every archived file before a load: is it usable, and how many records does it hold?"""
     reports = {source: archived_delivery(spark, data_dir, source).report for source in READERS}

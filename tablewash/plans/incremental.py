@@ -1,6 +1,8 @@
 """Keep loaded tables up to date from later deliveries, instead of reloading everything.
 
-The jobs offer their last delivery twice, as a scheduler does after a stop. It counts once.
+The three table classes are what a daily schedule calls: ``load`` once, then ``merge`` for each
+delivery. The jobs below take them through that life cycle in one run, and offer the last delivery
+twice, as a scheduler does after a stop.
 """
 
 from __future__ import annotations
@@ -15,23 +17,100 @@ from tablewash.errors import SchemaMismatchError
 from tablewash.operators.columns import fill_nulls
 from tablewash.operators.dedupe import dedupe_keep_last, sum_by_key
 from tablewash.operators.filters import filter_nulls
+from tablewash.operators.windows import with_previous
 from tablewash.plans import catalogue
-from tablewash.plans.fields import COUNT_COLUMNS, RATING_COLUMNS
+from tablewash.plans.fields import CATALOGUE_COLUMNS, COUNT_COLUMNS, RATING_COLUMNS
 from tablewash.plans.ratings import is_countable, load_feed, load_ratings, rating_counts
-from tablewash.operators.windows import with_previous
 from tablewash.sinks.folder import Batch
 from tablewash.sinks.loading import write_append
 from tablewash.sinks.merging import MergedTable
 from tablewash.sinks.table import Table
 from tablewash.sinks.targets import Target, folder_table, open_table
-from tablewash.sources.tables import load_table
 from tablewash.workspace import small_table
 
 # The catalogue fields whose changes are worth a line in the change log.
 TRACKED_FIELDS = ("imdb_id", "title", "tagline", "release_date", "runtime", "budget", "revenue")
 
-# A viewer's current rating of a film is their latest; within one second, their highest.
-keep_current_rating = partial(dedupe_keep_last, order=["rated_at", "rating"])
+
+class CurrentCatalogue:
+    """The table ``catalogue``: the most recently delivered sound row of each catalogue number.
+
+    Adult, broken and numberless records never change it. Deliveries may come in any order and
+    more than once, because every row keeps the time and number of its delivery.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None) -> None:
+        self.rows = MergedTable(folder_table(spark, folder, "catalogue"), ["id"], self._keep_latest)
+
+    def load(self, raw: DataFrame) -> None:
+        """Start afresh from a raw catalogue export."""
+        initial = catalogue.first_per_id(catalogue.typed_catalogue(raw)).drop("src_pos")
+        undelivered = ["CAST(NULL AS timestamp_ntz) AS received_at", "bigint(NULL) AS update_id"]
+        self.rows.load(initial.selectExpr("*", *undelivered, "true AS was_loaded"))
+
+    def merge(self, raw_updates: DataFrame) -> None:
+        """Merge whole raw records, each with its ``received_at`` and ``update_id``."""
+        self.rows.merge(_typed_updates(raw_updates).withColumn("was_loaded", F.lit(False)))
+
+    def read(self) -> DataFrame:
+        """The typed rows, their ``origin`` ('initial', 'updated', 'inserted') and ``update_id``."""
+        origin = "if(update_id IS NULL, 'initial', if(was_loaded, 'updated', 'inserted')) AS origin"
+        columns = [name for name in CATALOGUE_COLUMNS if name != "adult"]
+        return self.rows.read().selectExpr(*columns, origin, "update_id")
+
+    @staticmethod
+    def _keep_latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        latest = [
+            F.expr(f"max_by({name}, struct(received_at, update_id)) AS {name}")
+            for name in versions.columns
+            if name not in (*keys, "was_loaded")
+        ]
+        return versions.groupBy(*keys).agg(*latest, F.max("was_loaded").alias("was_loaded"))
+
+
+class CurrentRatings:
+    """The table ``current_ratings``: each viewer's latest rating of each film.
+
+    The time of rating decides, not that of arrival, so an old rating that comes late loses and a
+    repeated delivery changes nothing. Within one second the higher rating wins.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None) -> None:
+        keep_latest = partial(dedupe_keep_last, order=["rated_at", "rating"])
+        table = folder_table(spark, folder, "current_ratings")
+        self.rows = MergedTable(table, ["user_id", "movie_id"], keep_latest)
+
+    def load(self, ratings: DataFrame) -> None:
+        """Start afresh from the rating history."""
+        self.rows.load(self._usable(ratings))
+
+    def merge(self, ratings: DataFrame) -> None:
+        """Merge a delivery."""
+        self.rows.merge(self._usable(ratings))
+
+    @staticmethod
+    def _usable(ratings: DataFrame) -> DataFrame:
+        return ratings.select(*RATING_COLUMNS).dropna(subset=["user_id", "movie_id", "rating"])
+
+
+class RatingCounts:
+    """The table ``rating_counts``: each film's number of ratings per scale value."""
+
+    def __init__(self, spark: SparkSession, folder: str | None) -> None:
+        table = folder_table(spark, folder, "rating_counts")
+        self.rows = MergedTable(table, ["movie_id"], sum_by_key)
+
+    def load(self, ratings: DataFrame) -> None:
+        """Start afresh by counting the rating history."""
+        self.rows.load(self._counts(ratings))
+
+    def merge(self, ratings: DataFrame, batch: Batch) -> None:
+        """Add a delivery. It must be named, because adding it twice would count it twice."""
+        self.rows.merge(self._counts(ratings), batch)
+
+    @staticmethod
+    def _counts(ratings: DataFrame) -> DataFrame:
+        return fill_nulls(rating_counts(ratings.filter(is_countable())), COUNT_COLUMNS)
 
 
 def monthly_batches(deliveries: DataFrame) -> list[tuple[DataFrame, Batch]]:
@@ -40,13 +119,13 @@ def monthly_batches(deliveries: DataFrame) -> list[tuple[DataFrame, Batch]]:
     A batch is named after its month, so offer a month to a table only once it is complete.
     """
     received = F.col("received_at")
-    months = sorted(deliveries.select(F.trunc(received, "month").cast("string")).distinct().collect())
+    months = deliveries.select(F.trunc(received, "month").cast("string")).distinct().collect()
 
     def during(month: str) -> DataFrame:
         start = F.lit(month).cast("date")
         return deliveries.filter((received >= start) & (received < F.add_months(start, 1)))
 
-    return [(during(month), Batch(month)) for (month,) in months]
+    return [(during(month), Batch(month)) for (month,) in sorted(months)]
 
 
 def append_deliveries(table: Table, deliveries: Sequence[DataFrame]) -> DataFrame:
@@ -62,87 +141,52 @@ def append_deliveries(table: Table, deliveries: Sequence[DataFrame]) -> DataFram
             outcome, offered_rows = "refused", delivery.count()
         stored = table.read().agg(F.count("*"), F.count_distinct("movie_id")).first()
         lines.append((attempt, outcome, offered_rows, *stored))
-    return small_table(
-        table.spark,
-        lines,
-        "attempt int, outcome string, offered_rows bigint, stored_rows bigint, stored_movies bigint",
-    )
+    schema = "attempt int, outcome string, offered_rows long, stored_rows long, stored_movies long"
+    return small_table(table.spark, lines, schema)
 
 
 def append_ratings(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Append the history and the feed's ratings to ``ratings``; the feed as delivered is refused."""
+    """Append the history and the feed's ratings to ``ratings``; the whole feed rows are refused."""
     feed = load_feed(spark, data_dir)
     deliveries = [load_ratings(spark, data_dir), feed.select(*RATING_COLUMNS), feed]
     return append_deliveries(open_table(spark, target, "ratings"), deliveries)
 
 
-def keep_latest_version(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each film's most recently delivered row, remembering whether the initial load had the film."""
-    latest = [
-        F.expr(f"max_by({name}, struct(received_at, update_id)) AS {name}")
-        for name in versions.columns
-        if name not in (*keys, "in_initial_load")
-    ]
-    return versions.groupBy(*keys).agg(*latest, F.max("in_initial_load").alias("in_initial_load"))
-
-
 def upsert_catalogue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep ``catalogue`` at one current row per id, merging the updates month by month.
-
-    An update replaces the whole row. Adult, broken and numberless records never change the table.
-    ``origin`` says whether a row is still 'initial', was 'updated' or was 'inserted'.
-    """
-    table = MergedTable(folder_table(spark, folder, "catalogue"), ["id"], keep_latest_version)
-    initial = catalogue.first_per_id(catalogue.load_catalogue(spark, data_dir)).drop("src_pos")
-    updates = _typed_updates(load_table(spark, data_dir, "metadata_updates"))
-    no_delivery = {
-        name: F.lit(None).cast(updates.schema[name].dataType) for name in ("received_at", "update_id")
-    }
-    table.load(initial.withColumns({**no_delivery, "in_initial_load": F.lit(True)}))
-
-    batches = monthly_batches(updates.withColumn("in_initial_load", F.lit(False)))
-    for rows, batch in batches + batches[-1:]:
-        table.merge(rows, batch)
-    table.compact()
-    origin = (
-        F.when(F.col("update_id").isNull(), "initial")
-        .when(F.col("in_initial_load"), "updated")
-        .otherwise("inserted")
-    )
-    return table.read().select(*initial.columns, origin.alias("origin"), "update_id")
-
-
-def merge_latest_ratings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep ``current_ratings`` at one row per viewer and film, merging the feed into the history.
-
-    The time of rating decides, not that of arrival, so an old rating that comes late loses.
-    """
-    keys = ["user_id", "movie_id"]
-    table = MergedTable(folder_table(spark, folder, "current_ratings"), keys, keep_current_rating)
-    history, feed = (
-        ratings.select(*RATING_COLUMNS).dropna(subset=[*keys, "rating"])
-        for ratings in (load_ratings(spark, data_dir), load_feed(spark, data_dir))
-    )
-    table.load(history)
-    for _ in range(2):
-        table.merge(feed, Batch("rating_feed"))
-    table.compact()
+    """Load ``catalogue``, merge the earlier and the later half of the updates, and return it."""
+    table, updates = CurrentCatalogue(spark, folder), catalogue.load_updates(spark, data_dir)
+    table.load(catalogue.load_raw(spark, data_dir))
+    middle = updates.agg(F.percentile_approx("received_at", 0.5).cast("string")).first()[0]
+    is_later = F.col("received_at") > middle
+    for half in (~is_later, is_later, is_later):
+        table.merge(updates.filter(half))
+    table.rows.compact()
     return table.read()
 
 
-def update_rating_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep ``rating_counts`` current by adding each month of the feed, never recounting the history."""
-
-    def counts(ratings: DataFrame) -> DataFrame:
-        return fill_nulls(rating_counts(ratings.filter(is_countable())), COUNT_COLUMNS)
-
-    table = MergedTable(folder_table(spark, folder, "rating_counts"), ["movie_id"], sum_by_key)
-    table.load(counts(load_ratings(spark, data_dir)))
+def merge_latest_ratings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Load ``current_ratings`` from the history, merge the feed into it, and return it."""
+    table, feed = CurrentRatings(spark, folder), load_feed(spark, data_dir)
+    table.load(load_ratings(spark, data_dir))
+    for delivery in (feed, feed):
+        table.merge(delivery)
+    table.rows.compact()
+    return table.rows.read()
+
+
+def update_rating_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Load ``rating_counts`` from the history, add the feed month by month, and return it."""
+    table = RatingCounts(spark, folder)
+    table.load(load_ratings(spark, data_dir))
     batches = monthly_batches(load_feed(spark, data_dir))
     for rows, batch in batches + batches[-1:]:
-        table.merge(counts(rows), batch)
-    table.compact()
-    return table.read()
+        table.merge(rows, batch)
+    table.rows.compact()
+    return table.rows.read()
 
 
 def catalogue_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +195,10 @@ def catalogue_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Fields are compared by typed value, so '103' to '103.0' is no change, and shown as delivered.
     """
     tracked = F.struct(*TRACKED_FIELDS)
-    initial = catalogue.typed_catalogue(catalogue.load_raw(spark, data_dir).withColumn("raw", tracked))
-    updates = load_table(spark, data_dir, "metadata_updates").withColumn("raw", tracked)
-    versions = catalogue.first_per_id(initial).unionByName(
-        _typed_updates(updates), allowMissingColumns=True
-    )
-    versions = versions.select(
+    raw = catalogue.load_raw(spark, data_dir).withColumn("raw", tracked)
+    updates = _typed_updates(catalogue.load_updates(spark, data_dir).withColumn("raw", tracked))
+    initial = catalogue.first_per_id(catalogue.typed_catalogue(raw))
+    versions = initial.unionByName(updates, allowMissingColumns=True).select(
         "id", "received_at", "update_id", F.struct("raw", tracked.alias("typed")).alias("new")
     )
     steps = with_previous(versions, ["id"], ["received_at", "update_id"], "new", out="old")
@@ -164,12 +206,9 @@ def catalogue_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         f"'{name}', old.raw.{name}, new.raw.{name}, old.typed.{name} <=> new.typed.{name}"
         for name in TRACKED_FIELDS
     )
-    return (
-        filter_nulls(steps, "old")
-        .selectExpr("*", f"stack({len(TRACKED_FIELDS)}, {changes}) AS (field, old_text, new_text, same)")
-        .filter("NOT same")
-        .select("update_id", "field", "id", "received_at", "old_text", "new_text")
-    )
+    per_field = f"stack({len(TRACKED_FIELDS)}, {changes}) AS (field, old_text, new_text, same)"
+    changed = filter_nulls(steps, "old").selectExpr("*", per_field).filter("NOT same")
+    return changed.select("update_id", "field", "id", "received_at", "old_text", "new_text")
 
 
 def _typed_updates(raw_updates: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.cardinality_profile(table).select("field", "n_values", "top_count", "is_constant")
 
 
+def matched_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls in each competing column of the matched films, to see which source is fuller."""
+    return profiling.null_profile(movies.match_sources(spark, data_dir))
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows left after each filter, the deduplication and the join, to see where data is lost."""
     records = wiki.with_imdb_id(wiki.load_records(spark, data_dir))
@@ -102,6 +107,7 @@ JOBS = (
     approx_cardinality_profile,
     approx_quartile_profile,
     constant_columns,
+    matched_null_profile,
     stage_counts,
     repeated_keys,
 )

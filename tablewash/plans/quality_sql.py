@@ -45,6 +45,12 @@ WITH movies AS MATERIALIZED (
 SELECT *, n_values = 1 AS is_constant FROM ({_VALUE_COUNTS})
 """
 
+MATCHED_NULL_PROFILE = f"""
+SELECT field, n_rows, n_rows - n_filled AS n_null, n_filled, n_filled = 0 AS all_null
+FROM (UNPIVOT (SELECT count(*) AS n_rows, count(COLUMNS(*)) FROM ({MATCH_SOURCES}))
+      ON COLUMNS(* EXCLUDE (n_rows)) INTO NAME field VALUE n_filled)
+"""
+
 STAGE_COUNTS = f"""
 WITH screened AS ({SCREEN_FILM_RECORDS}), counts(step, stage, n_rows) AS (
     SELECT 1, 'wiki_raw', count(*) FROM screened

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.basics import differs, holds, is_blank
+from tablewash.functions.patterns import trim_space
 from tablewash.functions.titles import title_key
 from tablewash.operators import distributions
 from tablewash.operators.clusters import cluster_by_shared_keys
@@ -96,6 +97,54 @@ def fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_code_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each catalogue language code stands for: the language its films' pages list first.
+
+    ``n_agreeing`` of the code's ``n_pairs`` name that language; ties go to the first by name.
+    """
+    pairs = movies.load_sound_pairs(spark, data_dir, ["language"])
+    named = pairs.select("original_language", trim_space(F.get("language", 0)).alias("language"))
+    votes = named.filter("original_language IS NOT NULL AND language <> ''")
+    return (
+        votes.groupBy("original_language", "language")
+        .agg(F.count("*").alias("n"))
+        .groupBy("original_language")
+        .agg(
+            F.expr("min(struct(-n, language)).language AS language"),
+            F.sum("n").alias("n_pairs"),
+            F.max("n").alias("n_agreeing"),
+        )
+    )
+
+
+def duplicate_page_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is lost by keeping only a film's first record: the later ones that say something else.
+
+    ``conflicts`` names the columns that both records fill differently, ``additions`` those that
+    only the later one fills. Records without an id are not compared.
+    """
+    columns = list(fields.WIKI_FIELDS)
+    films = filter_nulls(wiki.film_records(wiki.load_records(spark, data_dir)), "imdb_id")
+    films = materialize(wiki.with_fields(films, columns))
+    kept = wiki.first_per_film(films).select(
+        "imdb_id", F.col("src_pos").alias("kept_pos"), F.struct(*columns).alias("kept")
+    )
+
+    def columns_where(test: str, out: str) -> str:
+        names = ", ".join(f"if({test.format(name)}, '{name}', NULL)" for name in columns)
+        return f"array_compact(array({names})) AS {out}"
+
+    later = left_enrich(films, kept, ["imdb_id"]).filter("src_pos <> kept_pos")
+    compared = later.selectExpr(
+        "src_pos",
+        "kept_pos",
+        "imdb_id",
+        columns_where("{0} <> kept.{0}", "conflicts"),
+        columns_where("{0} IS NOT NULL AND kept.{0} IS NULL", "additions"),
+    )
+    return compared.filter("size(conflicts) + size(additions) > 0")
+
+
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film id: is it scraped, and how many catalogue rows, movie rows and ratings does it have?"""
     catalogue = filter_nulls(load_catalogue(spark, data_dir), "imdb_id")
@@ -209,6 +258,8 @@ JOBS = (
     release_date_suspects,
     compare_sources,
     fill_provenance,
+    language_code_map,
+    duplicate_page_differences,
     source_coverage,
     orphan_ratings,
     link_by_title_year,

@@ -1,6 +1,7 @@
 """The jobs of ``reconciliation`` in DuckDB's SQL."""
 
 from tablewash.plans.catalogue_sql import CLEAN_METADATA
+from tablewash.plans.fields import WIKI_FIELDS
 from tablewash.plans.movies_sql import BUILD_MOVIES, MATCH_SOURCES
 from tablewash.plans.wiki_sql import (
     CELLS,
@@ -9,6 +10,7 @@ from tablewash.plans.wiki_sql import (
     RECORD_STRINGS,
     SCREEN_FILM_RECORDS,
     SPACE,
+    TYPED_RECORDS,
 )
 
 _BAD_MATCH = "(release_date_wiki > DATE '1996-01-01' AND release_date_kaggle < DATE '1965-01-01')"
@@ -61,6 +63,34 @@ SELECT *, if(catalogue_value = 0, wiki_value, catalogue_value) AS final_value,
 FROM measures
 """
 
+LANGUAGE_CODE_MAP = f"""
+WITH votes AS (
+    SELECT original_language, regexp_replace(language[1], '^{SPACE}+|{SPACE}+$', '', 'g') AS name,
+           count(*) AS n
+    FROM ({MATCH_SOURCES})
+    WHERE {_BAD_MATCH} IS NOT TRUE AND original_language IS NOT NULL AND name <> '' GROUP BY ALL
+)
+SELECT original_language, first(name ORDER BY n DESC, name) AS language, sum(n)::BIGINT AS n_pairs,
+       max(n) AS n_agreeing
+FROM votes GROUP BY original_language
+"""
+
+
+def _columns_where(test: str) -> str:
+    names = ", ".join(f"if({test.format(name)}, '{name}', NULL)" for name in WIKI_FIELDS)
+    return f"[name FOR name IN [{names}] IF name IS NOT NULL]"
+
+
+DUPLICATE_PAGE_DIFFERENCES = f"""
+WITH typed AS MATERIALIZED ({TYPED_RECORDS})
+SELECT s.src_pos, kept_pos, imdb_id, {_columns_where("later.{0} <> kept.{0}")} AS conflicts,
+       {_columns_where("later.{0} IS NOT NULL AND kept.{0} IS NULL")} AS additions
+FROM ({SCREEN_FILM_RECORDS}) s
+JOIN typed later ON later.src_pos = s.src_pos
+JOIN typed kept ON kept.src_pos = kept_pos
+WHERE verdict = 'duplicate' AND imdb_id IS NOT NULL AND len(conflicts) + len(additions) > 0
+"""
+
 SOURCE_COVERAGE = f"""
 WITH films AS ({KEPT_RECORDS}), listed AS ({CLEAN_METADATA}), movies AS ({BUILD_MOVIES})
 SELECT imdb_id, EXISTS (FROM films f WHERE f.imdb_id = i.imdb_id) AS in_wiki,

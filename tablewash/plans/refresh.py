@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.operators.columns import nested_to_json, rename_columns
+from tablewash.operators.joins import left_enrich
 from tablewash.operators.profiling import labelled_union, union_all
 from tablewash.operators.records import parse_records
 from tablewash.plans import catalogue, movies, wiki
@@ -17,7 +18,6 @@ from tablewash.plans.ratings import load_ratings
 from tablewash.sinks.loading import LoadReport, bulk_load, write_replace_rows
 from tablewash.sinks.table import Table
 from tablewash.sinks.targets import Target, open_table
-from tablewash.sources.tables import load_table
 from tablewash.workspace import fresh_path, materialize
 
 
@@ -88,6 +88,16 @@ def run_etl(
     )
 
 
+def stored_movies(spark: SparkSession, target: Target) -> DataFrame:
+    """Read a refresh back: each stored movie's main columns and its number of stored ratings."""
+    table, ratings = (open_table(spark, target, name).read() for name in ("movies", "ratings"))
+    counted = left_enrich(table, ratings.groupBy("movie_id").count(), ["kaggle_id"], ["movie_id"])
+    return counted.selectExpr(
+        "imdb_id", "kaggle_id", "title", "wikipedia_url", "runtime", "budget", "revenue",
+        "release_date", "director", "coalesce(count, 0) AS stored_ratings",
+    )
+
+
 def load_rating_files(path: str, table: Table, **options) -> LoadReport:
     """Replace a table's rows by those of ratings CSV files; ``options`` go to ``bulk_load``."""
     return bulk_load(path, RATING_FILE_SCHEMA, table, RATING_RENAMES, **options)
@@ -140,7 +150,7 @@ def replace_catalogue_rows(
     The table that is returned holds that delivery alone, and once.
     """
     table = open_table(spark, target, "catalogue_staging")
-    later = load_table(spark, data_dir, "metadata_updates")
+    later = catalogue.load_updates(spark, data_dir)
     for delivery in (catalogue.load_raw(spark, data_dir), later, later):
         write_replace_rows(delivery.select(*CATALOGUE_COLUMNS), table)
     return table.read()

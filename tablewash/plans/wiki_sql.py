@@ -152,16 +152,17 @@ _LISTS = ", ".join(
 
 RECORD_STRINGS = _per_record(_STRINGS)
 
-CLEAN_WIKI = f"""
+TYPED_RECORDS = f"""
 SELECT *
-FROM ({KEPT_RECORDS})
-JOIN ({RECORD_STRINGS}) USING (src_pos)
+FROM ({RECORD_STRINGS})
 JOIN ({PARSE_MONEY}) USING (src_pos)
 JOIN ({PARSE_RELEASE_DATES}) USING (src_pos)
 JOIN ({PARSE_RUNNING_TIMES}) USING (src_pos)
 JOIN ({_per_record(_LISTS)}) USING (src_pos)
 """
 
+CLEAN_WIKI = f"SELECT * FROM ({KEPT_RECORDS}) JOIN ({TYPED_RECORDS}) USING (src_pos)"
+
 DROP_SPARSE_COLUMNS = f"""
 WITH films AS ({KEPT_RECORDS}), filled AS (
     SELECT if(c.field IN {ALT_TITLE_KEYS}, 'alt_titles', c.field) AS name,

@@ -9,8 +9,8 @@ from tablewash.file_system import FileSystem
 # Less compressed text than this is not worth a task of its own.
 _MIN_TASK_BYTES = 256 * 1024
 
-# With this much per core, a table has enough row groups to keep all cores busy by itself.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# With this much per core, a table is taken to have enough row groups to keep the cores busy.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

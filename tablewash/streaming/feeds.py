@@ -21,7 +21,7 @@ from tablewash.operators.records import parse_records
 from tablewash.plans import wiki
 from tablewash.plans.catalogue import first_per_id
 from tablewash.plans.fields import COUNT_COLUMNS, PARSED_FIELDS, RATING_COLUMNS, RATING_SCALE
-from tablewash.plans.incremental import keep_current_rating
+from tablewash.plans.incremental import CurrentRatings
 from tablewash.plans.ratings import is_countable
 from tablewash.sinks.folder import Batch
 from tablewash.sinks.merging import MergedTable
@@ -60,15 +60,15 @@ def live_rating_counts(feed: DataFrame, catalogue: DataFrame, folder: str) -> St
     """Count each film's viewers by their current rating, which replaces any earlier one of theirs.
 
     A batch looks up the current ratings that it touches and stores only the differences it makes
-    to ``rating_counts``. The result carries each film's title from the typed ``catalogue``.
+    to ``viewer_counts``. The result carries each film's title from the typed ``catalogue``.
     """
-    spark, pair = feed.sparkSession, ["user_id", "movie_id"]
-    current = MergedTable(folder_table(spark, folder, "current_ratings"), pair, keep_current_rating)
-    counts = MergedTable(folder_table(spark, folder, "rating_counts"), ["movie_id"], sum_by_key)
+    spark = feed.sparkSession
+    current = CurrentRatings(spark, folder).rows
+    counts = MergedTable(folder_table(spark, folder, "viewer_counts"), ["movie_id"], sum_by_key)
 
     def store(arrivals: DataFrame, batch: Batch) -> None:
         before = current.lookup(arrivals) if current.table.exists() else arrivals.limit(0)
-        after = keep_current_rating(before.unionByName(arrivals), pair)
+        after = current.combine(before.unionByName(arrivals), current.keys)
         moves = after.withColumn("step", F.lit(1)).unionByName(before.withColumn("step", F.lit(-1)))
         differences = pivot_sums(moves, "movie_id", "rating", F.col("step"), RATING_SCALE)
         # Counts go first: a replay has to find the current ratings as they were before the batch.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,14 @@ from pyspark.sql.types import StructType
 
 from tablewash.sinks.folder import Batch
 
+# State on disk rather than on the heap, unless the session has made its own choice.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
@@ -48,4 +57,18 @@ class StreamJob:
             self.store(rows, Batch(stream_id or checkpoint, number))
 
         writer = self.stream.writeStream.foreachBatch(store).trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).start()
+        with _defaults(self.stream.sparkSession, _STATE_DEFAULTS):
+            return writer.option("checkpointLocation", checkpoint).start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment. A stream keeps those that it was started with."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -16,7 +16,7 @@ from tests.support import sample_dir, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[4, 2]",
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -62,8 +62,8 @@ _LISTINGS = [
     listing(4, release_date=None, title=" ", video="true", runtime=".5", revenue="5."),
     listing(5, id="1", budget="10", revenue="-2.5"),
     listing(6, id=None),
-    listing(7, budget="30"),
-    listing(8, budget="41"),
+    listing(7, budget="30", original_language="qa"),
+    listing(8, budget="41", original_language="qa"),
     listing(77, overview='long, "quoted"\r\n\\ ' * 3000),
     listing(None, id="30", title="Café"),
     listing(None, id="31", title="café!", release_date="2002-01-01"),
@@ -78,6 +78,9 @@ _LISTINGS = [
     listing(48, release_date="2001-02-29"),
     listing(49, release_date="0000-01-01"),
     listing(50, release_date="2001-2-3", budget="\t1"),
+    {"adult": "False", "budget": "5", "id": "51", "overview": "A record cut"},
+    {"adult": " in two.", "belongs_to_collection": "1.5", "id": "2000-01-01", "popularity": "Cut"},
+    {"adult": "A second half without its first.", "budget": "[]"},
 ]
 
 _JANUARY, _FEBRUARY = datetime(2021, 1, 31, 23, 59, 59), datetime(2021, 2, 1)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import random
 from collections import Counter, defaultdict
@@ -13,6 +12,7 @@ import pytest
 
 from tablewash.errors import NotConvergedError
 from tablewash.models import linkage, offsets, recommender, revenue, synonyms
+from tablewash.operators.windows import GROUP_LIMIT_SETTING
 from tablewash.plans.catalogue_sql import CLEAN_METADATA
 from tablewash.plans.fields import SYNONYMS
 from tablewash.plans.ratings import in_range, load_ratings
@@ -55,6 +55,14 @@ def test_adjusted_scores_are_the_least_squares_minimum(spark, data_dir):
     np.testing.assert_allclose([row[1:] for row in scores], expected, rtol=0, atol=1e-7)
 
 
+def test_prolific_viewers_take_another_route_to_the_same_result(spark, odd, configure):
+    jobs = (offsets.predict_feed_ratings, recommender.recommend_movies)
+    expected = [job(spark, odd).collect() for job in jobs]
+    configure({GROUP_LIMIT_SETTING: "2"})
+    for job, rows in zip(jobs, expected, strict=True):
+        assert_same_rows(job(spark, odd), rows)
+
+
 def test_an_unfinished_fit_is_an_error(spark, odd):
     history = in_range(load_ratings(spark, odd), "user_id", "movie_id")
     with pytest.raises(NotConvergedError):
@@ -103,9 +111,9 @@ def test_recommendations_are_the_exact_top_of_the_model(spark):
     appeal = {movie: [float(rng.randint(1, 50)), 1 / (1 + movie)] for movie in range(n_films)}
     seen = [range(3), range(1020), range(2495), range(n_films), rng.sample(range(n_films), 2000)]
     seen = dict(enumerate(map(set, seen * 2)))
+    history = [(user, movie, user % 2, len(seen[user])) for user in seen for movie in seen[user]]
     result = recommender.recommend(
-        spark.createDataFrame([(u, m) for u in seen for m in seen[u]], ["user_id", "movie_id"]),
-        spark.createDataFrame([(u, u % 2, len(seen[u])) for u in seen], ["user_id", "taste", "n_rated"]),
+        spark.createDataFrame(history, ["user_id", "movie_id", "taste", "n_rated"]),
         spark.createDataFrame(appeal.items(), ["movie_id", "appeal"]),
         n=10,
     )
