@@ -32,7 +32,7 @@ from tablewash.session import build_session
 from tablewash.sinks.loading import LoadReport, write_replace_rows
 from tablewash.sinks.targets import Target, open_table
 
-# Read from the environment, so that it shows neither in the process list nor in the shell's history.
+# Read from the environment, to keep it out of the process list and the shell's history.
 PASSWORD_VARIABLE = "TABLEWASH_JDBC_PASSWORD"
 
 _JOB_MODULES = (
@@ -82,7 +82,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> int:
     table = open_table(spark, _target(args), "ratings")
-    load = refresh.load_rating_files(args.path, table, on_progress=lambda n: print(f"{n} rows read"))
+    load = refresh.load_rating_files(args.path, table, on_progress=lambda n: print(n, "rows read"))
     _print_load(load)
     return 0
 
@@ -134,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     bulk.add_argument("path", help="a file, folder or glob")
     _add_target(bulk, required=True)
 
-    listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+    listing = "\n".join(
+        f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs().items()
+    )
     single = command(
         "run",
         _run,
@@ -150,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_sources(parser: argparse.ArgumentParser) -> None:
     for source in deliveries.READERS:
-        parser.add_argument(f"--{source}", required=True, metavar="PATH", help="file, folder or glob")
+        parser.add_argument(f"--{source}", required=True, help="a file, folder or glob")
 
 
 def _add_target(parser: argparse.ArgumentParser, required: bool) -> None:

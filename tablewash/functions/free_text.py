@@ -38,7 +38,7 @@ def upper_end(text: Column, dashes: str = HYPHEN) -> Column:
     A dash before a lower-case letter joins words, as in 're-release', and is left alone.
     """
     money_range = rf"\$.*[{dashes}](?![a-z])"
-    # If a line's first dollar sign starts no range, no later one does; trying them all is quadratic.
+    # If a line's first dollar sign starts no range, no later one does. Trying all is quadratic.
     return replace_all(text, rf"(?m)^([^$\n]*+){money_range}", r"$1\$")
 
 
@@ -65,7 +65,7 @@ def first_date(text: Column) -> Column:
 
 
 def date_value(found: Column, strict: bool = False) -> Column:
-    """A date, with 1 for a missing month or day. An impossible one is null, or an error if ``strict``."""
+    """A date; a missing month or day is 1. An impossible one is null, or an error if ``strict``."""
     year = leftmost(found, r"\d{4}")
     month = F.array_position(F.split(F.lit(MONTHS), r"\|"), leftmost(found, MONTHS))
     day = F.regexp_substr(found, F.lit(r"\d\d(?=,)"))

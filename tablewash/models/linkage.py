@@ -90,7 +90,7 @@ def candidate_links(records: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def best_links(candidates: DataFrame, examples: DataFrame, min_confidence: float) -> DataFrame:
-    """Each record's likeliest candidate, learned from ``examples`` with ``features`` and ``label``."""
+    """Each record's likeliest candidate, learned from ``examples`` of features and ``label``."""
     # Agreeing in everything is a link and in nothing is not. This keeps both classes present.
     extremes = [([vote] * len(AGREEMENTS) + [0.0], float(vote > 0)) for vote in (1.0, -1.0)]
     prior = small_table(candidates.sparkSession, extremes, "features array<double>, label double")

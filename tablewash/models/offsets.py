@@ -40,7 +40,7 @@ class Offsets(NamedTuple):
 def fit_offsets(
     ratings: DataFrame, penalty: float, tolerance: float, max_steps: int = 500
 ) -> Offsets:
-    """Fit complete ratings, until no film's offset can be further than ``tolerance`` from its best."""
+    """Fit ratings without nulls, until every film's offset is within ``tolerance`` of its best."""
     pairs = materialize(
         ratings.groupBy("user_id", "movie_id").agg(
             F.count("*").alias("n"), F.sum("rating").alias("stars")

@@ -67,7 +67,8 @@ def recommend(history: DataFrame, films: DataFrame, n: int) -> DataFrame:
     appeals = films.select("movie_id", F.posexplode("appeal").alias("taste", "appeal"))
     order = [F.desc("appeal"), "movie_id"]
     ranking = running_total(appeals, ["taste"], order, F.lit(1), "rank", {"total": F.col("appeal")})
-    ranking = materialize(ranking.selectExpr("taste", "rank", "movie_id", "appeal / total AS chance"))
+    chances = ranking.selectExpr("taste", "rank", "movie_id", "appeal / total AS chance")
+    ranking = materialize(chances)
 
     # Someone who rated r films finds n unrated ones within the first r + n ranks.
     rated = history.withColumn("depth", F.col("n_rated") + n).join(ranking, ["taste", "movie_id"])
@@ -89,7 +90,8 @@ def recommend(history: DataFrame, films: DataFrame, n: int) -> DataFrame:
     in_head, keys = F.col("page") < _HEAD_PAGES, ["taste", "rank"]
     head = F.broadcast(ranking.filter(F.col("rank") <= _HEAD_PAGES * _PAGE))
     found = free.filter(in_head).join(head, keys).union(free.filter(~in_head).join(ranking, keys))
-    scored = found.selectExpr("user_id", "movie_id", "chance / greatest(1 - spent, chance) AS score")
+    score = "chance / greatest(1 - spent, chance) AS score"
+    scored = found.selectExpr("user_id", "movie_id", score)
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], n)
     return best.select("user_id", "place", "movie_id", "score")
 
@@ -97,7 +99,7 @@ def recommend(history: DataFrame, films: DataFrame, n: int) -> DataFrame:
 def recommend_movies(
     spark: SparkSession, data_dir: str, n: int = 10, n_tastes: int = 16, steps: int = 4
 ) -> DataFrame:
-    """Recommend ``n`` films to every viewer of the history; ``hit`` says if the feed bears it out."""
+    """Recommend ``n`` films to every viewer of the history; ``hit`` if the feed bears it out."""
     history = materialize(viewed_pairs(load_ratings(spark, data_dir)))
     recommended = recommend(*fit_tastes(history, n_tastes, steps), n)
     later = viewed_pairs(load_feed(spark, data_dir)).withColumn("hit", F.lit(True))
@@ -105,11 +107,9 @@ def recommend_movies(
 
 
 def _appeal_to_tastes(assigned: DataFrame, tastes: range) -> tuple[DataFrame, list[float]]:
-    """The viewers that each film would have if all had one taste, and each taste's share of pairs."""
-    tallies = ", ".join(f"count_if(taste = {taste})" for taste in tastes)
-    counts = materialize(
-        assigned.groupBy("movie_id").agg(F.expr(f"array({tallies}) AS fans"), F.count("*").alias("n"))
-    )
+    """The viewers each film would have if all had one taste, and each taste's share of pairs."""
+    fans = F.expr(f"array({', '.join(f'count_if(taste = {t})' for t in tastes)}) AS fans")
+    counts = materialize(assigned.groupBy("movie_id").agg(fans, F.count("*").alias("n")))
     totals = counts.selectExpr(*(f"1 + coalesce(sum(fans[{t}]), 0)" for t in tastes)).first()
     shares = [total / sum(totals) for total in totals]
     appeal = F.zip_with(

@@ -80,7 +80,8 @@ def suggest_key_synonyms(spark: SparkSession, data_dir: str, min_score: float =
     a person to confirm.
     """
     scored = compare_keys(wiki.load_records(spark, data_dir)).withColumn("score", F.expr(SCORE))
-    best = dedupe_keep_last(scored.filter(F.col("score") >= min_score), ["field"], ["score", "target"])
+    likely = scored.filter(F.col("score") >= min_score)
+    best = dedupe_keep_last(likely, ["field"], ["score", "target"])
     spellings = [(key, [name, *keys]) for name, keys in SYNONYMS.items() for key in (name, *keys)]
     rules = small_table(spark, spellings, "field string, merged_with array<string>")
     return left_enrich(best, rules, ["field"]).selectExpr(
@@ -106,8 +107,10 @@ def _trait_shares(records: DataFrame) -> DataFrame:
 
     letters = F.format_string(" %s ", replace_all(F.lower("field"), r"[^\p{L}\d]+", ""))
     triples = F.regexp_extract_all(letters, F.lit("(?=(...))"))
-    of_names = texts.select("field").distinct().select(
-        "field", F.lit("name").alias("aspect"), F.explode(triples).alias("trait"), F.lit(1).alias("count")
+    of_names = (
+        texts.select("field")
+        .distinct()
+        .withColumns({"aspect": F.lit("name"), "trait": F.explode(triples), "count": F.lit(1)})
     )
 
     counts = of_values.unionByName(of_names).groupBy("field", "aspect", "trait")
@@ -118,15 +121,19 @@ def _trait_shares(records: DataFrame) -> DataFrame:
 
 
 def _co_occurrence(records: DataFrame, targets: list[str]) -> DataFrame:
-    """Per key and ``index`` of a target: the key's ``n_records`` and the share with the target too."""
+    """Per key and ``index`` of a target: its ``n_records``, and their share with the target."""
     keys = F.map_keys(RECORD)
-    present = F.transform(F.lit(targets).cast("array<string>"), lambda key: F.array_contains(keys, key))
+    wanted = F.lit(targets).cast("array<string>")
+    present = F.transform(wanted, lambda key: F.array_contains(keys, key))
     shares = ", ".join(f"avg(int(present[{index}]))" for index in range(len(targets)))
     return (
         records.select(keys.alias("keys"), present.alias("present"))
         .select(F.explode("keys").alias("field"), "present")
         .groupBy("field")
-        .agg(F.count("*").alias("n_records"), F.expr(f"CAST(array({shares}) AS array<double>) shares"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.expr(f"CAST(array({shares}) AS array<double>) AS shares"),
+        )
         .selectExpr("field", "n_records", "posexplode(shares) AS (index, co_occurrence)")
     )
 

@@ -24,7 +24,9 @@ class ViewerGraph:
     ordinary: DataFrame
     prolific: DataFrame | None
 
-    def with_viewer_sums(self, sums: Mapping[str, str], films: DataFrame | None = None) -> DataFrame:
+    def with_viewer_sums(
+        self, sums: Mapping[str, str], films: DataFrame | None = None
+    ) -> DataFrame:
         """Every pair with its film's columns, and with sums of SQL expressions over its viewer."""
 
         def with_films(pairs: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ class ViewerGraph:
 
 @contextmanager
 def viewer_graph(pairs: DataFrame) -> Iterator[ViewerGraph]:
-    """Cache stored pairs as a ``ViewerGraph``. What a lost executor held is read from them again."""
+    """Cache stored pairs as a ``ViewerGraph``. What a lost executor held is read again."""
     sizes = pairs.groupBy("user_id").count()
     prolific = materialize(sizes.filter(F.col("count") > group_limit(pairs.sparkSession)))
     ordinary = pairs.join(prolific, "user_id", "left_anti").repartition("user_id")

@@ -79,12 +79,8 @@ def compare_sources(
     Each axis runs from its own minimum to its maximum, which are returned with every non-empty
     cell. On an axis without spread everything is in bin 0. Sources that agree fill the diagonal.
     """
-    pairs = [
-        F.struct(
-            F.lit(name).alias("comparison"), x.cast("double").alias("x"), y.cast("double").alias("y")
-        )
-        for name, (x, y) in comparisons.items()
-    ]
+    point = "struct<comparison: string, x: double, y: double>"
+    pairs = [F.struct(F.lit(name), x, y).cast(point) for name, (x, y) in comparisons.items()]
     points = df.select(F.inline(F.array(*pairs)))
     points = materialize(points.filter(is_finite(F.col("x")) & is_finite(F.col("y"))))
     ranges = points.groupBy("comparison").agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"))

@@ -185,7 +185,7 @@ def pattern_coverage(df: DataFrame, patterns: Mapping[str, Mapping[str, str]]) -
 def unmatched_cells(
     df: DataFrame, patterns: Mapping[str, Iterable[str]], keys: Sequence[str]
 ) -> DataFrame:
-    """One row per ``text`` that none of its column's (``field``) patterns matches, with ``keys``."""
+    """One row per ``text`` that no pattern of its column (``field``) matches, with ``keys``."""
     misses = [
         F.when(
             matches_none(column(col), tried),
@@ -198,7 +198,7 @@ def unmatched_cells(
 
 def shape_counts(df: DataFrame, cols: Sequence[str], order: str) -> DataFrame:
     """Group each column's texts by their shape, with the first text of each as an ``example``."""
-    texts = df.unpivot(order, [quoted(name) for name in cols], "field", "text").dropna(subset="text")
+    texts = df.unpivot(order, list(map(quoted, cols)), "field", "text").dropna(subset="text")
     return texts.groupBy("field", shape(F.col("text")).alias("shape")).agg(
         F.count("*").alias("n_values"),
         F.min(order).alias("first_pos"),

@@ -27,10 +27,11 @@ def rejoin_split_rows(
     is_second = ~opens & all_true(column(name).isNull() for name in cols[len(shifted) :])
 
     # Only positions are sorted. The halves, which are few, are fetched afterwards.
-    marks = df.select(column(order).alias("second_pos"), F.when(is_first, column(order)).alias("_at"))
+    position = column(order)
+    marks = df.select(position.alias("second_pos"), F.when(is_first, position).alias("_at"))
     neighbours = with_previous(marks, [], ["second_pos"], "_at", out=order)
     seconds = df.filter(is_second).select(
-        column(order).alias("second_pos"), F.array(*map(column, shifted)).alias("_rest")
+        position.alias("second_pos"), F.array(*map(column, shifted)).alias("_rest")
     )
     rest = F.col("_rest")
     return (

@@ -129,7 +129,7 @@ def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploration_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``movies_with_ratings`` for analysts: budgets read past footnotes, absent counts left null."""
+    """``movies_with_ratings`` for analysts: budgets read past footnotes, absent counts null."""
     movies = build_movies(spark, data_dir, skip_citations=True)
     return with_rating_counts(movies, load_ratings(spark, data_dir), zero_fill=False)
 

@@ -49,8 +49,10 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of values in each column of the movies table, to find those that say nothing."""
     # Parsed amounts are products of doubles: 8.2 million is a hair away from 8,200,000.
     levelled = {measure: F.round(measure, 3) for measure in movies.MEASURES}
-    table = movies.build_movies(spark, data_dir).withColumns(levelled)
-    return profiling.cardinality_profile(table).select("field", "n_values", "top_count", "is_constant")
+    profile = profiling.cardinality_profile(
+        movies.build_movies(spark, data_dir).withColumns(levelled)
+    )
+    return profile.select("field", "n_values", "top_count", "is_constant")
 
 
 def matched_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def matched_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows left after each filter, the deduplication and the join, to see where data is lost."""
+    """The rows left after each filter, the deduplication and the join: where is data lost?"""
     records = wiki.with_imdb_id(wiki.load_records(spark, data_dir))
     judged = records.withColumn("rejection", wiki.rejection())
     judged = materialize(wiki.with_fields(judged, ["release_date"]))

@@ -45,7 +45,7 @@ def is_countable() -> Column:
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
-    """Per ``movie_id``, the ratings with a viewer at each scale value; null where there is no row."""
+    """Per ``movie_id``, the ratings with a viewer at each scale value; null without any row."""
     return pivots.pivot_counts(ratings, "movie_id", "rating", "user_id", RATING_SCALE)
 
 
@@ -127,7 +127,8 @@ def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month = epoch_month(F.col("rated_at")).alias("month")
     on_scale = (F.count_if(F.col("rating") == v).alias(name) for v, name in RATING_SCALE.items())
-    months = load_ratings(spark, data_dir).groupBy(month).agg(*on_scale, F.count("*").alias("n_rows"))
+    ratings = load_ratings(spark, data_dir)
+    months = ratings.groupBy(month).agg(*on_scale, F.count("*").alias("n_rows"))
     # The calendar bounds this window at 120,000 rows.
     dated = F.col("month").isNotNull()
     so_far = F.sum("n_rows").over(Window.partitionBy(dated).orderBy("month"))
@@ -164,7 +165,7 @@ def approx_monthly_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """The films and viewers that hold at least ``share`` of the ratings: the keys that skew joins."""
+    """The films and viewers with at least ``share`` of the ratings: the keys that skew joins."""
     return heavy_values(load_ratings(spark, data_dir), ["movie_id", "user_id"], share)
 
 

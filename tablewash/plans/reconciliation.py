@@ -146,7 +146,7 @@ def duplicate_page_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per film id: is it scraped, and how many catalogue rows, movie rows and ratings does it have?"""
+    """Per film id: whether it is scraped, and its catalogue rows, movie rows and ratings."""
     catalogue = filter_nulls(load_catalogue(spark, data_dir), "imdb_id")
     numbers = catalogue.groupBy("imdb_id", "id").agg(
         F.count("*").alias("n_catalogue_rows"),
@@ -221,7 +221,10 @@ def link_by_title_year(spark: SparkSession, data_dir: str, max_gap: int = 1) ->
     listed_ids = filter_nulls(catalogue, "imdb_id").select("imdb_id").distinct()
     lost = join_null_safe(films, listed_ids, ["imdb_id"], "left_anti").select("src_pos", *keyed)
     return left_enrich(lost, answers, ["title_key", "year"]).selectExpr(
-        "src_pos", "coalesce(n_candidates, 0) AS n_candidates", "best.id AS kaggle_id", "best.year_gap"
+        "src_pos",
+        "coalesce(n_candidates, 0) AS n_candidates",
+        "best.id AS kaggle_id",
+        "best.year_gap",
     )
 
 

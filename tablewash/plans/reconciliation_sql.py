@@ -41,7 +41,8 @@ WITH pairs AS ({MATCH_SOURCES}), points(comparison, a, b) AS (
     SELECT comparison, round(coalesce(a, 0))::HUGEINT AS x, round(coalesce(b, 0))::HUGEINT AS y
     FROM points
 ), spans AS (
-    SELECT comparison, min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM whole GROUP BY ALL
+    SELECT comparison, min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1
+    FROM whole GROUP BY ALL
 )
 SELECT comparison, least(10 * (x - x0) // greatest(x1 - x0, 1), 9)::INT AS x_bin,
        least(10 * (y - y0) // greatest(y1 - y0, 1), 9)::INT AS y_bin, count(*) AS n_pairs,

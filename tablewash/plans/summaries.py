@@ -23,7 +23,7 @@ LISTED_NAME = r"'name': '([^']*)'"
 
 
 def movie_credits(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Store ``credits``: one row per film, role and person, with their first place in the billing."""
+    """Store ``credits``: one row per film, role and person, with their place in the billing."""
     films = filter_nulls(wiki.film_table(wiki.load_records(spark, data_dir), ROLES), "imdb_id")
     names = films.unpivot("imdb_id", list(ROLES), "role", "names").select(
         "imdb_id", "role", F.posexplode("names").alias("index", "name")
@@ -97,12 +97,15 @@ def top_movies_per_year(
     """The ``n`` movies with the best mean rating of each release year, given enough ratings."""
     films = (
         movies.load_sound_pairs(spark, data_dir)
-        .dropna(subset=["id", "release_date_kaggle"])
-        .groupBy(F.year("release_date_kaggle").alias("release_year"), F.col("id").alias("kaggle_id"))
+        .selectExpr("year(release_date_kaggle) AS release_year", "id AS kaggle_id", "title")
+        .dropna(subset=["release_year", "kaggle_id"])
+        .groupBy("release_year", "kaggle_id")
         .agg(F.min("title").alias("title"))
     )
     totals = rating_totals(load_ratings(spark, data_dir)).filter(F.col("n_ratings") >= min_ratings)
-    means = totals.selectExpr("movie_id AS kaggle_id", "n_ratings", "stars / n_ratings AS mean_rating")
+    means = totals.selectExpr(
+        "movie_id AS kaggle_id", "n_ratings", "stars / n_ratings AS mean_rating"
+    )
     order = [F.desc("mean_rating"), F.desc("n_ratings"), "kaggle_id"]
     best = top_per_group(films.join(means, "kaggle_id"), ["release_year"], order, n)
     return best.select("release_year", "place", "kaggle_id", "title", "n_ratings", "mean_rating")

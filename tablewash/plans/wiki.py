@@ -96,26 +96,26 @@ def with_fields(
 def film_table(
     records: DataFrame, columns: Collection[str] = fields.WIKI_FIELDS, skip_citations: bool = False
 ) -> DataFrame:
-    """One row per film: ``src_pos``, ``imdb_id`` and the typed ``columns``. One scan, one shuffle."""
+    """One row per film: ``src_pos``, ``imdb_id`` and the typed ``columns``, in one shuffle."""
     return first_per_film(with_fields(film_records(records), columns, skip_citations))
 
 
 def tidy_records(records: DataFrame) -> DataFrame:
-    """Each film's first record, with synonyms merged and other titles folded into ``alt_titles``."""
+    """Each film's first record, with synonyms merged and other titles under ``alt_titles``."""
     kept = shaping.merge_synonym_keys(first_per_film(film_records(records)), fields.SYNONYMS)
     folded = shaping.fold_keys(kept, fields.ALT_TITLE_KEYS, into="alt_titles")
     return shaping.nest_column(folded, "alt_titles")
 
 
 def column_density(tidy: DataFrame) -> DataFrame:
-    """For every key of the tidy records and for ``imdb_id``: its nulls, and whether it is ``kept``."""
+    """For every key of the tidy records and for ``imdb_id``: its nulls, and if it is ``kept``."""
     keys = profiling.record_null_profile(tidy, tidy.count()).filter(F.col("field") != "imdb_id")
     profile = keys.unionByName(profiling.null_profile(tidy.select("imdb_id")))
     return profile.select("field", "n_rows", "n_null", profiling.is_dense().alias("kept"))
 
 
 def full_film_table(records: DataFrame) -> DataFrame:
-    """``film_table`` plus, as JSON text, every other key that is filled in over a tenth of the films.
+    """``film_table`` plus, as JSON text, every other key filled in over a tenth of the films.
 
     The typed columns stay however sparse they are, because later steps rely on them. The release
     date's text stays beside its typed column, since it often lists several dates.
@@ -145,7 +145,7 @@ def clean_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every record whether it is 'kept', a 'duplicate' of ``kept_pos``, or why it is no film."""
+    """Say of every record that it is 'kept' or a 'duplicate', or why it is not a film."""
     return with_verdicts(load_records(spark, data_dir))
 
 
@@ -242,7 +242,7 @@ def strip_budget_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kept_keys(density: DataFrame) -> list[str]:
-    # A kept key fills over a tenth of the records, so there are under ten per key of an average one.
+    # Each fills over a tenth of the records, so they number under ten times a record's keys.
     return sorted(row.field for row in density.filter("kept").collect())
 
 

@@ -63,7 +63,7 @@ def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts that no pattern recognises, and the running times that do not start in minutes."""
+    """The amounts that no pattern recognises, and running times that do not start in minutes."""
     patterns = {
         "Box office": MONEY_PATTERNS.values(),
         "Budget": MONEY_PATTERNS.values(),

@@ -128,7 +128,9 @@ WITH found AS (
 SELECT src_pos, try_cast(y || '-' || mo || '-' || d AS DATE) AS release_date FROM parts
 """
 
-_DURATION_CELL = "max(coalesce(text, '')) FILTER (field = 'Running time' AND kind <> 'null') AS cell"
+_DURATION_CELL = """
+max(coalesce(text, '')) FILTER (field = 'Running time' AND kind <> 'null') AS cell
+"""
 
 PARSE_RUNNING_TIMES = rf"""
 WITH found AS (

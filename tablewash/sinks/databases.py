@@ -38,7 +38,8 @@ class CatalogTable(Table):
         return self._insert(df, overwrite=True)
 
     def _is_partitioned(self) -> bool:
-        return self.exists() and any(c.isPartition for c in self.spark.catalog.listColumns(self.name))
+        columns = self.spark.catalog.listColumns(self.name) if self.exists() else []
+        return any(column.isPartition for column in columns)
 
     def _insert(self, df: DataFrame, overwrite: bool) -> int:
         if not self.exists():

@@ -85,12 +85,14 @@ class FolderTable(Table):
         schema = self._current().schema
         if schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*map(literal_glob, parts))
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(*map(literal_glob, parts))
 
     def unused_parts(self) -> list[str]:
         """Subfolders that the table does not use: replaced rows, and writes that never finished."""
         used = {name.partition("/")[0] for name in self._current().parts} | {"_versions"}
-        return [f"{self.path}/{name}" for name in self._files.names_in(self.path) if name not in used]
+        unused = [name for name in self._files.names_in(self.path) if name not in used]
+        return [f"{self.path}/{name}" for name in unused]
 
     def staging(self, label: str) -> FolderTable:
         """A side table in which a long load collects its rows until ``adopt`` makes them count."""

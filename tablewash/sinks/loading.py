@@ -69,9 +69,10 @@ def bulk_load(
     load = hashlib.sha256(repr((files, schema, renames, chunk_bytes)).encode()).hexdigest()[:32]
 
     in_place = isinstance(table, FolderTable)
-    staging = (
-        table.staging(load) if in_place else FolderTable(spark, f"{shared_folder(spark)}/load-{load}")
-    )
+    if in_place:
+        staging = table.staging(load)
+    else:
+        staging = FolderTable(spark, f"{shared_folder(spark)}/load-{load}")
     for number, chunk in enumerate(_chunks(files, chunk_bytes)):
         rows = rename_columns(scan_csv_typed(spark, chunk, schema), renames or {})
         staging.append(rows, Batch(load, number))

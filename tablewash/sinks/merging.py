@@ -58,5 +58,6 @@ class MergedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``."""
-        stored = join_null_safe(self.table.read(), wanted.select(*self.keys), self.keys, "left_semi")
+        keys = wanted.select(*self.keys)
+        stored = join_null_safe(self.table.read(), keys, self.keys, "left_semi")
         return self.combine(stored, self.keys)

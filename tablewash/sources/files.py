@@ -18,8 +18,6 @@ log = logging.getLogger(__name__)
 # A file up to this size is parsed by one task. Larger ones are split where their format allows.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-_FILES_LOGGED = 10
-
 
 @dataclass(frozen=True)
 class RawFiles:
@@ -102,7 +100,7 @@ class Delivery:
         fault = F.col("fault")
         status = F.when(empty, "empty").when(bad_header, "bad_header")
         status = status.when(fault.isNotNull(), "malformed").otherwise("ok")
-        detail = F.when(empty, "the file is empty").when(bad_header, "the header is missing or wrong")
+        detail = F.when(empty, "the file is empty").when(bad_header, "missing or wrong header")
         return self._checked.select(
             "file_id",
             "file_name",
@@ -119,12 +117,15 @@ class Delivery:
 
     def records(self, strict: bool = False) -> DataFrame:
         """The records of the accepted files. Rejected files are logged, or raise if ``strict``."""
-        first_rejected = self.rejected.orderBy("file_id").take(_FILES_LOGGED)
-        if first_rejected:
-            faults = "; ".join(f"{row.file_name}: {row.detail}" for row in first_rejected)
-            if strict:
-                raise RejectedFileError(faults)
-            log.warning("%d file(s) rejected, first: %s", self.rejected.count(), faults)
+        n_rejected, first_fault = self.rejected.selectExpr(
+            "count(*)", "min_by(concat(file_name, ': ', detail), file_id)"
+        ).first()
+        if not n_rejected:
+            return self._parsed
+        message = f"{first_fault} ({n_rejected} file(s) rejected in all)"
+        if strict:
+            raise RejectedFileError(message)
+        log.warning(message)
         return self._parsed.join(self.rejected.select("file_id"), "file_id", "left_anti")
 
 

@@ -26,7 +26,8 @@ def scan_json_records(files: RawFiles, whole_file_bytes: int = WHOLE_FILE_BYTES)
     # A file that is no array becomes a single null record, which is then found to be no object.
     elements = F.coalesce(cells.parse_array(body), F.array(F.lit(None)))
     texts = F.when(has_lines, F.filter(F.split(body, "\n"), _has_content)).otherwise(elements)
-    parsed = files.bodies.filter(~is_split).select("file_id", F.posexplode(texts).alias("pos", "rec"))
+    whole = files.bodies.filter(~is_split)
+    parsed = whole.select("file_id", F.posexplode(texts).alias("pos", "rec"))
     parsed = parsed.withColumn("pos", F.col("pos").cast("bigint"))
     if files.has_any(is_split):
         parsed = parsed.unionByName(_numbered_lines(files.lines.filter(is_split)))

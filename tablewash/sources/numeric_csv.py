@@ -55,7 +55,7 @@ def scan_csv_numeric(files: RawFiles, schema: StructType) -> Delivery:
     n_bad = F.sum("n_lines") - F.sum("n_records") - 1
     findings = blocks.groupBy("file_id").agg(
         F.min_by("opens_with_header", "block").alias("header_ok"),
-        F.when(n_bad > 0, F.format_string("%d line(s) do not fit the schema", n_bad)).alias("fault"),
+        F.when(n_bad > 0, F.format_string("%d line(s) break the schema", n_bad)).alias("fault"),
         F.sum("n_records").alias("n_records"),
     )
 

@@ -112,6 +112,7 @@ def first_film_records(scraped: DataFrame, folder: str) -> StreamJob:
     A record that arrives after a later one of the same film takes its place.
     """
     keep_first = partial(dedupe_keep_first, order=["src_pos"])
-    films = MergedTable(folder_table(scraped.sparkSession, folder, "films"), ["imdb_id"], keep_first)
+    table = folder_table(scraped.sparkSession, folder, "films")
+    films = MergedTable(table, ["imdb_id"], keep_first)
     typed = wiki.with_fields(wiki.film_records(parse_records(scraped)), ["title", *PARSED_FIELDS])
     return StreamJob(typed, films.merge, films.read)

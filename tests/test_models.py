@@ -44,7 +44,8 @@ def test_adjusted_scores_are_the_least_squares_minimum(spark, data_dir):
     assert [row.movie_id for row in scores] == sorted({row["movie_id"] for row in rows})
     if not rows:
         return
-    viewer, film = (np.unique([r[key] for r in rows], return_inverse=True)[1] for key in ("user_id", "movie_id"))
+    viewer = np.unique_inverse([row["user_id"] for row in rows]).inverse_indices
+    film = np.unique_inverse([row["movie_id"] for row in rows]).inverse_indices
     stars = np.array([row["rating"] for row in rows])
     excess, of_film = stars - stars.mean(), np.zeros(len(scores))
     for _ in range(300):
@@ -75,7 +76,8 @@ def test_predictions_beat_the_mean_on_later_ratings(spark, data_dir):
     given = [(row["feed_id"], row["user_id"], row["movie_id"], row["rating"]) for row in feed]
     assert_same_rows([row[:4] for row in predicted], given)
     assert all(0.5 <= row.predicted <= 5 for row in predicted)
-    assert len({(*row[1:3], row.predicted) for row in predicted}) == len({row[1:3] for row in given})
+    answers = {(row.user_id, row.movie_id, row.predicted) for row in predicted}
+    assert len(answers) == len({answer[:2] for answer in answers})
     if len(predicted) >= 1000:
         mean = np.mean([row["rating"] for row in usable(read_rows(data_dir, "ratings"))])
         error = rms(row.rating - row.predicted for row in predicted)
@@ -157,7 +159,8 @@ def test_links_are_right_on_held_out_records(spark, data_dir):
     for link in links:
         imdb_id, verdict = screened[link.src_pos]
         is_labelled = verdict == "kept" and imdb_id and imdb_id in listed.values()
-        assert link.split == (("train" if link.src_pos % 5 else "test") if is_labelled else "unlabelled")
+        by_position = "train" if link.src_pos % 5 else "test"
+        assert link.split == (by_position if is_labelled else "unlabelled")
         assert link.confidence is None if link.metadata_pos is None else 0 <= link.confidence <= 1
 
     held_out = [link for link in links if link.split == "test"]
@@ -178,7 +181,10 @@ def test_films_with_one_title_are_told_apart_without_their_links(spark, tmp_path
         wiki_records=[
             {
                 "src_pos": n,
-                "rec": page(n % 3 and n, {"title": "Home", "Released": str(year), "Length": f"{minutes} m"}),
+                "rec": page(
+                    n if n % 3 else None,
+                    {"title": "Home", "Released": str(year), "Length": f"{minutes} m"},
+                ),
             }
             for n, (year, minutes) in films.items()
         ],
@@ -188,7 +194,8 @@ def test_films_with_one_title_are_told_apart_without_their_links(spark, tmp_path
 
 
 def test_suggestions_recover_the_synonym_rules_they_never_saw(spark, data_dir, sample):
-    suggestions = {row.field: row for row in synonyms.suggest_key_synonyms(spark, data_dir).collect()}
+    rows = synonyms.suggest_key_synonyms(spark, data_dir).collect()
+    suggestions = {row.field: row for row in rows}
     assert all(0 <= share <= 1 for row in suggestions.values() for share in row[3:8])
     if data_dir == sample:
         known = [row for row in suggestions.values() if row.in_rules]

@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash.errors import ConversionError, TooManyColumnsError
-from tablewash.operators import casting, columns, dedupe, filters, joins, normalize, pivots, profiling
+from tablewash.operators import (
+    casting,
+    columns,
+    dedupe,
+    filters,
+    joins,
+    normalize,
+    pivots,
+    profiling,
+)
 from tests.support import assert_same_rows, values
 
 
@@ -67,7 +76,8 @@ def test_null_disagrees_with_everything(spark):
 
 
 def test_keys_and_flags(spark):
-    links = normalize.extract_key(texts(spark, "/tt12345678", "tt123", None), "text", r"tt\d{7}", "id")
+    links = texts(spark, "/tt12345678", "tt123", None)
+    links = normalize.extract_key(links, "text", r"tt\d{7}", "id")
     assert values(links, "id") == ["tt1234567", None, None]
     flags = normalize.to_flag(texts(spark, "True", "true", "False", None), "text")
     assert values(flags, "text") == [True, False, False, False]
@@ -89,9 +99,21 @@ def test_epoch_seconds_are_utc_within_the_calendar(spark):
 @pytest.mark.parametrize(
     ("data_type", "sound", "faulty"),
     [
-        ("bigint", {" +07 ": 7, str(-(2**63)): -(2**63)}, ["", "1.0", "1e3", str(2**63), "٣", "1\n"]),
-        ("double", {"5.": 5.0, "-.5E1": -5.0}, ["", ".", "NaN", "Infinity", "1e999", "1d", "0x1p3"]),
-        ("date", {" 2000-02-29": date(2000, 2, 29)}, ["2001-02-29", "0000-01-01", "2001", "2001-1-1"]),
+        (
+            "bigint",
+            {" +07 ": 7, str(-(2**63)): -(2**63)},
+            ["", "1.0", "1e3", str(2**63), "٣", "1\n"],
+        ),
+        (
+            "double",
+            {"5.": 5.0, "-.5E1": -5.0},
+            ["", ".", "NaN", "Infinity", "1e999", "1d", "0x1p3"],
+        ),
+        (
+            "date",
+            {" 2000-02-29": date(2000, 2, 29)},
+            ["2001-02-29", "0000-01-01", "2001", "2001-1-1"],
+        ),
     ],
 )
 def test_casts_accept_only_the_plain_form(spark, data_type, sound, faulty):
@@ -133,7 +155,8 @@ def test_null_keys_match_between_sources_but_not_in_a_lookup(spark):
 
 @pytest.mark.parametrize("n_other_values", [0, 40])
 def test_pivot_tells_no_row_from_no_counted_value(spark, n_other_values):
-    rows = [(1, 4.0, 7), (1, 4.0, 7), (1, 1e-7, None), (1, None, 7), (1, math.nan, 7), (None, 3.0, 7)]
+    rows = [(1, 4.0, 7), (1, 4.0, 7), (1, 1e-7, None)]
+    rows += [(1, None, 7), (1, math.nan, 7), (None, 3.0, 7)]
     rows += [(2, 1e21, 7), *((2, 5.0 + step, 7) for step in range(n_other_values))]
     df = spark.createDataFrame(rows, "film long, stars double, viewer long")
     wide = pivots.pivot_counts(df, "film", "stars", "viewer")

@@ -116,7 +116,8 @@ def test_clusters_follow_chains_of_any_length(spark):
     names = rng.sample(range(1000), 60)
     links = [(names[step // 2], names[(step + 1) // 2], None) for step in range(118)]
     links += [[rng.choice([None, rng.randrange(1000, 1090)]) for _ in "abc"] for _ in range(120)]
-    df = spark.createDataFrame([(i, *keys) for i, keys in enumerate(links)], "i int, a int, b int, c int")
+    numbered = [(i, *keys) for i, keys in enumerate(links)]
+    df = spark.createDataFrame(numbered, "i int, a int, b int, c int")
 
     expected = {frozenset([i]) for i in range(len(links))}
     for place, value in {item for keys in links for item in enumerate(keys) if item[1] is not None}:

@@ -38,7 +38,8 @@ def test_only_a_whole_json_object_has_keys(spark):
     broken = [whole[:length] for length in range(len(whole))]
     broken += [whole + tail for tail in (" x", whole, f",{whole}", "]", ',{"0":1}]')]
     broken += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": [1,,2], "b": 1}', '"{}"', f"[{whole}]"]
-    assert decoded(parsed(spark, f" {whole}\n", *broken)) == [json.loads(whole)] + [{}] * len(broken)
+    assert decoded(parsed(spark, f" {whole}\n")) == [json.loads(whole)]
+    assert decoded(parsed(spark, *broken)) == [{}] * len(broken)
 
 
 def test_a_repeated_key_keeps_its_last_value(spark):
@@ -68,7 +69,8 @@ def test_the_strongest_spelling_wins(spark):
 
 
 def test_folded_keys_leave_the_record_and_can_be_nested_in_it(spark):
-    folded = records.fold_keys(parsed(spark, {"a": 1, "b": None, "c": 3}, {"c": 3}), ["a", "b"], "ab")
+    df = parsed(spark, {"a": 1, "b": None, "c": 3}, {"c": 3})
+    folded = records.fold_keys(df, ["a", "b"], "ab")
     assert decoded(folded, "ab") == [{"a": 1, "b": None}, None]
     assert decoded(folded) == [{"c": 3}, {"c": 3}]
     nested = records.nest_column(folded, "ab")
@@ -90,7 +92,8 @@ def test_cells_are_flattened_and_filtered_by_kind(spark):
     contents = ["a", ["a", 1, None, "b"], [], 5, {"a": "b"}, None]
     df = parsed(spark, *({"k": content} for content in contents), {})
     df = df.select("pos", F.col("rec")["k"].alias("cell"))
-    assert values(normalize.flatten_lists(df, ["cell"]), "cell") == ["a", "a b", "", "", "", None, None]
+    flat = normalize.flatten_lists(df, ["cell"])
+    assert values(flat, "cell") == ["a", "a b", "", "", "", None, None]
     assert values(filters.rows_of_other_type(df, "cell"), "pos") == [1, 2, 3, 4]
     assert values(filters.filter_nulls(df, "cell", keep_nulls=True), "pos") == [5, 6]
 
@@ -118,7 +121,8 @@ def test_the_wide_table_gives_the_records_back(spark, request, tables, tmp_path)
         cells = {key: json.loads(row[name]) for key, name in names.items() if row[name]}
         assert cells == {key: cell for key, cell in source[row.src_pos].items() if cell is not None}
     for row in report:
-        filled = {pos: rec[row.field] for pos, rec in source.items() if rec.get(row.field) is not None}
+        column = {pos: record.get(row.field) for pos, record in source.items()}
+        filled = {pos: cell for pos, cell in column.items() if cell is not None}
         n_lists = sum(isinstance(cell, list) for cell in filled.values())
         assert row[2:] == (len(source), len(filled), n_lists, min(filled, default=None))
 

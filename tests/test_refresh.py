@@ -20,7 +20,9 @@ FILES = {
     "wiki/1.jsonl": page(2) + "\n" + page(1, {"Budget": "$5 million", "Length": "1h"}),
     "wiki/2.json": f'[{page(1, {"Budget": "$9 million"})}]',
     "wiki/3.json": f"[{page(3)}",
-    "metadata/1.csv": f"{HEADER}\nFalse,,0,,1,tt0000001\nFalse,,7,,2,tt0000002\nFalse,,7,,3,tt0000003",
+    "metadata/1.csv": (
+        f"{HEADER}\nFalse,,0,,1,tt0000001\nFalse,,7,,2,tt0000002\nFalse,,7,,3,tt0000003"
+    ),
     "metadata/2.csv": f"{HEADER}\nFalse,,much,,4,tt0000001\nTrue,,junk,,5,tt0000001",
     "ratings/1.csv": f"{RATING_HEADER}\n1,1,4.0,5\n1,1,4.0,5\n,,,\n",
     "ratings/2.csv": f"{RATING_HEADER}\n1,2,4.0,5\n1,2,good,5\n",

@@ -63,7 +63,8 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, configure, plan_o
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(90_000).selectExpr("xxhash64(id) AS x", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    key = f"if(id % 3 = 0, {hot_key}, id) AS key"
+    rows = spark.range(90_000).selectExpr("xxhash64(id) AS x", key)
     joined = join(rows, rows.groupBy("key").count())
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)

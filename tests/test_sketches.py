@@ -27,7 +27,8 @@ def assert_near(estimate, exact):
 
 
 def test_cardinalities(spark, data_dir):
-    _, exact = sql_rows(f"SELECT source, field, n_filled, n_distinct FROM ({PROFILE_SOURCES})", data_dir)
+    sql = f"SELECT source, field, n_filled, n_distinct FROM ({PROFILE_SOURCES})"
+    _, exact = sql_rows(sql, data_dir)
     estimated = quality.approx_cardinality_profile(spark, data_dir).collect()
     for row, expected in zip(sorted(estimated), sorted(exact), strict=True):
         assert row[:3] == expected[:3]
@@ -58,14 +59,16 @@ def test_quartiles(spark, data_dir):
         if not row.n:
             assert row[2:] == (None,) * 5
             continue
-        assert numbers.min() == row.min <= row.q1 <= row.median <= row.q3 <= row.max == numbers.max()
+        assert (row.min, row.max) == (numbers.min(), numbers.max())
+        assert row.min <= row.q1 <= row.median <= row.q3 <= row.max
         for name, share in QUARTILES.items():
             assert (numbers < row[name]).sum() <= (share + 0.001) * row.n + 1
             assert (numbers <= row[name]).sum() >= (share - 0.001) * row.n - 1
 
 
 def test_heavy_keys(spark, data_dir):
-    found, rows = ratings.approx_heavy_keys(spark, data_dir).collect(), read_rows(data_dir, "ratings")
+    found = ratings.approx_heavy_keys(spark, data_dir).collect()
+    rows = read_rows(data_dir, "ratings")
     for field in ("movie_id", "user_id"):
         counts = Counter(row[field] for row in rows if row[field] is not None)
         total, reported = counts.total(), {r.key_value: r for r in found if r.field == field}

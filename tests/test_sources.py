@@ -1,4 +1,4 @@
-"""File readers against Python's csv and json modules. The broken files are made up for the tests."""
+"""File readers against Python's csv and json modules. The broken files are made up."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, sql_rows, values
 
 @pytest.fixture(params=["folder", "table"])
 def deliver(request, spark, configure, tmp_path):
-    """Turn bodies into files that are cut into many small blocks; returns the files and their ids."""
+    """Turn bodies into files that are cut into many small blocks; gives the files and their ids."""
 
     def files(bodies: list[str], suffix: str):
         names = [f"{index:03d}{suffix}" for index in range(len(bodies))]
@@ -30,7 +30,8 @@ def deliver(request, spark, configure, tmp_path):
             rows = list(zip(names, names, bodies))
             table = spark.createDataFrame(rows, ["file_id", "file_name", "body"])
             return files_in_table(table, block_lines=3), names
-        configure({"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "5"})
+        configure({"spark.sql.files.maxPartitionBytes": "97"})
+        configure({"spark.sql.files.maxPartitionNum": "5"})
         for name, body in zip(names, bodies):
             (tmp_path / name).write_bytes(body.encode())
         return files_in_folder(spark, str(tmp_path)), [f"file:{tmp_path}/{name}" for name in names]

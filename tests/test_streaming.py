@@ -51,7 +51,8 @@ def replay(spark, tmp_path):
             pq.write_table(table[part::3], arrivals / f"{part}.parquet")
 
         def job():
-            return make_job(read_arrivals(spark, str(arrivals), schema, 1), str(tmp_path / "tables"))
+            stream = read_arrivals(spark, str(arrivals), schema, files_per_batch=1)
+            return make_job(stream, str(tmp_path / "tables"))
 
         def store_and_crash(rows, batch):
             first.store(rows, batch)
@@ -101,7 +102,8 @@ def test_a_new_rating_replaces_the_viewers_old_one(
     def age(row):
         return row["rated_at"] is not None, row["rated_at"] or 0, row["rating"]
 
-    current = {(r["user_id"], r["movie_id"]): r["rating"] for r in sorted(filter(is_valid, feed), key=age)}
+    oldest_first = sorted(filter(is_valid, feed), key=age)
+    current = {(row["user_id"], row["movie_id"]): row["rating"] for row in oldest_first}
     counts = Counter((movie, rating) for (_, movie), rating in current.items())
     titles = {1: "Film 1", 2: "Film 2", 20: "Film 2"}
     expected = [
