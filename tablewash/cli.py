@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.errors import TablewashError
 from tablewash.models import linkage, offsets, recommender, revenue, synonyms
-from tablewash.operators.profiling import labelled_union
+from tablewash.operators.unions import labelled_union
 from tablewash.plans import (
     catalogue,
     deliveries,

@@ -1,15 +1,21 @@
 """Link scraped records to catalogue rows by their content, for when the id is missing or wrong.
 
-Candidates come from match keys: combinations of fields, from coarse to fine. Rows that share a
-key are equally good under it, so the best known one stands for them, and a finer key tells them
-apart. Every join is therefore many-to-one, however many films share a title or a date. A logistic
-regression, trained on records whose id does match, then weighs each candidate's agreements.
+A logistic regression, trained on the records whose id does match, scores a pair by the traits in
+which it agrees and disagrees. Its weights cannot be negative, so agreeing in more never hurts.
+
+That makes it possible to find every record's best row without comparing pairs. For each pattern of
+agreement, the catalogue rows with equal values in it, and with the same traits known, are reduced
+to one. That row scores at least as high as any that agrees in just this pattern. So the search is
+exact, and its cost does not depend on how many films share a title or a date.
 """
 
 from __future__ import annotations
 
+from itertools import chain, product
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,84 +28,80 @@ from tablewash.plans.catalogue import load_catalogue
 from tablewash.plans.fields import PARSED_FIELDS
 from tablewash.workspace import materialize, small_table
 
-# Pages give the box office to a tenth of a million at best, hence the rough revenue.
-ROUGH_REVENUE = "round(revenue, -5)"
-MATCH_KEYS = (
+# What a pair can agree in. Within a tuple, agreeing in one trait implies those before it.
+TRAIT_LEVELS = (
     ("title",),
-    ("title", "year"),
-    ("title", "runtime"),
-    ("title", "budget"),
-    ("title", ROUGH_REVENUE),
-    ("title", "date"),
-    ("title", "year", "runtime"),
-    ("title", "date", "runtime", "budget", ROUGH_REVENUE),
-    ("year", "revenue"),
-    ("date", "runtime"),
-    ("date", "budget"),
-    ("date", ROUGH_REVENUE),
-    ("year", "runtime", "budget"),
-    ("year", "runtime", ROUGH_REVENUE),
+    ("year", "date"),
+    ("runtime",),
+    ("budget",),
+    ("rough_revenue", "revenue"),
 )
+TRAITS = tuple(chain(*TRAIT_LEVELS))
 
-# How a record's content (a) can agree with a catalogue row's (b). Null where either side is silent.
-AGREEMENTS = (
-    "arrays_overlap(a.titles, b.titles)",
-    "a.year = b.year",
-    "abs(a.year - b.year) <= 1",
-    "a.date = b.date",
-    "a.runtime = b.runtime",
-    "abs(a.runtime - b.runtime) <= 5",
-    "abs(a.budget - b.budget) <= 0.1 * b.budget",
-    "a.revenue = b.revenue",
-    "abs(a.revenue - b.revenue) <= 0.1 * b.revenue",
-)
+# Two rows with different titles can be the same film only if they agree in this many traits.
+MIN_AGREEMENTS = 3
 
 
-def content(titles: list[str], runtime: str, budget: str, revenue: str) -> Column:
-    """What a row with a ``release_date`` says about its film, in the same form for both sources."""
-    keys = F.array_distinct(F.array_compact(F.array(*(title_key(F.col(name)) for name in titles))))
-    measures = {"runtime": runtime, "budget": budget, "revenue": revenue}
+def content(titles: list[str], runtime: str, revenue: str) -> Column:
+    """What a row with a ``release_date`` and a ``budget`` says about its film; 0 is unknown."""
+    keys = F.array(*(title_key(F.col(name)) for name in titles))
+    measures = {
+        "runtime": runtime,
+        "budget": "round(budget, 0)",
+        "rough_revenue": f"round({revenue}, -5)",
+        "revenue": f"round({revenue}, 0)",
+    }
     return F.struct(
-        F.when(F.size(keys) > 0, keys).alias("titles"),
-        F.col("release_date").alias("date"),
+        F.array_distinct(F.array_compact(keys)).alias("titles"),
         F.year("release_date").alias("year"),
-        *(F.expr(f"nullif(double({col}), 0) AS {name}") for name, col in measures.items()),
+        F.col("release_date").alias("date"),
+        *(F.expr(f"nullif(double({value}), 0) AS {name}") for name, value in measures.items()),
     ).alias("content")
 
 
 def candidate_links(records: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each record's candidates: ``src_pos``, ``metadata_pos`` and the ``features`` of the pair.
+    """Each record's candidates: ``src_pos``, the catalogue ``row`` and the pair's ``features``.
 
-    Both tables have ``src_pos`` and ``content``; the catalogue also has its ``vote_count``.
+    Both tables have ``src_pos`` and ``content``. Of equally good rows, the one with the highest
+    ``vote_count`` is offered. A trait's feature is 1 if the pair agrees, -1 if it disagrees and 0
+    if a side is silent. The last feature falls with the number of rows that agree as much.
     """
-    standing = "struct(vote_count, content, src_pos)"
-    offers = _match_keys(catalogue).groupBy("match_key").agg(
-        F.expr(f"max({standing}).src_pos AS metadata_pos"), F.count("*").alias("n_sharing")
+    row = "struct(vote_count, xxhash64(content) AS digest, src_pos AS metadata_pos)"
+    offers = (
+        _match_keys(catalogue.withColumn("row", F.expr(row)))
+        .groupBy("match_key", "known")
+        .agg(F.max("row").alias("row"), F.count("*").alias("n"))
+        .groupBy("match_key")
+        .agg(F.expr("collect_list(struct(row, known AS its_known)) AS rows"), F.expr("sum(n) AS n"))
     )
     pairs = (
-        join_null_safe(_match_keys(records).select("src_pos", "match_key"), offers, ["match_key"])
-        .groupBy("src_pos", "metadata_pos")
-        .agg(F.min("n_sharing").alias("n_sharing"))
-        .join(records.selectExpr("src_pos", "content AS a"), "src_pos")
-    )
-    listed = catalogue.selectExpr("src_pos AS metadata_pos", "content AS b")
-    votes = ", ".join(f"coalesce(2 * double({agreement}) - 1, 0)" for agreement in AGREEMENTS)
-    return join_null_safe(pairs, listed, ["metadata_pos"]).selectExpr(
-        "src_pos", "metadata_pos", f"array({votes}, ln(n_sharing)) AS features"
+        join_null_safe(_match_keys(records), offers, ["match_key"])
+        .selectExpr("src_pos", "known", "pattern", "n", "inline(rows)")
+        .groupBy("src_pos", "row", F.expr("known & its_known AS comparable"))
+        .agg(F.bit_or("pattern").alias("agreeing"), F.min("n").alias("n"))
     )
+    votes = (f"2 * getbit(agreeing, {i}) - getbit(comparable, {i})" for i in range(len(TRAITS)))
+    return pairs.selectExpr("src_pos", "row", f"array({', '.join(votes)}, -ln(n)) AS features")
 
 
 def best_links(candidates: DataFrame, examples: DataFrame, min_confidence: float) -> DataFrame:
     """Each record's likeliest candidate, learned from ``examples`` of features and ``label``."""
     # Agreeing in everything is a link and in nothing is not. This keeps both classes present.
-    extremes = [([vote] * len(AGREEMENTS) + [0.0], float(vote > 0)) for vote in (1.0, -1.0)]
+    extremes = [([vote] * len(TRAITS) + [0.0], float(vote > 0)) for vote in (1.0, -1.0)]
     prior = small_table(candidates.sparkSession, extremes, "features array<double>, label double")
-    training = examples.unionByName(prior).withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=0.0001, maxIter=25, tol=1e-4).fit(training)
-    confidence = 1 / (1 + F.exp(-linear_score(model, "features")))
-    scored = candidates.select("src_pos", "metadata_pos", confidence.alias("confidence"))
+    cases = examples.unionByName(prior).groupBy("features", "label").count()
+    n_features = len(TRAITS) + 1
+    model = LogisticRegression(
+        weightCol="count",
+        regParam=0.0001,
+        tol=0.0001,
+        lowerBoundsOnCoefficients=Matrices.dense(1, n_features, [0.0] * n_features),
+    ).fit(cases.withColumn("features", array_to_vector("features")))
+
+    scored = candidates.withColumn("confidence", 1 / (1 + F.exp(-linear_score(model, "features"))))
     likely = scored.filter(F.col("confidence") >= min_confidence)
-    return dedupe_keep_last(likely, ["src_pos"], ["confidence", "metadata_pos"])
+    best = dedupe_keep_last(likely, ["src_pos"], ["confidence", "row"])
+    return best.select("src_pos", "row.metadata_pos", "confidence")
 
 
 def learn_record_links(
@@ -110,7 +112,7 @@ def learn_record_links(
     Kept records whose id is in the catalogue are labelled. Every fifth position of them is held out
     as 'test' and the others 'train'. Ids supply the labels and play no part in a prediction.
     """
-    listed = content(["title", "original_title"], "runtime", "budget", "revenue")
+    listed = content(["title", "original_title"], "runtime", "revenue")
     catalogue = materialize(
         load_catalogue(spark, data_dir).select("src_pos", "imdb_id", "vote_count", listed)
     )
@@ -122,13 +124,14 @@ def learn_record_links(
             "src_pos",
             "imdb_id",
             F.expr(split).alias("split"),
-            content(["title"], "running_time", "budget", "box_office"),
+            content(["title"], "running_time", "box_office"),
         )
     )
 
     candidates = materialize(candidate_links(records, catalogue))
     examples = (
-        candidates.join(records.filter("split = 'train'").select("src_pos", "imdb_id"), "src_pos")
+        candidates.select("src_pos", "row.metadata_pos", "features")
+        .join(records.filter("split = 'train'").select("src_pos", "imdb_id"), "src_pos")
         .join(catalogue.selectExpr("src_pos AS metadata_pos", "imdb_id AS its_id"), "metadata_pos")
         .selectExpr("features", "double(imdb_id <=> its_id) AS label")
     )
@@ -136,17 +139,28 @@ def learn_record_links(
     return records.select("src_pos", "split").join(links, "src_pos", "left")
 
 
-def _match_keys(films: DataFrame) -> DataFrame:
-    """One row per film and match key whose fields it all has."""
+def _patterns() -> list[int]:
+    """Every set of traits that can make a link, with one bit per trait."""
+    levels = ([traits[:depth] for depth in range(len(traits) + 1)] for traits in TRAIT_LEVELS)
+    sets = (list(chain(*choice)) for choice in product(*levels))
+    return [
+        sum(1 << TRAITS.index(trait) for trait in traits)
+        for traits in sets
+        if "title" in traits or len(traits) >= MIN_AGREEMENTS
+    ]
 
-    def key(number: int, parts: tuple[str, ...]) -> str:
-        complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-        return f"if({complete}, xxhash64({number}, {', '.join(parts)}), NULL)"
 
-    keys = ", ".join(key(number, parts) for number, parts in enumerate(MATCH_KEYS))
-    per_title = f"transform(coalesce(titles, array(NULL)), title -> array({keys}))"
-    return films.select("*", "content.*").selectExpr(
-        *films.columns, f"explode(array_distinct(array_compact(flatten({per_title})))) AS match_key"
+def _match_keys(films: DataFrame) -> DataFrame:
+    """One row per film and ``pattern`` of its ``known`` traits, with the hash of their values."""
+    known = " + ".join(f"if({trait} IS NULL, 0, {1 << bit})" for bit, trait in enumerate(TRAITS))
+    values = (f"if(getbit(pattern, {bit}) = 1, {trait}, NULL)" for bit, trait in enumerate(TRAITS))
+    with_title = f"getbit(pattern, {TRAITS.index('title')}) = 1"
+    return (
+        films.selectExpr("*", "content.*", "posexplode_outer(content.titles) AS (nth, title)")
+        .withColumn("known", F.expr(known))
+        .withColumn("pattern", F.explode(F.lit(_patterns())))
+        .filter(f"pattern & known = pattern AND ({with_title} OR coalesce(nth, 0) = 0)")
+        .withColumn("match_key", F.expr(f"xxhash64(pattern, {', '.join(values)})"))
     )
 
 

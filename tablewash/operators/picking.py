@@ -6,10 +6,11 @@ import random
 from bisect import bisect_right
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.basics import column
+from tablewash.operators.unions import labelled_union
 from tablewash.operators.windows import number_rows, running_total
 from tablewash.workspace import small_table
 
@@ -17,28 +18,21 @@ _SAMPLE_BUCKETS = 1024
 
 
 def head_tail(df: DataFrame, n: int, order: str) -> DataFrame:
-    """The first and last ``n`` rows by ``order``, with their ``side`` and their ``place`` on it."""
+    """The first and last ``n`` rows by a unique column, with their ``side`` and ``place`` on it."""
     key = column(order)
-
-    def side(name: str, direction: Column) -> DataFrame:
-        place = F.row_number().over(Window.orderBy(key)).alias("place")
-        return df.orderBy(direction).limit(n).select(F.lit(name).alias("side"), place, "*")
-
-    return side("head", key.asc()).unionByName(side("tail", key.desc()))
+    sides = {
+        side: _fetch(df, df.select(key).orderBy(direction).limit(n), order, n, "place")
+        for side, direction in (("head", key.asc()), ("tail", key.desc()))
+    }
+    return labelled_union(sides, "side")
 
 
 def slice_rows(df: DataFrame, start: int, stop: int, order: str) -> DataFrame:
-    """The rows numbered ``start`` to ``stop - 1``, from 0, by a unique column, with ``row_index``.
-
-    Only the ``order`` column is sorted. The rows are then fetched by a range filter on it.
-    """
-    key = column(order)
-    numbered = number_rows(df.select(key), [], [key], "_place")
+    """The rows numbered ``start`` to ``stop - 1`` by a unique column, with that ``row_index``."""
+    numbered = number_rows(df.select(column(order)), [], [column(order)], "_place")
     wanted = numbered.filter(F.col("_place").between(start + 1, stop))
-    first, last = wanted.agg(F.min(key), F.max(key)).first()
-    rows = df.filter(key.between(first, last)).orderBy(key).limit(max(stop - start, 0))
-    index = F.row_number().over(Window.orderBy(key)).cast("bigint") + (start - 1)
-    return rows.select(index.alias("row_index"), "*")
+    rows = _fetch(df, wanted, order, max(stop - start, 0), "row_index")
+    return rows.withColumn("row_index", F.col("row_index").cast("bigint") + (start - 1))
 
 
 def first_match(df: DataFrame, col: str, text: str, order: str) -> DataFrame:
@@ -69,3 +63,14 @@ def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     drawn = small_table(df.sparkSession, draws, "_bucket bigint, _place bigint")
     hit = F.col("_place").between(F.col("_through") - F.col("_copies") + 1, F.col("_through"))
     return lined_up.join(drawn, "_bucket").filter(hit).select(*cols)
+
+
+def _fetch(df: DataFrame, keys: DataFrame, order: str, n: int, out: str) -> DataFrame:
+    """The rows of up to ``n`` consecutive keys, numbered from 1 in a first column.
+
+    The keys were found in their own column alone; a range filter now skips the rest of the table.
+    """
+    key = column(order)
+    first, last = keys.agg(F.min(key), F.max(key)).first()
+    rows = df.filter(key.between(first, last)).orderBy(key).limit(n)
+    return rows.select(F.row_number().over(Window.orderBy(key)).alias(out), "*")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +17,6 @@ from tablewash.operators.windows import number_rows
 from tablewash.workspace import small_table
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
-
-
-def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Stack frames that have the same columns, with each one's name in a first column."""
-    return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
-
-
 def present_values(df: DataFrame) -> list[str]:
     """An SQL expression per column that gives its value, with NaN read as null."""
     return [

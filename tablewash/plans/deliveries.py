@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewash.functions import cells
 from tablewash.operators.columns import rename_columns
-from tablewash.operators.profiling import labelled_union
 from tablewash.operators.records import RECORD, parse_records
+from tablewash.operators.unions import labelled_union
 from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES
 from tablewash.sources.files import Delivery, files_in_folder, files_in_table
 from tablewash.sources.json_files import scan_json_records

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewash.operators import profiling, sketches
 from tablewash.operators.filters import drop_where
-from tablewash.operators.profiling import labelled_union
+from tablewash.operators.unions import labelled_union
 from tablewash.plans import catalogue, movies, wiki
 from tablewash.plans.ratings import load_ratings
 from tablewash.sources.tables import load_table

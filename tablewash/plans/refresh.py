@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.columns import nested_to_json, rename_columns
 from tablewash.operators.joins import left_enrich
-from tablewash.operators.profiling import labelled_union, union_all
 from tablewash.operators.records import parse_records
+from tablewash.operators.unions import labelled_union, union_all
 from tablewash.plans import catalogue, movies, wiki
 from tablewash.plans.deliveries import folder_delivery
 from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES

@@ -11,9 +11,11 @@ from tablewash.functions import cells
 from tablewash.functions.free_text import AMOUNT_IN_DIGITS, AMOUNT_IN_WORDS
 from tablewash.operators import filters, picking, profiling
 from tablewash.operators.records import RECORD, parse_records
+from tablewash.operators.unions import labelled_union
 from tablewash.plans import fields, wiki
 from tablewash.plans.deliveries import archived_delivery
 from tablewash.sources.tables import load_table
+from tablewash.workspace import materialize
 
 # The patterns whose coverage is reported. Those for running times go from strict to loose.
 MONEY_PATTERNS = {"words": AMOUNT_IN_WORDS, "digits": AMOUNT_IN_DIGITS}
@@ -32,19 +34,24 @@ def key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     rules need another entry.
     """
     sides = {
-        "old": load_table(spark, data_dir, "wiki_records").select(RECORD),
-        "new": archived_delivery(spark, data_dir, "wiki").records().select(RECORD),
+        "old": wiki.load_records(spark, data_dir).select(RECORD),
+        "new": parse_records(archived_delivery(spark, data_dir, "wiki").records().select(RECORD)),
     }
-    records = parse_records(profiling.labelled_union(sides, "side"))
-    keys = records.select("side", F.explode(F.map_keys(RECORD)).alias("field"))
-    counts = keys.groupBy("field").agg(
-        *(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sides)
+    # Every record is given a null key too, whose counts are then the numbers of records.
+    keys = F.explode(F.array_append(F.map_keys(RECORD), F.lit(None).cast("string")))
+    counts = materialize(
+        labelled_union(sides, "side")
+        .select("side", keys.alias("field"))
+        .groupBy("field")
+        .agg(*(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sides))
     )
+    totals = counts.filter("field IS NULL")
     shares = {
-        f"share_{side}": F.col(f"n_{side}") / max(df.count(), 1) for side, df in sides.items()
+        f"share_{side}": F.col(f"n_{side}") / totals.selectExpr(f"greatest(n_{side}, 1)").scalar()
+        for side in sides
     }
     status = F.expr("CASE WHEN n_old = 0 THEN 'added' WHEN n_new = 0 THEN 'gone' ELSE 'both' END")
-    return counts.withColumns({**shares, "status": status})
+    return filters.filter_nulls(counts, "field").withColumns({**shares, "status": status})
 
 
 def language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

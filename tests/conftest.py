@@ -62,3 +62,9 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables.TABLES, ()))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three sets of tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -184,7 +184,8 @@ def test_citations_are_stripped_twice(spark):
     [
         (shape, {"$21.4 Million[3]": "$9.9 a[9]", " é \n日本 ": " a a ", "": ""}),
         (trim_space, {"  a  b\n　": "a  b", " ": "", None: None}),
-        (title_key, {"Café 2 (film) ": "café2", "A (b) (c)": "ab", "(x)": None, None: None}),
+        (title_key, {"Café 2 (film) ": "café2", "A (b) (c)": "ab", "(x)": None}),
+        (title_key, {None: None}),
     ],
 )
 def test_text_keys(spark, function, cases):

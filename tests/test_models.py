@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import islice
+from operator import eq
 
 import numpy as np
 import pytest
@@ -21,11 +23,6 @@ from tests.odd_tables import listing, page
 from tests.support import assert_same_rows, read_rows, sql_rows, write_tables
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def named(rows):
     return [row for row in rows if None not in (row["user_id"], row["movie_id"])]
 
@@ -170,6 +167,39 @@ def test_links_are_right_on_held_out_records(spark, data_dir):
         assert right >= 0.9 * len(made) and right >= 0.9 * len(held_out)
 
 
+def test_no_catalogue_row_can_outscore_a_records_candidates(spark):
+    rng = random.Random(8)
+
+    def film():
+        day = rng.choice([None, date(2000, 1, 1), date(2000, 6, 1), date(2001, 1, 1)])
+        runtime, budget = rng.choices([None, 1.0, 2.0], k=2)
+        takings = rng.choice([None, 1e6, 1e6 + 1, 2e6])
+        traits = rng.choice([None, *"abc"]), day and day.year, day, runtime, budget
+        return (*traits, takings and round(takings, -5), takings)
+
+    def table(films):
+        rows = [(pos, rng.randrange(3), *traits) for pos, traits in enumerate(films)]
+        df = spark.createDataFrame(rows, ["src_pos", "vote_count", *linkage.TRAITS])
+        content = linkage.content(["title"], "runtime", "revenue")
+        return df.withColumnRenamed("date", "release_date").select("src_pos", "vote_count", content)
+
+    records, listed = [film() for _ in range(40)], [film() for _ in range(400)]
+    found = defaultdict(dict)
+    for pos, row, features in linkage.candidate_links(table(records), table(listed)).collect():
+        found[pos][row.metadata_pos] = features
+
+    for pos, record in enumerate(records):
+        votes = np.array(
+            [[0 if None in pair else 2 * eq(*pair) - 1 for pair in zip(record, f)] for f in listed]
+        )
+        for index, agrees in enumerate(votes > 0):
+            if agrees[0] or agrees.sum() >= linkage.MIN_AGREEMENTS:
+                n_alike = (votes[:, agrees] > 0).all(axis=1).sum()
+                features = np.append(votes[index], -np.log(n_alike))
+                assert np.allclose(found[pos].get(index, features), features)
+                assert any((other >= features - 1e-12).all() for other in found[pos].values())
+
+
 def test_films_with_one_title_are_told_apart_without_their_links(spark, tmp_path):
     films = {number: (1950 + number % 20, 80 + number // 20 * 10) for number in range(1, 201)}
     tables = write_tables(

@@ -107,9 +107,8 @@ def test_distinct_cells_are_counted_by_decoded_value(spark):
     assert (profile.n_distinct, profile.n_null, profile.top_count) == (len(alike + unlike), 1, 3)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-def test_the_wide_table_gives_the_records_back(spark, request, tables, tmp_path):
-    data_dir, target = request.getfixturevalue(tables), Target(str(tmp_path))
+def test_the_wide_table_gives_the_records_back(spark, data_dir, tmp_path):
+    target = Target(str(tmp_path))
     source = {row["src_pos"]: as_object(row["rec"]) for row in read_rows(data_dir, "wiki_records")}
     report = wiki.records_to_columns(spark, data_dir, target).collect()
 

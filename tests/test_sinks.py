@@ -96,6 +96,17 @@ def test_a_database_table_keeps_its_column_width_through_a_refresh(spark):
         table.append(short.selectExpr("repeat(name, 5) AS name"))
 
 
+def test_a_partitioned_catalog_table_loses_all_its_old_rows_or_none(spark, configure):
+    rows = spark.range(4).selectExpr("id", "id AS part")
+    rows.write.partitionBy("part").saveAsTable("partitioned")
+    table = open_table(spark, Target("catalog:default"), "partitioned")
+    assert loading.write_replace_rows(rows.limit(2), table).stored_rows == 2
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    with pytest.raises(LoadError, match="dynamic"):
+        table.replace(rows.limit(1))
+    assert table.count() == 2
+
+
 @pytest.mark.parametrize("location", ["jdbc:derby:memory:absent", "catalog:absent"])
 def test_an_unreachable_target_is_not_taken_for_a_missing_table(spark, location):
     with pytest.raises((LoadError, Py4JJavaError)):

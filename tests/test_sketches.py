@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from tablewash.operators import sketches
 from tablewash.operators.distributions import QUARTILES
@@ -16,11 +15,6 @@ from tablewash.plans.ratings_sql import RATED_TIME
 from tests.support import read_rows, sql_rows
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_near(estimate, exact):
     assert abs(estimate - exact) <= max(2, 0.05 * exact)
     assert (estimate == 0) == (exact == 0)
