@@ -9,7 +9,8 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.errors import TablewashError
@@ -47,8 +48,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         return args.command(spark or build_session(args.master), args)
-    except (TablewashError, AnalysisException) as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (TablewashError, PySparkException, Py4JJavaError) as error:
+        message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
+        print("error:", str(message).strip().partition("\n")[0], file=sys.stderr)
         return 1
 
 

@@ -27,10 +27,10 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._client.getContentSummary(self._path(path)).getLength()
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's entries, sorted."""
-        entries = self._client.globStatus(self._path(f"{literal_glob(folder)}/*"))
-        return [entry.getPath().getName() for entry in entries]
+    def matching_names(self, glob: str) -> list[str]:
+        """The names of the matching folders, sorted."""
+        entries = self._client.globStatus(self._path(glob))
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def last_match(self, glob: str) -> str | None:
         """The matching path that sorts last, if any."""

@@ -90,9 +90,9 @@ class FolderTable(Table):
 
     def unused_parts(self) -> list[str]:
         """Subfolders that the table does not use: replaced rows, and writes that never finished."""
-        used = {name.partition("/")[0] for name in self._current().parts} | {"_versions"}
-        unused = [name for name in self._files.names_in(self.path) if name not in used]
-        return [f"{self.path}/{name}" for name in unused]
+        used = {name.partition("/")[0] for name in self._current().parts}
+        written = self._files.matching_names(f"{literal_glob(self.path)}/{{part,load}}-*-*")
+        return [f"{self.path}/{name}" for name in written if name not in used]
 
     def staging(self, label: str) -> FolderTable:
         """A side table in which a long load collects its rows until ``adopt`` makes them count."""

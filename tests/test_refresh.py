@@ -102,6 +102,8 @@ def test_command_line(spark, paths, target, odd, capsys):
     assert status == 1 and "error: 3.json" in output
     status, output = run("load-ratings", f"{paths[2]}/1.csv", *into)
     assert status == 0 and "ratings: replaced, 3 rows" in output
+    status, output = run("load-ratings", paths[2], *into)
+    assert status == 1 and "2.csv" in output.splitlines()[-1]
     status, output = run("run", "rating_histogram", odd, *into)
     assert status == 0 and "rating_histogram: created, 10 rows" in output
     status, output = run("run", "describe_ratings", odd)
