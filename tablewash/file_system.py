@@ -27,6 +27,13 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._client.getContentSummary(self._path(path)).getLength()
 
+    def can_hold_folder(self, path: str) -> bool:
+        """Whether the path, or else its nearest ancestor that exists, is a folder."""
+        nearest = self._client.makeQualified(self._path(path))
+        while nearest is not None and not self._client.exists(nearest):
+            nearest = nearest.getParent()
+        return nearest is not None and self._client.getFileStatus(nearest).isDirectory()
+
     def matching_names(self, glob: str) -> list[str]:
         """The names of the matching folders, sorted."""
         entries = self._client.globStatus(self._path(glob))

@@ -74,8 +74,9 @@ def candidate_links(records: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("match_key")
         .agg(F.expr("collect_list(struct(row, known AS its_known)) AS rows"), F.expr("sum(n) AS n"))
     )
+    # Spark's size estimate does not see that each row has dozens of keys, so it must not broadcast.
     pairs = (
-        join_null_safe(_match_keys(records), offers, ["match_key"])
+        join_null_safe(_match_keys(records), offers.hint("merge"), ["match_key"])
         .selectExpr("src_pos", "known", "pattern", "n", "inline(rows)")
         .groupBy("src_pos", "row", F.expr("known & its_known AS comparable"))
         .agg(F.bit_or("pattern").alias("agreeing"), F.min("n").alias("n"))

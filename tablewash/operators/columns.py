@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StructType, VariantType
 
@@ -35,6 +35,15 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.toDF(*(mapping.get(name, name) for name in df.columns))
 
 
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that later filters must not compute again.
+
+    Spark pushes a filter below a projection by copying the expression into it, once per mention.
+    It does not push one below a generator, so the value passes through a trivial one.
+    """
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(column(name))))
+
+
 def fill_nulls(df: DataFrame, cols: Sequence[str] | None = None, value: float = 0) -> DataFrame:
     """Replace nulls by a number, in ``cols`` or in every numeric column."""
     if cols is None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewash.errors import TooManyColumnsError
 from tablewash.functions import cells
 from tablewash.functions.basics import all_true, any_true, column, quoted
+from tablewash.operators.columns import with_costly_column
 
 RECORD = "rec"
 MAX_COLUMNS = 10_000
@@ -32,9 +33,7 @@ def parse_records(df: DataFrame, col: str = RECORD) -> DataFrame:
     """Parse a column of JSON text. Text that is not one JSON object gives a record without keys."""
     accept_repeated_keys(df.sparkSession)
     no_keys = F.expr(f"CAST(map() AS {cells.RECORD_TYPE})")
-    record = F.coalesce(cells.parse_object(column(col)), no_keys)
-    # A pushed-down filter would parse the text again, but filters stop at a generator.
-    return df.withColumn(col, record).withColumn(col, F.explode(F.array(column(col))))
+    return with_costly_column(df, col, F.coalesce(cells.parse_object(column(col)), no_keys))
 
 
 def has_keys(

@@ -15,6 +15,7 @@ from tablewash.plans import catalogue, movies, wiki
 from tablewash.plans.deliveries import folder_delivery
 from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES
 from tablewash.plans.ratings import load_ratings
+from tablewash.sinks.databases import JdbcTable
 from tablewash.sinks.loading import LoadReport, bulk_load, write_replace_rows
 from tablewash.sinks.table import Table
 from tablewash.sinks.targets import Target, open_table
@@ -42,17 +43,25 @@ def refresh_tables(
     Nothing is written until the target has answered and the movies are complete. Every table is
     counted after its load. Earlier runs, finished or stopped, make no difference to the result.
     """
-    spark = ratings.sparkSession
-    open_table(spark, target, "movies").exists()
+    names = ["movies", "ratings", *(["movies_with_ratings"] if with_rating_counts else [])]
+    tables = {name: open_table(ratings.sparkSession, target, name) for name in names}
+    for table in tables.values():
+        table.check_reachable()
     typed = catalogue.typed_catalogue(raw_catalogue, strict)
-    table = materialize(movies.movie_table(wiki.film_table(records), typed))
-    contents = {"movies": table, "ratings": ratings}
-    if with_rating_counts:
-        contents["movies_with_ratings"] = movies.with_rating_counts(table, ratings)
-    return {
-        name: write_replace_rows(rows, open_table(spark, target, name))
-        for name, rows in contents.items()
+    reconciled = materialize(movies.movie_table(wiki.film_table(records), typed))
+
+    loads = {
+        "movies": write_replace_rows(reconciled, tables["movies"]),
+        "ratings": write_replace_rows(ratings, tables["ratings"]),
     }
+    if with_rating_counts:
+        # Stored files are quicker to scan than the source, which may be text. A database is not.
+        in_database = isinstance(tables["ratings"], JdbcTable)
+        counted = movies.with_rating_counts(
+            reconciled, ratings if in_database else tables["ratings"].read()
+        )
+        loads["movies_with_ratings"] = write_replace_rows(counted, tables["movies_with_ratings"])
+    return loads
 
 
 def run_etl(

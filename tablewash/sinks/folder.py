@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewash.errors import LoadError
 from tablewash.file_system import FileSystem, literal_glob
 from tablewash.sinks.table import Table, write_counted
 
@@ -48,6 +49,10 @@ class FolderTable(Table):
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def check_reachable(self) -> None:
+        if not self._files.can_hold_folder(self.path):
+            raise LoadError(f"{self.path} is a file or lies below one")
+
     def read(self) -> DataFrame:
         return self.read_parts(self.parts())
 

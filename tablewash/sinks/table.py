@@ -35,6 +35,10 @@ class Table(ABC):
     def replace(self, df: DataFrame) -> int:
         """Exchange all rows, keeping the definition, and return how many were written."""
 
+    def check_reachable(self) -> None:
+        """Fail now, before any work is done, if the target does not answer."""
+        self.exists()
+
     def count(self) -> int:
         """The number of rows, counted in the target."""
         return self.read().count()

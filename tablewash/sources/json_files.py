@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions import cells
 from tablewash.operators.records import accept_repeated_keys
+from tablewash.operators.unions import union_all
 from tablewash.sources.files import WHOLE_FILE_BYTES, Delivery, RawFiles
 from tablewash.workspace import materialize
 
@@ -15,22 +16,17 @@ def scan_json_records(files: RawFiles, whole_file_bytes: int = WHOLE_FILE_BYTES)
     """Read records as ``file_id``, ``pos`` (from 0) and ``rec``, the object as JSON text.
 
     A ``.jsonl`` file has one object per non-blank line and may be of any size. Any other file is
-    one array of objects, which cannot be split and has to fit in a task. Invalid JSON anywhere, or
-    anything but an object in a record's place, rejects the file.
+    one array of objects, which has to fit in the task that takes it apart. Invalid JSON anywhere,
+    or anything but an object in a record's place, rejects the file.
     """
     accept_repeated_keys(files.listing.sparkSession)
-    body = F.col("body")
     has_lines = F.col("file_name").endswith(".jsonl")
-    is_split = has_lines & (F.col("n_bytes") > whole_file_bytes)
-
-    # A file that is no array becomes a single null record, which is then found to be no object.
-    elements = F.coalesce(cells.parse_array(body), F.array(F.lit(None)))
-    texts = F.when(has_lines, F.filter(F.split(body, "\n"), _has_content)).otherwise(elements)
-    whole = files.bodies.filter(~is_split)
-    parsed = whole.select("file_id", F.posexplode(texts).alias("pos", "rec"))
-    parsed = parsed.withColumn("pos", F.col("pos").cast("bigint"))
-    if files.has_any(is_split):
-        parsed = parsed.unionByName(_numbered_lines(files.lines.filter(is_split)))
+    is_large = F.col("n_bytes") > whole_file_bytes
+    parsed = _records_of_bodies(files.bodies.filter(~is_large), has_lines)
+    if files.has_any(is_large):
+        arrays = _records_of_bodies(files.bodies.filter(is_large & ~has_lines), has_lines)
+        lines = _numbered_lines(files.lines.filter(is_large & has_lines))
+        parsed = union_all([parsed, arrays.repartition("file_id", "pos"), lines])
 
     is_object = cells.parse_object(F.col("rec")).isNotNull()
     first_bad = F.min(F.when(~is_object, F.col("pos")))
@@ -46,6 +42,15 @@ def _has_content(line: Column) -> Column:
     return line.rlike(r"[^ \t\r]")
 
 
+def _records_of_bodies(bodies: DataFrame, has_lines: Column) -> DataFrame:
+    body = F.col("body")
+    # A file that is no array becomes a single null record, which is then found to be no object.
+    elements = F.coalesce(cells.parse_array(body), F.array(F.lit(None)))
+    texts = F.when(has_lines, F.filter(F.split(body, "\n"), _has_content)).otherwise(elements)
+    records = bodies.select("file_id", F.posexplode(texts).alias("pos", "rec"))
+    return records.withColumn("pos", F.col("pos").cast("bigint"))
+
+
 def _numbered_lines(lines: DataFrame) -> DataFrame:
     """Number the non-blank lines of each file from the line counts of its blocks, unshuffled."""
     filled = lines.filter(_has_content(F.col("line")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewash.functions.basics import quoted
+from tablewash.operators.columns import with_costly_column
 from tablewash.sources.files import WHOLE_FILE_BYTES, Delivery, RawFiles
 from tablewash.workspace import materialize
 
@@ -63,8 +64,7 @@ def scan_csv_raw(
     values = F.transform(
         F.transform(fields, _unquoted), lambda text: F.when(~text.isin(*null_tokens), text)
     )
-    parsed = records.filter(number > 0).select("file_id", "number", values.alias("values"))
-    parsed = parsed.selectExpr(
+    parsed = with_costly_column(records.filter(number > 0), "values", values).selectExpr(
         "file_id",
         "number - 1L AS pos",
         *(f"get(values, {index}) AS {quoted(name)}" for index, name in enumerate(header)),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tablewash import cli
-from tablewash.errors import ConversionError, RejectedFileError
+from tablewash.errors import ConversionError, LoadError, RejectedFileError
 from tablewash.plans import catalogue, refresh
 from tablewash.plans.fields import MOVIE_COLUMNS
 from tablewash.sinks.targets import Target, open_table
@@ -74,6 +74,11 @@ def test_nothing_is_written_if_an_input_is_missing_or_fails_a_strict_run(spark,
     assert not Path(target.location).exists()
 
 
+def test_a_target_that_cannot_be_a_folder_ends_the_job(spark, odd, paths):
+    with pytest.raises(LoadError, match="lies below one"):
+        refresh.refresh_database(spark, odd, Target(f"{paths[2]}/1.csv/target"))
+
+
 def test_every_non_adult_row_is_either_typed_or_quarantined(spark, odd, target):
     typed = values(catalogue.clean_metadata(spark, odd, target), "src_pos")
     set_aside = values(open_table(spark, target, "catalogue_quarantine").read(), "src_pos")

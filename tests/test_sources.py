@@ -94,10 +94,11 @@ def test_json_lines_keep_their_order(deliver, limit):
     )
 
 
-def test_json_arrays_keep_every_value_with_its_type(deliver):
+@whole_or_split
+def test_json_arrays_keep_every_value_with_its_type(deliver, limit):
     objects = [{"a": "1", "b": 1, "c": [1.5, None, {"d": True}], "é": None, "f": "[]"}, {}, {}]
     files, _ = deliver([json.dumps(objects, indent=2)], ".json")
-    records = scan_json_records(files).records(strict=True).orderBy("pos")
+    records = scan_json_records(files, whole_file_bytes=limit).records(strict=True).orderBy("pos")
     assert [json.loads(text) for text in values(records, "rec")] == objects
 
 
