@@ -73,4 +73,5 @@ def _fetch(df: DataFrame, keys: DataFrame, order: str, n: int, out: str) -> Data
     key = column(order)
     first, last = keys.agg(F.min(key), F.max(key)).first()
     rows = df.filter(key.between(first, last)).orderBy(key).limit(n)
+    # This window has no partitions, but only those n rows reach it.
     return rows.select(F.row_number().over(Window.orderBy(key)).alias(out), "*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions import cells
@@ -134,7 +134,7 @@ def key_uniqueness(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return figures.fillna(0)
 
 
-def stage_counts(*chains: Mapping[str, DataFrame]) -> DataFrame:
+def stage_counts(spark: SparkSession, *chains: Mapping[str, DataFrame]) -> DataFrame:
     """The rows left after each named stage: ``step``, ``stage``, ``n_rows`` and ``n_removed``.
 
     Within a chain each stage derives from the one before; its first stage has removed nothing.
@@ -153,7 +153,7 @@ def stage_counts(*chains: Mapping[str, DataFrame]) -> DataFrame:
                 )
             )
             before = after
-    return df.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*lines)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*lines)))
 
 
 def pattern_coverage(df: DataFrame, patterns: Mapping[str, Mapping[str, str]]) -> DataFrame:

@@ -71,6 +71,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = materialize(catalogue.typed_catalogue(raw).select("src_pos", "imdb_id", "release_date"))
     pairs = movies.matched_pairs(unique, typed)
     return profiling.stage_counts(
+        spark,
         {
             "wiki_raw": judged,
             "wiki_linked": judged.filter("rejection IS NULL OR rejection = 'series'"),

@@ -10,7 +10,7 @@ from tablewash.functions.patterns import trim_space
 from tablewash.functions.titles import title_key
 from tablewash.operators import distributions
 from tablewash.operators.clusters import cluster_by_shared_keys
-from tablewash.operators.columns import fill_nulls
+from tablewash.operators.columns import fill_nulls, with_costly_column
 from tablewash.operators.filters import filter_nulls
 from tablewash.operators.joins import join_null_safe, left_enrich
 from tablewash.operators.records import filter_by_keys
@@ -203,13 +203,14 @@ def link_by_title_year(spark: SparkSession, data_dir: str, max_gap: int = 1) ->
     The catalogue is reduced to one answer per title and year before the join, so a title that
     many films share yields no pairs.
     """
-    keyed = [title_key(F.col("title")).alias("title_key"), F.year("release_date").alias("year")]
+
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
+        dated = rows.select(name, "title", F.year("release_date").alias("year"))
+        return with_costly_column(dated, "title_key", title_key(F.col("title")))
+
     catalogue = load_catalogue(spark, data_dir)
-    offers = (
-        filter_nulls(catalogue, "id")
-        .select("id", *keyed)
-        .withColumn("shift", F.explode(F.sequence(F.lit(-max_gap), F.lit(max_gap))))
-    )
+    shifts = F.explode(F.sequence(F.lit(-max_gap), F.lit(max_gap)))
+    offers = keyed(filter_nulls(catalogue, "id"), "id").withColumn("shift", shifts)
     answers = offers.groupBy("title_key", F.expr("year + shift AS year")).agg(
         F.count_distinct("id").alias("n_candidates"),
         F.expr("min(struct(abs(shift) AS year_gap, id)) AS best"),
@@ -219,7 +220,7 @@ def link_by_title_year(spark: SparkSession, data_dir: str, max_gap: int = 1) ->
     films = filter_by_keys(records, any_of=fields.DIRECTOR_KEYS, none_of=[fields.SERIES_KEY])
     films = wiki.with_fields(wiki.with_imdb_id(films), ["title", "release_date"])
     listed_ids = filter_nulls(catalogue, "imdb_id").select("imdb_id").distinct()
-    lost = join_null_safe(films, listed_ids, ["imdb_id"], "left_anti").select("src_pos", *keyed)
+    lost = keyed(join_null_safe(films, listed_ids, ["imdb_id"], "left_anti"), "src_pos")
     return left_enrich(lost, answers, ["title_key", "year"]).selectExpr(
         "src_pos",
         "coalesce(n_candidates, 0) AS n_candidates",

@@ -12,13 +12,14 @@ from tablewash.operators.joins import left_enrich
 from tablewash.operators.records import parse_records
 from tablewash.operators.unions import labelled_union, union_all
 from tablewash.plans import catalogue, movies, wiki
-from tablewash.plans.deliveries import folder_delivery
+from tablewash.plans.deliveries import READERS
 from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES
 from tablewash.plans.ratings import load_ratings
 from tablewash.sinks.databases import JdbcTable
 from tablewash.sinks.loading import LoadReport, bulk_load, write_replace_rows
 from tablewash.sinks.table import Table
 from tablewash.sinks.targets import Target, open_table
+from tablewash.sources.files import files_in_folder
 from tablewash.workspace import fresh_path, materialize
 
 
@@ -80,7 +81,8 @@ def run_etl(
     was scraped twice, the first record in the first file by name wins.
     """
     paths = {"wiki": wiki_path, "metadata": metadata_path, "ratings": ratings_path}
-    deliveries = {source: folder_delivery(spark, path, source) for source, path in paths.items()}
+    found = {source: files_in_folder(spark, path) for source, path in paths.items()}
+    deliveries = {source: READERS[source](files) for source, files in found.items()}
     scraped, listed, rated = (delivery.records(strict) for delivery in deliveries.values())
     raw_catalogue = _in_source_order(listed)
     loads = refresh_tables(

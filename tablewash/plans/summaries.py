@@ -118,18 +118,18 @@ def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ratings = in_range(load_ratings(spark, data_dir), "user_id", "movie_id")
     known = movies.load_sound_pairs(spark, data_dir).selectExpr("id AS movie_id", "true AS known")
-    by_value = (
-        left_enrich(ratings, materialize(known.distinct()), ["movie_id"])
-        .groupBy("user_id", "rating")
-        .agg(F.count("*").alias("n"), F.count("known").alias("n_known"))
-    )
+    by_value = ratings.groupBy("user_id", "rating").agg(F.count("*").alias("n"))
     habits = by_value.groupBy("user_id").agg(
         F.sum("n").alias("n_ratings"),
         F.expr("sum(n * rating) / sum(n) AS mean_rating"),
         F.expr("max(struct(n, rating)).rating AS usual_rating"),
-        F.sum("n_known").alias("n_known"),
     )
-    breadth = ratings.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n_movies"))
+    by_film = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"))
+    breadth = (
+        left_enrich(by_film, materialize(known.distinct()), ["movie_id"])
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_movies"), F.expr("sum(if(known, n, 0)) AS n_known"))
+    )
     return habits.join(breadth, "user_id").select(
         "user_id", "n_ratings", "n_movies", "mean_rating", "usual_rating", "n_known"
     )

@@ -63,6 +63,25 @@ def test_a_second_run_leaves_the_same_tables(spark, paths, target, in_database):
     assert_same_rows(result.quarantined_rows.select("id", "failed_columns"), [("4", ["budget"])])
 
 
+def test_a_run_that_stopped_between_tables_is_made_good_by_the_next(
+    spark, odd, paths, target, monkeypatch
+):
+    refresh.refresh_database(spark, odd, target, runs=1)
+    write = refresh.write_replace_rows
+
+    def fail_on_ratings(rows, table):
+        if table.name == "ratings":
+            raise OSError("disk full")
+        return write(rows, table)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(refresh, "write_replace_rows", fail_on_ratings)
+        refresh.run_etl(spark, *paths, target)
+    refresh.run_etl(spark, *paths, target)
+    stored = refresh.stored_movies(spark, target).select("kaggle_id", "stored_ratings")
+    assert_same_rows(stored, [(1, 2), (2, 0)])
+
+
 def test_nothing_is_written_if_an_input_is_missing_or_fails_a_strict_run(spark, paths, target):
     wiki, metadata, ratings = paths
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -152,3 +152,14 @@ def test_a_followed_stream_picks_up_new_files(spark, odd, tmp_path):
     finally:
         query.stop()
     assert sum(row.n_rows for row in job.read().collect()) == len(odd_tables.TABLES["rating_feed"])
+
+
+def test_a_new_checkpoint_at_the_old_path_does_not_skip_new_rows(spark, odd, tmp_path):
+    checkpoint, feed = tmp_path / "checkpoint", spark.read.parquet(f"{odd}/rating_feed.parquet")
+    for run in ("first", "second"):
+        feed.write.parquet(str(tmp_path / run))
+        stream = read_arrivals(spark, str(tmp_path / run), feeds.FEED_SCHEMA)
+        job = feeds.daily_feed_monitor(stream, str(tmp_path / "tables"))
+        job.catch_up(str(checkpoint))
+        checkpoint.rename(tmp_path / f"{run} checkpoint")
+    assert sum(row.n_rows for row in job.read().collect()) == 2 * feed.count()
