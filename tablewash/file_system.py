@@ -35,9 +35,8 @@ class FileSystem:
         return nearest is not None and self._client.getFileStatus(nearest).isDirectory()
 
     def matching_names(self, glob: str) -> list[str]:
-        """The names of the matching folders, sorted."""
-        entries = self._client.globStatus(self._path(glob))
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+        """The names of the matching files and folders, sorted."""
+        return [entry.getPath().getName() for entry in self._client.globStatus(self._path(glob))]
 
     def last_match(self, glob: str) -> str | None:
         """The matching path that sorts last, if any."""

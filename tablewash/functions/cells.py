@@ -6,7 +6,7 @@ but holds nothing) apart from SQL null (an absent key).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -83,10 +83,10 @@ def json_text(cell: Column) -> Column:
 
 
 def identity(cell: Column) -> Column:
-    """Text that is equal for two filled cells exactly if their decoded values are.
+    """Text that stands in for a filled cell's decoded value, since variants cannot be grouped.
 
-    Variants cannot be grouped, so this stands in for them. Strings take a shortcut past JSON
-    escaping, and a number in exponent form meets the same number written out.
+    Escapes, white space and the order of keys make no difference. Nor does the notation of a cell
+    that is a number: 1000, 1000.0 and 1e3 are one value.
     """
     decimal = cell.try_cast("decimal(38,18)")
 

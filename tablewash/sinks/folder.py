@@ -3,7 +3,7 @@
 Every write goes to a new subfolder. It becomes part of the table only when a small JSON file that
 lists the current subfolders is published under the next version number. A job that stops halfway
 therefore leaves the table as it was, and readers never see half a load. Nothing is ever deleted:
-``unused_parts`` names what a retention policy may remove. A table has one writer at a time.
+``unused_paths`` names what a retention policy may remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -65,13 +65,15 @@ class FolderTable(Table):
             version.batches[batch.source] = batch.number
         return self._write(df, version)
 
-    def replace(self, df: DataFrame, keep_batches: bool = False) -> int:
-        """Exchange all rows. ``keep_batches`` says that the new rows contain the batches held."""
+    def replace(self, df: DataFrame) -> int:
+        current = self._current()
+        return self._write(df, _Version(current.number, current.schema))
+
+    def compact(self, rows: DataFrame | None = None) -> None:
+        """Rewrite the table, or ``rows`` that sum it up, as one part. Its batches stay held."""
         version = self._current()
         version.parts.clear()
-        if not keep_batches:
-            version.batches.clear()
-        return self._write(df, version)
+        self._write(self.read() if rows is None else rows, version)
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been stored."""
@@ -93,11 +95,16 @@ class FolderTable(Table):
         reader = self.spark.read.schema(StructType.fromJson(schema))
         return reader.parquet(*map(literal_glob, parts))
 
-    def unused_parts(self) -> list[str]:
-        """Subfolders that the table does not use: replaced rows, and writes that never finished."""
+    def unused_paths(self) -> list[str]:
+        """What the table no longer needs: replaced rows, unfinished writes and old versions."""
+        root = literal_glob(self.path)
         used = {name.partition("/")[0] for name in self._current().parts}
-        written = self._files.matching_names(f"{literal_glob(self.path)}/{{part,load}}-*-*")
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        written = self._files.matching_names(f"{root}/{{part,load}}-*-{'[0-9a-f]' * 32}")
+        old_versions = self._files.matching_names(f"{root}/_versions/*.json")[:-1]
+        return [
+            *(f"{self.path}/{name}" for name in written if name not in used),
+            *(f"{self.path}/_versions/{name}" for name in old_versions),
+        ]
 
     def staging(self, label: str) -> FolderTable:
         """A side table in which a long load collects its rows until ``adopt`` makes them count."""

@@ -38,7 +38,7 @@ class MergedTable:
     def compact(self) -> None:
         """Fold the pending deliveries into the table, so that reading it is a plain scan."""
         if len(self.table.parts()) > 1:
-            self.table.replace(self.read(), keep_batches=True)
+            self.table.compact(self.read())
 
     def read(self) -> DataFrame:
         """The current row of every key.

@@ -98,29 +98,16 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
         )
     )
     in_block = Window.partitionBy("file_id", "block").orderBy("serial")
-    in_file = Window.partitionBy("file_id").orderBy("block")
     has_text = ~line.isin("", "\r")
     lines = _chain_quotes(lines, in_block)
-
-    blocks = lines.groupBy("file_id", "block").agg(
-        F.max_by("open_if_out", "serial").alias("open_if_out"),
-        F.max_by("open_if_in", "serial").alias("open_if_in"),
-        F.count_if(has_text & ~F.col("open_if_out")).alias("ends_if_out"),
-        F.count_if(has_text & ~F.col("open_if_in")).alias("ends_if_in"),
-    )
-    blocks = _chain_quotes(blocks, in_file)
-    blocks = blocks.withColumn("starts_in", F.lag("open_if_out", default=False).over(in_file))
-    block_ends = F.expr("if(starts_in, ends_if_in, ends_if_out)")
-    ends_before = (F.sum(block_ends).over(in_file) - block_ends).alias("ends_before")
-    ends_in_file = F.sum(block_ends).over(Window.partitionBy("file_id")).alias("ends_in_file")
-    blocks = blocks.select("file_id", "block", "starts_in", ends_before, ends_in_file)
+    blocks = materialize(_settle_blocks(lines, has_text))
 
     is_open = F.expr("if(starts_in, open_if_in, open_if_out)")
     line_ends = (~is_open).cast("int")
     number = F.col("ends_before") + F.sum(line_ends).over(in_block) - line_ends
     text = F.when(is_open, line).otherwise(F.regexp_replace(line, r"\r\z", ""))
     pieces = (
-        lines.join(materialize(blocks), ["file_id", "block"])
+        lines.join(blocks, ["file_id", "block"])
         .filter(is_open | has_text)
         .withColumns({"number": number, "text": text})
     )
@@ -131,6 +118,23 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
     return materialize(pieces.groupBy("file_id", "number").agg(record))
 
 
+def _settle_blocks(lines: DataFrame, has_text: Column) -> DataFrame:
+    """Per block: whether it ``starts_in`` a quoted field, and the records that end before it."""
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    blocks = lines.groupBy("file_id", "block").agg(
+        F.max_by("open_if_out", "serial").alias("open_if_out"),
+        F.max_by("open_if_in", "serial").alias("open_if_in"),
+        F.count_if(has_text & ~F.col("open_if_out")).alias("ends_if_out"),
+        F.count_if(has_text & ~F.col("open_if_in")).alias("ends_if_in"),
+    )
+    blocks = _chain_quotes(blocks, in_file)
+    blocks = blocks.withColumn("starts_in", F.lag("open_if_out", default=False).over(in_file))
+    block_ends = F.expr("if(starts_in, ends_if_in, ends_if_out)")
+    ends_before = (F.sum(block_ends).over(in_file) - block_ends).alias("ends_before")
+    ends_in_file = F.sum(block_ends).over(Window.partitionBy("file_id")).alias("ends_in_file")
+    return blocks.select("file_id", "block", "starts_in", ends_before, ends_in_file)
+
+
 def _chain_quotes(steps: DataFrame, window: WindowSpec) -> DataFrame:
     """Restate each step's two outcomes for a start at the window's first step instead of its own.
 

@@ -41,7 +41,8 @@ def rating_loader(feed: DataFrame, folder: str) -> StreamJob:
     """Append each distinct rating to ``ratings`` once, however much later it is delivered again.
 
     Spark's state store remembers every rating seen, spread by all four columns, so no film or
-    viewer makes a hot partition. The table keeps the running count of its rows.
+    viewer makes a hot partition. The table keeps the running count of its rows. It gains a part
+    with every batch, so ``compact`` it now and then between runs.
     """
     table = folder_table(feed.sparkSession, folder, "ratings")
 

@@ -120,15 +120,23 @@ def test_a_failed_write_leaves_a_folder_table_as_it_was(spark, folder):
     with pytest.raises(SPARK_FAILURES):
         folder.replace(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id"))
     assert_same_rows(folder.read(), [(0,), (1,)])
-    assert set(replaced) <= set(folder.unused_parts())
-    assert not set(folder.parts()) & set(folder.unused_parts())
     assert all(Path(part).exists() for part in replaced)
 
 
+def test_a_folder_table_names_what_it_does_not_need(spark, folder):
+    folder.replace(spark.range(3))
+    (replaced,) = folder.parts()
+    folder.replace(spark.range(2))
+    Path(folder.path, "part-of-something-else").mkdir()
+    assert folder.unused_paths() == [replaced, f"{folder.path}/_versions/000000000001.json"]
+
+
 def test_a_batch_is_stored_once(spark, folder):
     batches = [Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("b", 0), Batch("a", 1)]
     assert [folder.append(spark.range(2), batch) for batch in batches] == [2, 2, 0, 2, 0]
     assert folder.rows_written() == folder.count() == 6
+    folder.compact()
+    assert (len(folder.parts()), folder.count()) == (1, 6) and folder.holds(Batch("a", 0))
     folder.replace(spark.range(1))
     assert not folder.holds(Batch("a", 0))
 
