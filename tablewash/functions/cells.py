@@ -1,7 +1,7 @@
 """Values of free-form JSON records.
 
 A cell is a variant. It keeps a string apart from a list, and a JSON null (a key that is present
-but holds nothing) apart from SQL null (an absent key).
+but holds nothing) apart from SQL null (an absent key). Numbers are exact up to 38 digits.
 """
 
 from __future__ import annotations

@@ -26,6 +26,7 @@ from tablewash.operators.joins import join_null_safe, left_enrich
 from tablewash.plans import wiki
 from tablewash.plans.catalogue import load_catalogue
 from tablewash.plans.fields import PARSED_FIELDS
+from tablewash.session import side_by_side
 from tablewash.workspace import materialize, small_table
 
 # What a pair can agree in. Within a tuple, agreeing in one trait implies those before it.
@@ -113,11 +114,12 @@ def learn_record_links(
     Kept records whose id is in the catalogue are labelled. Every fifth position of them is held out
     as 'test' and the others 'train'. Ids supply the labels and play no part in a prediction.
     """
-    listed = content(["title", "original_title"], "runtime", "revenue")
-    catalogue = materialize(
-        load_catalogue(spark, data_dir).select("src_pos", "imdb_id", "vote_count", listed)
+    described = content(["title", "original_title"], "runtime", "revenue")
+    listed = load_catalogue(spark, data_dir).select("src_pos", "imdb_id", "vote_count", described)
+    scraped, columns = wiki.load_records(spark, data_dir), ["title", *PARSED_FIELDS]
+    catalogue, judged = side_by_side(
+        spark, [lambda: materialize(listed), lambda: wiki.with_verdicts(scraped, columns)]
     )
-    judged = wiki.with_verdicts(wiki.load_records(spark, data_dir), ["title", *PARSED_FIELDS])
     listed_ids = catalogue.selectExpr("imdb_id", "true AS is_listed").distinct()
     split = "if(verdict = 'kept' AND is_listed, if(src_pos % 5 = 0, 'test', 'train'), 'unlabelled')"
     records = materialize(

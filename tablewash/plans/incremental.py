@@ -75,9 +75,11 @@ class CurrentRatings:
     repeated delivery changes nothing. Within one second the higher rating wins.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None, name: str = "current_ratings"
+    ) -> None:
         keep_latest = partial(dedupe_keep_last, order=["rated_at", "rating"])
-        table = folder_table(spark, folder, "current_ratings")
+        table = folder_table(spark, folder, name)
         self.rows = MergedTable(table, ["user_id", "movie_id"], keep_latest)
 
     def load(self, ratings: DataFrame) -> None:

@@ -56,7 +56,8 @@ FROM ratings WHERE movie_id IS NOT NULL AND NOT isnan(rating) GROUP BY ALL
 
 PIVOT_FOUND_RATINGS = f"""
 WITH pairs AS (FROM ({RATING_GROUP_COUNTS}) WHERE isfinite(rating))
-SELECT 'rating_' || rating AS column_name, row_number() OVER (ORDER BY rating) AS place,
+SELECT 'rating_' || if(rating = 0, 0, rating) AS column_name,
+       row_number() OVER (ORDER BY rating) AS place,
        (SELECT count(DISTINCT movie_id) FROM pairs) AS n_movies, count(*) AS n_filled,
        sum(n_user_id)::BIGINT AS total, max(n_user_id) AS largest
 FROM pairs GROUP BY rating

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tablewash.plans import catalogue, movies, wiki
 from tablewash.plans.deliveries import READERS
 from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES
 from tablewash.plans.ratings import load_ratings
+from tablewash.session import side_by_side
 from tablewash.sinks.databases import JdbcTable
 from tablewash.sinks.loading import LoadReport, bulk_load, write_replace_rows
 from tablewash.sinks.table import Table
@@ -83,7 +85,8 @@ def run_etl(
     paths = {"wiki": wiki_path, "metadata": metadata_path, "ratings": ratings_path}
     found = {source: files_in_folder(spark, path) for source, path in paths.items()}
     deliveries = {source: READERS[source](files) for source, files in found.items()}
-    scraped, listed, rated = (delivery.records(strict) for delivery in deliveries.values())
+    checks = [partial(delivery.records, strict) for delivery in deliveries.values()]
+    scraped, listed, rated = side_by_side(spark, checks)
     raw_catalogue = _in_source_order(listed)
     loads = refresh_tables(
         parse_records(_in_source_order(scraped)),

@@ -58,6 +58,6 @@ class MergedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``."""
-        keys = wanted.select(*self.keys)
+        keys = wanted.select(*self.keys).distinct()
         stored = join_null_safe(self.table.read(), keys, self.keys, "left_semi")
         return self.combine(stored, self.keys)

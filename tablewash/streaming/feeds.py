@@ -54,17 +54,19 @@ def rating_loader(feed: DataFrame, folder: str) -> StreamJob:
             table.append(rows, batch)
         log.info("%d ratings stored after batch %d", table.rows_written(), batch.number)
 
-    return StreamJob(feed.select(*RATING_COLUMNS).dropDuplicates(), store, table.read)
+    # The state store compares bits. Adding zero gives -0.0 those of the 0.0 that it equals.
+    ratings = feed.select(*RATING_COLUMNS).withColumn("rating", F.col("rating") + 0.0)
+    return StreamJob(ratings.dropDuplicates(), store, table.read)
 
 
 def live_rating_counts(feed: DataFrame, catalogue: DataFrame, folder: str) -> StreamJob:
     """Count each film's viewers by their current rating, which replaces any earlier one of theirs.
 
-    A batch looks up the current ratings that it touches and stores only the differences it makes
-    to ``viewer_counts``. The result carries each film's title from the typed ``catalogue``.
+    A batch looks up the ratings that it touches in ``counted_ratings`` and stores only the
+    differences it makes to ``viewer_counts``. The result has titles from the typed ``catalogue``.
     """
     spark = feed.sparkSession
-    current = CurrentRatings(spark, folder).rows
+    current = CurrentRatings(spark, folder, name="counted_ratings").rows
     counts = MergedTable(folder_table(spark, folder, "viewer_counts"), ["movie_id"], sum_by_key)
 
     def store(arrivals: DataFrame, batch: Batch) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import functools
 import tempfile
 import uuid
@@ -28,12 +29,15 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise TablewashError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _single_machine_folder().name
+    return _single_machine_folder()
 
 
 @functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tablewash-", ignore_cleanup_errors=True)
+def _single_machine_folder() -> str:
+    """A new temporary folder that lasts as long as this process."""
+    folder = tempfile.TemporaryDirectory(prefix="tablewash-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:

@@ -39,6 +39,8 @@ _RECORDS = [
     page(None, {"title": "Café (2000 film) ", "Release date": "0000", "src_pos": 1}),
     page(None, {"title": "Café (2000 film) ", "Release date": "May 2001"}),
     page(77, {"title": "!!!", "Release date": "2000-02-30", "Writer(s)": 'a "b" \\ \n é 🎬'}),
+    page(17, {"\uffff": [[{"b": 1}], {"\U0001f3ac": 1, "\uffff": 2}], "Length": "9" * 30 + " m"}),
+    page(18, {"Starring": ["\x00\x1f\u2028", "\u3000Cy\u0085"], "${x}": 10**37, "alt_titles": 1}),
     page(10, {"No. of episodes": None}),
     '{"Director": null, "imdb_link": null, "title": 3}',
     '{"Director": "x", "imdb_link": ["tt0000011"]}',
@@ -111,6 +113,8 @@ _RATINGS = [
     (3, 30, -1.0, 253_402_300_799),
     (3, 40, math.nan, 253_402_300_800),
     (3, 41, math.inf, 2**63 - 1),
+    (5, 41, -0.0, 7),
+    (6, 41, 0.0, 7),
     (2**40, 999, None, -(2**63)),
     (4, None, 4.0, 1_600_000_000_000),
     (None, None, None, None),
@@ -127,12 +131,14 @@ _FEED = [
     (_JANUARY, 70, 500, 5.0, None),
     (_FEBRUARY, 71, 1, 3.25, 2**63 - 1),
     (_FEBRUARY, 71, 7, math.nan, -(2**63)),
+    (_JANUARY, 72, 7, 0.0, 7),
+    (_FEBRUARY, 72, 7, -0.0, 7),
     (_JANUARY, None, None, None, None),
     (_FEBRUARY, None, None, None, None),
 ]
 
 _WIKI_FILES = {
-    "a.json": f'[{page(1, {"title": "First", "New key": None})},\n {{}}, {page(2)}]',
+    "a.json": f'[{page(1, {"title": "First", "🎬": None, "ﬁ": 1})},\n {{}}, {page(2)}]',
     "b.jsonl": f'\n{page(1, {"title": "Second"})}\r\n \n{{"title": 1, "title": "é"}}',
     "none.json": " [ ] ",
     "blank.jsonl": "\n\n",

@@ -72,7 +72,7 @@ def _plain(value: object) -> object:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.6e}" if isinstance(value, float) else "" for value in row]
+    return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
 
 
 def _same(one: object, other: object) -> bool:

@@ -48,6 +48,11 @@ def test_a_repeated_key_keeps_its_last_value(spark):
     assert records.record_cells(df).count() == 3
 
 
+def test_numbers_are_exact_up_to_38_digits_and_doubles_beyond(spark):
+    df = parsed(spark, {"exact": 10**38 - 1, "beyond": 10**40})
+    assert decoded(df) == [{"exact": 10**38 - 1, "beyond": 1e40}]
+
+
 def test_a_key_holding_null_is_present(spark):
     df = parsed(spark, {"a": None, "c": 1}, {"b": 1, "c": 1, "d": None}, {"A": 1, "c": 1}, {"b": 1})
     assert values(records.filter_by_keys(df, ["a", "b"], ["c"], ["d"]), "pos") == [0]

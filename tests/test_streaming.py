@@ -37,7 +37,8 @@ def feed():
         }
         for number in range(300)
     ]
-    return rng.sample(odd_tables.TABLES["rating_feed"] + crowded, 311)
+    rows = odd_tables.TABLES["rating_feed"] + crowded
+    return rng.sample(rows, len(rows))
 
 
 @pytest.fixture
@@ -80,9 +81,8 @@ def is_valid(row):
 
 
 def test_each_rating_is_loaded_once(spark, feed, replay_feed, tmp_path):
-    ratings = [tuple(row[name] for name in RATING_COLUMNS) for row in feed]
-    distinct = {repr(rating): rating for rating in ratings}
-    assert_same_rows(replay_feed(feeds.rating_loader), distinct.values())
+    distinct = {tuple(row[name] for name in RATING_COLUMNS) for row in feed}
+    assert_same_rows(replay_feed(feeds.rating_loader), distinct)
     assert FolderTable(spark, f"{tmp_path}/tables/ratings").rows_written() == len(distinct)
 
 
@@ -93,7 +93,7 @@ def test_a_new_rating_replaces_the_viewers_old_one(
     append, crashes = FolderTable.append, [OSError("power cut")] if between_tables else []
 
     def append_or_crash(table, rows, batch):
-        if crashes and table.name == "current_ratings" and batch.number == 1:
+        if crashes and table.name == "counted_ratings" and batch.number == 1:
             raise crashes.pop()
         return append(table, rows, batch)
 
@@ -112,6 +112,7 @@ def test_a_new_rating_replaces_the_viewers_old_one(
     ]
     listed = catalogue.load_catalogue(spark, odd)
     result = replay_feed(lambda stream, folder: feeds.live_rating_counts(stream, listed, folder))
+    assert not crashes
     assert_same_rows(result, expected)
 
 
