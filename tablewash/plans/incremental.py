@@ -148,7 +148,10 @@ def append_deliveries(table: Table, deliveries: Sequence[DataFrame]) -> DataFram
 
 
 def append_ratings(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Append the history and the feed's ratings to ``ratings``; the whole feed rows are refused."""
+    """Append the history and then the feed to ``ratings``, refusing rows with other columns.
+
+    The third attempt offers the feed with its two delivery columns, which the table does not have.
+    """
     feed = load_feed(spark, data_dir)
     deliveries = [load_ratings(spark, data_dir), feed.select(*RATING_COLUMNS), feed]
     return append_deliveries(open_table(spark, target, "ratings"), deliveries)
