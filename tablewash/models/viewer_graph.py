@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tablewash.operators.windows import group_limit
 from tablewash.workspace import materialize
 
+_MIN_PARTITION_PAIRS = 50_000
+
 
 @dataclass(frozen=True)
 class ViewerGraph:
@@ -46,9 +48,12 @@ class ViewerGraph:
 @contextmanager
 def viewer_graph(pairs: DataFrame) -> Iterator[ViewerGraph]:
     """Cache stored pairs as a ``ViewerGraph``. What a lost executor held is read again."""
-    sizes = pairs.groupBy("user_id").count()
-    prolific = materialize(sizes.filter(F.col("count") > group_limit(pairs.sparkSession)))
-    ordinary = pairs.join(prolific, "user_id", "left_anti").repartition("user_id")
+    spark, sizes = pairs.sparkSession, pairs.groupBy("user_id").count()
+    prolific = materialize(sizes.filter(F.col("count") > group_limit(spark)))
+    # Spark does not merge the small partitions of a cached table, and every pass would visit them.
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, pairs.count() // _MIN_PARTITION_PAIRS + 1)
+    ordinary = pairs.join(prolific, "user_id", "left_anti").repartition(partitions, "user_id")
     ordinary = ordinary.sortWithinPartitions("user_id").persist()
     try:
         # Spark plans around a cached layout only once the cache is filled.
