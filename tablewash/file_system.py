@@ -43,6 +43,10 @@ class FileSystem:
         entries = self._client.globStatus(self._path(glob))
         return entries[-1].getPath().toString() if len(entries) else None
 
+    def remove_folder(self, path: str) -> None:
+        """Delete a folder with its files. Only for folders that this process made."""
+        self._client.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         """A file's content."""
         with closing(self._client.open(self._path(path))) as stream:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewash.errors import NotConvergedError
 from tablewash.functions.basics import column
 from tablewash.operators.joins import left_enrich
-from tablewash.workspace import materialize
+from tablewash.workspace import materialize, supersede
 
 
 def cluster_by_shared_keys(
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
     for _ in range(max_steps):
         if _are_stars(edges):
             return edges.toDF("node", "component")
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = supersede(edges, _small_star(_large_star(edges)))
     raise NotConvergedError(f"components are still merging after {max_steps} steps")
 
 

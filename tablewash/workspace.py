@@ -7,6 +7,7 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewash.errors import TablewashError
+from tablewash.file_system import FileSystem, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that this process wrote for each result of materialize().
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -45,7 +50,7 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once, into Parquet files in the shared folder.
 
     The result has no lineage and survives the loss of any executor. Its size is known too, so
@@ -53,8 +58,27 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, compression=compression)
+    stage = spark.read.schema(df.schema).parquet(literal_glob(path))
+    _stage_folders[stage] = path
+    return stage
+
+
+def release(*stages: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone, so only folders that this process made are ever removed.
+    """
+    for stage in stages:
+        if path := _stage_folders.pop(stage, None):
+            FileSystem(stage.sparkSession, path).remove_folder(path)
+
+
+def supersede(stage: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize the next state of an iteration and release the one before it."""
+    stored = materialize(successor)
+    release(stage)
+    return stored
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
