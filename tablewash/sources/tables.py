@@ -22,12 +22,14 @@ def load_for_parsing(spark: SparkSession, data_dir: str, name: str, key: str) ->
     """A table whose rows are costly to process, spread by a unique ``key`` if it is small.
 
     A row group is read by one task, so a table with few of them would leave most cores idle.
-    Large tables are never shuffled here.
+    Large tables, and tables with a file for every core, are never shuffled here.
     """
     table, path = load_table(spark, data_dir, name), _path(data_dir, name)
     size, cores = FileSystem(spark, path).size_of(path), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return table.repartition(tasks, key) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else table
+    if size >= cores * _ROW_GROUP_BYTES or len(table.inputFiles()) >= tasks:
+        return table
+    return table.repartition(tasks, key)
 
 
 def _path(data_dir: str, name: str) -> str:
