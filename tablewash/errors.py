@@ -9,8 +9,12 @@ class ConversionError(TablewashError):
     """A value does not convert to its column's type in strict mode."""
 
 
+class MissingInputError(TablewashError):
+    """An input location holds no file."""
+
+
 class RejectedFileError(TablewashError):
-    """An input file is empty or malformed in strict mode."""
+    """An input file is hidden, empty or malformed where every file has to be read."""
 
 
 class SchemaMismatchError(TablewashError):

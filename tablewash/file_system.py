@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from py4j.java_collections import JavaArray
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.errors import LoadError
 
@@ -16,10 +21,27 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a column ``path``. The names do not pass through Python."""
+    return _path_table(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def _path_table(spark: SparkSession, paths: JavaArray) -> DataFrame:
+    collections = spark._jvm.org.apache.commons.collections4
+    names = collections.CollectionUtils.collect(
+        collections.IteratorUtils.getIterator(paths),
+        collections.TransformerUtils.stringValueTransformer(),
+    )
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    rows = spark._jsparkSession.createDataset(names, as_text)
+    return DataFrame(rows.toDF(), spark).toDF("path")
+
+
 class FileSystem:
     """Spark's own Hadoop client, so that paths and credentials mean what they mean to Spark."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._client = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,6 +49,23 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._client.getContentSummary(self._path(path)).getLength()
 
+    def leaves(self, glob: str) -> DataFrame:
+        """The ``path`` of every file and empty folder at or below the matches of a glob.
+
+        ``tail`` is the part below the match, or the match's own name. Unlike Spark's readers this
+        passes over no name.
+        """
+        levels, to_paths = [], self._spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        for depth in itertools.count():
+            entries = self._client.globStatus(self._path(glob + "/*" * depth))
+            tail = F.substring_index("path", "/", -max(depth, 1))
+            levels.append(_path_table(self._spark, to_paths(entries)).withColumn("tail", tail))
+            if not len(entries):
+                break
+        found = reduce(DataFrame.union, levels)
+        parents = found.select(F.regexp_replace("path", r"/[^/]*\z", "").alias("path"))
+        return found.join(parents, "path", "left_anti")
+
     def can_hold_folder(self, path: str) -> bool:
         """Whether the path, or else its nearest ancestor that exists, is a folder."""
         nearest = self._client.makeQualified(self._path(path))
@@ -36,7 +75,11 @@ class FileSystem:
 
     def matching_names(self, glob: str) -> list[str]:
         """The names of the matching files and folders, sorted."""
-        return [entry.getPath().getName() for entry in self._client.globStatus(self._path(glob))]
+        return list(self.iterate_names(glob))
+
+    def iterate_names(self, glob: str) -> Iterator[str]:
+        """The same names, fetched only as far as they are used."""
+        return (entry.getPath().getName() for entry in self._client.globStatus(self._path(glob)))
 
     def last_match(self, glob: str) -> str | None:
         """The matching path that sorts last, if any."""
@@ -52,6 +95,11 @@ class FileSystem:
         with closing(self._client.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Set a file's content."""
+        with closing(self._client.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
+
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that appears complete or not at all, and never replaces another."""
         draft, final = self._path(f"{path}.{uuid.uuid4().hex}"), self._path(path)

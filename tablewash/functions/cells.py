@@ -34,11 +34,16 @@ def parse_object(text: Column) -> Column:
     return _parse_whole(text, RECORD_TYPE, ('{"0":', "}"), last_wins)
 
 
-def parse_array(text: Column) -> Column:
-    """Text that is exactly one JSON array, as its elements' JSON texts; null for any other text."""
-    return _parse_whole(
-        text, "array<variant>", ("[", "]"), lambda found: F.transform(found, lambda e: F.to_json(e))
-    )
+def parse_objects(text: Column) -> Column:
+    """Text that is exactly one JSON array, as a map of cells per element; null for any other text.
+
+    An element that is no object is null.
+    """
+
+    def as_records(elements: Column) -> Column:
+        return F.transform(elements, lambda element: element.try_cast(RECORD_TYPE))
+
+    return _parse_whole(text, "array<variant>", ("[", "]"), as_records)
 
 
 def first_present(record: Column, keys: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions import cells
 from tablewash.operators.columns import rename_columns
-from tablewash.operators.records import RECORD, parse_records
+from tablewash.operators.records import RECORD
 from tablewash.operators.unions import labelled_union
 from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES
 from tablewash.sources.files import Delivery, files_in_folder, files_in_table
@@ -39,7 +39,7 @@ def archived_delivery(spark: SparkSession, data_dir: str, source: str) -> Delive
 
 def read_wiki_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """An index of the JSON files at a path: each record's place, sorted keys and title."""
-    return parse_records(folder_delivery(spark, path, "wiki").records(strict)).select(
+    return folder_delivery(spark, path, "wiki").records(strict).select(
         "file_id",
         "pos",
         F.sort_array(F.map_keys(RECORD)).alias("field_names"),

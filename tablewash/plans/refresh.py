@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.columns import nested_to_json, rename_columns
 from tablewash.operators.joins import left_enrich
-from tablewash.operators.records import parse_records
 from tablewash.operators.unions import labelled_union, union_all
 from tablewash.plans import catalogue, movies, wiki
-from tablewash.plans.deliveries import READERS
+from tablewash.plans.deliveries import folder_delivery
 from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES
 from tablewash.plans.ratings import load_ratings
 from tablewash.session import side_by_side
@@ -21,7 +20,6 @@ from tablewash.sinks.databases import JdbcTable
 from tablewash.sinks.loading import LoadReport, bulk_load, write_replace_rows
 from tablewash.sinks.table import Table
 from tablewash.sinks.targets import Target, open_table
-from tablewash.sources.files import files_in_folder
 from tablewash.workspace import fresh_path, materialize
 
 
@@ -78,18 +76,19 @@ def run_etl(
 ) -> RefreshResult:
     """The whole job: read the three sources from raw files and refresh the target.
 
-    Each path is a file, a folder or a glob; a missing one ends the job before any write. Broken
-    files and catalogue rows are left out and returned, or end the job if ``strict``. Where a film
-    was scraped twice, the first record in the first file by name wins.
+    Each path is a file, a folder with all its subfolders, or a glob; one without files ends the
+    job before any write. Broken files and catalogue rows are left out and returned, or end the
+    job if ``strict``. Where a film was scraped twice, the first record in the first file by path
+    wins.
     """
     paths = {"wiki": wiki_path, "metadata": metadata_path, "ratings": ratings_path}
-    found = {source: files_in_folder(spark, path) for source, path in paths.items()}
-    deliveries = {source: READERS[source](files) for source, files in found.items()}
+    listings = [partial(folder_delivery, spark, path, source) for source, path in paths.items()]
+    deliveries = dict(zip(paths, side_by_side(spark, listings), strict=True))
     checks = [partial(delivery.records, strict) for delivery in deliveries.values()]
     scraped, listed, rated = side_by_side(spark, checks)
     raw_catalogue = _in_source_order(listed)
     loads = refresh_tables(
-        parse_records(_in_source_order(scraped)),
+        _in_source_order(scraped),
         raw_catalogue,
         rename_columns(rated.drop("file_id"), RATING_RENAMES),
         target,

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewash.errors import LoadError
-from tablewash.file_system import literal_glob
+from tablewash.errors import LoadError, RejectedFileError
 from tablewash.functions.basics import quoted
 from tablewash.operators.columns import rename_columns
+from tablewash.operators.windows import running_total
+from tablewash.session import setting
 from tablewash.sinks.folder import Batch, FolderTable
 from tablewash.sinks.table import Table
+from tablewash.sources.files import HIDDEN_DETAIL, list_files
 from tablewash.sources.numeric_csv import scan_csv_typed
 from tablewash.workspace import shared_folder
 
@@ -32,6 +34,14 @@ class LoadReport(NamedTuple):
     stored_rows: int
 
 
+class _Chunk(NamedTuple):
+    """The files from ``first`` to ``last``, and a digest of their names, sizes and times."""
+
+    first: str
+    last: str
+    digest: int
+
+
 def write_append(df: DataFrame, table: Table) -> LoadReport:
     """Add rows to a table, creating it if absent. Other columns or types are refused."""
     existed = table.exists()
@@ -59,23 +69,24 @@ def bulk_load(
     """Replace a table's rows by those of large CSV files, resuming where an earlier run stopped.
 
     The files are converted in chunks, each one a parallel job, and ``on_progress`` hears the rows
-    done after each. The table changes only when all are done, so a wrong header or an unreadable
-    value leaves it intact. Finished chunks are reused only if no input file has changed.
+    done after each. The table changes only when all are done, so a path without files, a hidden or
+    empty file, a header that is not exactly the schema's or an unreadable value leaves it intact.
+    Finished chunks are reused only if no input file has changed.
     """
     spark = table.spark
     outcome = "replaced" if table.exists() else "created"
-    listing = spark.read.format("binaryFile").load(path)
-    files = sorted(listing.select("path", "length", F.unix_millis("modificationTime")).collect())
-    load = hashlib.sha256(repr((files, schema, renames, chunk_bytes)).encode()).hexdigest()[:32]
+    chunks = _chunks(list_files(spark, path), len(",".join(schema.names)), chunk_bytes)
+    load = hashlib.sha256(repr((chunks, schema, renames)).encode()).hexdigest()[:32]
 
     in_place = isinstance(table, FolderTable)
     if in_place:
         staging = table.staging(load)
     else:
         staging = FolderTable(spark, f"{shared_folder(spark)}/load-{load}")
-    for number, chunk in enumerate(_chunks(files, chunk_bytes)):
-        rows = rename_columns(scan_csv_typed(spark, chunk, schema), renames or {})
-        staging.append(rows, Batch(load, number))
+    for number, chunk in enumerate(chunks):
+        rows = scan_csv_typed(spark, path, schema, (chunk.first, chunk.last))
+        with setting(spark, "spark.sql.caseSensitive", "true"):
+            staging.append(rename_columns(rows, renames or {}), Batch(load, number))
         if on_progress:
             on_progress(staging.rows_written())
 
@@ -124,13 +135,22 @@ def compare_rows(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFram
     return report.withColumn("ok", F.expr("missing_rows = 0 AND surplus_rows = 0"))
 
 
-def _chunks(files: Sequence[Row], chunk_bytes: int) -> Iterator[list[str]]:
-    """Consecutive files of about ``chunk_bytes`` in all; a single empty chunk for no files."""
-    chunk, size = [], 0
-    for file in files:
-        if chunk and size + file.length > chunk_bytes:
-            yield chunk
-            chunk, size = [], 0
-        chunk.append(literal_glob(file.path))
-        size += file.length
-    yield chunk
+def _chunks(listing: DataFrame, header_bytes: int, chunk_bytes: int) -> list[_Chunk]:
+    """Consecutive files of about ``chunk_bytes`` in all. A file that cannot be loaded raises."""
+    size = F.col("n_bytes")
+    fault = F.when(size.isNull(), HIDDEN_DETAIL).when(size < header_bytes, "the header is missing")
+    summary = [
+        F.min(F.concat("file_name", F.lit(": "), fault)),
+        F.sum(size),
+        F.min("file_id"),
+        F.max("file_id"),
+        F.bit_xor(F.xxhash64("file_id", size, "modified")),
+    ]
+    first_fault, total, *everything = listing.agg(*summary).first()
+    if first_fault:
+        raise RejectedFileError(first_fault)
+    if total <= chunk_bytes:
+        return [_Chunk(*everything)]
+    lined_up = running_total(listing, [], ["file_id"], size, "through")
+    chunks = lined_up.groupBy(F.expr(f"(through - n_bytes) DIV {chunk_bytes}")).agg(*summary[2:])
+    return sorted(_Chunk(*chunk) for _, *chunk in chunks.collect())

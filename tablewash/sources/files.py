@@ -1,113 +1,158 @@
-"""Deliveries of raw text files, each of which is accepted or rejected whole."""
+"""Deliveries of raw text files, each of which is accepted or rejected whole.
+
+Whichever way a file is read, a byte order mark at its start is not part of its text.
+"""
 
 from __future__ import annotations
 
 import logging
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.errors import RejectedFileError
-from tablewash.workspace import materialize, small_table
+from tablewash.errors import MissingInputError, RejectedFileError
+from tablewash.file_system import FileSystem, input_files
+from tablewash.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 # A file up to this size is parsed by one task. Larger ones are split where their format allows.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+HIDDEN_DETAIL = "Spark passes over names that start with '_' or '.'; rename it"
+
+# The names that Spark's readers pass over, and those among them that are known to hold no data.
+_HIDDEN = r"(?:\A|/)(?:\.|_[^/=]*(?:/|\z))|\._COPYING_\z"
+_BOOKKEEPING = r"/(?:_SUCCESS|_(?:started|committed)_\d+|\.DS_Store|\.[^/]*\.crc)\z"
+
 
 @dataclass(frozen=True)
 class RawFiles:
     """Three views of the same files, each with ``file_id``, ``file_name`` and ``n_bytes``.
 
     ``file_id`` is unique and gives the order of the files. ``listing`` has one row per file, empty
-    ones included. ``bodies`` adds the whole text as ``body``. ``lines`` has one row per ``line``,
-    split at line feeds, in ordered ``block``s whose rows come in file order.
+    ones included; ``n_bytes`` is null if Spark cannot read it. ``bodies()`` adds the whole text as
+    ``body``. ``lines()`` has one row per ``line``, split at line feeds, in ordered ``block``s
+    whose rows come in file order.
     """
 
     listing: DataFrame
-    bodies: DataFrame
-    lines: DataFrame
+    bodies: Callable[[], DataFrame]
+    lines: Callable[[], DataFrame]
 
     def has_any(self, condition: Column) -> bool:
         """Whether any file's name and size meet the condition."""
         return not self.listing.filter(condition).isEmpty()
 
 
-def files_in_folder(spark: SparkSession, path: str) -> RawFiles:
-    """The files at a path, which may be a folder, a file or a glob. A missing path is an error.
+def deep_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that takes the files of all subfolders too."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``listing`` of all files at or below a path, with the time each was ``modified``.
 
-    ``file_id`` is the file's path, so files are in the order of their names.
+    The path may be a folder, a file or a glob. One that is missing or has no files is an error.
     """
+    scan = deep_reader(spark).format("binaryFile").load(path)
+    sizes = scan.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        "length",
+        F.unix_millis("modificationTime").alias("modified"),
+    )
+    # Scans pass over empty files, so the names are taken from the list that Spark holds.
+    file_id = F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("file_id")
+    visible = input_files(scan).select(file_id).join(sizes, "file_id", "left").select(
+        "file_id",
+        _file_name(F.substring_index("file_id", "/", -1)),
+        F.coalesce("length", F.lit(0)).alias("n_bytes"),
+        "modified",
+    )
+    leaves = FileSystem(spark, path).leaves(path)
+    hidden = leaves.filter(F.col("tail").rlike(_HIDDEN) & ~F.col("path").rlike(_BOOKKEEPING))
+    hidden = hidden.selectExpr("path AS file_id", "tail AS file_name")
+    listing = materialize(visible.unionByName(hidden, allowMissingColumns=True))
+    if listing.isEmpty():
+        raise MissingInputError(f"there are no files at {path}")
+    return listing
+
+
+def files_in_folder(spark: SparkSession, path: str) -> RawFiles:
+    """The files of ``list_files``. ``file_id`` is the path, so they are in the order of names."""
     about = [
         F.col("_metadata.file_path").alias("file_id"),
         _file_name(F.col("_metadata.file_name")),
         F.col("_metadata.file_size").alias("n_bytes"),
     ]
-    block = F.col("_metadata.file_block_start").alias("block")
-    lines = spark.read.text(path, lineSep="\n").select(*about, block, F.col("value").alias("line"))
-    bodies = spark.read.text(path, wholetext=True).select(*about, F.col("value").alias("body"))
-
-    # Scans pass over empty files, so those are taken from the list of names that Spark holds.
-    scan = spark.read.format("binaryFile").load(path)
-    paths = [(re.sub(r"^(\w+):///", r"\1:/", uri),) for uri in scan.inputFiles()]
-    listing = (
-        small_table(spark, paths, "file_id string")
-        .join(scan.select(about[0], "length"), "file_id", "left")
-        .select(
-            "file_id",
-            _file_name(F.substring_index("file_id", "/", -1)),
-            F.coalesce("length", F.lit(0)).alias("n_bytes"),
-        )
-    )
-    return RawFiles(listing, bodies, lines)
+
+    def bodies() -> DataFrame:
+        whole = deep_reader(spark).text(path, wholetext=True)
+        return whole.select(*about, _without_mark(F.col("value")).alias("body"))
+
+    def lines() -> DataFrame:
+        # The line reader drops the byte order mark by itself.
+        split = deep_reader(spark).text(path, lineSep="\n")
+        block = F.col("_metadata.file_block_start").alias("block")
+        return split.select(*about, block, F.col("value").alias("line"))
+
+    return RawFiles(list_files(spark, path), bodies, lines)
 
 
 def files_in_table(table: DataFrame, block_lines: int = 100_000) -> RawFiles:
     """Files archived as the rows of a table with ``file_id``, ``file_name`` and ``body``."""
     about = ["file_id", "file_name", "n_bytes"]
-    bodies = table.withColumn("n_bytes", F.octet_length("body").cast("bigint"))
+    bodies = table.withColumns(
+        {"n_bytes": F.octet_length("body").cast("bigint"), "body": _without_mark(F.col("body"))}
+    ).select(*about, "body")
     lines = bodies.select(*about, F.posexplode(F.split("body", "\n")).alias("block", "line"))
     lines = lines.withColumn("block", F.floor(F.col("block") / block_lines))
-    return RawFiles(bodies.select(*about), bodies.select(*about, "body"), lines)
+    return RawFiles(bodies.select(*about), lambda: bodies, lambda: lines)
 
 
 class Delivery:
     """What a reader found in a set of files.
 
-    ``findings`` has a row per file with any content: ``file_id``, ``header_ok``, ``fault`` and
-    ``n_records``. ``parsed`` has the records of all files, sound or not.
+    ``scanned`` has the parsed rows of all files, sound or not, each with its ``file_id``.
+    ``findings`` turns them into a row per file: ``file_id``, ``header_ok``, ``fault`` and
+    ``n_records``. ``as_records`` turns them into the reader's result.
     """
 
     def __init__(
-        self, files: RawFiles, findings: DataFrame, parsed: DataFrame, needs_header: bool
+        self,
+        files: RawFiles,
+        scanned: DataFrame,
+        findings: Callable[[DataFrame], DataFrame],
+        as_records: Callable[[DataFrame], DataFrame],
+        needs_header: bool,
     ) -> None:
-        self._checked = files.listing.join(findings, "file_id", "left")
-        self._parsed = parsed
+        self._listing = files.listing
+        self._scanned, self._is_stored = scanned, False
+        self._findings, self._as_records = findings, as_records
         self._needs_header = needs_header
 
-    @cached_property
+    @property
     def report(self) -> DataFrame:
         """One row per file with its ``status``, ``n_records``, ``n_bytes`` and fault ``detail``.
 
-        The status is the first that applies of 'empty', 'bad_header', 'malformed' and 'ok'.
+        The status is the first that applies of 'hidden', 'empty', 'bad_header', 'malformed', 'ok'.
         """
-        empty = F.col("n_bytes") == 0
+        hidden, empty = F.col("n_bytes").isNull(), F.col("n_bytes") == 0
         bad_header = ~F.coalesce("header_ok", F.lit(not self._needs_header))
         fault = F.col("fault")
-        status = F.when(empty, "empty").when(bad_header, "bad_header")
+        status = F.when(hidden, "hidden").when(empty, "empty").when(bad_header, "bad_header")
         status = status.when(fault.isNotNull(), "malformed").otherwise("ok")
-        detail = F.when(empty, "the file is empty").when(bad_header, "missing or wrong header")
-        return self._checked.select(
+        detail = F.when(hidden, HIDDEN_DETAIL).when(empty, "the file is empty")
+        return self._listing.join(self._findings(self._scanned), "file_id", "left").select(
             "file_id",
             "file_name",
             status.alias("status"),
             F.coalesce(F.when(status == "ok", F.col("n_records")), F.lit(0)).alias("n_records"),
             "n_bytes",
-            detail.otherwise(fault).alias("detail"),
+            detail.when(bad_header, "missing or wrong header").otherwise(fault).alias("detail"),
         )
 
     @cached_property
@@ -116,18 +161,28 @@ class Delivery:
         return materialize(self.report.filter(F.col("status") != "ok"))
 
     def records(self, strict: bool = False) -> DataFrame:
-        """The records of the accepted files. Rejected files are logged, or raise if ``strict``."""
+        """The records of the accepted files. Rejected files are logged, or raise if ``strict``.
+
+        The files are parsed once, into a stored table that both judges them and gives their rows.
+        """
+        if not self._is_stored:
+            self._scanned, self._is_stored = materialize(self._scanned), True
         n_rejected, first_fault = self.rejected.selectExpr(
             "count(*)", "min_by(concat(file_name, ': ', detail), file_id)"
         ).first()
+        records = self._as_records(self._scanned)
         if not n_rejected:
-            return self._parsed
+            return records
         message = f"{first_fault} ({n_rejected} file(s) rejected in all)"
         if strict:
             raise RejectedFileError(message)
         log.warning(message)
-        return self._parsed.join(self.rejected.select("file_id"), "file_id", "left_anti")
+        return records.join(self.rejected.select("file_id"), "file_id", "left_anti")
 
 
 def _file_name(escaped: Column) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _without_mark(body: Column) -> Column:
+    return F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)

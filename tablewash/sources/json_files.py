@@ -7,35 +7,39 @@ from pyspark.sql import functions as F
 
 from tablewash.functions import cells
 from tablewash.operators.records import accept_repeated_keys
-from tablewash.operators.unions import union_all
 from tablewash.sources.files import WHOLE_FILE_BYTES, Delivery, RawFiles
 from tablewash.workspace import materialize
 
+_FAULT = "invalid JSON, something other than an object, or a number or nesting beyond the limits"
+
 
 def scan_json_records(files: RawFiles, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Delivery:
-    """Read records as ``file_id``, ``pos`` (from 0) and ``rec``, the object as JSON text.
+    """Read records as ``file_id``, ``pos`` (from 0) and ``rec``, the object as a map of cells.
 
     A ``.jsonl`` file has one object per non-blank line and may be of any size. Any other file is
     one array of objects, which has to fit in the task that takes it apart. Invalid JSON anywhere,
-    or anything but an object in a record's place, rejects the file.
+    or anything but an object in a record's place, rejects the file. So does what Spark's parser
+    refuses: a number of over 1,000 digits, or nesting about 1,000 levels deep.
     """
     accept_repeated_keys(files.listing.sparkSession)
     has_lines = F.col("file_name").endswith(".jsonl")
-    is_large = F.col("n_bytes") > whole_file_bytes
-    parsed = _records_of_bodies(files.bodies.filter(~is_large), has_lines)
-    if files.has_any(is_large):
-        arrays = _records_of_bodies(files.bodies.filter(is_large & ~has_lines), has_lines)
-        lines = _numbered_lines(files.lines.filter(is_large & has_lines))
-        parsed = union_all([parsed, arrays.repartition("file_id", "pos"), lines])
-
-    is_object = cells.parse_object(F.col("rec")).isNotNull()
-    first_bad = F.min(F.when(~is_object, F.col("pos")))
-    findings = parsed.groupBy("file_id").agg(
-        F.lit(True).alias("header_ok"),
-        F.concat(F.lit("invalid JSON, or no object, from record "), first_bad).alias("fault"),
-        F.count("*").alias("n_records"),
-    )
-    return Delivery(files, findings, parsed, needs_header=False)
+    is_split = has_lines & (F.col("n_bytes") > whole_file_bytes)
+    scanned = _records_of_bodies(files.bodies().filter(~is_split), has_lines)
+    if any_split := files.has_any(is_split):
+        scanned = scanned.union(_records_of_lines(files.lines().filter(is_split)))
+
+    def findings(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("file_id").agg(
+            F.lit(True).alias("header_ok"),
+            F.when(~F.every("is_object"), _FAULT).alias("fault"),
+            F.count("*").alias("n_records"),
+        )
+
+    def as_records(rows: DataFrame) -> DataFrame:
+        return _numbered(rows) if any_split else rows.selectExpr("file_id", "serial AS pos", "rec")
+
+    scanned = scanned.withColumn("is_object", F.col("rec").isNotNull())
+    return Delivery(files, scanned, findings, as_records, needs_header=False)
 
 
 def _has_content(line: Column) -> Column:
@@ -45,24 +49,28 @@ def _has_content(line: Column) -> Column:
 def _records_of_bodies(bodies: DataFrame, has_lines: Column) -> DataFrame:
     body = F.col("body")
     # A file that is no array becomes a single null record, which is then found to be no object.
-    elements = F.coalesce(cells.parse_array(body), F.array(F.lit(None)))
-    texts = F.when(has_lines, F.filter(F.split(body, "\n"), _has_content)).otherwise(elements)
-    records = bodies.select("file_id", F.posexplode(texts).alias("pos", "rec"))
-    return records.withColumn("pos", F.col("pos").cast("bigint"))
-
-
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Number the non-blank lines of each file from the line counts of its blocks, unshuffled."""
-    filled = lines.filter(_has_content(F.col("line")))
-    # Two scans need not split a file alike, so the blocks are stored before they are counted.
-    stored = materialize(
-        filled.select("file_id", "block", F.monotonically_increasing_id().alias("serial"), "line")
+    elements = F.coalesce(cells.parse_objects(body), F.array(F.lit(None)))
+    lines = F.transform(F.filter(F.split(body, "\n"), _has_content), cells.parse_object)
+    records = F.posexplode(F.when(has_lines, lines).otherwise(elements)).alias("serial", "rec")
+    return bodies.select("file_id", records).selectExpr(
+        "file_id", "0L AS block", "bigint(serial) AS serial", "rec"
     )
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    return lines.filter(_has_content(line)).select(
+        "file_id", "block", F.monotonically_increasing_id(), cells.parse_object(line)
+    )
+
+
+def _numbered(stored: DataFrame) -> DataFrame:
+    """Number the records of each file from the record counts of its blocks, unshuffled."""
     blocks = stored.groupBy("file_id", "block").agg(
-        F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
+        F.count("*").alias("n_records"), F.max("serial").alias("last_serial")
     )
-    last_pos = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block")) - 1
+    last_pos = F.sum("n_records").over(Window.partitionBy("file_id").orderBy("block")) - 1
     shifts = blocks.select("file_id", "block", (last_pos - F.col("last_serial")).alias("shift"))
     return stored.join(materialize(shifts), ["file_id", "block"]).selectExpr(
-        "file_id", "serial + shift AS pos", "line AS rec"
+        "file_id", "serial + shift AS pos", "rec"
     )

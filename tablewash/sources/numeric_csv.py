@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tablewash.functions.basics import all_true
+from tablewash.functions.basics import all_true, column
 from tablewash.functions.casts import converts
-from tablewash.sources.files import Delivery, RawFiles
+from tablewash.sources.files import Delivery, RawFiles, deep_reader
 
 # Numbers so short that they are certain to fit their type. Nearly every line has only these.
 _SHORT_FORMS = {"bigint": r"-?\d{1,18}", "double": r"-?\d{1,18}(?:\.\d+)?"}
 
+# How CSV writers spell the doubles that are not finite.
+_NON_FINITE = r"(?i)\A(?:nan|[+-]?inf(?:inity)?)\z"
+
 
-def scan_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: StructType) -> DataFrame:
-    """Read CSV files in one pass; a wrong header or an unreadable value fails the job."""
-    return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+def scan_csv_typed(
+    spark: SparkSession, path: str, schema: StructType, file_ids: tuple[str, str] | None = None
+) -> DataFrame:
+    """Read the files below a path in one pass; a wrong header or a bad value fails the job.
+
+    Values follow the rules of ``scan_csv_numeric``, except that NaN and the infinities pass, so
+    that a copy stays unchanged. The header is compared as the session compares column names.
+    ``file_ids`` gives the first and the last file to read.
+    """
+
+    def typed(field: StructField) -> Column:
+        text, to = column(field.name), field.dataType.simpleString()
+        sound = text.isNull() | converts(text, to) | (text.rlike(_NON_FINITE) & (to == "double"))
+        message = F.format_string(f"%s: '%s' is no {to}", "_metadata.file_name", text)
+        return F.when(~sound, F.raise_error(message)).otherwise(text.try_cast(to)).alias(field.name)
+
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    rows = deep_reader(spark).csv(
+        path, as_text, header=True, enforceSchema=False, mode="FAILFAST", quote=""
+    )
+    if file_ids:
+        rows = rows.filter(F.col("_metadata.file_path").between(*file_ids))
+    return rows.select(*map(typed, schema))
 
 
 def scan_csv_numeric(files: RawFiles, schema: StructType) -> Delivery:
@@ -32,36 +53,42 @@ def scan_csv_numeric(files: RawFiles, schema: StructType) -> Delivery:
     types = [field.dataType.simpleString() for field in schema]
     line = F.col("line")
     without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    lines = files.lines.filter(~line.isin("", "\r")).withColumn("line", without_cr)
+    lines = files.lines().filter(~line.isin("", "\r")).withColumn("line", without_cr)
 
-    fields = F.split(line, ",")
+    fields = F.col("fields")
     is_short = line.rlike(r"\A" + ",".join(f"(?:{_SHORT_FORMS[to]})?" for to in types) + r"\z")
     is_exact = F.when(
         F.size(fields) == len(types),
         all_true((fields[i] == "") | converts(fields[i], to) for i, to in enumerate(types)),
     ).otherwise(False)
-    checked = lines.select(
+    values = [
+        F.nullif(F.get(fields, index), F.lit("")).try_cast(field.dataType).alias(field.name)
+        for index, field in enumerate(schema)
+    ]
+    scanned = lines.withColumn("fields", F.split(line, ",")).select(
         "file_id",
         "block",
         F.monotonically_increasing_id().alias("serial"),
         (line == header).alias("is_header"),
         (is_short | is_exact).alias("is_record"),
+        F.struct(*values).alias("record"),
     )
-    blocks = checked.groupBy("file_id", "block").agg(
+
+    def as_records(rows: DataFrame) -> DataFrame:
+        return rows.filter("is_record").select("file_id", "record.*")
+
+    return Delivery(files, scanned, _findings, as_records, needs_header=True)
+
+
+def _findings(lines: DataFrame) -> DataFrame:
+    blocks = lines.groupBy("file_id", "block").agg(
         F.min_by("is_header", "serial").alias("opens_with_header"),
         F.count("*").alias("n_lines"),
         F.count_if("is_record").alias("n_records"),
     )
     n_bad = F.sum("n_lines") - F.sum("n_records") - 1
-    findings = blocks.groupBy("file_id").agg(
+    return blocks.groupBy("file_id").agg(
         F.min_by("opens_with_header", "block").alias("header_ok"),
         F.when(n_bad > 0, F.format_string("%d line(s) break the schema", n_bad)).alias("fault"),
         F.sum("n_records").alias("n_records"),
     )
-
-    split = lines.filter(line != header).select("file_id", fields.alias("fields"))
-    values = [
-        F.nullif(F.get("fields", index), F.lit("")).try_cast(field.dataType).alias(field.name)
-        for index, field in enumerate(schema)
-    ]
-    return Delivery(files, findings, split.select("file_id", *values), needs_header=True)

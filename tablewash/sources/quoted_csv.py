@@ -38,38 +38,45 @@ def scan_csv_raw(
 ) -> Delivery:
     """Read records as ``file_id``, ``pos`` (from 0, after the header) and one column per field.
 
-    Lines end in LF or CRLF, empty lines are skipped and short records are padded with nulls. A
-    file is rejected if it lacks the header, leaves a quote open or has a record that is too long.
+    Lines end in LF or CRLF, and the last may end in CR or in nothing. Empty lines are skipped and
+    short records are padded with nulls. A file is rejected if it lacks the header, leaves a quote
+    open or has a record that is too long.
     """
     is_split = F.col("n_bytes") > whole_file_bytes
-    texts = F.regexp_extract_all("body", F.lit(_RECORD), 1)
-    records = files.bodies.filter(~is_split).select(
-        "file_id", F.posexplode(texts).alias("number", "record")
-    )
+    texts = F.regexp_extract_all(F.concat("body", F.lit("\n")), F.lit(_RECORD), 1)
+    whole = files.bodies().filter(~is_split)
+    records = whole.select("file_id", F.posexplode(texts).alias("number", "record"))
     if files.has_any(is_split):
-        records = records.unionByName(_records_from_lines(files.lines.filter(is_split)))
+        records = records.unionByName(_records_from_lines(files.lines().filter(is_split)))
 
-    number, record = F.col("number"), F.col("record")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    number, record, fields = F.col("number"), F.col("record"), F.col("fields")
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     fault = F.when(record.rlike(_LEAVES_QUOTE_OPEN), "a quote is left open").when(
         F.size(fields) > len(header), F.format_string("record %d has too many fields", number)
     )
-    is_header = F.transform(fields, _unquoted) == F.lit(list(header))
-    findings = records.groupBy("file_id").agg(
-        F.max(F.when(number == 0, is_header)).alias("header_ok"),
-        F.min(fault).alias("fault"),
-        (F.count("*") - 1).alias("n_records"),
-    )
-
-    values = F.transform(
-        F.transform(fields, _unquoted), lambda text: F.when(~text.isin(*null_tokens), text)
-    )
-    parsed = with_costly_column(records.filter(number > 0), "values", values).selectExpr(
+    scanned = with_costly_column(records, "fields", F.transform(written, _unquoted)).select(
         "file_id",
-        "number - 1L AS pos",
-        *(f"get(values, {index}) AS {quoted(name)}" for index, name in enumerate(header)),
+        number,
+        F.when(number == 0, fields == F.lit(list(header))).alias("header_ok"),
+        fault.alias("fault"),
+        F.transform(fields, lambda text: F.when(~text.isin(*null_tokens), text)).alias("values"),
     )
-    return Delivery(files, findings, parsed, needs_header=True)
+
+    def findings(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("file_id").agg(
+            F.max("header_ok").alias("header_ok"),
+            F.min("fault").alias("fault"),
+            (F.count("*") - 1).alias("n_records"),
+        )
+
+    def as_records(rows: DataFrame) -> DataFrame:
+        return rows.filter(number > 0).selectExpr(
+            "file_id",
+            "number - 1L AS pos",
+            *(f"get(values, {index}) AS {quoted(name)}" for index, name in enumerate(header)),
+        )
+
+    return Delivery(files, scanned, findings, as_records, needs_header=True)
 
 
 def _unquoted(field: Column) -> Column:
@@ -115,7 +122,7 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
     piece = F.when(F.col("number") < F.col("ends_in_file"), F.struct("block", "serial", "text"))
     whole = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
     record = F.when(F.count(piece) > 0, whole).otherwise('"').alias("record")
-    return materialize(pieces.groupBy("file_id", "number").agg(record))
+    return pieces.groupBy("file_id", "number").agg(record)
 
 
 def _settle_blocks(lines: DataFrame, has_text: Column) -> DataFrame:

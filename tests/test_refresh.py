@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tablewash import cli
-from tablewash.errors import ConversionError, LoadError, RejectedFileError
+from tablewash.errors import ConversionError, LoadError, MissingInputError, RejectedFileError
 from tablewash.plans import catalogue, refresh
 from tablewash.plans.fields import MOVIE_COLUMNS
 from tablewash.sinks.targets import Target, open_table
@@ -86,6 +86,9 @@ def test_nothing_is_written_if_an_input_is_missing_or_fails_a_strict_run(spark,
     wiki, metadata, ratings = paths
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         refresh.run_etl(spark, wiki, metadata, f"{ratings}-absent", target)
+    Path(f"{ratings}-bare").mkdir()
+    with pytest.raises(MissingInputError):
+        refresh.run_etl(spark, wiki, metadata, f"{ratings}-bare", target)
     with pytest.raises(RejectedFileError, match="3.json"):
         refresh.run_etl(spark, *paths, target, strict=True)
     with pytest.raises(ConversionError, match="budget: 'much'"):

@@ -14,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from tablewash.errors import LoadError, SchemaMismatchError
+from tablewash.errors import LoadError, RejectedFileError, SchemaMismatchError
 from tablewash.operators.dedupe import sum_by_key
 from tablewash.sinks import loading
 from tablewash.sinks.folder import Batch, FolderTable
@@ -161,7 +161,9 @@ def test_a_bulk_load_starts_over_if_a_file_has_changed(folder, load_csv, tmp_pat
     assert load_csv(folder).stored_rows == 4
 
 
-@pytest.mark.parametrize("body", ["x,k\n1,1\n", "k,x\none,1\n", "k,x\n1,1,1\n"])
+@pytest.mark.parametrize(
+    "body", ["x,k\n1,1\n", "K,x\n1,1\n", "k,x\none,1\n", "k,x\n1,4d\n", "k,x\n1,1,1\n", "k,x\n1\n"]
+)
 def test_a_bulk_load_of_a_broken_file_changes_nothing(folder, load_csv, tmp_path, body):
     (tmp_path / "csv" / "[2].csv").write_text(body)
     with pytest.raises(SPARK_FAILURES):
@@ -169,6 +171,22 @@ def test_a_bulk_load_of_a_broken_file_changes_nothing(folder, load_csv, tmp_path
     assert not folder.exists()
 
 
+@pytest.mark.parametrize(("name", "body"), [("no bytes.csv", ""), ("_late.csv", "k,x\n1,1\n")])
+def test_a_bulk_load_stops_at_a_file_that_it_would_pass_over(folder, load_csv, tmp_path, name, body):
+    (tmp_path / "csv" / name).write_text(body)
+    with pytest.raises(RejectedFileError, match=name):
+        load_csv(folder)
+    assert not folder.exists()
+
+
+def test_a_bulk_load_takes_subfolders_and_values_that_are_not_finite(folder, load_csv, tmp_path):
+    (tmp_path / "csv" / "2020").mkdir()
+    (tmp_path / "csv" / "2020" / "a.csv").write_text("\N{BYTE ORDER MARK}k,x\n7,NaN\n7,-Infinity\n")
+    assert load_csv(folder).stored_rows == 8
+    stored = folder.read().filter("k = 7").selectExpr("string(x)")
+    assert_same_rows(stored, [("NaN",), ("-Infinity",)])
+
+
 def test_copies_are_compared_by_how_often_each_row_occurs(spark):
     def rows(*numbers):
         return spark.createDataFrame([(number,) for number in numbers], "x int")

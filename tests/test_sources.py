@@ -8,10 +8,12 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablewash.errors import RejectedFileError
+from tablewash.errors import MissingInputError, RejectedFileError
 from tablewash.plans import deliveries, deliveries_sql
 from tablewash.plans.fields import RATING_FILE_SCHEMA
+from tablewash.sources import files as file_sources
 from tablewash.sources.files import WHOLE_FILE_BYTES, files_in_folder, files_in_table
 from tablewash.sources.json_files import scan_json_records
 from tablewash.sources.numeric_csv import scan_csv_numeric
@@ -42,6 +44,10 @@ def deliver(request, spark, configure, tmp_path):
 whole_or_split = pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 40], ids=["whole", "split"])
 
 
+def as_json(records):
+    return records.withColumn("rec", F.to_json("rec"))
+
+
 def csv_records(body: str) -> list[list] | None:
     """The records after the header, or None if one is too long or a quote is left open."""
     *records, last = filter(None, csv.reader(io.StringIO(f"{body}\nend", newline="")))
@@ -87,9 +93,9 @@ def test_json_lines_keep_their_order(deliver, limit):
     lines = [json.dumps({"n": n, "pad": "x" * (n % 7) * 30}) for n in range(40)]
     body = "".join(line + ("\n", "\r\n", "\n \n\n")[n % 3] for n, line in enumerate(lines))
     files, ids = deliver([body, "{}", body + "[]"], ".jsonl")
-    records = scan_json_records(files, whole_file_bytes=limit).records().collect()
+    records = as_json(scan_json_records(files, whole_file_bytes=limit).records()).collect()
     assert_same_rows(
-        [(file_id, pos, rec.strip()) for file_id, pos, rec in records],
+        [(file_id, pos, json.dumps(json.loads(rec))) for file_id, pos, rec in records],
         [(ids[1], 0, "{}"), *((ids[0], pos, line) for pos, line in enumerate(lines))],
     )
 
@@ -99,7 +105,7 @@ def test_json_arrays_keep_every_value_with_its_type(deliver, limit):
     objects = [{"a": "1", "b": 1, "c": [1.5, None, {"d": True}], "é": None, "f": "[]"}, {}, {}]
     files, _ = deliver([json.dumps(objects, indent=2)], ".json")
     records = scan_json_records(files, whole_file_bytes=limit).records(strict=True).orderBy("pos")
-    assert [json.loads(text) for text in values(records, "rec")] == objects
+    assert [json.loads(text) for text in values(as_json(records), "rec")] == objects
 
 
 def test_one_bad_line_in_any_block_rejects_a_numeric_file(deliver):
@@ -118,6 +124,72 @@ def test_one_bad_line_in_any_block_rejects_a_numeric_file(deliver):
         delivery.records(strict=True)
 
 
+@whole_or_split
+def test_marks_and_line_ends_mean_the_same_on_every_route(deliver, limit):
+    mark, header = "\N{BYTE ORDER MARK}", RATING_FILE_SCHEMA.names
+    bodies = [
+        f"{mark}{RATING_HEADER}\n1,2,3.0,4",
+        f"{RATING_HEADER}\n1,2,3.0,4\r",
+        f"{mark}\r\n{RATING_HEADER}\r\n\n1,2,3.0,4\n\r",
+        mark,
+        f"{mark}{mark}{RATING_HEADER}\n1,2,3.0,4",
+    ]
+    files, ids = deliver(bodies, ".csv")
+    readings = {
+        ("1", "2", "3.0", "4"): scan_csv_raw(files, header, whole_file_bytes=limit),
+        (1, 2, 3.0, 4): scan_csv_numeric(files, RATING_FILE_SCHEMA),
+    }
+    statuses = ["ok", "ok", "ok", "bad_header", "bad_header"]
+    for row, delivery in readings.items():
+        assert_same_rows(delivery.records().drop("pos"), [(file_id, *row) for file_id in ids[:3]])
+        assert_same_rows(
+            delivery.report.select("file_id", "status", "n_bytes"),
+            zip(ids, statuses, (len(body.encode()) for body in bodies)),
+        )
+
+
+@whole_or_split
+@pytest.mark.parametrize(("suffix", "form"), [(".json", "[%s]"), (".jsonl", "%s\r")])
+def test_marked_json_keeps_a_huge_number_a_number(deliver, limit, suffix, form):
+    body = "\N{BYTE ORDER MARK}" + form % '{"title": 1e999, "padding": "to split the file"}'
+    records = scan_json_records(deliver([body], suffix)[0], limit).records(strict=True)
+    assert_same_rows(records.selectExpr("pos", "schema_of_variant(rec.title)"), [(0, "DOUBLE")])
+
+
+def test_every_file_below_a_path_is_read_or_reported(spark, tmp_path):
+    root = tmp_path / "_delivery"
+    names = ["a.json", "2020/05/b.json", "day=1/c.json", "_d.json", "2020/_old/e.json", ".f.json"]
+    for name in (*names, "_SUCCESS", "nothing/_SUCCESS"):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text("[{}]")
+    (root / "bare").mkdir()
+    delivery = deliveries.folder_delivery(spark, str(root), "wiki")
+    assert delivery.records().count() == 3
+    assert_same_rows(
+        delivery.rejected.select("file_name", "status"), [(name, "hidden") for name in names[3:]]
+    )
+    with pytest.raises(RejectedFileError, match="_d.json"):
+        deliveries.read_wiki_files(spark, f"{root}/[a_]*.json", strict=True)
+    for folder in ("bare", "nothing"):
+        with pytest.raises(MissingInputError):
+            deliveries.folder_delivery(spark, str(root / folder), "wiki")
+
+
+@pytest.mark.parametrize("source", deliveries.READERS)
+def test_raw_files_are_scanned_once(spark, tmp_path, monkeypatch, capsys, source):
+    (tmp_path / "file").write_text("[]")
+    store = file_sources.materialize
+
+    def explain_and_store(df):
+        df.explain()
+        return store(df)
+
+    monkeypatch.setattr(file_sources, "materialize", explain_and_store)
+    deliveries.folder_delivery(spark, str(tmp_path), source).records().explain()
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan text") == 1 and "to_json" not in plans
+
+
 def test_empty_and_oddly_named_files_are_reported(spark, tmp_path, caplog):
     (tmp_path / "a b+%é[1].json").write_text("[{}]")
     (tmp_path / "no bytes.json").touch()
@@ -142,11 +214,11 @@ def test_empty_and_oddly_named_files_are_reported(spark, tmp_path, caplog):
 )
 def test_archived_files_match_sql(spark, request, tables, source, sql):
     data_dir = request.getfixturevalue(tables)
-    actual = deliveries.archived_delivery(spark, data_dir, source).records().collect()
+    actual = deliveries.archived_delivery(spark, data_dir, source).records()
     _, expected = sql_rows(sql, data_dir)
     if source == "wiki":
         actual, expected = (
             [(*place, json.dumps(json.loads(rec), sort_keys=True)) for *place, rec in side]
-            for side in (actual, expected)
+            for side in (as_json(actual).collect(), expected)
         )
     assert_same_rows(actual, expected)
