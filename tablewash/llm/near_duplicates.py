@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.basics import column
-from tablewash.llm.arrays import offsets_of, row_lists, run_offsets
+from tablewash.llm.arrays import offsets_of, row_lists
 from tablewash.llm.execution import packed_arrays, readable_text, store, text_portions
 from tablewash.llm.lsh_forest import BLOCK_TEXTS, LINK_SCHEMA, TILE, Forest, ForestPass
 from tablewash.llm.minhash import (
