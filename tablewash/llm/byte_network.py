@@ -16,13 +16,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tablewash.llm.arrays import offsets_of, owners_of, ranges
 from tablewash.llm.words import text_bytes
 
-CHUNK_BYTES = 192
+CHUNK_BYTES = 96
 FILTER_BYTES = 6
 
 _EMBEDDING, _FILTERS, _HIDDEN = 8, 32, 16
 _PADDING = 256
-_CHUNKS_PER_STEP = 16
-_BATCH_TEXTS, _CHUNKS_PER_TEXT = 24, 3
+_CHUNKS_PER_STEP = 32
+_BATCH_TEXTS, _CHUNKS_PER_TEXT = 24, 5
+
+# Aiming a little short of 0 and 1 keeps the network from saturating on a small sample.
+_LABEL_SMOOTHING = 0.02
 
 
 class Chunks:
@@ -142,7 +145,7 @@ def fit_network(
         rows = np.concatenate([random.choice(own, _BATCH_TEXTS // 2) for own in classes])
         owners = rows.repeat(_CHUNKS_PER_TEXT)
         drawn = chunks.symbols(chunks.firsts[owners] + random.integers(chunks.counts[owners]))
-        gradient = network.gradient(drawn, labels[rows].astype(np.float32))
+        gradient = network.gradient(drawn, abs(labels[rows] - _LABEL_SMOOTHING).astype(np.float32))
         rate *= np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, gradient, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
