@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tablewash.errors import TooManyColumnsError
 from tablewash.functions.basics import column, quoted
 
-MAX_PIVOT_VALUES = 10_000
-
 # Up to this many columns, testing every row against each value is cheaper than a second shuffle.
 _FEW_VALUES = 32
 
@@ -57,10 +55,11 @@ def pivot_counts(
     return pivot_sums(keyed, index, col, column(counted).isNotNull().cast("bigint"), names)
 
 
-def found_values(df: DataFrame, col: str, max_values: int = MAX_PIVOT_VALUES) -> list:
-    """The distinct values of a column, ascending. More than ``max_values`` is an error."""
-    found = df.select(column(col)).distinct().orderBy(column(col)).limit(max_values + 1).collect()
-    if len(found) > max_values:
+def found_values(df: DataFrame, col: str, max_values: int | None = None) -> list:
+    """The distinct values of a column, ascending. If ``max_values`` is given, more is an error."""
+    values = df.select(column(col)).distinct().orderBy(column(col))
+    found = values.collect() if max_values is None else values.take(max_values + 1)
+    if max_values is not None and len(found) > max_values:
         raise TooManyColumnsError(f"{col} has over {max_values} values; use group_count")
     return [value for (value,) in found]
 

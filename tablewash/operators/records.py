@@ -18,7 +18,6 @@ from tablewash.functions.basics import all_true, any_true, column, quoted
 from tablewash.operators.columns import with_costly_column
 
 RECORD = "rec"
-MAX_COLUMNS = 10_000
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -101,10 +100,11 @@ def record_cells(df: DataFrame, col: str = RECORD) -> DataFrame:
     return df.select("*", F.explode(column(col)).alias("field", "cell")).drop(col)
 
 
-def discover_keys(df: DataFrame, col: str = RECORD, max_keys: int = MAX_COLUMNS) -> list[str]:
-    """All keys of all records, sorted. More than ``max_keys`` of them is an error."""
-    found = df.select(F.explode(F.map_keys(column(col)))).distinct().limit(max_keys + 1).collect()
-    if len(found) > max_keys:
+def discover_keys(df: DataFrame, col: str = RECORD, max_keys: int | None = None) -> list[str]:
+    """All keys of all records, sorted. If ``max_keys`` is given, more of them is an error."""
+    keys = df.select(F.explode(F.map_keys(column(col)))).distinct()
+    found = keys.collect() if max_keys is None else keys.take(max_keys + 1)
+    if max_keys is not None and len(found) > max_keys:
         raise TooManyColumnsError(f"the records have over {max_keys} keys; use record_cells")
     return sorted(key for (key,) in found)
 
