@@ -1,4 +1,4 @@
-"""Propose which scraped keys are other spellings of an established one."""
+"""Propose which scraped keys are other spellings of a more frequent one."""
 
 from __future__ import annotations
 
@@ -10,71 +10,73 @@ from tablewash.functions.patterns import replace_all, shape
 from tablewash.operators.dedupe import dedupe_keep_last
 from tablewash.operators.joins import join_null_safe, left_enrich
 from tablewash.operators.records import RECORD, record_cells
+from tablewash.operators.windows import top_per_group
 from tablewash.plans import wiki
 from tablewash.plans.fields import SYNONYMS
 from tablewash.workspace import materialize, small_table
 
 # A key can show itself a synonym in two ways: its name is nearly the target's, or pages use it
 # instead of the target for the same sort of content. Alike content alone is not enough, since
-# the same people act, write and direct.
-_BY_NAME = "pow(name_similarity, 3) * (1 + shape_similarity) / 2"
+# the same people act, write and direct. Among the many rare keys some names are half alike by
+# chance, so the rarer the target, the closer the name has to be.
+_BY_NAME = "pow(name_similarity, greatest(3, 5 - 20 * target_rate)) * (1 + shape_similarity) / 2"
 _BY_USE = "sqrt(avoidance) * shape_similarity * (1 - (1 - name_similarity) * (1 - value_overlap))"
 SCORE = f"1 - (1 - {_BY_NAME}) * (1 - {_BY_USE})"
 
+_TRAIT = ("aspect", "trait")
 
-def compare_keys(records: DataFrame, established_share: float = 0.1) -> DataFrame:
-    """Compare every key (``field``) with every more frequent established key (``target``).
 
-    A key is established if more than ``established_share`` of the records have it, so the number of
-    targets depends on the size of a record and not on the size of the data. From 0 to 1:
+def compare_keys(records: DataFrame, hosts_per_trait: int = 8) -> DataFrame:
+    """Compare every key (``field``), however rare, with the more frequent keys that resemble it.
+
+    A key's traits are the letter triples of its name and its strings. It meets, as ``target``,
+    the ``hosts_per_trait`` most frequent keys of each of its traits, so rare spellings meet
+    through their rare traits and no trait pairs all its keys. From 0 to 1:
 
     - ``name_similarity``: how alike the letter triples of the two names are;
-    - ``value_overlap``: the share of the key's strings that also occur under the target;
+    - ``value_overlap``: the share of the key's strings that the target is a host of;
     - ``shape_similarity``: how alike the formats of their strings are;
-    - ``avoidance``: how much rarer the target is in the key's records than in all, beyond chance.
+    - ``avoidance``: how much rarer the target is in the key's records than in all, beyond chance;
+    - ``target_rate``: the share of all records that have the target.
     """
     strings = F.transform_values(RECORD, lambda _, cell: cells.texts(cell))
     records = materialize(records.select(strings.alias(RECORD)))
-    usage = record_cells(records).groupBy("field").count()
-    n_records = records.count()
-    targets = sorted(usage.filter(F.col("count") > established_share * n_records).collect())
-    names = [target.field for target in targets]
-
-    traits = materialize(_trait_shares(records))
-    offered = traits.filter(F.col("field").isin(names)).selectExpr(
-        "field AS target", "aspect", "trait", "share AS target_share"
+    usage = materialize(record_cells(records).groupBy("field").agg(F.count("*").alias("n_records")))
+    traits = materialize(join_null_safe(_trait_shares(records), usage, ["field"]))
+    offered = traits.selectExpr(
+        "field AS target", "n_records AS n_target", "aspect", "trait", "share AS target_share"
     )
 
     def total(aspect: str, term: str) -> Column:
-        return F.expr(f"least(sum(if(aspect = '{aspect}', {term}, 0)), 1)")
-
-    similarities = (
-        join_null_safe(traits, offered, ["aspect", "trait"])
-        .groupBy("field", "target")
-        .agg(
-            total("name", "sqrt(share * target_share)").alias("name_similarity"),
-            total("value", "share").alias("value_overlap"),
-            total("shape", "sqrt(share * target_share)").alias("shape_similarity"),
-        )
+        return F.expr(f"least(coalesce(sum(if(aspect = '{aspect}', {term}, 0)), 0), 1)")
+
+    blocking, by_frequency = F.col("aspect") != "shape", [F.desc("n_target"), F.desc("target")]
+    hosts = top_per_group(offered.filter(blocking), _TRAIT, by_frequency, hosts_per_trait)
+    pairs = materialize(
+        join_null_safe(traits.filter(blocking), hosts, _TRAIT)
+        .filter("(n_records, field) < (n_target, target)")
+        .groupBy("field", "target", "n_records", "n_target")
+        .agg(total("value", "share").alias("value_overlap"))
     )
-    ranks = small_table(
-        records.sparkSession,
-        [(index, *target) for index, target in enumerate(targets)],
-        "index int, target string, n_target bigint",
+
+    own = traits.filter("aspect <> 'value'").drop("n_records").join(pairs, "field")
+    alike = "sqrt(share * target_share)"
+    compared = (
+        own.join(offered.filter("aspect <> 'value'").drop("n_target"), ["target", *_TRAIT], "left")
+        .groupBy(*pairs.columns)
+        .agg(*(total(aspect, alike).alias(f"{aspect}_similarity") for aspect in ("name", "shape")))
+        .join(_co_occurrence(records, pairs), ["field", "target"], "left")
     )
-    company = _co_occurrence(records, names).join(F.broadcast(ranks), "index")
-    expected = F.col("n_target") / n_records
+    expected = F.col("n_target") / records.count()
     chance = 3 * F.sqrt(expected * (1 - expected) / F.col("n_records"))
-    avoidance = F.greatest(1 - (F.col("co_occurrence") + chance) / expected, F.lit(0))
-    return (
-        company.filter("(n_records, field) < (n_target, target)")
-        .select("field", "target", "n_records", avoidance.alias("avoidance"))
-        .join(similarities, ["field", "target"])
-    )
+    together = F.expr("coalesce(n_together, 0) / n_records")
+    avoidance = F.greatest(1 - (together + chance) / expected, F.lit(0))
+    evidence = {"avoidance": avoidance, "target_rate": expected}
+    return compared.withColumns(evidence).drop("n_target", "n_together")
 
 
 def suggest_key_synonyms(spark: SparkSession, data_dir: str, min_score: float = 0.3) -> DataFrame:
-    """For each key, the established key that it most likely means, with the evidence and a score.
+    """For each key, the more frequent key that it most likely means, with evidence and a score.
 
     ``in_rules`` marks the pairs that the synonym rules already merge; the others are proposals for
     a person to confirm.
@@ -120,22 +122,13 @@ def _trait_shares(records: DataFrame) -> DataFrame:
     return shares.selectExpr("field", "aspect", "trait", "count / total AS share")
 
 
-def _co_occurrence(records: DataFrame, targets: list[str]) -> DataFrame:
-    """Per key and ``index`` of a target: its ``n_records``, and their share with the target."""
-    keys = F.map_keys(RECORD)
-    wanted = F.lit(targets).cast("array<string>")
-    present = F.transform(wanted, lambda key: F.array_contains(keys, key))
-    shares = ", ".join(f"avg(int(present[{index}]))" for index in range(len(targets)))
-    return (
-        records.select(keys.alias("keys"), present.alias("present"))
-        .select(F.explode("keys").alias("field"), "present")
-        .groupBy("field")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.expr(f"CAST(array({shares}) AS array<double>) AS shares"),
-        )
-        .selectExpr("field", "n_records", "posexplode(shares) AS (index, co_occurrence)")
-    )
+def _co_occurrence(records: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For the pairs of ``field`` and ``target`` that any record has both of, ``n_together``."""
+    targets = pairs.groupBy("field").agg(F.collect_list("target").alias("targets"))
+    keys = records.select(F.map_keys(RECORD).alias("keys")).withColumn("field", F.explode("keys"))
+    present = F.explode(F.array_intersect("keys", "targets")).alias("target")
+    found = join_null_safe(keys, materialize(targets), ["field"]).select("field", present)
+    return found.groupBy("field", "target").agg(F.count("*").alias("n_together"))
 
 
 JOBS = (suggest_key_synonyms,)

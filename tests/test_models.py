@@ -233,3 +233,13 @@ def test_suggestions_recover_the_synonym_rules_they_never_saw(spark, data_dir, s
         assert len(known) >= 0.6 * len(suggestions)
         new = {row.field: row.target for row in suggestions.values() if not row.in_rules}
         assert {"Box Office": "Box office", "directed by": "Directed by"}.items() <= new.items()
+
+
+def test_two_rare_spellings_of_a_key_are_compared(spark, tmp_path):
+    rare = [{"Choreographer": "Bo Birch"}] * 3 + [{"Choreographer(s)": "Cy Cedar"}] * 2
+    pages = [page(number, more) for number, more in enumerate([*rare, *[{}] * 200])]
+    folder = write_tables(
+        tmp_path, wiki_records=({"src_pos": pos, "rec": rec} for pos, rec in enumerate(pages))
+    )
+    suggested = synonyms.suggest_key_synonyms(spark, folder).select("field", "target")
+    assert_same_rows(suggested, [("Choreographer(s)", "Choreographer")])
