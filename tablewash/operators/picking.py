@@ -8,13 +8,18 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tablewash.functions.basics import column
 from tablewash.operators.unions import labelled_union
 from tablewash.operators.windows import number_rows, running_total
 from tablewash.workspace import small_table
 
-_SAMPLE_BUCKETS = 1024
+# Each pass narrows the rows of interest about a thousandfold, until so few are left to order.
+_FEW_ROWS = 10_000
+_BITS_PER_PASS = 10
+_HASH_BITS = 60
+_QUANTILE_ERROR = 1e-4
 
 
 def head_tail(df: DataFrame, n: int, order: str) -> DataFrame:
@@ -29,8 +34,9 @@ def head_tail(df: DataFrame, n: int, order: str) -> DataFrame:
 
 def slice_rows(df: DataFrame, start: int, stop: int, order: str) -> DataFrame:
     """The rows numbered ``start`` to ``stop - 1`` by a unique column, with that ``row_index``."""
-    numbered = number_rows(df.select(column(order)), [], [column(order)], "_place")
-    wanted = numbered.filter(F.col("_place").between(start + 1, stop))
+    keys, skipped = _bracket(df.select(column(order)), start, stop)
+    numbered = number_rows(keys, [], [column(order)], "_place")
+    wanted = numbered.filter((F.col("_place") + skipped).between(start + 1, stop))
     rows = _fetch(df, wanted, order, max(stop - start, 0), "row_index")
     return rows.withColumn("row_index", F.col("row_index").cast("bigint") + (start - 1))
 
@@ -44,20 +50,29 @@ def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly without replacement, or all if there are fewer.
 
     Rows are lined up by a hash of their content, so the same seed draws the same rows from any
-    partitioning. One pass counts the rows per hash bucket; the second opens only the buckets in
-    which a drawn position lies.
+    partitioning. Each pass counts the rows per bucket of a longer hash prefix and keeps only the
+    buckets in which a drawn position lies, until those are small enough to order.
     """
     cols = [column(name) for name in df.columns]
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(_SAMPLE_BUCKETS)))
-    sizes = sorted(bucketed.groupBy("_bucket").count().collect())
-    starts = [0, *accumulate(size for _, size in sizes)]
+    opened = df.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*cols), 64 - _HASH_BITS))
+    positions = None
+    for spare_bits in range(_HASH_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
+        opened = opened.withColumn("_bucket", F.shiftright("_hash", spare_bits))
+        is_mixed = (F.min("_hash") < F.max("_hash")).alias("is_mixed")
+        buckets = sorted(opened.groupBy("_bucket").agg(F.count("*").alias("n"), is_mixed).collect())
+        starts = [0, *accumulate(bucket.n for bucket in buckets)]
+        if positions is None:
+            positions = random.Random(seed).sample(range(starts[-1]), min(n, starts[-1]))
+
+        hits = [bisect_right(starts, position) - 1 for position in positions]
+        draws = [(buckets[i]["_bucket"], at - starts[i] + 1) for i, at in zip(hits, positions)]
+        kept = [buckets[index] for index in sorted(set(hits))]
+        ahead = dict(zip((row["_bucket"] for row in kept), accumulate([0, *(b.n for b in kept)])))
+        opened = opened.filter(F.col("_bucket").isin(list(ahead)))
+        if not any(bucket.is_mixed and bucket.n > _FEW_ROWS for bucket in kept):
+            break
+        positions = [ahead[bucket] + place - 1 for bucket, place in draws]
 
-    draws = []
-    for position in random.Random(seed).sample(range(starts[-1]), min(n, starts[-1])):
-        index = bisect_right(starts, position) - 1
-        draws.append((sizes[index]["_bucket"], position - starts[index] + 1))
-
-    opened = bucketed.filter(F.col("_bucket").isin(list({bucket for bucket, _ in draws})))
     copies = opened.groupBy("_bucket", *cols).agg(F.count("*").alias("_copies"))
     lined_up = running_total(copies, ["_bucket"], cols, F.col("_copies"), "_through")
     drawn = small_table(df.sparkSession, draws, "_bucket bigint, _place bigint")
@@ -65,6 +80,27 @@ def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     return lined_up.join(drawn, "_bucket").filter(hit).select(*cols)
 
 
+def _bracket(keys: DataFrame, start: int, stop: int) -> tuple[DataFrame, int]:
+    """A narrow range of a column's values that holds the wanted ranks, and how many lie below it.
+
+    Approximate quantiles propose the range and exact counts confirm it. Only numbers have them.
+    """
+    key, skipped, count = column(keys.columns[0]), 0, keys.count()
+    start, stop = min(start, count), min(max(start, stop), count)
+    while count > _FEW_ROWS + stop - start and isinstance(keys.schema[0].dataType, NumericType):
+        edges = [
+            min(1.0, max(0.0, (rank - skipped) / count + margin))
+            for rank, margin in ((start, -2 * _QUANTILE_ERROR), (stop + 1, 2 * _QUANTILE_ERROR))
+        ]
+        low, high = keys.agg(F.percentile_approx(key, edges, round(1 / _QUANTILE_ERROR))).first()[0]
+        within = key.between(low, high)
+        below, inside = keys.agg(F.count_if(key < low), F.count_if(within)).first()
+        if not (skipped + below <= start and stop <= skipped + below + inside and inside < count):
+            break
+        keys, skipped, count = keys.filter(within), skipped + below, inside
+    return keys, skipped
+
+
 def _fetch(df: DataFrame, keys: DataFrame, order: str, n: int, out: str) -> DataFrame:
     """The rows of up to ``n`` consecutive keys, numbered from 1 in a first column.
 

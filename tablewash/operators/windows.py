@@ -7,6 +7,7 @@ summary of one row per group and slice carries the result across the cuts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.operators.joins import join_null_safe
-from tablewash.workspace import materialize
+from tablewash.workspace import materialize, supersede
 
 GROUP_LIMIT_SETTING = "spark.tablewash.window.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 250_000
@@ -28,7 +29,7 @@ class _Slices(NamedTuple):
 
 
 def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
+    """About the most rows of one group that a single task is given."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
@@ -102,9 +103,10 @@ def top_per_group(
 
 def _slice(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> _Slices:
     rows = materialize(df.withColumn("_slice", F.lit(0)))
-    sizes = rows.groupBy(*groups).agg(F.count("*").alias("_size"))
-    if sizes.filter(F.col("_size") > group_limit(df.sparkSession)).isEmpty():
+    limit, sizes = group_limit(df.sparkSession), rows.groupBy(*groups).agg(F.count("*").alias("_n"))
+    largest, total = sizes.agg(F.max("_n"), F.sum("_n")).first()
+    if (largest or 0) <= limit:
         return _Slices(rows, was_cut=False)
     # Range boundaries come from a sample, so the slices are stored before anything reads them.
-    ranged = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-    return _Slices(materialize(ranged), was_cut=True)
+    ranged = rows.repartitionByRange(math.ceil(total / limit), *groups, *order)
+    return _Slices(supersede(rows, ranged.withColumn("_slice", F.spark_partition_id())), True)

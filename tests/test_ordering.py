@@ -18,13 +18,7 @@ from tests.support import assert_same_rows, values
 @pytest.fixture(params=["whole groups", "sliced groups"])
 def either_way(request, configure):
     if request.param == "sliced groups":
-        configure(
-            {
-                windows.GROUP_LIMIT_SETTING: "10",
-                "spark.sql.shuffle.partitions": "7",
-                "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            }
-        )
+        configure({windows.GROUP_LIMIT_SETTING: "10"})
 
 
 @pytest.fixture
@@ -82,6 +76,27 @@ def test_slice_rows(df, rows, start, stop):
     assert_same_rows(picking.slice_rows(df, start, stop, "pos"), expected)
 
 
+def test_slices_stay_near_the_limit_when_partitions_are_coalesced(spark, configure):
+    configure({windows.GROUP_LIMIT_SETTING: "1000"})
+    sliced = windows._slice(spark.range(30_000).selectExpr("id", "1 AS g"), ["g"], ["id"]).rows
+    assert max(values(sliced.groupBy("_slice").count(), "count")) < 1500
+
+
+@pytest.mark.parametrize("start", [0, 123_456, 299_998, 400_000])
+def test_a_slice_of_a_large_table_orders_only_a_bracket(spark, start):
+    df = spark.range(300_000).selectExpr("id * id AS pos")
+    assert picking._bracket(df, start, start + 5)[0].count() < 500
+    expected = [(index, index**2) for index in range(300_000)[start : start + 5]]
+    assert_same_rows(picking.slice_rows(df, start, start + 5, "pos"), expected)
+
+
+def test_narrowing_a_sample_in_several_passes_draws_the_same_rows(spark, monkeypatch):
+    df = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS x")
+    in_one_pass = picking.sample_n(df, 40, seed=4).collect()
+    monkeypatch.setattr(picking, "_FEW_ROWS", 1)
+    assert_same_rows(picking.sample_n(df, 40, seed=4), in_one_pass)
+
+
 def test_histogram_places_values_on_edges_exactly(spark):
     numbers = [step / 10 for step in range(-10, 101)]
     df = spark.createDataFrame([(x,) for x in [*numbers, None, float("inf")]], "x double")
