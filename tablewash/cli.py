@@ -94,7 +94,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     destinations = {"target": _target(args), "folder": args.target}
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in destinations.items() if name in accepted}
-    result = job(spark, args.data_dir, **options)
+    result = job(spark, args.data_dir, **options, **_job_arguments(job, args.set))
     if args.target and not options:
         _print_load(write_replace_rows(result, open_table(spark, _target(args), args.job)))
     else:
@@ -102,6 +102,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _job_arguments(job: Callable[..., DataFrame], pairs: Sequence[Sequence[str]]) -> dict:
+    """Named texts as arguments of a job, each converted to the type of its default."""
+    parameters = inspect.signature(job).parameters.values()
+    types = {p.name: type(p.default) for p in parameters if type(p.default) in (int, float, str)}
+    try:
+        return {name: types[name](text) for name, text in pairs}
+    except (KeyError, ValueError) as error:
+        known = ", ".join(f"{name} ({kind.__name__})" for name, kind in types.items())
+        raise TablewashError(f"{job.__name__} lets you set: {known or 'nothing'}") from error
+
+
 def _target(args: argparse.Namespace) -> Target | None:
     options = dict(args.option)
     if PASSWORD_VARIABLE in os.environ:
@@ -148,6 +159,14 @@ def _parser() -> argparse.ArgumentParser:
     )
     single.add_argument("job", choices=jobs(), metavar="job")
     single.add_argument("data_dir")
+    single.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a parameter of the job, such as the table or the key to inspect",
+    )
     _add_target(single, required=False)
     return parser
 

@@ -15,7 +15,7 @@ from tablewash.operators.repair import rejoin_split_rows
 from tablewash.plans.fields import CATALOGUE_COLUMNS, CATALOGUE_REQUIRED, CATALOGUE_TYPES
 from tablewash.sinks.loading import write_replace_rows
 from tablewash.sinks.targets import Target, open_table
-from tablewash.sources.tables import load_table
+from tablewash.sources.tables import load_in_order, load_table
 
 ADULT_FLAGS = ("True", "False")
 
@@ -107,9 +107,11 @@ def catalogue_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(load_raw(spark, data_dir), columns, dropna=False)
 
 
-def catalogue_head_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first and last ``n`` raw records in file order."""
-    return head_tail(load_raw(spark, data_dir), n, order="src_pos")
+def catalogue_head_tail(
+    spark: SparkSession, data_dir: str, n: int = 5, table: str = "movie_metadata"
+) -> DataFrame:
+    """The first and last ``n`` raw records in file order, of the catalogue or another ``table``."""
+    return head_tail(load_in_order(spark, data_dir, table), n, order="src_pos")
 
 
 JOBS = (

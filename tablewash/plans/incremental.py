@@ -75,11 +75,9 @@ class CurrentRatings:
     repeated delivery changes nothing. Within one second the higher rating wins.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str | None, name: str = "current_ratings"
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None) -> None:
         keep_latest = partial(dedupe_keep_last, order=["rated_at", "rating"])
-        table = folder_table(spark, folder, name)
+        table = folder_table(spark, folder, "current_ratings")
         self.rows = MergedTable(table, ["user_id", "movie_id"], keep_latest)
 
     def load(self, ratings: DataFrame) -> None:
@@ -141,7 +139,7 @@ def append_deliveries(table: Table, deliveries: Sequence[DataFrame]) -> DataFram
             _, outcome, offered_rows, _ = write_append(delivery, table)
         except SchemaMismatchError:
             outcome, offered_rows = "refused", delivery.count()
-        stored = table.read().agg(F.count("*"), F.count_distinct("movie_id")).first()
+        stored = table.count(), table.count_distinct("movie_id")
         lines.append((attempt, outcome, offered_rows, *stored))
     schema = "attempt int, outcome string, offered_rows long, stored_rows long, stored_movies long"
     return small_table(table.spark, lines, schema)
@@ -165,7 +163,6 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, folder: str | None = No
     is_later = F.col("received_at") > middle
     for half in (~is_later, is_later, is_later):
         table.merge(updates.filter(half))
-    table.rows.compact()
     return table.read()
 
 
@@ -177,7 +174,6 @@ def merge_latest_ratings(
     table.load(load_ratings(spark, data_dir))
     for delivery in (feed, feed):
         table.merge(delivery)
-    table.rows.compact()
     return table.rows.read()
 
 
@@ -190,7 +186,6 @@ def update_rating_counts(
     batches = monthly_batches(load_feed(spark, data_dir))
     for rows, batch in batches + batches[-1:]:
         table.merge(rows, batch)
-    table.rows.compact()
     return table.rows.read()
 
 

@@ -74,9 +74,11 @@ def rating_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
     return counts.withColumnRenamed("n_rows", "n_ratings")
 
 
-def sample_ratings(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 0) -> DataFrame:
-    """Exactly ``n`` random ratings to look at. The same seed draws the same rows."""
-    return sample_n(load_ratings(spark, data_dir), n, seed)
+def sample_ratings(
+    spark: SparkSession, data_dir: str, n: int = 5, seed: int = 0, table: str = "ratings"
+) -> DataFrame:
+    """Exactly ``n`` random rows of the ratings or another ``table``, the same for the same seed."""
+    return sample_n(load_table(spark, data_dir, table), n, seed)
 
 
 def rating_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:

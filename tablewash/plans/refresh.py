@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.columns import nested_to_json, rename_columns
 from tablewash.operators.joins import left_enrich
-from tablewash.operators.unions import labelled_union, union_all
+from tablewash.operators.unions import labelled_union
 from tablewash.plans import catalogue, movies, wiki
 from tablewash.plans.deliveries import folder_delivery
 from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES
@@ -20,7 +20,7 @@ from tablewash.sinks.databases import JdbcTable
 from tablewash.sinks.loading import LoadReport, bulk_load, write_replace_rows
 from tablewash.sinks.table import Table
 from tablewash.sinks.targets import Target, open_table
-from tablewash.workspace import fresh_path, materialize
+from tablewash.workspace import fresh_path, materialize, release, small_table
 
 
 class RefreshResult(NamedTuple):
@@ -62,6 +62,7 @@ def refresh_tables(
             reconciled, ratings if in_database else tables["ratings"].read()
         )
         loads["movies_with_ratings"] = write_replace_rows(counted, tables["movies_with_ratings"])
+    release(reconciled)
     return loads
 
 
@@ -103,8 +104,8 @@ def run_etl(
 
 def stored_movies(spark: SparkSession, target: Target) -> DataFrame:
     """Read a refresh back: each stored movie's main columns and its number of stored ratings."""
-    table, ratings = (open_table(spark, target, name).read() for name in ("movies", "ratings"))
-    counted = left_enrich(table, ratings.groupBy("movie_id").count(), ["kaggle_id"], ["movie_id"])
+    table, ratings = (open_table(spark, target, name) for name in ("movies", "ratings"))
+    counted = left_enrich(table.read(), ratings.count_by("movie_id"), ["kaggle_id"], ["movie_id"])
     return counted.selectExpr(
         "imdb_id", "kaggle_id", "title", "wikipedia_url", "runtime", "budget", "revenue",
         "release_date", "director", "coalesce(count, 0) AS stored_ratings",
@@ -116,31 +117,24 @@ def load_rating_files(path: str, table: Table, **options) -> LoadReport:
     return bulk_load(path, RATING_FILE_SCHEMA, table, RATING_RENAMES, **options)
 
 
-def refresh_database(
-    spark: SparkSession, data_dir: str, target: Target | None = None, runs: int = 2
-) -> DataFrame:
-    """Refresh all three tables from the parsed sources and report their rows and films.
-
-    By default the refresh runs twice, which shows that a rerun leaves the same tables.
-    """
+def refresh_database(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Refresh all three tables from the parsed sources and report their rows and films."""
     target = target or Target(fresh_path(spark, "target"))
-    sources = (
+    loads = refresh_tables(
         wiki.load_records(spark, data_dir),
         catalogue.load_raw(spark, data_dir),
         load_ratings(spark, data_dir),
+        target,
+        with_rating_counts=True,
     )
-    for _ in range(runs):
-        loads = refresh_tables(*sources, target, with_rating_counts=True)
-
-    def summary(name: str, load: LoadReport) -> DataFrame:
-        return open_table(spark, target, name).read().agg(
-            F.lit(name).alias("table_name"),
-            F.lit(load.written_rows).cast("bigint").alias("expected_rows"),
-            F.count("*").alias("stored_rows"),
-            F.count_distinct("movie_id" if name == "ratings" else "kaggle_id").alias("n_films"),
-        )
 
-    return union_all(summary(name, load) for name, load in loads.items())
+    def summary(name: str, load: LoadReport) -> tuple[str, int, int, int]:
+        film = "movie_id" if name == "ratings" else "kaggle_id"
+        n_films = open_table(spark, target, name).count_distinct(film)
+        return name, load.written_rows, load.stored_rows, n_films
+
+    schema = "table_name string, expected_rows long, stored_rows long, n_films long"
+    return small_table(spark, [summary(name, load) for name, load in loads.items()], schema)
 
 
 def load_movies_relational(

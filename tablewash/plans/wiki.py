@@ -138,10 +138,11 @@ def with_verdicts(records: DataFrame, columns: Collection[str] = ()) -> DataFram
     return films.unionByName(judged.filter("verdict IS NOT NULL"), allowMissingColumns=True)
 
 
-def clean_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per scraped film: the fixed columns of ``full_film_table``."""
-    films = full_film_table(load_records(spark, data_dir))
-    return films.select("src_pos", "imdb_id", *fields.WIKI_FIELDS)
+def clean_wiki(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Store one typed row per scraped film as ``wiki_films``, and return its fixed columns."""
+    table = open_table(spark, target, "wiki_films")
+    write_replace_rows(full_film_table(load_records(spark, data_dir)), table)
+    return table.read().select("src_pos", "imdb_id", *fields.WIKI_FIELDS)
 
 
 def screen_film_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from tablewash.operators.records import RECORD
 from tablewash.operators.unions import labelled_union
 from tablewash.plans import fields, wiki
 from tablewash.plans.deliveries import archived_delivery
-from tablewash.sources.tables import load_table
+from tablewash.sources.tables import load_in_order
 from tablewash.workspace import materialize
 
-# The patterns whose coverage is reported. Those for running times go from strict to loose.
+# The patterns whose coverage is reported. Those for running times go from strict to loose;
+# the loosest allows any digits before an "m" anywhere, which is to ask for the letter alone.
 MONEY_PATTERNS = {"words": AMOUNT_IN_WORDS, "digits": AMOUNT_IN_DIGITS}
-MINUTE_PATTERNS = {"plain": r"^\d*\s*minutes\z", "starts": r"^\d*\s*m", "contains": r"\d*\s*m"}
+MINUTE_PATTERNS = {"plain": r"^\d*+\s*+minutes\z", "starts": r"^\d*+\s*+m", "contains": "m"}
 
 
 def key_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +55,9 @@ def key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_nulls(counts, "field").withColumns({**shares, "status": status})
 
 
-def language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each language, or whole list of languages, occurs; missing ones included."""
-    return profiling.value_counts_mixed(wiki.load_records(spark, data_dir), wiki.cell("Language"))
+def language_value_counts(spark: SparkSession, data_dir: str, key: str = "Language") -> DataFrame:
+    """How often each language, or each value of another ``key``, occurs; a list is one value."""
+    return profiling.value_counts_mixed(wiki.load_records(spark, data_dir), wiki.cell(key))
 
 
 def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +113,11 @@ def records_with_field(spark: SparkSession, data_dir: str, key: str = "Arabic")
     )
 
 
-def slice_records(spark: SparkSession, data_dir: str, length: int = 5) -> DataFrame:
-    """A few consecutive raw records from the middle of the source."""
-    raw = load_table(spark, data_dir, "wiki_records")
+def slice_records(
+    spark: SparkSession, data_dir: str, length: int = 5, table: str = "wiki_records"
+) -> DataFrame:
+    """A few consecutive raw records from the middle of the scraped source or another ``table``."""
+    raw = load_in_order(spark, data_dir, table)
     middle = raw.count() // 2
     return picking.slice_rows(raw, middle, middle + length, order="src_pos")
 

@@ -37,6 +37,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether the session's threshold allows a table of this size to be broadcast."""
+    return n_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the actions inside a ``with`` block."""

@@ -6,11 +6,12 @@ from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.errors import LoadError
 from tablewash.operators.columns import nested_to_json
 from tablewash.sinks.table import Table, write_counted
-from tablewash.workspace import materialize
+from tablewash.workspace import materialize, release
 
 # Rows per insert statement, and connections per load. Callers' options override these.
 JDBC_DEFAULTS = {"batchsize": "10000", "numPartitions": "16"}
@@ -52,6 +53,9 @@ class JdbcTable(Table):
 
     Each task commits its own rows, so a stopped load leaves a partial table and a repeated task
     can double rows. The row count after each load finds both, and running it again repairs them.
+
+    ``read`` takes one connection unless the options name a ``partitionColumn``, so all counting
+    is left to the database.
     """
 
     def __init__(
@@ -73,8 +77,16 @@ class JdbcTable(Table):
         return self._reader().option("dbtable", self.name).load()
 
     def count(self) -> int:
-        query = f"SELECT COUNT(*) AS n_rows FROM {self.name}"
-        return int(self._reader().option("query", query).load().first()[0])
+        return int(self._query(f"SELECT COUNT(*) AS n_rows FROM {self.name}").first()[0])
+
+    def count_by(self, col: str) -> DataFrame:
+        name = self._quoted(col)
+        counts = self._query(f"SELECT {name}, COUNT(*) AS n_rows FROM {self.name} GROUP BY {name}")
+        return counts.toDF(col, "count").withColumn("count", F.col("count").cast("bigint"))
+
+    def count_distinct(self, col: str) -> int:
+        query = f"SELECT COUNT(DISTINCT {self._quoted(col)}) AS n_values FROM {self.name}"
+        return int(self._query(query).first()[0])
 
     def append(self, df: DataFrame) -> int:
         return self._insert(df, "append")
@@ -85,12 +97,21 @@ class JdbcTable(Table):
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)
 
+    def _query(self, query: str) -> DataFrame:
+        return self._reader().option("query", query).load()
+
+    def _quoted(self, col: str) -> str:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+        return dialect.quoteIdentifier(col)
+
     def _insert(self, df: DataFrame, mode: str) -> int:
         options = {**self._options, "dbtable": self.name, "truncate": "true"}
         # The rows are computed first, so that a fault in them cannot leave the table emptied.
         rows = materialize(self._conform(nested_to_json(df)))
         rows.write.save(format="jdbc", mode=mode, **options)
-        return rows.count()
+        written = rows.count()
+        release(rows)
+        return written
 
 
 def _is_unknown_table(error: Py4JJavaError) -> bool:

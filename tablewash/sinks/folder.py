@@ -4,11 +4,17 @@ Every write goes to a new subfolder. It becomes part of the table only when a sm
 lists the current subfolders is published under the next version number. A job that stops halfway
 therefore leaves the table as it was, and readers never see half a load. Nothing is ever deleted:
 ``unused_paths`` names what a retention policy may remove. A table has one writer at a time.
+
+Readers without this library find the current rows through the file ``CURRENT``, whose one line is
+a glob of the current subfolders::
+
+    spark.read.parquet(f"{path}/" + spark.read.text(f"{path}/CURRENT").first().value)
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -20,6 +26,9 @@ from tablewash.errors import LoadError
 from tablewash.file_system import FileSystem, literal_glob
 from tablewash.sinks.table import Table, write_counted
 
+# The names that a table's own writes leave in its folder, finished or not.
+_OWN_NAME = re.compile(r"(?:part|load)-\d+-[0-9a-f]{32}|_versions")
+
 
 class Batch(NamedTuple):
     """Names a delivery, so that it is stored once. A source numbers its batches upwards."""
@@ -30,16 +39,24 @@ class Batch(NamedTuple):
 
 @dataclass
 class _Version:
-    """A state of a table: its subfolders with their row counts, and each source's last batch."""
+    """A state of a table: its subfolders with their row counts, and each source's last batch.
+
+    ``gaps`` has the ranges of numbers that a source has passed over.
+    """
 
     number: int = 0
     schema: dict | None = None
     parts: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    gaps: dict[str, list[list[int]]] = field(default_factory=dict)
 
 
 class FolderTable(Table):
-    """The table at a path on any file system that Spark can write to."""
+    """The table at a path on any file system that Spark can write to.
+
+    A folder that already holds anything else, such as a plain Parquet table, is refused: its rows
+    could not be replaced without deleting files that someone else wrote.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -52,6 +69,7 @@ class FolderTable(Table):
     def check_reachable(self) -> None:
         if not self._files.can_hold_folder(self.path):
             raise LoadError(f"{self.path} is a file or lies below one")
+        self._current()
 
     def read(self) -> DataFrame:
         return self.read_parts(self.parts())
@@ -62,6 +80,9 @@ class FolderTable(Table):
             return 0
         version = self._current()
         if batch:
+            expected = version.batches.get(batch.source, -1) + 1
+            if batch.number > expected:
+                version.gaps.setdefault(batch.source, []).append([expected, batch.number])
             version.batches[batch.source] = batch.number
         return self._write(df, version)
 
@@ -69,19 +90,29 @@ class FolderTable(Table):
         current = self._current()
         return self._write(df, _Version(current.number, current.schema))
 
-    def compact(self, rows: DataFrame | None = None) -> None:
-        """Rewrite the table, or ``rows`` that sum it up, as one part. Its batches stay held."""
+    def compact(self, rows: DataFrame | None = None, keep: int = 0) -> None:
+        """Rewrite the parts after the first ``keep``, or ``rows`` that sum them up, as one part.
+
+        The table's batches stay held.
+        """
         version = self._current()
-        version.parts.clear()
-        self._write(self.read() if rows is None else rows, version)
+        version.parts = dict(list(version.parts.items())[:keep])
+        self._write(self.read_parts(self.parts()[keep:]) if rows is None else rows, version)
 
     def holds(self, batch: Batch) -> bool:
-        """Whether the batch has been stored."""
-        return self._current().batches.get(batch.source, -1) >= batch.number
+        """Whether the batch has been stored. One that a later batch has overtaken is an error."""
+        version = self._current()
+        if any(low <= batch.number < high for low, high in version.gaps.get(batch.source, ())):
+            raise LoadError(f"batch {batch.number} of {batch.source} comes after a later one")
+        return version.batches.get(batch.source, -1) >= batch.number
 
     def rows_written(self) -> int:
         """The running count of stored rows, without reading any."""
-        return sum(self._current().parts.values())
+        return sum(self.part_rows())
+
+    def part_rows(self) -> list[int]:
+        """The number of rows in each of ``parts``."""
+        return list(self._current().parts.values())
 
     def parts(self) -> list[str]:
         """The Parquet folders that make up the table, oldest first."""
@@ -111,8 +142,11 @@ class FolderTable(Table):
         return FolderTable(self.spark, f"{self.path}/load-{self._current().number}-{label}")
 
     def adopt(self, staging: FolderTable) -> None:
-        """Exchange all rows for those of a ``staging`` table, without copying them."""
-        self._conform(staging.read())
+        """Exchange all rows for those of a ``staging`` table, copying them only to widen types."""
+        rows = staging.read()
+        if sorted(self._conform(rows).dtypes) != sorted(rows.dtypes):
+            self.replace(rows)
+            return
         version, staged = self._current(), staging._current()
         parts = {f"{staging.name}/{name}": rows for name, rows in staged.parts.items()}
         self._publish(_Version(version.number, version.schema or staged.schema, parts))
@@ -127,9 +161,18 @@ class FolderTable(Table):
 
     def _current(self) -> _Version:
         newest = self._files.last_match(f"{literal_glob(self.path)}/_versions/*.json")
-        return _Version(**json.loads(self._files.read_text(newest))) if newest else _Version()
+        if newest:
+            return _Version(**json.loads(self._files.read_text(newest)))
+        for name in self._files.iterate_names(f"{literal_glob(self.path)}/*"):
+            if not _OWN_NAME.fullmatch(name):
+                raise LoadError(
+                    f"{self.path} already holds other data, such as {name}; choose a new folder, "
+                    "or register this one as a table and use a catalog: target"
+                )
+        return _Version()
 
     def _publish(self, version: _Version) -> None:
         version.number += 1
         path = f"{self.path}/_versions/{version.number:012d}.json"
         self._files.publish_text(path, json.dumps(asdict(version)))
+        self._files.write_text(f"{self.path}/CURRENT", "{" + ",".join(version.parts) + "}\n")

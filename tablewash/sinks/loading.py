@@ -43,7 +43,7 @@ class _Chunk(NamedTuple):
 
 
 def write_append(df: DataFrame, table: Table) -> LoadReport:
-    """Add rows to a table, creating it if absent. Other columns or types are refused."""
+    """Add rows to a table, creating it if absent. Rows that do not fit it are refused."""
     existed = table.exists()
     before = table.count() if existed else 0
     written = table.append(df)

@@ -6,8 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tablewash.file_system import FileSystem
 from tablewash.operators.joins import join_null_safe
+from tablewash.session import fits_broadcast
 from tablewash.sinks.folder import Batch, FolderTable
 
 
@@ -17,13 +20,15 @@ class MergedTable:
 
     ``combine(rows, keys)`` reduces rows to one per key, for example to the latest or to their sum,
     and must not depend on their order or grouping. A delivery is stored beside the table and
-    combined with it on reading. After ``max_pending`` deliveries they are folded in for good.
+    combined with it on reading. After ``max_pending`` deliveries they are rewritten as one. The
+    table itself is rewritten only once they have grown to ``max_pending_share`` of its rows.
     """
 
     table: FolderTable
     keys: Sequence[str]
     combine: Callable[[DataFrame, Sequence[str]], DataFrame]
     max_pending: int = 32
+    max_pending_share: float = 0.25
 
     def load(self, rows: DataFrame) -> None:
         """Start the table afresh from these rows."""
@@ -32,8 +37,14 @@ class MergedTable:
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge a delivery. One that names a ``batch`` counts once, however often it is offered."""
         self.table.append(self.combine(rows, self.keys), batch)
-        if len(self.table.parts()) > self.max_pending:
+        settled_rows, *pending_rows = self.table.part_rows()
+        if len(pending_rows) < self.max_pending:
+            return
+        if sum(pending_rows) >= self.max_pending_share * settled_rows:
             self.compact()
+        else:
+            pending = self.table.read_parts(self.table.parts()[1:])
+            self.table.compact(self.combine(pending, self.keys), keep=1)
 
     def compact(self) -> None:
         """Fold the pending deliveries into the table, so that reading it is a plain scan."""
@@ -43,15 +54,18 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current row of every key.
 
-        Rows that no pending delivery touches pass straight through. As long as the deliveries are
-        under Spark's broadcast threshold, the table itself is not shuffled.
+        While the pending deliveries are under Spark's broadcast threshold, the rows that they do
+        not touch pass straight through, unshuffled. Beyond it, all rows are combined in one pass.
         """
         parts = self.table.parts()
         settled = self.table.read_parts(parts[:1])
         if len(parts) == 1:
             return settled
         pending = self.table.read_parts(parts[1:])
-        touched_keys = pending.select(*self.keys)
+        files = FileSystem(self.table.spark, self.table.path)
+        if not fits_broadcast(self.table.spark, sum(map(files.size_of, parts[1:]))):
+            return self.combine(self.table.read(), self.keys)
+        touched_keys = F.broadcast(pending.select(*self.keys))
         touched = join_null_safe(settled, touched_keys, self.keys, "left_semi")
         untouched = join_null_safe(settled, touched_keys, self.keys, "left_anti")
         return untouched.unionByName(self.combine(touched.unionByName(pending), self.keys))

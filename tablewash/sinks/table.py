@@ -7,13 +7,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DecimalType
 
 from tablewash.errors import SchemaMismatchError
+from tablewash.functions.basics import column
 from tablewash.operators.columns import select_columns
 
+# For each type, the other types that hold all its values, and the digits of the integer types.
+_WIDER_TYPES = {
+    "tinyint": ("smallint", "int", "bigint", "float", "double"),
+    "smallint": ("int", "bigint", "float", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+    "date": ("timestamp", "timestamp_ntz"),
+}
+_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+
 
 class Table(ABC):
-    """A table that the first write creates and whose definition later writes must match."""
+    """A table that the first write creates and whose definition later writes must fit into."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
@@ -43,17 +55,43 @@ class Table(ABC):
         """The number of rows, counted in the target."""
         return self.read().count()
 
+    def count_by(self, col: str) -> DataFrame:
+        """The ``count`` of rows for each value of a column, counted in the target."""
+        return self.read().groupBy(column(col)).count()
+
+    def count_distinct(self, col: str) -> int:
+        """The number of different non-null values in a column, counted in the target."""
+        return self.read().agg(F.count_distinct(column(col))).first()[0]
+
     def _conform(self, df: DataFrame) -> DataFrame:
-        """The rows in the table's column order, provided that names and types agree."""
+        """The rows in the table's columns, if the names agree and no value can be lost."""
         if not self.exists():
             return df
-        stored = self.read().dtypes
-        if sorted(df.dtypes) != sorted(stored):
+        stored = self.read().schema
+        offered = {field.name: field.dataType for field in df.schema}
+        fits = sorted(df.columns) == sorted(stored.names) and all(
+            _holds(field.dataType, offered[field.name]) for field in stored
+        )
+        if not fits:
             raise SchemaMismatchError(
-                f"{self.name} lacks {sorted(set(df.dtypes) - set(stored))} "
-                f"and needs {sorted(set(stored) - set(df.dtypes))}"
+                f"{self.name} has the columns {stored.simpleString()}, "
+                f"which cannot take {df.schema.simpleString()}"
             )
-        return select_columns(df, [name for name, _ in stored])
+        numbered = select_columns(df, stored.names).toDF(*map(str, range(len(stored))))
+        widened = (column(str(n)).cast(field.dataType) for n, field in enumerate(stored))
+        return numbered.select(*widened).toDF(*stored.names)
+
+
+def _holds(wide: DataType, narrow: DataType) -> bool:
+    """Whether every value of the second type is one of the first too."""
+    if isinstance(wide, ArrayType) and isinstance(narrow, ArrayType):
+        return _holds(wide.elementType, narrow.elementType)
+    name = narrow.simpleString()
+    if isinstance(wide, DecimalType) and name in _DIGITS:
+        narrow = DecimalType(_DIGITS[name], 0)
+    if isinstance(wide, DecimalType) and isinstance(narrow, DecimalType):
+        return wide.precision - narrow.precision >= wide.scale - narrow.scale >= 0
+    return wide.simpleString() in (name, *_WIDER_TYPES.get(name, ()))
 
 
 def write_counted(df: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:

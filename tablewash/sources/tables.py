@@ -32,5 +32,14 @@ def load_for_parsing(spark: SparkSession, data_dir: str, name: str, key: str) ->
     return table.repartition(tasks, key)
 
 
+def load_in_order(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with ``src_pos``. One that lacks it is ordered by its files and their rows."""
+    table = load_table(spark, data_dir, name)
+    if "src_pos" in table.columns:
+        return table
+    place = "format_string('%s:%019d', _metadata.file_path, _metadata.row_index) AS src_pos"
+    return table.selectExpr(place, "*")
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

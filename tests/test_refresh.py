@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tablewash import cli
 from tablewash.errors import ConversionError, LoadError, MissingInputError, RejectedFileError
-from tablewash.plans import catalogue, refresh
+from tablewash.plans import catalogue, refresh, wiki
 from tablewash.plans.fields import MOVIE_COLUMNS
 from tablewash.sinks.targets import Target, open_table
 from tests.odd_tables import HEADER, RATING_HEADER, page
@@ -58,6 +58,8 @@ def test_a_second_run_leaves_the_same_tables(spark, paths, target, in_database):
         counted.select("kaggle_id", "budget", "director", "rating_4_0"),
         [(1, 5e6, director, 2), (2, 7.0, director, 0)],
     )
+    stored = refresh.stored_movies(spark, target).select("kaggle_id", "stored_ratings")
+    assert_same_rows(stored, [(1, 2), (2, 0)])
     rejected = result.rejected_files.select("source", "file_name")
     assert_same_rows(rejected, [("wiki", "3.json"), ("ratings", "2.csv")])
     assert_same_rows(result.quarantined_rows.select("id", "failed_columns"), [("4", ["budget"])])
@@ -66,7 +68,7 @@ def test_a_second_run_leaves_the_same_tables(spark, paths, target, in_database):
 def test_a_run_that_stopped_between_tables_is_made_good_by_the_next(
     spark, odd, paths, target, monkeypatch
 ):
-    refresh.refresh_database(spark, odd, target, runs=1)
+    refresh.refresh_database(spark, odd, target)
     write = refresh.write_replace_rows
 
     def fail_on_ratings(rows, table):
@@ -83,16 +85,16 @@ def test_a_run_that_stopped_between_tables_is_made_good_by_the_next(
 
 
 def test_nothing_is_written_if_an_input_is_missing_or_fails_a_strict_run(spark, paths, target):
-    wiki, metadata, ratings = paths
+    scraped, metadata, ratings = paths
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        refresh.run_etl(spark, wiki, metadata, f"{ratings}-absent", target)
+        refresh.run_etl(spark, scraped, metadata, f"{ratings}-absent", target)
     Path(f"{ratings}-bare").mkdir()
     with pytest.raises(MissingInputError):
-        refresh.run_etl(spark, wiki, metadata, f"{ratings}-bare", target)
+        refresh.run_etl(spark, scraped, metadata, f"{ratings}-bare", target)
     with pytest.raises(RejectedFileError, match="3.json"):
         refresh.run_etl(spark, *paths, target, strict=True)
     with pytest.raises(ConversionError, match="budget: 'much'"):
-        refresh.run_etl(spark, f"{wiki}/1.*", metadata, f"{ratings}/1.csv", target, strict=True)
+        refresh.run_etl(spark, f"{scraped}/1.*", metadata, f"{ratings}/1.csv", target, strict=True)
     assert not Path(target.location).exists()
 
 
@@ -135,3 +137,15 @@ def test_command_line(spark, paths, target, odd, capsys):
     assert status == 0 and "rating_histogram: created, 10 rows" in output
     status, output = run("run", "describe_ratings", odd)
     assert status == 0 and "median" in output
+    status, output = run("run", "catalogue_head_tail", odd, "--set", "table", "ratings")
+    assert status == 0 and "rated_at" in output and output.count("tail") == 5
+    status, output = run("run", "language_value_counts", odd, "--set", "key", "Directed by")
+    assert status == 0 and "Ann Alder" in output
+    status, output = run("run", "sample_ratings", odd, "--set", "n", "few")
+    assert status == 1 and "n (int)" in output
+
+
+def test_the_cleaned_films_are_stored_with_their_other_dense_columns(spark, sample, target):
+    returned = wiki.clean_wiki(spark, sample, target)
+    stored = open_table(spark, target, "wiki_films").read()
+    assert set(stored.columns) > {*returned.columns, "year"}

@@ -80,6 +80,60 @@ def test_other_columns_or_types_are_refused(spark, table):
         loading.verify_load(table, 3)
 
 
+def test_rows_are_widened_into_a_definition_but_never_narrowed(spark, table):
+    wide = ["id AS k", "timestamp'1999-01-01 12:00' AS day", "CAST(1 AS decimal(21, 2)) AS sum"]
+    table.replace(spark.range(1).selectExpr(*wide))
+    narrow = spark.range(3).selectExpr("int(id DIV 2) AS k", "date'2000-05-17' AS day", "id AS sum")
+    assert loading.write_replace_rows(narrow, table).stored_rows == 3
+    assert table.read().dtypes == spark.range(1).selectExpr(*wide).dtypes
+    assert table.read().selectExpr("string(day)").first()[0] == "2000-05-17 00:00:00"
+    assert_same_rows(table.count_by("k"), [(0, 2), (1, 1)])
+    assert table.count_distinct("k") == 2
+    with pytest.raises(SchemaMismatchError):
+        table.append(narrow.selectExpr("double(k) AS k", "day", "sum"))
+
+
+def test_a_plain_parquet_folder_is_refused_but_works_as_a_catalog_table(spark, folder):
+    spark.range(90).write.parquet(folder.path)
+    before = sorted(Path(folder.path).iterdir())
+    for write in (loading.write_append, loading.write_replace_rows):
+        with pytest.raises(LoadError, match="other data"):
+            write(spark.range(3), folder)
+    assert sorted(Path(folder.path).iterdir()) == before
+
+    spark.catalog.createTable("registered", folder.path)
+    open_table(spark, Target("catalog:default"), "registered").replace(spark.range(3))
+    assert spark.read.parquet(folder.path).count() == 3
+
+
+def test_an_ordinary_reader_finds_exactly_the_current_rows(spark, folder, load_csv):
+    def current_rows():
+        parts = spark.read.text(f"{folder.path}/CURRENT").first().value
+        return spark.read.parquet(f"{folder.path}/{parts}")
+
+    rows = spark.range(2).selectExpr("id AS k", "0.5D AS x")
+    for change in (folder.replace, folder.append, lambda _: load_csv(folder), folder.append):
+        change(rows)
+        assert_same_rows(current_rows(), folder.read().collect())
+
+
+def test_a_batch_that_was_overtaken_is_an_error(spark, folder):
+    batches = [Batch("a", 0), Batch("a", 2), Batch("a", 0), Batch("a", 2)]
+    assert [folder.append(spark.range(1), batch) for batch in batches] == [1, 1, 0, 0]
+    with pytest.raises(LoadError, match="batch 1 of a"):
+        folder.append(spark.range(1), Batch("a", 1))
+
+
+def test_small_deliveries_do_not_rewrite_a_large_table(spark, folder):
+    merged = MergedTable(folder, ["id"], sum_by_key, max_pending=2)
+    merged.load(spark.range(100).selectExpr("id", "1L AS n"))
+    (settled,) = folder.parts()
+    for _ in range(3):
+        merged.merge(spark.range(2).selectExpr("id", "1L AS n"))
+    assert len(folder.parts()) == 2 and folder.parts()[0] == settled
+    assert_same_rows(merged.read().filter("n > 1"), [(0, 4), (1, 4)])
+
+
 def test_a_database_gets_lists_as_compact_json(spark):
     table, names = open_table(spark, derby(), "people"), ['a "b" \\', "é\n🎬"]
     table.replace(spark.createDataFrame([(names,), ([],), (None,)], "names array<string>"))
