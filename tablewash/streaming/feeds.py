@@ -7,10 +7,13 @@ arrival order or restarts. Each job keeps its tables under ``folder``.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from tablewash.functions.epochs import epoch_day, epoch_time
 from tablewash.operators.columns import fill_nulls
@@ -21,7 +24,6 @@ from tablewash.operators.records import parse_records
 from tablewash.plans import wiki
 from tablewash.plans.catalogue import first_per_id
 from tablewash.plans.fields import COUNT_COLUMNS, PARSED_FIELDS, RATING_COLUMNS, RATING_SCALE
-from tablewash.plans.incremental import CurrentRatings
 from tablewash.plans.ratings import is_countable
 from tablewash.sinks.folder import Batch
 from tablewash.sinks.merging import MergedTable
@@ -48,8 +50,7 @@ def rating_loader(feed: DataFrame, folder: str) -> StreamJob:
 
     def store(rows: DataFrame, batch: Batch) -> None:
         if table.holds(batch):
-            # The rows are stored, but the state store learns of them only if the batch is computed.
-            rows.write.format("noop").mode("append").save()
+            _advance_state(rows)
         else:
             table.append(rows, batch)
         log.info("%d ratings stored after batch %d", table.rows_written(), batch.number)
@@ -62,28 +63,26 @@ def rating_loader(feed: DataFrame, folder: str) -> StreamJob:
 def live_rating_counts(feed: DataFrame, catalogue: DataFrame, folder: str) -> StreamJob:
     """Count each film's viewers by their current rating, which replaces any earlier one of theirs.
 
-    A batch looks up the ratings that it touches in ``counted_ratings`` and stores only the
-    differences it makes to ``viewer_counts``. The result has titles from the typed ``catalogue``.
+    Spark's state store holds the current rating of each viewer and film, so a batch touches only
+    its own pairs and adds only the differences it makes to ``viewer_counts``. The result has
+    titles from the typed ``catalogue``.
     """
-    spark = feed.sparkSession
-    current = CurrentRatings(spark, folder, name="counted_ratings").rows
-    counts = MergedTable(folder_table(spark, folder, "viewer_counts"), ["movie_id"], sum_by_key)
-
-    def store(arrivals: DataFrame, batch: Batch) -> None:
-        before = current.lookup(arrivals) if current.table.exists() else arrivals.limit(0)
-        after = current.combine(before.unionByName(arrivals), current.keys)
-        moves = after.withColumn("step", F.lit(1)).unionByName(before.withColumn("step", F.lit(-1)))
-        differences = pivot_sums(moves, "movie_id", "rating", F.col("step"), RATING_SCALE)
-        # Counts go first: a replay has to find the current ratings as they were before the batch.
-        counts.merge(fill_nulls(differences, COUNT_COLUMNS), batch)
-        current.merge(arrivals, batch)
+    table = folder_table(feed.sparkSession, folder, "viewer_counts")
+    counts = MergedTable(table, ["movie_id"], sum_by_key)
+
+    def store(moves: DataFrame, batch: Batch) -> None:
+        if table.holds(batch):
+            _advance_state(moves)
+        else:
+            differences = pivot_sums(moves, "movie_id", "rating", F.col("step"), RATING_SCALE)
+            counts.merge(fill_nulls(differences, COUNT_COLUMNS), batch)
 
     def read() -> DataFrame:
         titles = first_per_id(catalogue).select("id", "title")
         titled = left_enrich(counts.read(), titles, ["movie_id"], ["id"])
         return titled.select("movie_id", "title", *COUNT_COLUMNS)
 
-    return StreamJob(feed.filter(is_countable()).select(*RATING_COLUMNS), store, read)
+    return StreamJob(_rating_moves(feed.filter(is_countable())), store, read)
 
 
 def daily_feed_monitor(feed: DataFrame, folder: str) -> StreamJob:
@@ -119,3 +118,41 @@ def first_film_records(scraped: DataFrame, folder: str) -> StreamJob:
     films = MergedTable(table, ["imdb_id"], keep_first)
     typed = wiki.with_fields(wiki.film_records(parse_records(scraped)), ["title", *PARSED_FIELDS])
     return StreamJob(typed, films.merge, films.read)
+
+
+def _rating_moves(feed: DataFrame) -> DataFrame:
+    """A ``step`` of 1 for each rating that becomes current, and of -1 for the one it displaces."""
+
+    def update(
+        key: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        ages = ("has_time", "rated_at", "rating")
+        latest = max(max(zip(*(rows[name].tolist() for name in ages))) for rows in arrivals)
+        if state.exists and latest <= state.get:
+            return
+        moves = [(key[1], latest[-1], 1)]
+        if state.exists:
+            moves.append((key[1], state.get[-1], -1))
+        state.update(latest)
+        yield pd.DataFrame(moves, columns=["movie_id", "rating", "step"])
+
+    # A null would turn the times into floats in pandas, which cannot hold every long.
+    aged = feed.selectExpr(
+        "user_id",
+        "movie_id",
+        "rated_at IS NOT NULL AS has_time",
+        "coalesce(rated_at, 0) AS rated_at",
+        "rating",
+    )
+    return aged.groupBy("user_id", "movie_id").applyInPandasWithState(
+        update,
+        outputStructType="movie_id long, rating double, step long",
+        stateStructType="has_time boolean, rated_at long, rating double",
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
+
+
+def _advance_state(rows: DataFrame) -> None:
+    """Compute a batch that is already stored, since only that tells the state store of it."""
+    rows.write.format("noop").mode("append").save()

@@ -86,14 +86,14 @@ def test_each_rating_is_loaded_once(spark, feed, replay_feed, tmp_path):
     assert FolderTable(spark, f"{tmp_path}/tables/ratings").rows_written() == len(distinct)
 
 
-@pytest.mark.parametrize("between_tables", [False, True])
+@pytest.mark.parametrize("before_the_counts", [False, True])
 def test_a_new_rating_replaces_the_viewers_old_one(
-    spark, odd, feed, replay_feed, monkeypatch, between_tables
+    spark, odd, feed, replay_feed, monkeypatch, before_the_counts
 ):
-    append, crashes = FolderTable.append, [OSError("power cut")] if between_tables else []
+    append, crashes = FolderTable.append, [OSError("power cut")] if before_the_counts else []
 
     def append_or_crash(table, rows, batch):
-        if crashes and table.name == "counted_ratings" and batch.number == 1:
+        if crashes and table.name == "viewer_counts" and batch.number == 1:
             raise crashes.pop()
         return append(table, rows, batch)
 
