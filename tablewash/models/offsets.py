@@ -20,7 +20,7 @@ from tablewash.models.viewer_graph import viewer_graph
 from tablewash.operators.joins import left_enrich
 from tablewash.plans.fields import RATING_SCALE
 from tablewash.plans.ratings import in_range, load_feed, load_ratings
-from tablewash.workspace import materialize
+from tablewash.workspace import materialize, supersede
 
 LOWEST, HIGHEST = min(RATING_SCALE), max(RATING_SCALE)
 
@@ -126,7 +126,7 @@ def _conjugate_gradients(
         if error is None or error <= tolerance:
             return state
         turned = F.expr("residual / diagonal") + direction * (size / last_size)
-        state = materialize(with_product(state.withColumn("direction", turned)))
+        state = system = supersede(system, with_product(state.withColumn("direction", turned)))
         step = size / state.selectExpr("sum(direction * product)").first()[0]
         moved = {
             "solution": F.col("solution") + direction * step,

@@ -10,56 +10,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.windows import group_limit
-from tablewash.workspace import materialize
+from tablewash.session import fits_broadcast, setting
+from tablewash.workspace import materialize, release
 
-_MIN_PARTITION_PAIRS = 50_000
+_MIN_BLOCK_PAIRS = 50_000
+
+# Without this, Spark shuffles a table that is partitioned by only one of a join's keys.
+_NEEDS_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 @dataclass(frozen=True)
 class ViewerGraph:
     """Pairs of ``user_id`` and ``movie_id``, laid out for many passes.
 
-    The pairs of ordinary viewers stay partitioned and sorted by viewer, so a sum per viewer needs
-    no shuffle. Those of prolific viewers, too many for one task, stay spread and are aggregated.
+    The pairs of ordinary viewers stay in ``blocks`` partitions, sorted by viewer, and never move.
+    ``routes`` says which ``block`` needs which film, so a film's values go once to each such
+    block however many viewers it has. The pairs of prolific viewers, too many for one task, stay
+    spread and are aggregated.
     """
 
     ordinary: DataFrame
+    blocks: int
+    routes: DataFrame
+    n_films: int
     prolific: DataFrame | None
 
     def with_viewer_sums(
         self, sums: Mapping[str, str], films: DataFrame | None = None
     ) -> DataFrame:
-        """Every pair with its film's columns, and with sums of SQL expressions over its viewer."""
-
-        def with_films(pairs: DataFrame) -> DataFrame:
-            return pairs if films is None else pairs.join(films, "movie_id")
-
-        windowed = (f"sum({term}) OVER (PARTITION BY user_id) AS {n}" for n, term in sums.items())
-        summed = with_films(self.ordinary).selectExpr("*", *windowed)
+        """Every pair with its film's numbers, and with sums of SQL expressions over its viewer."""
+        windowed = (
+            f"sum({term}) OVER (PARTITION BY block, user_id) AS {n}" for n, term in sums.items()
+        )
+        ordinary = self.ordinary if films is None else self._with_films(films)
+        summed = ordinary.selectExpr("*", *windowed).drop("block")
         if self.prolific is None:
             return summed
-        pairs = with_films(self.prolific)
+        pairs = self.prolific if films is None else self.prolific.join(films, "movie_id")
         totals = pairs.groupBy("user_id").agg(
             *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
         )
         return summed.unionByName(pairs.join(materialize(totals), "user_id"))
 
+    def _with_films(self, films: DataFrame) -> DataFrame:
+        if fits_broadcast(films.sparkSession, 8 * len(films.columns) * self.n_films):
+            return self.ordinary.join(F.broadcast(films), "movie_id")
+        routed = self.routes.join(films, "movie_id").repartitionById(self.blocks, "block")
+        return self.ordinary.join(routed.hint("shuffle_hash"), ["block", "movie_id"])
+
 
 @contextmanager
 def viewer_graph(pairs: DataFrame) -> Iterator[ViewerGraph]:
     """Cache stored pairs as a ``ViewerGraph``. What a lost executor held is read again."""
     spark, sizes = pairs.sparkSession, pairs.groupBy("user_id").count()
     prolific = materialize(sizes.filter(F.col("count") > group_limit(spark)))
+    n_pairs, n_films = pairs.agg(F.count("*"), F.count_distinct("movie_id")).first()
     # Spark does not merge the small partitions of a cached table, and every pass would visit them.
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, pairs.count() // _MIN_PARTITION_PAIRS + 1)
-    ordinary = pairs.join(prolific, "user_id", "left_anti").repartition(partitions, "user_id")
-    ordinary = ordinary.sortWithinPartitions("user_id").persist()
+    blocks = min(most, n_pairs // _MIN_BLOCK_PAIRS + 1)
+    ordinary = pairs.join(prolific, "user_id", "left_anti")
+    ordinary = ordinary.withColumn("block", F.pmod(F.hash("user_id"), blocks))
+    routes = materialize(ordinary.select("block", "movie_id").distinct())
+    ordinary = ordinary.repartitionById(blocks, "block").sortWithinPartitions("block", "user_id")
+    crowded = None if prolific.isEmpty() else pairs.join(prolific, "user_id", "left_semi")
     try:
         # Spark plans around a cached layout only once the cache is filled.
-        ordinary.count()
-        yield ViewerGraph(
-            ordinary, None if prolific.isEmpty() else pairs.join(prolific, "user_id", "left_semi")
-        )
+        ordinary.persist().count()
+        with setting(spark, _NEEDS_ALL_JOIN_KEYS, "false"):
+            yield ViewerGraph(ordinary, blocks, routes, n_films, crowded)
     finally:
         ordinary.unpersist()
+        release(routes)

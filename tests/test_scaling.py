@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -11,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tablewash import workspace
 from tablewash.errors import TablewashError
+from tablewash.models.viewer_graph import viewer_graph
 from tablewash.operators.joins import join_with_suffixes, left_enrich
-from tablewash.plans import incremental, movies, summaries
+from tablewash.plans import incremental, incremental_sql, movies, summaries
 from tablewash.plans.ratings import load_feed, load_ratings
 from tablewash.sinks.loading import write_replace_rows
 from tablewash.sinks.targets import open_table
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture
@@ -79,6 +83,36 @@ def test_a_small_merge_does_not_shuffle_the_stored_table(spark, sample, plan_of,
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
 
 
+def test_a_large_merge_reads_the_stored_table_once(spark, sample, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    merged = incremental.merge_latest_ratings(spark, sample)
+    assert plan_of(merged).count("FileScan") == 1
+    assert_matches_sql(merged, incremental_sql.MERGE_LATEST_RATINGS, sample)
+
+
+def test_a_model_step_moves_film_values_but_not_pairs(spark, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    hot_film = "if(id % 3 = 0, 0, id % 1000) AS movie_id"
+    pairs = workspace.materialize(spark.range(120_000).selectExpr("id DIV 7 AS user_id", hot_film))
+    films = spark.range(1000).selectExpr("id AS movie_id", "id AS worth")
+    with viewer_graph(pairs) as graph:
+        summed = graph.with_viewer_sums({"total": "worth"}, films)
+        totals = {row.user_id: row.total for row in summed.collect()}
+        above_the_pairs = plan_of(summed).partition("InMemoryTableScan")[0]
+    assert "Join" in above_the_pairs and "Exchange" not in above_the_pairs
+    assert totals == dict(pairs.groupBy("user_id").agg(F.sum("movie_id")).collect())
+
+
+def test_only_stored_results_are_ever_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = workspace.materialize(given)
+    folder = Path(urlparse(first.inputFiles()[0]).path).parent
+    second = workspace.supersede(first, first.filter("id > 0"))
+    workspace.release(given, first, second.select("id"))
+    assert not folder.exists() and (given.count(), second.count()) == (3, 2)
+
+
 def test_a_task_that_fails_halfway_neither_loses_nor_doubles_rows(spark):
     def fail_once(batches):
         for batch in batches:
