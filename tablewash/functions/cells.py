@@ -20,6 +20,9 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # How Spark's name for a variant's type begins, for every JSON type except numbers.
 _KINDS = {"STR": "string", "ARR": "list", "OBJ": "object", "BOO": "boolean", "VOI": "null"}
 
+# In JSON text: a whole string, or else the ".0" that a whole number is given if it is a double.
+_STRING_OR_POINT_ZERO = r'("(?:[^"\\]++|\\.)*+")|\.0(?![0-9E])'
+
 
 def parse_object(text: Column) -> Column:
     """Text that is exactly one JSON object, as a map of cells; null for any other text.
@@ -90,8 +93,9 @@ def json_text(cell: Column) -> Column:
 def identity(cell: Column) -> Column:
     """Text that stands in for a filled cell's decoded value, since variants cannot be grouped.
 
-    Escapes, white space and the order of keys make no difference. Nor does the notation of a cell
-    that is a number: 1000, 1000.0 and 1e3 are one value.
+    Escapes, white space and the order of keys make no difference. Nor does the notation of a
+    number: 1000, 1000.0 and 1e3 are one value. Inside a list or an object that holds from 0.001
+    up to ten million.
     """
     decimal = cell.try_cast("decimal(38,18)")
 
@@ -100,7 +104,7 @@ def identity(cell: Column) -> Column:
         return (
             F.when(type_name == "STRING", F.concat(F.lit('"'), cell.cast("string")))
             .when(is_exact_double, F.to_json(decimal.cast("variant")))
-            .otherwise(json_text(cell))
+            .otherwise(F.regexp_replace(json_text(cell), _STRING_OR_POINT_ZERO, "$1"))
         )
 
     return once(F.schema_of_variant(cell), by_type)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tablewash.functions.patterns import leftmost, replace_all
 
 # Dollar amounts such as "$21.4 million" and "$1,234,567", the dashes of ranges, and footnote marks.
-AMOUNT_IN_WORDS = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
-AMOUNT_IN_DIGITS = r"\$\s*\d{1,3}(?:[,.]\d{3})+(?!\s[mb]illion)"
+# Runs are matched possessively, so a cell of nothing but digits or spaces takes linear time.
+AMOUNT_IN_WORDS = r"\$\s*+\d++\.?\d*+\s*+[mb]illi?on"
+AMOUNT_IN_DIGITS = r"\$\s*+\d{1,3}(?:[,.]\d{3})+(?!\s[mb]illion)"
 HYPHEN = "-"
 ANY_DASH = "-—–"
 CITATION = r"\[\d+\]\s*"
