@@ -64,9 +64,9 @@ def shuffle_records(
 ) -> DataFrame:
     """Group tiny records without paying for a Spark row each.
 
-    ``scatter`` turns a portion of ``rows``, which have a column ``text``, into records with the
-    given ``fields`` and a 64-bit routing hash for each. The records of one portion for one bucket
-    cross the shuffle as one row of packed arrays. ``gather`` gets all records of a bucket.
+    ``scatter`` turns a portion of ``rows``, which have ``doc_id`` and ``text``, into records with
+    the given ``fields`` and a 64-bit routing hash for each. The records of one portion for one
+    bucket cross the shuffle as one row of packed arrays. ``gather`` gets all records of a bucket.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +83,9 @@ def shuffle_records(
         records = {name: np.frombuffer(packed[name], kind) for name, kind in fields.items()}
         yield pa.record_batch(dict(gather(records)))
 
+    # A task that is run again must form the same portions, or a record could change its bucket
+    # after some buckets have been read.
+    rows = rows.sortWithinPartitions("doc_id", "text")
     parcels = rows.mapInArrow(send, "bucket int, " + ", ".join(f"{n} binary" for n in fields))
     return parcels.repartitionById(buckets, "bucket").mapInArrow(receive, schema)
 
