@@ -7,12 +7,15 @@ empty tables are treated as each stage's operator says.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.llm import decontamination, jobs, language, near_duplicates, packing, substrings
 from tablewash.llm.execution import store
 from tablewash.llm.tokenizing import tokenizer_file
+from tablewash.session import build_session
 from tablewash.sources.tables import load_table
 from tablewash.workspace import release
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, store(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a Parquet folder that does not exist yet")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
