@@ -66,8 +66,10 @@ def repeated_spans(
     hits = shuffle_records(texts, scatter, _hits, _ANCHOR_FIELDS, buckets, "doc_id long, tag int")
     anchors = store(hits.groupBy("doc_id").agg(F.collect_set("tag").alias("tags")))
 
+    # Anchors and spans grow with the corpus. Hashing them by partition spares the texts a sort.
+    anchored = texts.join(anchors.hint("shuffle_hash"), "doc_id")
     starts = shuffle_records(
-        texts.join(anchors, "doc_id").withColumn("text_crc32", F.crc32("text")),
+        anchored.withColumn("text_crc32", F.crc32("text")),
         partial(_extensions, min_words=min_words),
         _later_windows,
         _WINDOW_FIELDS,
@@ -94,12 +96,14 @@ def cut_spans(docs: DataFrame, spans: DataFrame, count_column: str | None = None
         F.crc32("text").alias("text_crc32"),
     )
     text, found = F.col("row.text"), F.col("spans")
-    shortened = F.arrow_udf(_without_spans, "binary")(F.when(found.isNotNull(), text), found)
+    # The mark keeps the optimizer from copying the call into a filter on its result.
+    shorten = F.arrow_udf(_without_spans, "binary").asNondeterministic()
+    shortened = shorten(F.when(found.isNotNull(), text), found)
     row = F.col("row").withField("text", F.coalesce(shortened.cast("string"), text))
     if count_column:
         removed = F.aggregate(found, F.lit(0), lambda total, span: total + span.end - span.start)
         row = row.withField(count_column, F.coalesce(removed, F.lit(0)).cast("long"))
-    joined = rows.join(spans, ["doc_id", "text_crc32"], "left")
+    joined = rows.join(spans.hint("shuffle_hash"), ["doc_id", "text_crc32"], "left")
     return joined.select(row.alias("row")).select("row.*")
 
 
