@@ -90,7 +90,7 @@ def pack_documents(
     tokenized = docs.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
-        token_ids(tokenizer_path, end_id).alias("ids"),
+        token_ids(docs.sparkSession, tokenizer_path, end_id).alias("ids"),
     ).withColumns(
         {
             "doc_tokens": F.expr(f"octet_length(ids) DIV {TOKEN_TYPE.itemsize}"),

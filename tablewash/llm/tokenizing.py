@@ -4,27 +4,27 @@ from __future__ import annotations
 
 import itertools
 import os
-import zlib
 from collections.abc import Sequence
 from pathlib import Path
-from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablewash.llm.arrays import offsets_of, portions, ranges
-from tablewash.llm.execution import packed_arrays, readable_text, text_portions
+from tablewash.llm.arrays import offsets_of, ranges
+from tablewash.llm.execution import packed_arrays, text_function
+from tablewash.llm.words import find_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 256
-_WORDS_PER_STEP = 100_000
-_VOCABULARY_BYTES = 6 * 1024 * 1024
-_MAX_REMEMBERED_WORDS = 500_000
+_WORDS_PER_CALL = 128
+
+# A worker remembers about two million words and their ids, in 64 MB.
+_SLOT_BITS = 21
+_REMEMBERED_IDS = 8 * 1024 * 1024
+
 _SEPARATOR = "^"
 _SPACING_PROBE = "One  more\ttest,\nof 'white space' 12 . "
 
@@ -34,75 +34,74 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_ids(tokenizer_path: str, end_id: int) -> Column:
+def token_ids(spark: SparkSession, tokenizer_path: str, end_id: int) -> Column:
     """The ids of the column ``text`` and then ``end_id``, as little-endian 32-bit integers.
 
-    No special tokens are added, and a null text is empty. The file is read here and travels with
-    the tasks, so the executors need no copy of it.
+    No special tokens are added, and a null text is empty. The file is read here and broadcast, so
+    the executors need no copy of it.
     """
-    definition = zlib.compress(Path(tokenizer_path).read_bytes(), 1)
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_bytes()})
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Spark already gives every core a task.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
-        for texts in batches:
-            encoder = encoder or _Encoder(Tokenizer.from_buffer(zlib.decompress(definition)))
-            for part in text_portions(texts, _VOCABULARY_BYTES):
-                for ids, offsets in encoder.encode(texts[part]):
-                    ended = np.insert(ids, offsets[1:], end_id)
-                    yield packed_arrays(ended, offsets + np.arange(len(offsets)))
+    def encode(texts: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast value from task to task, and with it what its encoder learnt.
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = _Encoder(kept["definition"])
+        ids, offsets = kept["encoder"].encode(texts)
+        return packed_arrays(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    return F.arrow_udf(encode, "binary")(readable_text())
+    return text_function(encode, "binary")
 
 
 class _Encoder:
-    """Encodes each distinct word once, if the tokenizer ignores the white space between words."""
+    """Remembers the ids of words, if the tokenizer ignores the white space between words."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
+    def __init__(self, definition: bytes) -> None:
+        # Spark already gives every core a task.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._separator = self._each([_SEPARATOR])[0]
         self._by_word = np.array_equal(
             self._each([_SPACING_PROBE])[0], self._each(_SPACING_PROBE.split())[0]
         )
-        self._forget()
+        # A slot has the hash of the last word that fell into it, and where that word's ids are.
+        self._slots = np.zeros((1 << _SLOT_BITS, 2), np.int64)
+        self._ids, self._used = np.empty(_REMEMBERED_IDS, TOKEN_TYPE), 0
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids of the texts and their offsets, a few texts at a time."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts end to end, and their offsets."""
         if not self._by_word:
-            ids, lengths = self._each(texts.to_pylist())
-            yield ids, offsets_of(lengths)
-            return
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        entries = self._entries(words.flatten())
-        id_offsets, word_offsets = offsets_of(self._lengths), words.offsets.to_numpy()
-        for part in portions(np.diff(word_offsets), _WORDS_PER_STEP):
-            bounds = word_offsets[part.start : part.stop + 1]
-            used = entries[bounds[0] : bounds[-1]]
-            lengths = self._lengths[used]
-            ids = self._ids[ranges(id_offsets[used], lengths)]
-            yield ids, offsets_of(lengths)[bounds - bounds[0]]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._lengths = np.empty(0, TOKEN_TYPE), np.empty(0, np.int64)
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Each word's number among the remembered words, after adding the new ones."""
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
-            self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        added = [
-            self._together(self._words[start : start + _WORDS_PER_CALL].to_pylist())
-            for start in range(known, len(self._words), _WORDS_PER_CALL)
-        ]
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in added)])
-        self._lengths = np.concatenate([self._lengths, *(lengths for _, lengths in added)])
-        return coded.indices.to_numpy()[known:]
+            ids, counts = self._each(texts.to_pylist())
+            return ids, offsets_of(counts)
+        if self._used >= _REMEMBERED_IDS:
+            self._slots[:], self._used = 0, 0
+
+        data, starts, lengths, words = find_words(texts)
+        hashes = words.hashes.view(np.int64)
+        slots = (words.hashes >> (64 - _SLOT_BITS)).view(np.int64)
+        known, places = self._slots.take(slots, axis=0).T
+        missing = np.flatnonzero(known != hashes)
+        if len(missing):
+            _, firsts, codes = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            new = missing[firsts]
+            spelled = np.frombuffer(data, np.uint8)[ranges(starts[new], lengths[new] + 1)]
+            places[missing] = self._learn(spelled.tobytes().decode().split(" ")[:-1])[codes]
+            self._slots[slots[new]] = np.column_stack([hashes[new], places[new]])
+        counts = places & 0xFFFFFFFF
+        return self._ids[ranges(places >> 32, counts)], offsets_of(counts)[words.offsets]
+
+    def _learn(self, words: Sequence[str]) -> np.ndarray:
+        """Store the words' ids. Each word's place has its first id's index above their count."""
+        calls = range(0, len(words), _WORDS_PER_CALL)
+        parts = [self._together(words[at : at + _WORDS_PER_CALL]) for at in calls]
+        ids, counts = map(np.concatenate, zip(*parts, strict=True))
+        first, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.pad(self._ids, (0, self._used - len(self._ids)))
+        self._ids[first : self._used] = ids
+        return (first + offsets_of(counts)[:-1]) << 32 | counts
 
     def _together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Like ``_each``, but in one call, unless a word holds the separator's token."""

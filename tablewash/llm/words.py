@@ -70,14 +70,22 @@ def text_bytes(texts: pa.Array, margin: bytes = b"") -> tuple[bytes, np.ndarray]
     return data[: offsets[-1]].to_pybytes(), offsets
 
 
-def split_words(texts: pa.Array, rule: bytes = BETWEEN_WHITE_SPACE) -> Words:
-    """The words of whole texts under a word rule."""
+def find_words(
+    texts: pa.Array, rule: bytes = BETWEEN_WHITE_SPACE
+) -> tuple[bytes, np.ndarray, np.ndarray, Words]:
+    """The texts' bytes under a word rule, each word's start and length there, and the words."""
     data, offsets = text_bytes(texts, margin=b" ")
     data = data.translate(rule)
     in_word = np.frombuffer(data, np.uint8) != SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, lengths = edges[0::2] + 1, edges[1::2] - edges[0::2]
-    return Words(_hash_words(data, starts, lengths), np.searchsorted(starts, offsets))
+    words = Words(_hash_words(data, starts, lengths), np.searchsorted(starts, offsets))
+    return data, starts, lengths, words
+
+
+def split_words(texts: pa.Array, rule: bytes = BETWEEN_WHITE_SPACE) -> Words:
+    """The words of whole texts under a word rule."""
+    return find_words(texts, rule)[-1]
 
 
 def rolling_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tablewash.llm import jobs, packing
-from tablewash.llm.tokenizing import token_ids, tokenizer_file
-from tests.llm.corpora import prose, table
+from tablewash.llm import jobs, packing, tokenizing
+from tablewash.llm.tokenizing import tokenizer_file
+from tests.llm.corpora import prose, table, words
 from tests.support import assert_same_rows, read_rows, sample_dir
 
 SCHEMA = "doc_id long, text string, source string"
@@ -48,10 +50,20 @@ def assert_gapless_and_full(pieces, sequence_tokens):
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_whole_text(spark, name):
     texts, encode = [*ODD_TEXTS, prose(random.Random(1), 20_000)], encoder(name)
-    found = table(spark, enumerate(texts)).select("doc_id", token_ids(tokenizer_file(name), 1))
+    ids = tokenizing.token_ids(spark, tokenizer_file(name), 1)
+    found = table(spark, enumerate(texts)).select("doc_id", ids)
     assert dict(found.collect()) == {n: encode(text).tobytes() for n, text in enumerate(texts)}
 
 
+def test_a_crowded_word_memory_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 5)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_IDS", 600)
+    remembering = tokenizing._Encoder(Path(tokenizer_file(jobs.TOKENIZER)).read_bytes())
+    rng, encode = random.Random(4), encoder()
+    for text in (" ".join(words(rng, count, vocabulary=90)) for count in range(60)):
+        assert remembering.encode(pa.array([text]))[0].tolist() == encode(text)[:-1].tolist()
+
+
 def test_the_schedule_is_deficit_round_robin():
     unit = packing.CREDIT_PER_TOKEN
     tokens, quanta = [100, 7, 0, 55, 30], [int(q * unit) for q in (3.7, 0.3, 1, 1.0, 2.45)]
