@@ -68,7 +68,7 @@ def pack_documents(
     end_id: int,
     sequence_tokens: int = 2048,
     mixture: Mapping[str, float] | None = None,
-    max_queues: int = 64,
+    min_share: float = 0.01,
     seed: int = 0,
 ) -> DataFrame:
     """Tokenize the documents and cut them into the pieces of full sequences.
@@ -79,13 +79,14 @@ def pack_documents(
 
     ``mixture`` gives sources their target share of each sequence, and the other sources divide
     what is left of 1 by their sizes. Without it every sequence mirrors the corpus. When a source
-    runs dry the others go on in their proportions, so nothing is dropped or repeated. Sources that
-    are neither named nor among the ``max_queues`` largest share one queue with the null source.
+    runs dry the others go on in their proportions, so nothing is dropped or repeated. Unnamed
+    sources with less than ``min_share`` of all tokens share one queue with the null source, which
+    bounds the number of queues and keeps their pieces from shrinking to single tokens.
 
     A null text is empty and gives just ``end_id``. Every row is packed, also one whose ``doc_id``
     is null or repeated. Other columns are ignored, and an empty table gives no pieces.
     """
-    if sequence_tokens < 1 or any(share <= 0 for share in (mixture or {}).values()):
+    if sequence_tokens < 1 or min(min_share, 1, *(mixture or {}).values()) <= 0:
         raise ValueError("the sequence length and all shares must be positive")
     tokenized = docs.select(
         F.col("doc_id").cast("long"),
@@ -99,7 +100,7 @@ def pack_documents(
         }
     )
     tokenized = store(tokenized, "zstd")
-    queue, schedule = _plan(tokenized, sequence_tokens, mixture or {}, max_queues)
+    queue, schedule = _plan(tokenized, sequence_tokens, mixture or {}, min_share)
 
     lengths = tokenized.select("row", "doc_tokens", "draw", queue.alias("queue"))
     places = weight_ahead(
@@ -138,13 +139,13 @@ def assemble_sequences(
 
 
 def _plan(
-    tokenized: DataFrame, sequence_tokens: int, mixture: Mapping[str, float], max_queues: int
+    tokenized: DataFrame, sequence_tokens: int, mixture: Mapping[str, float], min_share: float
 ) -> tuple[Column, Schedule]:
     """The queue of a row, and the schedule. The last queue is the shared one."""
     sizes = tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("tokens")).dropna()
-    priority = [F.col("source").isin(*mixture).desc(), F.desc("tokens"), "source"]
-    own = dict(sizes.orderBy(*priority).limit(max_queues + len(mixture)).collect())
     total = tokenized.agg(F.sum("doc_tokens")).first()[0] or 0
+    has_own = F.col("source").isin(*mixture) | (F.col("tokens") >= min_share * total)
+    own = dict(sorted(sizes.filter(has_own).collect(), key=lambda row: (-row.tokens, row.source)))
     tokens = np.array([*own.values(), total - sum(own.values())], np.int64)
 
     named = np.array([mixture.get(source, 0.0) for source in (*own, None)])

@@ -103,7 +103,8 @@ def test_odd_rows_round_trip_through_assembled_sequences(spark):
     texts = [*ODD_TEXTS, prose(random.Random(3), 3000)]
     rows = [(n, text, (None, "a", "b", "c")[n % 4]) for n, text in enumerate(texts)]
     rows += [(None, "no id", "a"), rows[3]]
-    packed, encode = pack(table(spark, rows, SCHEMA), sequence_tokens=64, max_queues=2), encoder()
+    packed = pack(table(spark, rows, SCHEMA), sequence_tokens=64, mixture={"a": 0.001})
+    encode = encoder()
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     assert_gapless_and_full(pieces, 64)
 
