@@ -24,9 +24,10 @@ def assign_shards(
     Row counts of shards are at most one apart, and each source's count in a shard is within a
     few rows of its share. The result depends on the seed but not on the partitioning.
 
-    A null source is a source of its own. Rows with a null or repeated key each get a slot; their
-    other columns order them. Columns named ``shard`` or ``slot`` are replaced, and all others are
-    kept. An empty table gives an empty result.
+    A null source is a source of its own. ``key`` decides the shuffle, so it should identify the
+    rows. Those with a null or repeated key still get a slot each, side by side in their source
+    and ordered by their other columns. Columns named ``shard`` or ``slot`` are replaced, and all
+    others are kept. An empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

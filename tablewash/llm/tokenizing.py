@@ -10,7 +10,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewash.llm.arrays import offsets_of, ranges

@@ -29,7 +29,8 @@ def assert_cuts_match(spark, rows, width, **options):
     docs = table(spark, rows)
     cut = cut_spans(docs, repeated_spans(docs, width, **options), "n_removed")
     assert cut.columns == [*docs.columns, "n_removed"]
-    found = [(row.doc_id, row.n_removed, (row.text or "").encode().split()) for row in cut.collect()]
+    found = cut.select("doc_id", "n_removed", "text").collect()
+    found = [(doc_id, removed, (text or "").encode().split()) for doc_id, removed, text in found]
     assert_same_rows(found, brute_force(rows, width))
 
 
