@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.alignment import MATCH, align
-from tablewash.llm.arrays import HashLookup, owners_of, portions, ranges, run_offsets
+from tablewash.llm.arrays import HashLookup, offsets_of, owners_of, portions, ranges, run_offsets
 from tablewash.llm.execution import readable_text, store, text_portions
 from tablewash.llm.words import LOWER_ALPHANUMERIC, Words, rolling_hashes, split_words
 
@@ -38,6 +38,9 @@ class LeakRule:
     suffice. Passages are aligned if they share two seeds of ``seed_words`` words with the item,
     or its only one. An n-gram is too common for a seed if it is in more than ``rare_documents``
     documents and more than ``rare_share`` of all.
+
+    Alignment takes quadratic time, so an item of more than ``section_words`` words is covered by
+    half-overlapping sections of that length, each of which is judged like an item.
     """
 
     seed_words: int = 3
@@ -46,6 +49,7 @@ class LeakRule:
     enough_words: int = 13
     rare_documents: int = 20
     rare_share: float = 1e-4
+    section_words: int = 256
 
     def needed_words(self, item_words: np.ndarray) -> np.ndarray:
         """The number of exact matches that an alignment with each item must be worth."""
@@ -103,12 +107,13 @@ class _Seeds:
 
 
 class _ItemIndex:
-    """A group of items, and the numbered n-grams that they contain."""
+    """A group of items, long ones in sections, and the numbered n-grams that they contain."""
 
     def __init__(self, items: pa.Table, rule: LeakRule) -> None:
         self._rule = rule
         self._ids = items["item_id"].combine_chunks()
-        self._words = _normalized_words(items["text"].combine_chunks())
+        whole = _normalized_words(items["text"].combine_chunks())
+        self._words, self._section_of = _sections(whole, rule.section_words)
         self._lookup = HashLookup(self._words.grams(rule.seed_words).hashes)
 
     def count_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +202,9 @@ class _ItemIndex:
                     _padded(words.hashes, firsts[some], lengths[some], 1),
                 )
 
-        scores = aligned[0]
-        best = np.lexsort((starts, -scores, rows, items))[run_offsets(items, rows)[:-1]]
+        scores, items = aligned[0], self._section_of[items]
+        order = np.lexsort((starts, -scores, rows, items))
+        best = order[run_offsets(items[order], rows[order])[:-1]]
         best = best[scores[best] >= MATCH * self._rule.needed_words(item_words[best])]
         return pa.record_batch(
             {
@@ -215,6 +221,16 @@ def _normalized_words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), LOWER_ALPHANUMERIC)
 
 
+def _sections(items: Words, length: int) -> tuple[Words, np.ndarray]:
+    """Sections of at most ``length`` words that cover the items, and the item of each."""
+    stride, last_starts = max(1, length // 2), np.maximum(items.counts - length, 0)
+    counts = -(-last_starts // stride) + 1
+    owners = owners_of(counts)
+    starts = items.offsets[owners] + np.minimum(ranges(0, counts) * stride, last_starts[owners])
+    lengths = np.minimum(items.counts[owners], length)
+    return Words(items.hashes[ranges(starts, lengths)], offsets_of(lengths)), owners
+
+
 def _padded(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, fill: int) -> np.ndarray:
     """Runs of words as the rows of a matrix."""
     matrix = np.full((len(firsts), lengths.max()), fill, np.uint64)

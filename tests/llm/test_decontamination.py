@@ -74,6 +74,13 @@ def test_an_edited_item_that_is_everywhere_keeps_its_seeds(spark):
     assert sorted(values(kept, "doc_id")) == [n for n in range(150) if n % 3]
 
 
+def test_a_very_long_item_is_found_whole_and_by_any_part(spark):
+    item = words(random.Random(4), 20_000)
+    docs = table(spark, enumerate(map(" ".join, [item, item[250:263], item[-64:], item[::-1]])))
+    leaks = decontamination.find_leaks(docs, table(spark, [(7, " ".join(item))], ITEMS))
+    assert_same_rows(leaks.drop("start", "end"), [(0, 7, 1.0), (1, 7, 13 / 256), (2, 7, 0.25)])
+
+
 def test_empty_tables(spark):
     row = [(1, "one two three four")]
     assert decontamination.find_leaks(table(spark, []), table(spark, row, ITEMS)).isEmpty()
