@@ -226,7 +226,7 @@ def test_a_bulk_load_of_a_broken_file_changes_nothing(folder, load_csv, tmp_path
 
 
 @pytest.mark.parametrize(("name", "body"), [("no bytes.csv", ""), ("_late.csv", "k,x\n1,1\n")])
-def test_a_bulk_load_stops_at_a_file_that_it_would_pass_over(folder, load_csv, tmp_path, name, body):
+def test_a_bulk_load_stops_at_a_file_that_spark_passes_over(folder, load_csv, tmp_path, name, body):
     (tmp_path / "csv" / name).write_text(body)
     with pytest.raises(RejectedFileError, match=name):
         load_csv(folder)
