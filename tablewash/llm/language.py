@@ -175,10 +175,11 @@ def _fit(
     for rate in np.linspace(2.0, 0, steps, endpoint=False, dtype=np.float32):
         labels, texts = _snippets(examples, _BATCH_SNIPPETS, _MAX_SNIPPET_WORDS, random)
         buckets, shares = _bags(texts)
-        averages = shares @ embeddings[buckets]
+        # These products are too small to be worth the threads that ``@`` would start for them.
+        averages = np.einsum("tb,bd->td", shares, embeddings[buckets])
         errors = _softmax(averages @ layer)
         errors[np.arange(len(labels)), labels] -= 1
-        embeddings[buckets] -= rate * (shares.T @ (errors @ layer.T))
+        embeddings[buckets] -= rate * np.einsum("tb,td->bd", shares, errors @ layer.T)
         layer -= rate / len(labels) * (averages.T @ errors)
     is_subword = np.arange(len(embeddings)) > 0
     return np.column_stack([embeddings @ layer, embeddings.any(axis=1), is_subword])
