@@ -1,7 +1,6 @@
-"""The part of the LSH forest that runs inside a task: candidates and links within tiles.
+"""The part of the LSH forest that runs inside a task: candidates and links within subtrees.
 
-A trie is kept as its sorted paths, so a subtree is a run of rows. A crowded subtree is cut into
-blocks, and a *tile* holds two blocks of one subtree, or one. Pairs never leave the task.
+A trie is kept as its sorted paths, so a subtree is a run of rows. Pairs never leave the task.
 """
 
 from __future__ import annotations
@@ -12,31 +11,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tablewash.llm.arrays import offsets_of, owners_of, portions, ranges, row_lists, run_offsets
-from tablewash.llm.minhash import LEVELS, Shingles, match_chance, overlaps, prefixes
+from tablewash.llm.arrays import owners_of, portions, ranges, row_lists, run_offsets
+from tablewash.llm.minhash import LEVELS, jaccard, match_chance, prefixes
 
-TILE = ("tree", "prefix", "low_block", "high_block")
+SUBTREE = ("tree", "prefix")
 LINK_SCHEMA = "doc_id long, label long, links long, partners long, missed array<double>"
 
-# A block has about this many texts, and fewer if they are long.
-BLOCK_TEXTS = 400
-
 _PAIRS_PER_STEP = 4096
+_ROWS_PER_STEP = 1000
 
 
 @dataclass(frozen=True)
 class Forest:
     """What counts as a link, and how hard the search looks for links.
 
-    ``recall`` is the share of all links to be found. ``block_shingles`` bounds the memory of a
-    task, which holds two blocks. A low ``threshold`` needs more ``trees`` to keep subtrees small.
+    ``recall`` is the share of all links to be found. A low ``threshold`` needs more ``trees`` to
+    keep subtrees small. A subtree with more than ``crowd_texts`` texts or ``block_shingles``
+    shingles makes a crowd, which is compared exactly, two blocks of that size per task.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     trees: int = 32
+    crowd_texts: int = 64
     block_shingles: int = 500_000
     seed: int = 0
 
@@ -57,42 +57,42 @@ class ForestPass:
     searched: int | None
 
     def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of rows sorted by tile and path, those that have a candidate in their tile."""
-        for rows in _whole_tiles(batches):
+        """Of rows sorted by subtree and path, those that have a candidate in their subtree."""
+        for rows in _whole_subtrees(batches):
             wanted = np.zeros(len(rows), bool)
             for left, right in self._candidates(rows):
                 wanted[left] = wanted[right] = True
-            yield rows.drop_columns("paths").filter(wanted)
+            yield rows.select(["doc_id", "tree"]).filter(wanted)
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For rows with shingles, sorted by tile and path: the links of each within its tile.
+        """For rows with shingles, sorted by subtree and path: the links of each in its subtree.
 
         ``partners`` counts distinct texts and ``links`` their documents. ``label`` is the least
-        id that the tile connects the row to. ``missed`` estimates, for each depth from 1, how
+        id that the subtree connects the row to. ``missed`` estimates, for each depth from 1, how
         many links like these a search at that depth overlooks.
         """
-        for rows in _whole_tiles(batches):
-            offsets = _tile_offsets(rows)
-            for part in portions(np.diff(offsets), BLOCK_TEXTS):
+        for rows in _whole_subtrees(batches):
+            offsets = _subtree_offsets(rows)
+            for part in portions(np.diff(offsets), _ROWS_PER_STEP):
                 yield self._links(rows[offsets[part.start] : offsets[part.stop]])
 
     def _candidates(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of rows, each only in the first tree in which it matches."""
+        """Pairs of rows that are not of one crowd, each only in the first tree that it matches."""
         paths = rows["paths"].flatten().to_numpy().reshape(len(rows), -1)
-        trees, blocks = rows["tree"].to_numpy(), rows["block"].to_numpy()
-        one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
+        trees = rows["tree"].to_numpy()
+        crowds = pc.coalesce(rows["crowd"], rows["doc_id"]).to_numpy()
 
-        # A row meets those after its own searched subtree, up to the end of its tile.
-        tiles, here = _tile_offsets(rows), np.arange(len(rows))
-        branches = prefixes(paths[here, trees], self.searched) if self.searched else here
-        subtrees = run_offsets(owners_of(np.diff(tiles)), branches)
-        firsts = np.repeat(subtrees[1:], np.diff(subtrees))
-        counts = np.repeat(tiles[1:], np.diff(tiles)) - firsts
+        # A row meets those after its own searched branch, up to the end of its subtree.
+        subtrees, here = _subtree_offsets(rows), np.arange(len(rows))
+        searched = prefixes(paths[here, trees], self.searched) if self.searched else here
+        branches = run_offsets(owners_of(np.diff(subtrees)), searched)
+        firsts = np.repeat(branches[1:], np.diff(branches))
+        counts = np.repeat(subtrees[1:], np.diff(subtrees)) - firsts
 
         for part in portions(counts, _PAIRS_PER_STEP):
             left, right = part.start + owners_of(counts[part]), ranges(firsts[part], counts[part])
-            across = one_block[left] | (blocks[left] != blocks[right])
-            left, right = left[across], right[across]
+            apart = crowds[left] != crowds[right]
+            left, right = left[apart], right[apart]
             differences = paths[left] ^ paths[right]
             first_tree = (prefixes(differences, self.depth) == 0).argmax(axis=1)
             own = np.flatnonzero(first_tree == trees[left])
@@ -110,7 +110,8 @@ class ForestPass:
 
     def _links(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         left, right = map(np.concatenate, zip(*self._candidates(rows), strict=True))
-        similarity = _similarities(rows, left, right)
+        sets = [np.frombuffer(packed, np.uint64) for packed in rows["shingles"].to_pylist()]
+        similarity = np.array([jaccard(sets[a], sets[b]) for a, b in zip(left, right, strict=True)])
         linked = similarity >= self.forest.threshold
         left, right, similarity = left[linked], right[linked], similarity[linked]
         ends, others = np.append(left, right), np.append(right, left)
@@ -131,35 +132,22 @@ class ForestPass:
         return pa.record_batch(links).filter(links["partners"] > 0)
 
 
-def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
-    return run_offsets(*(rows[key].to_numpy() for key in TILE))
+def _subtree_offsets(rows: pa.RecordBatch) -> np.ndarray:
+    return run_offsets(*(rows[key].to_numpy() for key in SUBTREE))
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that do not cut a tile."""
+def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that do not cut a subtree."""
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
-        last = _tile_offsets(rows)[-2]
+        last = _subtree_offsets(rows)[-2]
         unfinished = [rows[last:]]
         if last:
             yield rows[:last]
     yield from unfinished
 
 
-def _similarities(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact Jaccard similarity of pairs of rows, which are sorted by ``left``."""
-    sizes, tiles = rows["size"].to_numpy(), _tile_offsets(rows)
-    hashes = np.frombuffer(b"".join(rows["shingles"].to_pylist()), np.uint64)
-    offsets, first_pairs = offsets_of(sizes), np.searchsorted(left, tiles)
-    common = np.empty(len(left))
-    for tile, (start, stop) in enumerate(zip(tiles, tiles[1:])):
-        bounds, pairs = offsets[start : stop + 1], slice(*first_pairs[tile : tile + 2])
-        shared = overlaps(Shingles(hashes[bounds[0] : bounds[-1]], bounds - bounds[0]))
-        common[pairs] = shared[left[pairs] - start, right[pairs] - start]
-    return common / (sizes[left] + sizes[right] - common)
-
-
 def _least_reachable(ids: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each row, the least id in its component of a small graph."""
     labels = ids.copy()

@@ -1,4 +1,4 @@
-"""Word shingles, their MinHash paths through a forest of tries, and exact overlaps."""
+"""Word shingles, their MinHash paths through a forest of tries, and their exact similarity."""
 
 from __future__ import annotations
 
@@ -8,14 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablewash.llm.arrays import mix, offsets_of, owners_of, portions, ranges
+from tablewash.llm.arrays import mix, offsets_of, portions, ranges
 from tablewash.llm.words import rolling_hashes, split_words
 
 # A path has one byte of one MinHash value per level, the root's first, and so fills a long.
 LEVELS = 8
 
 _TILE_SHINGLES = 65_536
-_MATRIX_CELLS = 4_000_000
 _LABEL_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -70,20 +69,7 @@ def match_chance(
     return 1 - (1 - similarity**depth) ** trees
 
 
-def overlaps(sets: Shingles) -> np.ndarray:
-    """How many shingles each two of some sets share. The diagonal has no meaning."""
-    count = len(sets.offsets) - 1
-    order = np.argsort(sets.hashes)
-    hashes, rows = sets.hashes[order], owners_of(np.diff(sets.offsets))[order]
-    repeats = np.append(False, hashes[1:] == hashes[:-1])
-    shared = repeats | np.append(repeats[1:], False)
-    rows, columns = rows[shared], np.cumsum(~repeats[shared]) - 1
-
-    totals = np.zeros((count, count))
-    width, distinct = max(1, _MATRIX_CELLS // count), columns.max(initial=-1) + 1
-    for start in range(0, distinct, width):
-        inside = slice(*np.searchsorted(columns, [start, start + width]))
-        members = np.zeros((count, min(width, distinct - start)), np.float32)
-        members[rows[inside], columns[inside] - start] = 1
-        totals += members @ members.T
-    return totals
+def jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    """The exact similarity of two sorted sets of shingles."""
+    common = np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
+    return common / (len(left) + len(right) - common)

@@ -5,10 +5,8 @@ labels in each of several tries. The search starts with whole paths and verifies
 exactly. From the similarities of the links it has found it estimates its recall, and it shortens
 the prefixes until that reaches the target.
 
-Copies count as one text, a crowded subtree is cut into tiles of bounded size, and a tile returns
-one row per text: its number of links there and a label that joins it to them. Comparing the
-distinct texts of one subtree takes quadratic time, spread over many tasks; that is the price of
-exact link counts.
+Copies count as one text. A subtree returns one row per text: its number of links there and a
+label that joins it to them. Subtrees too large for a task are left to ``crowds``, which is exact.
 """
 
 from __future__ import annotations
@@ -23,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.basics import column
 from tablewash.llm.arrays import offsets_of, row_lists
+from tablewash.llm.crowds import crowd_links
 from tablewash.llm.execution import packed_arrays, readable_text, store, text_portions
-from tablewash.llm.lsh_forest import BLOCK_TEXTS, LINK_SCHEMA, TILE, Forest, ForestPass
+from tablewash.llm.lsh_forest import LINK_SCHEMA, SUBTREE, Forest, ForestPass
 from tablewash.llm.minhash import (
     LEVELS,
     Shingles,
@@ -34,7 +33,7 @@ from tablewash.llm.minhash import (
     word_shingles,
 )
 from tablewash.operators.clusters import connected_components
-from tablewash.operators.joins import join_null_safe
+from tablewash.operators.joins import join_null_safe, left_enrich
 from tablewash.workspace import release
 
 
@@ -62,14 +61,19 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
             F.min("doc_id").alias("doc_id"),
             F.min_by("checksum", "doc_id").alias("checksum"),
             F.count("*").alias("copies"),
+            F.first("size").alias("size"),
             F.first("paths").alias("paths"),
         )
     )
-    accompanied = store(_not_alone(originals, floor))
-    contenders = store(_with_shingles(originals, texts.join(accompanied, "doc_id"), forest))
-    passes = _search(contenders, forest, floor)
-
-    links = reduce(DataFrame.union, passes)
+    company = store(_company(originals, forest, floor))
+    accompanied = originals.join(_with_crowd(company), "doc_id")
+    contenders = store(_with_shingles(accompanied, texts, forest))
+    found = _search(contenders, forest, floor)
+    crowded = contenders.filter("crowd IS NOT NULL")
+    if not crowded.isEmpty():
+        found.append(store(crowd_links(crowded, forest.threshold, forest.block_shingles)))
+
+    links = reduce(DataFrame.union, (part.select("doc_id", "label", "links") for part in found))
     components = connected_components(links.select("doc_id", "label")).toDF("doc_id", "component")
     degrees = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     groups = originals.join(degrees, "doc_id", "left").join(components, "doc_id", "left")
@@ -86,7 +90,7 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
             "n_rows",
         )
     )
-    release(members, originals, accompanied, contenders, *passes)
+    release(members, originals, company, contenders, *found)
     return classes
 
 
@@ -105,7 +109,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 
 def _signatures(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Per id: the text's ``checksum`` and, if it has words, its ``fingerprint`` and ``paths``."""
+    """Per id: ``checksum``, ``size`` and, if the text has words, ``fingerprint`` and ``paths``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,11 +122,18 @@ def _signatures(texts: DataFrame, forest: Forest) -> DataFrame:
                 sums = packed_arrays(sums.ravel(), np.arange(0, sums.size + 1, 2))
                 paths = row_lists(forest_paths(shingles, forest.trees, forest.seed))
                 places = pa.array(np.cumsum(worded) - 1, mask=~worded)
-                rows = rows.drop_columns("text").append_column("fingerprint", sums.take(places))
-                yield rows.append_column("paths", paths.take(places))
-
-    schema = "doc_id long, checksum long, fingerprint binary, paths array<long>"
-    least = F.min_by(F.struct("checksum", "fingerprint", "paths"), "checksum").alias("least")
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows["doc_id"],
+                        "checksum": rows["checksum"],
+                        "size": np.diff(offsets),
+                        "fingerprint": sums.take(places),
+                        "paths": paths.take(places),
+                    }
+                )
+
+    schema = "doc_id long, checksum long, size long, fingerprint binary, paths array<long>"
+    least = F.expr("min_by(struct(checksum, size, fingerprint, paths), checksum) AS least")
     documents = texts.withColumn("text", readable_text()).mapInArrow(sign, schema).groupBy("doc_id")
     return documents.agg(least, F.count("*").alias("n_rows")).select("doc_id", "n_rows", "least.*")
 
@@ -131,12 +142,33 @@ def _prefix(depth: int) -> Column:
     return F.shiftrightunsigned("path", 8 * (LEVELS - depth))
 
 
-def _not_alone(originals: DataFrame, depth: int) -> DataFrame:
-    """The ids that share a subtree at ``depth`` with another; only they can become candidates."""
-    leaves = originals.select("doc_id", F.posexplode("paths").alias("tree", "path"))
-    leaves = leaves.select("doc_id", F.xxhash64("tree", _prefix(depth)).alias("node"))
-    shared = leaves.groupBy("node").count().filter("count > 1")
-    return join_null_safe(leaves, shared, ["node"], "left_semi").select("doc_id").distinct()
+def _company(originals: DataFrame, forest: Forest, depth: int) -> DataFrame:
+    """The texts that share a subtree at ``depth`` with another; only they can become candidates.
+
+    ``trees`` are those in which that subtree is small; ``heads`` are the least ids of the others.
+    """
+    leaves = originals.select("doc_id", "size", F.posexplode("paths").alias("tree", "path"))
+    leaves = leaves.withColumn("prefix", _prefix(depth))
+    is_crowded = (F.count("*") > forest.crowd_texts) | (F.sum("size") > forest.block_shingles)
+    subtrees = leaves.groupBy(*SUBTREE).agg(
+        F.count("*").alias("texts"), F.when(is_crowded, F.min("doc_id")).alias("head")
+    )
+    return (
+        join_null_safe(leaves, subtrees.filter("texts > 1").hint("shuffle_hash"), SUBTREE)
+        .groupBy("doc_id")
+        .agg(
+            F.expr("collect_list(tree) FILTER (WHERE head IS NULL) AS trees"),
+            F.collect_set("head").alias("heads"),
+        )
+    )
+
+
+def _with_crowd(company: DataFrame) -> DataFrame:
+    """Add ``crowd``, one id for all crowded subtrees that overlap; null for texts in none."""
+    texts = company.withColumn("node", F.array_min("heads"))
+    merged = connected_components(texts.select("node", F.explode("heads")))
+    crowd = "coalesce(component, node) AS crowd"
+    return left_enrich(texts, merged, ["node"]).selectExpr("doc_id", "trees", crowd)
 
 
 def _with_shingles(originals: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
@@ -152,10 +184,10 @@ def _with_shingles(originals: DataFrame, texts: DataFrame, forest: Forest) -> Da
                 yield rows.append_column("shingles", packed)
 
     keys = ["doc_id", "checksum"]
-    rows = texts.join(originals, keys).dropDuplicates(keys)
-    return rows.select("doc_id", "copies", "paths", readable_text().alias("text")).mapInArrow(
-        add_sets, "doc_id long, copies long, paths array<long>, size long, shingles binary"
-    )
+    rows = texts.join(originals.hint("shuffle_hash"), keys).dropDuplicates(keys)
+    rows = rows.select("doc_id", "copies", "paths", "trees", "crowd", readable_text().alias("text"))
+    schema = f"{rows.drop('text').schema.toNullable().toDDL()}, size long, shingles binary"
+    return rows.mapInArrow(add_sets, schema)
 
 
 def _search(contenders: DataFrame, forest: Forest, floor: int) -> list[DataFrame]:
@@ -176,27 +208,14 @@ def _search(contenders: DataFrame, forest: Forest, floor: int) -> list[DataFrame
 
 
 def _verified_links(contenders: DataFrame, step: ForestPass) -> DataFrame:
-    """Tiles are screened on paths first, so that shingles go only where they are compared."""
-    limit = step.forest.block_shingles
-    leaves = contenders.select(
-        "doc_id", "size", "paths", F.posexplode("paths").alias("tree", "path")
-    ).withColumn("prefix", _prefix(step.depth))
-    weight = F.greatest("size", F.lit(limit // BLOCK_TEXTS))
-    subtrees = leaves.groupBy("tree", "prefix").agg(
-        F.count("*").alias("texts"),
-        F.least(F.count("*"), F.ceil(F.sum(weight) / limit)).alias("blocks"),
-    )
-    seats = (
-        join_null_safe(leaves, subtrees.filter("texts > 1"), ["tree", "prefix"])
-        .withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .select(*TILE, "block", "doc_id", "paths")
-    )
-    needed = _as_tries(seats).mapInArrow(step.screen, seats.drop("paths").schema)
-    return _as_tries(needed.join(contenders, "doc_id")).mapInArrow(step.verify, LINK_SCHEMA)
+    """Subtrees are screened on paths first, so that shingles go only where they are compared."""
+    leaves = contenders.select("doc_id", "crowd", "paths", F.explode("trees").alias("tree"))
 
+    def as_tries(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("path", F.expr("paths[tree]"))
+        rows = rows.withColumn("prefix", _prefix(step.depth)).repartition(*SUBTREE)
+        return rows.sortWithinPartitions(*SUBTREE, "path")
 
-def _as_tries(seats: DataFrame) -> DataFrame:
-    return seats.repartition(*TILE).sortWithinPartitions(*TILE, F.expr("paths[tree]"))
+    needed = as_tries(leaves).mapInArrow(step.screen, "doc_id long, tree int")
+    loaded = contenders.drop("trees").join(needed.hint("shuffle_hash"), "doc_id")
+    return as_tries(loaded).mapInArrow(step.verify, LINK_SCHEMA)

@@ -35,7 +35,12 @@ def edited(rng, original, edits):
     return copy
 
 
-def test_classes_and_link_counts_in_crowds_chains_and_odd_texts(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "forest",
+    [Forest(crowd_texts=1000), Forest(crowd_texts=40), Forest(crowd_texts=4, block_shingles=2000)],
+    ids=["subtrees only", "one crowd", "many crowds"],
+)
+def test_classes_and_link_counts_in_crowds_chains_and_odd_texts(spark, monkeypatch, forest):
     rng = random.Random(1)
     crowd, chain, border, long = (words(rng, count) for count in (120, 100, 104, 30_000))
     variants = [edited(rng, crowd, rng.randrange(4)) for _ in range(150)]
@@ -54,10 +59,17 @@ def test_classes_and_link_counts_in_crowds_chains_and_odd_texts(spark, monkeypat
         return verified_links(contenders, step)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", record_depth)
-    small_tiles = Forest(block_shingles=2000)
-    found = near_duplicates.near_duplicate_classes(table(spark, texts.items()), small_tiles)
+    found = near_duplicates.near_duplicate_classes(table(spark, texts.items()), forest)
     assert_same_rows(found.drop("n_rows"), brute_force(texts))
-    assert depths[0] == minhash.LEVELS > depths[-1] >= small_tiles.shortest_prefix()
+    assert depths[0] == minhash.LEVELS > depths[-1] >= forest.shortest_prefix()
+
+
+def test_a_third_of_the_rows_may_be_near_copies_of_one_text(spark):
+    rng = random.Random(5)
+    original = words(rng, 150)
+    texts = [prose(rng, 20) if n % 3 else " ".join(edited(rng, original, 1)) for n in range(12_000)]
+    found = near_duplicates.near_duplicate_classes(table(spark, enumerate(texts)))
+    assert_same_rows(found, [(n, n, 0, 1) if n % 3 else (n, 0, 3999, 1) for n in range(12_000)])
 
 
 def test_one_row_of_each_class_stays(spark):
