@@ -34,8 +34,8 @@ class Forest:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
-    trees: int = 32
+    recall: float = 0.99999
+    trees: int = 40
     crowd_texts: int = 64
     block_shingles: int = 500_000
     seed: int = 0
