@@ -21,6 +21,7 @@ PORTION_BYTES = 256 * 1024
 _PARCEL_BYTES = 2 * 1024 * 1024
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Records = Mapping[str, np.ndarray]
 
@@ -31,8 +32,12 @@ def readable_text(name: str = "text") -> Column:
 
 
 def store(df: DataFrame, compression: str | None = None) -> DataFrame:
-    """Write ``df`` to the shared folder and free the shuffle files that computing it took."""
-    with setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    """Write ``df`` to the shared folder and free the shuffle files that computing it took.
+
+    Meanwhile texts go to Python in small batches, since both sides hold several copies of each.
+    """
+    spark = df.sparkSession
+    with setting(spark, _SHUFFLE_CLEANUP, "true"), setting(spark, _BATCH_BYTES, "4m"):
         return materialize(df, compression)
 
 
