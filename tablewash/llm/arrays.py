@@ -66,6 +66,16 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the least one that the edges ``left`` to ``right`` lead to."""
+    roots = np.arange(nodes)
+    while not np.array_equal(ours := roots[left], theirs := roots[right]):
+        np.minimum.at(roots, np.maximum(ours, theirs), np.minimum(ours, theirs))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+    return roots
+
+
 def row_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.basics import column
-from tablewash.llm.arrays import offsets_of, row_lists
+from tablewash.llm.arrays import least_connected, offsets_of, row_lists
 from tablewash.llm.crowds import crowd_links
 from tablewash.llm.execution import packed_arrays, readable_text, store, text_portions
 from tablewash.llm.lsh_forest import LINK_SCHEMA, SUBTREE, Forest, ForestPass
@@ -36,6 +36,8 @@ from tablewash.operators.clusters import connected_components
 from tablewash.operators.joins import join_null_safe, left_enrich
 from tablewash.workspace import release
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``n_rows``.
@@ -74,7 +76,7 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
         found.append(store(crowd_links(crowded, forest.threshold, forest.block_shingles)))
 
     links = reduce(DataFrame.union, (part.select("doc_id", "label", "links") for part in found))
-    components = connected_components(links.select("doc_id", "label")).toDF("doc_id", "component")
+    components = _components(links.select("doc_id", "label")).toDF("doc_id", "component")
     degrees = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     groups = originals.join(degrees, "doc_id", "left").join(components, "doc_id", "left")
     groups = groups.selectExpr(
@@ -166,11 +168,24 @@ def _company(originals: DataFrame, forest: Forest, depth: int) -> DataFrame:
 def _with_crowd(company: DataFrame) -> DataFrame:
     """Add ``crowd``, one id for all crowded subtrees that overlap; null for texts in none."""
     texts = company.withColumn("node", F.array_min("heads"))
-    merged = connected_components(texts.select("node", F.explode("heads")))
+    merged = _components(texts.select("node", F.explode("heads")))
     crowd = "coalesce(component, node) AS crowd"
     return left_enrich(texts, merged, ["node"]).selectExpr("doc_id", "trees", crowd)
 
 
+def _components(edges: DataFrame) -> DataFrame:
+    """Connected components. Each task first joins up its own edges, which saves whole steps."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if pairs := [np.column_stack(batch.columns) for batch in batches]:
+            nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+            roots = least_connected(len(nodes), *ends.reshape(-1, 2).T)
+            yield pa.record_batch({"node": nodes, "least": nodes[roots]})
+
+    shares = edges.coalesce(edges.count() // _EDGES_PER_TASK + 1)
+    return connected_components(shares.mapInArrow(contract, "node long, least long"))
+
+
 def _with_shingles(originals: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
