@@ -20,8 +20,11 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # How Spark's name for a variant's type begins, for every JSON type except numbers.
 _KINDS = {"STR": "string", "ARR": "list", "OBJ": "object", "BOO": "boolean", "VOI": "null"}
 
-# In JSON text: a whole string, or else the ".0" that a whole number is given if it is a double.
-_STRING_OR_POINT_ZERO = r'("(?:[^"\\]++|\\.)*+")|\.0(?![0-9E])'
+# The pieces of JSON text as Spark writes it: a string, a number, or what lies between them.
+_JSON_PIECE = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-"\d]++'
+
+# What marks a number as a double: an exponent, or a zero as its only decimal.
+_DOUBLE_NOTATION = r"\dE|\.0(?!\d)"
 
 
 def parse_object(text: Column) -> Column:
@@ -73,6 +76,16 @@ def string(cell: Column) -> Column:
     return cell.try_cast("binary").cast("string")
 
 
+def integer(cell: Column) -> Column:
+    """The cell's value if it is written as an integer that fits 64 bits, else null."""
+    return F.when(F.schema_of_variant(cell) == "BIGINT", cell.try_cast("bigint"))
+
+
+def number(cell: Column) -> Column:
+    """The cell's value as a double if it is a number, else null."""
+    return F.when(kind(cell) == "number", cell.try_cast("double"))
+
+
 def texts(cell: Column) -> Column:
     """A string as one element, or a list's strings in order; null for any other cell."""
     in_one_piece = F.split(string(cell), " ", limit=1)
@@ -91,23 +104,33 @@ def json_text(cell: Column) -> Column:
 
 
 def identity(cell: Column) -> Column:
-    """Text that stands in for a filled cell's decoded value, since variants cannot be grouped.
+    """A filled cell as JSON text that is equal for equal values, since variants cannot be grouped.
 
     Escapes, white space and the order of keys make no difference. Nor does the notation of a
-    number: 1000, 1000.0 and 1e3 are one value. Inside a list or an object that holds from 0.001
-    up to ten million.
+    number, at any depth: 1000, 1000.0 and 1e3 are one value.
     """
-    decimal = cell.try_cast("decimal(38,18)")
 
-    def by_type(type_name: Column) -> Column:
-        is_exact_double = (type_name == "DOUBLE") & (decimal.cast("double") == cell.cast("double"))
-        return (
-            F.when(type_name == "STRING", F.concat(F.lit('"'), cell.cast("string")))
-            .when(is_exact_double, F.to_json(decimal.cast("variant")))
-            .otherwise(F.regexp_replace(json_text(cell), _STRING_OR_POINT_ZERO, "$1"))
-        )
+    def respelled(piece: Column) -> Column:
+        is_double = ~piece.startswith('"') & piece.rlike(_DOUBLE_NOTATION)
+        return F.when(is_double, _plain_notation(piece)).otherwise(piece)
+
+    def with_plain_numbers(json: Column) -> Column:
+        pieces = F.transform(F.regexp_extract_all(json, F.lit(_JSON_PIECE), 0), respelled)
+        return F.when(json.rlike(_DOUBLE_NOTATION), F.array_join(pieces, "")).otherwise(json)
+
+    return once(json_text(cell), with_plain_numbers)
+
 
-    return once(F.schema_of_variant(cell), by_type)
+def _plain_notation(double: Column) -> Column:
+    """A double's text without exponent or spare zeros, which is how Spark writes decimals."""
+    sign, whole, decimals, exponent = (
+        F.regexp_extract(double, r"(-?)(\d+)\.(\d+)E?(-?\d*)", group) for group in range(1, 5)
+    )
+    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
+    digits = F.concat(F.repeat(F.lit("0"), -shift), whole, decimals, F.repeat(F.lit("0"), shift))
+    point = F.length(whole) + F.greatest(shift, F.lit(0))
+    plain = F.concat(sign, F.left(digits, point), F.lit("."), F.substr(digits, point + 1))
+    return F.regexp_replace(plain, r"\A-(?=[0.]*+\z)|\.0*+\z|0++\z", "")
 
 
 def _parse_whole(

@@ -116,6 +116,28 @@ def value_counts_mixed(df: DataFrame, cell: Column) -> DataFrame:
     return values.groupBy("kind", "texts").agg(F.count("*").alias("n_records"))
 
 
+def record_value_counts(df: DataFrame, order: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Frequency tables of the decoded values of some ``keys`` of the records, or of all keys.
+
+    One row per ``field`` and value, with its ``place``, ``kind``, ``texts``, ``value_json``,
+    ``n_records`` and ``first_pos``, the least ``order`` that holds it. The most frequent value has
+    place 1 and ties go to the earlier one. Absent keys and JSON nulls do not count.
+    """
+    cell = F.col("cell")
+    filled = record_cells(df).filter(cells.is_filled(cell))
+    if keys:
+        filled = filled.filter(F.col("field").isin(*keys))
+    values = filled.select(
+        "field", order, cells.kind(cell).alias("kind"), cells.identity(cell).alias("value_json")
+    )
+    counts = values.groupBy("field", "kind", "value_json").agg(
+        F.count("*").alias("n_records"), F.min(order).alias("first_pos")
+    )
+    placed = number_rows(counts, ["field"], [F.desc("n_records"), "first_pos"], "place")
+    texts = cells.texts(F.try_parse_json("value_json")).alias("texts")
+    return placed.select("field", "place", "kind", texts, "value_json", "n_records", "first_pos")
+
+
 def key_uniqueness(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that says how far a supposed key is from unique.
 

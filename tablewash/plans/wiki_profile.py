@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,15 @@ def language_value_counts(spark: SparkSession, data_dir: str, key: str = "Langua
     return profiling.value_counts_mixed(wiki.load_records(spark, data_dir), wiki.cell(key))
 
 
+def wiki_value_counts(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Frequency tables of the film records' ``keys``, or of all of them, most frequent first.
+
+    Keys are taken as written, and every record of a film counts. A list or object is one value.
+    """
+    films = wiki.film_records(wiki.load_records(spark, data_dir))
+    return profiling.record_value_counts(films, "src_pos", keys)
+
+
 def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the amounts and running times each pattern recognises."""
     patterns = {
@@ -138,6 +147,7 @@ JOBS = (
     key_census,
     key_drift,
     language_value_counts,
+    wiki_value_counts,
     pattern_coverage,
     unmatched_values,
     value_shapes,
