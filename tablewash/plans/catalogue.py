@@ -49,6 +49,11 @@ def typed_catalogue(raw: DataFrame, strict: bool = False) -> DataFrame:
     return to_flag(cast(non_adult(raw), CATALOGUE_TYPES, CATALOGUE_REQUIRED), "video").drop("adult")
 
 
+def typed_updates(raw_updates: DataFrame) -> DataFrame:
+    """The delivered records that can change a film: typed, not adult, and with a number."""
+    return filter_nulls(typed_catalogue(raw_updates), "id")
+
+
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """The non-adult rows that do not convert, as delivered, with their ``failed_columns``."""
     return casting.rows_inconvertible(non_adult(raw), CATALOGUE_TYPES, CATALOGUE_REQUIRED)
