@@ -14,6 +14,7 @@ from tablewash.functions.epochs import epoch_month
 from tablewash.operators import pivots
 from tablewash.operators.distributions import describe_numeric, histogram
 from tablewash.operators.normalize import epoch_to_timestamp
+from tablewash.operators.overlaps import top_overlaps
 from tablewash.operators.picking import sample_n
 from tablewash.operators.sketches import distinct_sketch, heavy_values
 from tablewash.plans.fields import COUNT_COLUMNS, RATING_SCALE
@@ -122,6 +123,16 @@ def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every rated film, the ``n`` films whose audiences overlap most with its own.
+
+    An audience is the distinct viewers with a rating in range, and ``similarity`` is the viewers
+    of both films over those of either. Ties go to more shared viewers, then to the lower id.
+    """
+    best = top_overlaps(in_range(load_ratings(spark, data_dir)), "movie_id", "user_id", n)
+    return best.withColumnsRenamed({"set_id": "movie_id", "other_id": "similar_id"})
+
+
 def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per UTC month and scale value, with the rest in ``n_other`` and a running total.
 
@@ -179,6 +190,7 @@ JOBS = (
     rating_group_counts,
     pivot_found_ratings,
     movie_rating_summary,
+    similar_movies,
     monthly_rating_counts,
     approx_monthly_raters,
     approx_heavy_keys,

@@ -77,3 +77,22 @@ FROM (SELECT date_trunc('month', {RATED_TIME})::DATE AS month, {SCALE_COUNTS},
              count(*) AS n_rows
       FROM ratings GROUP BY ALL)
 """
+
+SIMILAR_MOVIES = """
+WITH audiences AS (
+    SELECT *, count(*) OVER (PARTITION BY movie_id) AS size
+    FROM (
+        SELECT DISTINCT movie_id, user_id FROM ratings
+        WHERE rating BETWEEN 0.5 AND 5 AND movie_id IS NOT NULL AND user_id IS NOT NULL
+    )
+), scored AS (
+    SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_shared,
+           a.size + b.size - n_shared AS n_either, n_shared / n_either AS similarity
+    FROM audiences a JOIN audiences b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY a.movie_id, b.movie_id, a.size, b.size
+)
+SELECT movie_id, (row_number() OVER best_first)::INT AS place, * EXCLUDE (movie_id)
+FROM scored
+WINDOW best_first AS (PARTITION BY movie_id ORDER BY similarity DESC, n_shared DESC, similar_id)
+QUALIFY place <= 10
+"""
