@@ -1,6 +1,6 @@
 """Keep loaded tables up to date from later deliveries, instead of reloading everything.
 
-The three table classes are what a daily schedule calls: ``load`` once, then ``merge`` for each
+The four table classes are what a daily schedule calls: ``load`` once, then ``merge`` for each
 delivery. The jobs below take them through that life cycle in one run, and offer the last delivery
 twice, as a scheduler does after a stop.
 """
@@ -17,20 +17,25 @@ from tablewash.errors import SchemaMismatchError
 from tablewash.operators.columns import fill_nulls
 from tablewash.operators.dedupe import dedupe_keep_last, sum_by_key
 from tablewash.operators.filters import filter_nulls
+from tablewash.operators.unions import union_all
 from tablewash.operators.windows import with_previous
-from tablewash.plans import catalogue
-from tablewash.plans.fields import CATALOGUE_COLUMNS, COUNT_COLUMNS, RATING_COLUMNS
+from tablewash.plans import catalogue, wiki
+from tablewash.plans.fields import CATALOGUE_COLUMNS, COUNT_COLUMNS, MOVIE_COLUMNS, RATING_COLUMNS
+from tablewash.plans.movies import movie_table
 from tablewash.plans.ratings import is_countable, load_feed, load_ratings, rating_counts
 from tablewash.sinks.folder import Batch
 from tablewash.sinks.loading import write_append
 from tablewash.sinks.merging import MergedTable
 from tablewash.sinks.table import Table
 from tablewash.sinks.targets import Target, folder_table, open_table
-from tablewash.workspace import small_table
+from tablewash.workspace import materialize, release, small_table
 
 # The catalogue fields whose changes are worth a line in the change log.
 TRACKED_FIELDS = ("imdb_id", "title", "tagline", "release_date", "runtime", "budget", "revenue")
 
+# The delivery columns of a row from the first export, which every update outranks.
+_UNDELIVERED = ("CAST(NULL AS timestamp_ntz) AS received_at", "bigint(NULL) AS update_id")
+
 
 class CurrentCatalogue:
     """The table ``catalogue``: the most recently delivered sound row of each catalogue number.
@@ -45,12 +50,11 @@ class CurrentCatalogue:
     def load(self, raw: DataFrame) -> None:
         """Start afresh from a raw catalogue export."""
         initial = catalogue.first_per_id(catalogue.typed_catalogue(raw)).drop("src_pos")
-        undelivered = ["CAST(NULL AS timestamp_ntz) AS received_at", "bigint(NULL) AS update_id"]
-        self.rows.load(initial.selectExpr("*", *undelivered, "true AS was_loaded"))
+        self.rows.load(initial.selectExpr("*", *_UNDELIVERED, "true AS was_loaded"))
 
     def merge(self, raw_updates: DataFrame) -> None:
         """Merge whole raw records, each with its ``received_at`` and ``update_id``."""
-        self.rows.merge(_typed_updates(raw_updates).withColumn("was_loaded", F.lit(False)))
+        self.rows.merge(catalogue.typed_updates(raw_updates).withColumn("was_loaded", F.lit(False)))
 
     def read(self) -> DataFrame:
         """The typed rows, their ``origin`` ('initial', 'updated', 'inserted') and ``update_id``."""
@@ -113,6 +117,61 @@ class RatingCounts:
         return fill_nulls(rating_counts(ratings.filter(is_countable())), COUNT_COLUMNS)
 
 
+class CurrentMovies:
+    """The table ``current_movies``: the reconciled movies with their rating counts, kept current.
+
+    It has a row for every catalogue number that was ever a movie, updated or rated, and
+    ``is_movie`` says which of them count now. So a film that is removed stays removed when an older
+    update comes late, and one that is added finds its earlier ratings. The scraped films are
+    cleaned once, into ``current_movies_films``. Batches may come in any order.
+    """
+
+    _DELIVERY = ("received_at", "update_id")
+
+    def __init__(self, spark: SparkSession, folder: str | None) -> None:
+        self.films = folder_table(spark, folder, "current_movies_films")
+        table = folder_table(spark, folder, "current_movies")
+        self.rows = MergedTable(table, ["kaggle_id"], self._combine)
+
+    def load(self, records: DataFrame, raw: DataFrame, ratings: DataFrame) -> None:
+        """Start afresh from the scraped records, a raw catalogue export and the rating history."""
+        self.films.replace(wiki.film_table(records))
+        initial = catalogue.first_per_id(catalogue.typed_catalogue(raw))
+        self.rows.load(self._changes(initial.selectExpr("*", *_UNDELIVERED), ratings))
+
+    def merge(self, raw_updates: DataFrame, ratings: DataFrame, batch: Batch) -> None:
+        """Apply catalogue records and ratings in one write, unless the batch is already stored."""
+        if self.rows.table.holds(batch):
+            return
+        updates = catalogue.typed_updates(raw_updates)
+        latest = materialize(dedupe_keep_last(updates, ["id"], self._DELIVERY))
+        # Every update withdraws its film, unless it also yields a movie, which outranks that.
+        withdrawn = latest.selectExpr("id AS kaggle_id", *self._DELIVERY, "false AS is_movie")
+        changes = self._changes(latest, ratings).unionByName(withdrawn, allowMissingColumns=True)
+        self.rows.merge(changes, batch)
+        release(latest)
+
+    def read(self) -> DataFrame:
+        """The current movies, in the columns of ``movies.movies_with_ratings``."""
+        return self.rows.read().filter("is_movie").select(*MOVIE_COLUMNS, *COUNT_COLUMNS)
+
+    def _changes(self, listed: DataFrame, ratings: DataFrame) -> DataFrame:
+        movies = movie_table(self.films.read(), listed, also=self._DELIVERY)
+        counts = rating_counts(ratings.filter(is_countable()))
+        return movies.withColumn("is_movie", F.lit(True)).unionByName(
+            counts.selectExpr("movie_id AS kaggle_id", "false AS is_movie", *COUNT_COLUMNS),
+            allowMissingColumns=True,
+        )
+
+    @staticmethod
+    def _combine(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        latest = "max_by({0}, struct(received_at, update_id, is_movie)) AS {0}"
+        total = "coalesce(sum({0}), 0) AS {0}"
+        others = [name for name in rows.columns if name not in keys]
+        rules = ((total if name in COUNT_COLUMNS else latest).format(name) for name in others)
+        return rows.groupBy(*keys).agg(*map(F.expr, rules))
+
+
 def monthly_batches(deliveries: DataFrame) -> list[tuple[DataFrame, Batch]]:
     """Split deliveries by the calendar month of ``received_at``, oldest first.
 
@@ -159,8 +218,7 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, folder: str | None = No
     """Load ``catalogue``, merge the earlier and the later half of the updates, and return it."""
     table, updates = CurrentCatalogue(spark, folder), catalogue.load_updates(spark, data_dir)
     table.load(catalogue.load_raw(spark, data_dir))
-    middle = updates.agg(F.percentile_approx("received_at", 0.5).cast("string")).first()[0]
-    is_later = F.col("received_at") > middle
+    is_later = F.col("received_at") > _middle(updates)
     for half in (~is_later, is_later, is_later):
         table.merge(updates.filter(half))
     return table.read()
@@ -189,6 +247,23 @@ def update_rating_counts(
     return table.rows.read()
 
 
+def update_movies_with_ratings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Load ``current_movies``, apply the catalogue updates and the feed in two batches, return it.
+
+    The result is that of a fresh build from the latest sound record of every catalogue number.
+    """
+    table, history = CurrentMovies(spark, folder), load_ratings(spark, data_dir)
+    table.load(wiki.load_records(spark, data_dir), catalogue.load_raw(spark, data_dir), history)
+    updates, feed = catalogue.load_updates(spark, data_dir), load_feed(spark, data_dir)
+    is_later = F.col("received_at") > _middle(updates, feed)
+    batches = [(~is_later, Batch("earlier")), (is_later, Batch("later"))]
+    for half, batch in batches + batches[-1:]:
+        table.merge(updates.filter(half), feed.filter(half), batch)
+    return table.read()
+
+
 def catalogue_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change log: one row per update and tracked field that differs from the version before.
 
@@ -196,7 +271,8 @@ def catalogue_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tracked = F.struct(*TRACKED_FIELDS)
     raw = catalogue.load_raw(spark, data_dir).withColumn("raw", tracked)
-    updates = _typed_updates(catalogue.load_updates(spark, data_dir).withColumn("raw", tracked))
+    updates = catalogue.load_updates(spark, data_dir).withColumn("raw", tracked)
+    updates = catalogue.typed_updates(updates)
     initial = catalogue.first_per_id(catalogue.typed_catalogue(raw))
     versions = initial.unionByName(updates, allowMissingColumns=True).select(
         "id", "received_at", "update_id", F.struct("raw", tracked.alias("typed")).alias("new")
@@ -211,8 +287,10 @@ def catalogue_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select("update_id", "field", "id", "received_at", "old_text", "new_text")
 
 
-def _typed_updates(raw_updates: DataFrame) -> DataFrame:
-    return filter_nulls(catalogue.typed_catalogue(raw_updates), "id")
+def _middle(*deliveries: DataFrame) -> str | None:
+    """About the median time of arrival."""
+    times = union_all(rows.select("received_at") for rows in deliveries)
+    return times.agg(F.percentile_approx("received_at", 0.5).cast("string")).first()[0]
 
 
 JOBS = (
@@ -220,5 +298,6 @@ JOBS = (
     upsert_catalogue,
     merge_latest_ratings,
     update_rating_counts,
+    update_movies_with_ratings,
     catalogue_field_changes,
 )

@@ -1,7 +1,9 @@
 """What the jobs of ``incremental`` must arrive at, computed in one go in DuckDB's SQL."""
 
 from tablewash.plans.catalogue_sql import FIRST_PER_ID, typed_rows
+from tablewash.plans.fields import COUNT_COLUMNS
 from tablewash.plans.incremental import TRACKED_FIELDS
+from tablewash.plans.movies_sql import movie_rows
 from tablewash.plans.ratings_sql import IS_COUNTABLE, SCALE_COUNTS
 
 _ALL_RATINGS = """
@@ -42,6 +44,12 @@ UPDATE_RATING_COUNTS = f"""
 SELECT movie_id, {SCALE_COUNTS} FROM ({_ALL_RATINGS}) WHERE {IS_COUNTABLE} GROUP BY movie_id
 """
 
+UPDATE_MOVIES_WITH_RATINGS = f"""
+SELECT m.*, {", ".join(f"coalesce({name}, 0) AS {name}" for name in COUNT_COLUMNS)}
+FROM ({movie_rows(catalogue=UPSERT_CATALOGUE)}) m
+LEFT JOIN ({UPDATE_RATING_COUNTS}) ON kaggle_id = movie_id
+"""
+
 _RAW = f"struct_pack({', '.join(TRACKED_FIELDS)}) AS raw"
 _CHANGES = " UNION ALL ".join(
     f"""

@@ -44,8 +44,8 @@ def matched_pairs(films: DataFrame, catalogue: DataFrame, how: str = "inner") ->
     Competing columns end in ``_wiki`` and ``_kaggle``. A left join keeps unmatched catalogue rows.
     """
     return join_with_suffixes(
-        rename_columns(catalogue, {"src_pos": "metadata_pos"}),
-        rename_columns(films, {"src_pos": "wiki_pos"}),
+        catalogue.withColumnRenamed("src_pos", "metadata_pos"),
+        films.withColumnRenamed("src_pos", "wiki_pos"),
         on=["imdb_id"],
         suffixes=("_kaggle", "_wiki"),
         how=how,
@@ -67,15 +67,16 @@ def is_bad_match() -> Column:
     return is_recent_page() & is_old_film()
 
 
-def movie_table(films: DataFrame, catalogue: DataFrame) -> DataFrame:
+def movie_table(films: DataFrame, catalogue: DataFrame, also: Collection[str] = ()) -> DataFrame:
     """The 31-column movies table: one row per matched pair that is not a bad match.
 
     The catalogue wins wherever both sources speak, except that its zeros for runtime, budget and
-    revenue give way to the scraped value. The credits come from the scraped film.
+    revenue give way to the scraped value. The credits come from the scraped film. ``also`` names
+    further columns of the pairs to keep.
     """
     pairs = drop_where(matched_pairs(films, catalogue), is_bad_match())
     filled = fill_zero_from(pairs, dict(MEASURES.values()))
-    return select_columns(rename_columns(filled, FINAL_NAMES), MOVIE_COLUMNS)
+    return select_columns(rename_columns(filled, FINAL_NAMES), [*MOVIE_COLUMNS, *also])
 
 
 def with_rating_counts(movies: DataFrame, ratings: DataFrame, zero_fill: bool = True) -> DataFrame:

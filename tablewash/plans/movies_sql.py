@@ -15,7 +15,8 @@ FROM ({CLEAN_WIKI}) w JOIN ({CLEAN_METADATA}) c ON w.imdb_id IS NOT DISTINCT FRO
 """
 
 
-def _movies(films: str) -> str:
+def movie_rows(films: str = CLEAN_WIKI, catalogue: str = CLEAN_METADATA) -> str:
+    """A query for the movies made of the given scraped films and typed catalogue rows."""
     return f"""
     SELECT c.imdb_id, c.id AS kaggle_id, c.title, original_title, tagline, belongs_to_collection,
            url AS wikipedia_url, imdb_link, if(c.runtime = 0, running_time, c.runtime) AS runtime,
@@ -24,12 +25,12 @@ def _movies(films: str) -> str:
            vote_average, vote_count, genres, original_language, overview, spoken_languages, country,
            c.production_companies, production_countries, distributor, producers, director, starring,
            cinematography, editors, writers, composers, based_on
-    FROM ({films}) w JOIN ({CLEAN_METADATA}) c ON w.imdb_id IS NOT DISTINCT FROM c.imdb_id
+    FROM ({films}) w JOIN ({catalogue}) c ON w.imdb_id IS NOT DISTINCT FROM c.imdb_id
     WHERE (w.release_date > DATE '1996-01-01' AND c.release_date < DATE '1965-01-01') IS NOT TRUE
     """
 
 
-BUILD_MOVIES = _movies(CLEAN_WIKI)
+BUILD_MOVIES = movie_rows()
 
 _CELLS = ", ".join(
     f"(sum((user_id IS NOT NULL)::INT) FILTER (rating = {value}))::BIGINT AS {name}"
@@ -49,5 +50,5 @@ FROM ({CLEAN_WIKI}) f LEFT JOIN ({STRIP_BUDGET_CITATIONS}) USING (src_pos)
 
 EXPLORATION_DATASET = f"""
 SELECT * EXCLUDE (movie_id)
-FROM ({_movies(_FILMS_WITHOUT_CITATIONS)}) LEFT JOIN ({_RATING_COUNTS}) ON kaggle_id = movie_id
+FROM ({movie_rows(_FILMS_WITHOUT_CITATIONS)}) LEFT JOIN ({_RATING_COUNTS}) ON kaggle_id = movie_id
 """

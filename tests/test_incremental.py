@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
-from tablewash.plans import catalogue, incremental, incremental_sql
+from tablewash.plans import catalogue, incremental, incremental_sql, wiki
 from tablewash.plans.ratings import load_feed, load_ratings
-from tests.support import assert_matches_sql
+from tablewash.sinks.folder import Batch
+from tests.odd_tables import listing, page
+from tests.support import assert_matches_sql, assert_same_rows, write_tables
 
 
 def test_catalogue_updates_may_come_in_any_order(spark, odd, tmp_path):
@@ -32,3 +36,33 @@ def test_a_later_run_does_not_count_a_month_again(spark, odd, tmp_path):
     for rows, batch in incremental.monthly_batches(load_feed(spark, odd)):
         table.merge(rows, batch)
     assert_matches_sql(table.rows.read(), incremental_sql.UPDATE_RATING_COUNTS, odd)
+
+
+def test_batches_add_change_and_remove_movies_even_when_the_older_comes_last(spark, tmp_path):
+    older = [listing(1, title="Outdated"), listing(2, title="Not brought back")]
+    newer = [listing(1, imdb_id="tt0000004"), listing(2, release_date="1950-01-01"), listing(3)]
+    rating = {"user_id": 1, "movie_id": 3, "rating": 4.0}
+    tables = write_tables(
+        tmp_path,
+        wiki_records=[
+            {"src_pos": n, "rec": page(n, {"url": f"u{n}", "Release date": "2000"})}
+            for n in range(1, 5)
+        ],
+        movie_metadata=[listing(n, src_pos=n) for n in (1, 2)],
+        metadata_updates=[
+            {**row, "update_id": n, "received_at": datetime(2021, 1, 1)}
+            for n, row in enumerate(older + newer)
+        ],
+        ratings=[rating],
+    )
+    ratings, updates = load_ratings(spark, tables), catalogue.load_updates(spark, tables)
+    table = incremental.CurrentMovies(spark, str(tmp_path))
+    table.load(wiki.load_records(spark, tables), catalogue.load_raw(spark, tables), ratings)
+    assert_same_rows(table.read().select("kaggle_id", "rating_4_0"), [(1, 0), (2, 0)])
+
+    for delivery in ("update_id >= 2", "update_id < 2", "update_id >= 2"):
+        table = incremental.CurrentMovies(spark, str(tmp_path))
+        table.rows.compact()
+        table.merge(updates.filter(delivery), ratings, Batch(delivery))
+    current = table.read().select("kaggle_id", "title", "wikipedia_url", "rating_4_0")
+    assert_same_rows(current, [(1, "Film 1", "u4", 0), (3, "Film 3", "u3", 3)])

@@ -9,6 +9,8 @@ from tablewash.plans import (
     catalogue_sql,
     deliveries,
     deliveries_sql,
+    history,
+    history_sql,
     incremental,
     incremental_sql,
     movies,
@@ -64,6 +66,7 @@ SQL = {
     ratings.rating_group_counts: ratings_sql.RATING_GROUP_COUNTS,
     ratings.pivot_found_ratings: ratings_sql.PIVOT_FOUND_RATINGS,
     ratings.movie_rating_summary: ratings_sql.MOVIE_RATING_SUMMARY,
+    ratings.similar_movies: ratings_sql.SIMILAR_MOVIES,
     ratings.monthly_rating_counts: ratings_sql.MONTHLY_RATING_COUNTS,
     movies.build_movies: movies_sql.BUILD_MOVIES,
     movies.movies_with_ratings: movies_sql.MOVIES_WITH_RATINGS,
@@ -97,6 +100,9 @@ SQL = {
     incremental.merge_latest_ratings: incremental_sql.MERGE_LATEST_RATINGS,
     incremental.update_rating_counts: incremental_sql.UPDATE_RATING_COUNTS,
     incremental.catalogue_field_changes: incremental_sql.CATALOGUE_FIELD_CHANGES,
+    incremental.update_movies_with_ratings: incremental_sql.UPDATE_MOVIES_WITH_RATINGS,
+    history.catalogue_history: history_sql.CATALOGUE_HISTORY,
+    history.ratings_as_of_catalogue: history_sql.RATINGS_AS_OF_CATALOGUE,
 }
 
 
