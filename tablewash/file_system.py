@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from functools import reduce
 
@@ -78,7 +78,7 @@ class FileSystem:
         return list(self.iterate_names(glob))
 
     def iterate_names(self, glob: str) -> Iterator[str]:
-        """The same names, fetched only as far as they are used."""
+        """The names that match now, fetched only as far as they are used."""
         return (entry.getPath().getName() for entry in self._client.globStatus(self._path(glob)))
 
     def last_match(self, glob: str) -> str | None:
@@ -86,6 +86,14 @@ class FileSystem:
         entries = self._client.globStatus(self._path(glob))
         return entries[-1].getPath().toString() if len(entries) else None
 
+    def move(self, names: Iterable[str], source: str, destination: str) -> None:
+        """Move the named files from one folder to another, never replacing a file there."""
+        for name in names:
+            old, new = self._path(f"{source}/{name}"), self._path(f"{destination}/{name}")
+            self._client.mkdirs(new.getParent())
+            if self._client.exists(new) or not self._client.rename(old, new):
+                raise LoadError(f"{source}/{name} cannot be moved to {destination}")
+
     def remove_folder(self, path: str) -> None:
         """Delete a folder with its files. Only for folders that this process made."""
         self._client.delete(self._path(path), True)

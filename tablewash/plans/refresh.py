@@ -43,6 +43,7 @@ def refresh_tables(
 
     Nothing is written until the target has answered and the movies are complete. Every table is
     counted after its load. Earlier runs, finished or stopped, make no difference to the result.
+    An existing table keeps its definition, and columns that only it has become null.
     """
     names = ["movies", "ratings", *(["movies_with_ratings"] if with_rating_counts else [])]
     tables = {name: open_table(ratings.sparkSession, target, name) for name in names}
@@ -51,17 +52,17 @@ def refresh_tables(
     typed = catalogue.typed_catalogue(raw_catalogue, strict)
     reconciled = materialize(movies.movie_table(wiki.film_table(records), typed))
 
-    loads = {
-        "movies": write_replace_rows(reconciled, tables["movies"]),
-        "ratings": write_replace_rows(ratings, tables["ratings"]),
-    }
+    offered = {"movies": reconciled, "ratings": ratings}
+    fitted = {name: tables[name].fitted(rows) for name, rows in offered.items()}
+    loads = {name: write_replace_rows(rows, tables[name]) for name, rows in fitted.items()}
     if with_rating_counts:
         # Stored files are quicker to scan than the source, which may be text. A database is not.
         in_database = isinstance(tables["ratings"], JdbcTable)
         counted = movies.with_rating_counts(
             reconciled, ratings if in_database else tables["ratings"].read()
         )
-        loads["movies_with_ratings"] = write_replace_rows(counted, tables["movies_with_ratings"])
+        table = tables["movies_with_ratings"]
+        loads["movies_with_ratings"] = write_replace_rows(table.fitted(counted), table)
     release(reconciled)
     return loads
 

@@ -94,6 +94,9 @@ class JdbcTable(Table):
     def replace(self, df: DataFrame) -> int:
         return self._insert(df, "overwrite")
 
+    def fitted(self, df: DataFrame) -> DataFrame:
+        return super().fitted(nested_to_json(df))
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)
 

@@ -54,8 +54,8 @@ class _Version:
 class FolderTable(Table):
     """The table at a path on any file system that Spark can write to.
 
-    A folder that already holds anything else, such as a plain Parquet table, is refused: its rows
-    could not be replaced without deleting files that someone else wrote.
+    A folder that already holds anything else, such as a plain Parquet table, is refused: its
+    readers would go on seeing the old rows. ``PlainFolder`` writes to such a table.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

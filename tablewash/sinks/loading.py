@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from tablewash.sinks.folder import Batch, FolderTable
 from tablewash.sinks.table import Table
 from tablewash.sources.files import HIDDEN_DETAIL, list_files
 from tablewash.sources.numeric_csv import scan_csv_typed
-from tablewash.workspace import shared_folder
+from tablewash.workspace import materialize, release, shared_folder
 
 # A restarted bulk load repeats at most this much input, or one file if that is larger.
 CHUNK_BYTES = 1024**4
@@ -58,6 +58,20 @@ def write_replace_rows(df: DataFrame, table: Table) -> LoadReport:
     return LoadReport(table.name, outcome, written, verify_load(table, written))
 
 
+def refresh_copies(df: DataFrame, tables: Sequence[Table]) -> list[LoadReport]:
+    """Replace the rows of tables that others defined, each in its own column order and types.
+
+    Columns that only a table has become null. No table changes unless the rows fit all of them
+    and have been computed in full.
+    """
+    for table in tables:
+        table.fitted(df)
+    rows = materialize(df)
+    reports = [write_replace_rows(table.fitted(rows), table) for table in tables]
+    release(rows)
+    return reports
+
+
 def bulk_load(
     path: str,
     schema: StructType,

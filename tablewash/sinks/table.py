@@ -63,6 +63,16 @@ class Table(ABC):
         """The number of different non-null values in a column, counted in the target."""
         return self.read().agg(F.count_distinct(column(col))).first()[0]
 
+    def fitted(self, df: DataFrame) -> DataFrame:
+        """The rows in the table's definition, with null in the optional columns that they lack.
+
+        A column that the table does not have, or could not hold without loss, is refused.
+        """
+        stored = self.read().schema if self.exists() else []
+        lacking = [field for field in stored if field.nullable and field.name not in df.columns]
+        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in lacking)
+        return self._conform(df.select("*", *blanks))
+
     def _conform(self, df: DataFrame) -> DataFrame:
         """The rows in the table's columns, if the names agree and no value can be lost."""
         if not self.exists():

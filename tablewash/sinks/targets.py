@@ -9,13 +9,18 @@ from pyspark.sql import SparkSession
 
 from tablewash.sinks.databases import CatalogTable, JdbcTable
 from tablewash.sinks.folder import FolderTable
+from tablewash.sinks.plain_folder import PlainFolder
 from tablewash.sinks.table import Table
 from tablewash.workspace import fresh_path
 
 
 @dataclass(frozen=True)
 class Target:
-    """A ``jdbc:`` URL with its connection ``options``, ``catalog:<database>``, or a folder."""
+    """A ``jdbc:`` URL with its connection ``options``, ``catalog:<database>``, or a folder.
+
+    New tables in a folder are versioned, unless it is given as ``parquet:<folder>``. A table that
+    is already there as plain Parquet files stays plain.
+    """
 
     location: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -29,6 +34,9 @@ def open_table(spark: SparkSession, target: Target | None, name: str) -> Table:
         return JdbcTable(spark, target.location, name, target.options)
     if target.location.startswith("catalog:"):
         return CatalogTable(spark, f"{target.location.removeprefix('catalog:')}.{name}")
+    plain = PlainFolder(spark, f"{target.location.removeprefix('parquet:')}/{name}")
+    if target.location.startswith("parquet:") or plain.has_parquet_files():
+        return plain
     return folder_table(spark, target.location, name)
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -29,9 +30,13 @@ def derby() -> Target:
     return Target(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
-@pytest.fixture(params=["folder", "catalog", "jdbc"])
+@pytest.fixture(params=["folder", "plain", "catalog", "jdbc"])
 def table(request, spark, tmp_path):
-    targets = {"folder": Target(f"{tmp_path}/a [b]"), "catalog": Target("catalog:default")}
+    targets = {
+        "folder": Target(f"{tmp_path}/a [b]"),
+        "plain": Target(f"parquet:{tmp_path}/a [b]"),
+        "catalog": Target("catalog:default"),
+    }
     return open_table(spark, targets.get(request.param) or derby(), f"t{uuid.uuid4().hex}")
 
 
@@ -93,7 +98,43 @@ def test_rows_are_widened_into_a_definition_but_never_narrowed(spark, table):
         table.append(narrow.selectExpr("double(k) AS k", "day", "sum"))
 
 
-def test_a_plain_parquet_folder_is_refused_but_works_as_a_catalog_table(spark, folder):
+def test_a_refresh_follows_a_foreign_definition_or_changes_nothing(spark, table, folder):
+    table.replace(spark.range(2).selectExpr("double(id) AS weight", "decimal(id) AS k"))
+    folder.replace(spark.range(2).selectExpr("int(id) AS k"))
+    for misfit in ("int(id) AS other", "decimal(id) AS k"):
+        with pytest.raises(SchemaMismatchError):
+            loading.refresh_copies(spark.range(5).selectExpr(misfit), [table, folder])
+        assert (table.count(), folder.count()) == (2, 2)
+
+    loading.refresh_copies(spark.range(7, 8).selectExpr("int(id) AS k"), [table, folder])
+    assert table.read().dtypes == [("weight", "double"), ("k", "decimal(10,0)")]
+    assert table.read().collect() == [(None, 7)]
+
+
+def test_a_plain_folder_stays_plain_and_keeps_the_files_that_were_replaced(spark, tmp_path):
+    path = tmp_path / "numbers"
+    spark.range(90).write.parquet(str(path))
+    table = open_table(spark, Target(str(tmp_path)), "numbers")
+    assert loading.write_append(spark.range(3), table)[1:] == ("appended", 3, 93)
+    with pytest.raises(SPARK_FAILURES):
+        table.replace(spark.range(4).selectExpr("8 DIV (id - 2) AS id"))
+    assert spark.read.parquet(str(path)).count() == 93
+
+    loading.write_replace_rows(table.read().filter("id > 87"), table)
+    assert_same_rows(spark.read.parquet(str(path), recursiveFileLookup=True), [(88,), (89,)])
+    replaced = path.glob("_replaced-*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in replaced) == 93
+
+
+def test_a_partitioned_folder_is_refused(spark, tmp_path):
+    rows = spark.range(4).selectExpr("id", "int(id % 2) AS half")
+    rows.write.parquet(str(tmp_path / "numbers"), partitionBy="half")
+    for location in (str(tmp_path), f"parquet:{tmp_path}"):
+        with pytest.raises(LoadError, match="catalog: target"):
+            loading.write_replace_rows(rows, open_table(spark, Target(location), "numbers"))
+
+
+def test_a_plain_parquet_folder_is_never_versioned_but_works_as_a_catalog_table(spark, folder):
     spark.range(90).write.parquet(folder.path)
     before = sorted(Path(folder.path).iterdir())
     for write in (loading.write_append, loading.write_replace_rows):
