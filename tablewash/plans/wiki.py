@@ -114,17 +114,30 @@ def column_density(tidy: DataFrame) -> DataFrame:
     return profile.select("field", "n_rows", "n_null", profiling.is_dense().alias("kept"))
 
 
-def full_film_table(records: DataFrame) -> DataFrame:
+def full_film_table(records: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """``film_table`` plus, as JSON text, every other key filled in over a tenth of the films.
 
     The typed columns stay however sparse they are, because later steps rely on them. The release
-    date's text stays beside its typed column, since it often lists several dates.
+    date's text stays beside its typed column, since it often lists several dates. The second
+    result gives the column of each further key, in the order of the keys.
     """
     tidy = materialize(tidy_records(records))
     consumed = {"imdb_id", *fields.WIKI_FIELDS.values()} - {"Release date"}
     others = [key for key in _kept_keys(column_density(tidy)) if key not in consumed]
     typed = with_fields(tidy.withColumn("others", column(RECORD)), fields.WIKI_FIELDS)
-    return shaping.records_to_columns(typed, shaping.column_names(others, typed.columns), "others")
+    names = shaping.column_names(others, typed.columns)
+    return shaping.records_to_columns(typed, names, "others"), names
+
+
+def store_films(records: DataFrame, target: Target | None) -> tuple[DataFrame, dict[str, str]]:
+    """``full_film_table``, stored as ``wiki_films`` with its keys in ``wiki_films_columns``."""
+    spark = records.sparkSession
+    films, names = full_film_table(records)
+    table = open_table(spark, target, "wiki_films")
+    write_replace_rows(films, table)
+    mapping = small_table(spark, names.items(), "field string, column_name string")
+    write_replace_rows(mapping, open_table(spark, target, "wiki_films_columns"))
+    return table.read(), names
 
 
 def with_verdicts(records: DataFrame, columns: Collection[str] = ()) -> DataFrame:
@@ -140,9 +153,30 @@ def with_verdicts(records: DataFrame, columns: Collection[str] = ()) -> DataFram
 
 def clean_wiki(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Store one typed row per scraped film as ``wiki_films``, and return its fixed columns."""
-    table = open_table(spark, target, "wiki_films")
-    write_replace_rows(full_film_table(load_records(spark, data_dir)), table)
-    return table.read().select("src_pos", "imdb_id", *fields.WIKI_FIELDS)
+    stored, _ = store_films(load_records(spark, data_dir), target)
+    return stored.select("src_pos", "imdb_id", *fields.WIKI_FIELDS)
+
+
+def store_full_wiki_table(
+    spark: SparkSession, data_dir: str, target: Target | None = None
+) -> DataFrame:
+    """Store ``wiki_films`` and read back each film's main columns and all its further fields.
+
+    ``extras`` has an entry per further column, sorted by its exact key: the value's JSON ``kind``,
+    its ``texts`` and its ``number``. A key that the film lacks has the kind 'null'.
+    """
+
+    def described(field: Column, value: Column) -> Column:
+        parts = {"kind": cells.kind, "texts": cells.texts, "number": cells.number}
+        return F.struct(field.alias("field"), *(of(value).alias(n) for n, of in parts.items()))
+
+    stored, names = store_films(load_records(spark, data_dir), target)
+    keys = F.lit(list(names)).cast("array<string>")
+    values = F.array(*(F.parse_json(column(name)) for name in names.values()))
+    return stored.select(
+        "src_pos", "imdb_id", "title", "box_office", "budget", "release_date", "running_time",
+        "director", F.zip_with(keys, values.cast("array<variant>"), described).alias("extras"),
+    )
 
 
 def screen_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,6 +283,7 @@ def _kept_keys(density: DataFrame) -> list[str]:
 
 JOBS = (
     clean_wiki,
+    store_full_wiki_table,
     screen_film_records,
     merge_synonym_keys,
     fold_alt_titles,

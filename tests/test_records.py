@@ -137,7 +137,7 @@ def test_tables_of_films_keep_exactly_the_dense_columns(spark, sample, tmp_path)
     stored = open_table(spark, target, "wiki_dense").read()
     assert set(stored.columns) == {"src_pos", *records.column_names(kept).values()}
 
-    full = wiki.full_film_table(wiki.load_records(spark, sample))
+    full, _ = wiki.full_film_table(wiki.load_records(spark, sample))
     others = set(full.columns) - set(wiki.film_table(wiki.load_records(spark, sample)).columns)
     assert {"year", "release_date_2"} <= others
     assert not others & {"arabic", "alt_titles", "budget_2", "box_office_2", "running_time_2"}
