@@ -17,8 +17,10 @@ from tablewash.errors import TablewashError
 from tablewash.models import linkage, offsets, recommender, revenue, synonyms
 from tablewash.operators.unions import labelled_union
 from tablewash.plans import (
+    bridges,
     catalogue,
     deliveries,
+    history,
     incremental,
     movies,
     quality,
@@ -37,8 +39,8 @@ from tablewash.sinks.targets import Target, open_table
 PASSWORD_VARIABLE = "TABLEWASH_JDBC_PASSWORD"
 
 _JOB_MODULES = (
-    wiki, wiki_profile, catalogue, ratings, movies, reconciliation, quality, summaries,
-    deliveries, refresh, incremental, offsets, recommender, revenue, linkage, synonyms,
+    wiki, wiki_profile, catalogue, bridges, ratings, movies, reconciliation, quality, summaries,
+    deliveries, refresh, incremental, history, offsets, recommender, revenue, linkage, synonyms,
 )
 
 
@@ -103,14 +105,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _job_arguments(job: Callable[..., DataFrame], pairs: Sequence[Sequence[str]]) -> dict:
-    """Named texts as arguments of a job, each converted to the type of its default."""
-    parameters = inspect.signature(job).parameters.values()
-    types = {p.name: type(p.default) for p in parameters if type(p.default) in (int, float, str)}
+    """Named texts as arguments of a job, each converted to the type of its default.
+
+    A parameter whose default is a tuple gathers all texts given under its name.
+    """
+    defaults = {p.name: type(p.default) for p in inspect.signature(job).parameters.values()}
+    types = {name: kind for name, kind in defaults.items() if kind in (int, float, str, tuple)}
+    arguments = {}
     try:
-        return {name: types[name](text) for name, text in pairs}
+        for name, text in pairs:
+            kind = types[name]
+            arguments[name] = (*arguments.get(name, ()), text) if kind is tuple else kind(text)
     except (KeyError, ValueError) as error:
         known = ", ".join(f"{name} ({kind.__name__})" for name, kind in types.items())
         raise TablewashError(f"{job.__name__} lets you set: {known or 'nothing'}") from error
+    return arguments
 
 
 def _target(args: argparse.Namespace) -> Target | None:
@@ -165,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar=("NAME", "VALUE"),
-        help="a parameter of the job, such as the table or the key to inspect",
+        help="a parameter of the job, such as the key to inspect; repeat it to give a list",
     )
     _add_target(single, required=False)
     return parser

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_right
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -32,6 +33,33 @@ def head_tail(df: DataFrame, n: int, order: str) -> DataFrame:
     return labelled_union(sides, "side")
 
 
+def preview(df: DataFrame, order: Sequence[str], n: int, seed: int) -> DataFrame:
+    """Up to ``n`` rows for each ``side``: the 'head', the 'tail' and a uniform 'sample'.
+
+    The ``order`` columns are unique together. ``place`` numbers a side's rows from 1 in that
+    order, ``row_index`` numbers head and tail from 0 within the table, which has ``n_records``.
+    Each task passes on only its own ``n`` candidates per side.
+    """
+    keys, total = [column(name) for name in order], df.count()
+    choices = {
+        "head": (keys, 0),
+        "tail": ([key.desc() for key in keys], max(total - n, 0)),
+        "sample": ([F.xxhash64(F.lit(seed), *keys), *keys], None),
+    }
+    # This window has no partitions, but only n rows reach it.
+    place = F.row_number().over(Window.orderBy(*keys))
+    sides = {
+        side: df.orderBy(*preference).limit(n).select(
+            place.alias("place"),
+            (F.lit(first_index).cast("bigint") + place - 1).alias("row_index"),
+            F.lit(total).cast("bigint").alias("n_records"),
+            "*",
+        )
+        for side, (preference, first_index) in choices.items()
+    }
+    return labelled_union(sides, "side")
+
+
 def slice_rows(df: DataFrame, start: int, stop: int, order: str) -> DataFrame:
     """The rows numbered ``start`` to ``stop - 1`` by a unique column, with that ``row_index``."""
     keys, skipped = _bracket(df.select(column(order)), start, stop)

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.errors import TablewashError
 from tablewash.functions import cells
 from tablewash.operators.columns import rename_columns
+from tablewash.operators.picking import preview
 from tablewash.operators.records import RECORD
 from tablewash.operators.unions import labelled_union
 from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES
-from tablewash.sources.files import Delivery, files_in_folder, files_in_table
+from tablewash.session import side_by_side
+from tablewash.sinks.loading import write_replace_rows
+from tablewash.sinks.targets import Target, open_table
+from tablewash.sources.files import Delivery, RawFiles, files_in_folder, files_in_table
 from tablewash.sources.json_files import scan_json_records
 from tablewash.sources.numeric_csv import scan_csv_numeric
 from tablewash.sources.quoted_csv import scan_csv_raw
@@ -18,8 +26,8 @@ from tablewash.sources.tables import load_for_parsing
 
 READERS = {
     "wiki": scan_json_records,
-    "metadata": lambda files: scan_csv_raw(files, CATALOGUE_COLUMNS),
-    "ratings": lambda files: scan_csv_numeric(files, RATING_FILE_SCHEMA),
+    "metadata": partial(scan_csv_raw, header=CATALOGUE_COLUMNS),
+    "ratings": partial(scan_csv_numeric, schema=RATING_FILE_SCHEMA),
 }
 
 # The tables in which each source's files are archived, one file per row.
@@ -33,8 +41,20 @@ def folder_delivery(spark: SparkSession, path: str, source: str) -> Delivery:
 
 def archived_delivery(spark: SparkSession, data_dir: str, source: str) -> Delivery:
     """The files of a source, from its archive table."""
-    archive = load_for_parsing(spark, data_dir, ARCHIVES[source], "file_id")
-    return READERS[source](files_in_table(archive))
+    return READERS[source](_archived_files(spark, data_dir, source))
+
+
+def preview_files(files: RawFiles, source: str, n: int, seed: int) -> DataFrame:
+    """The ``preview`` of a source's accepted files, with each ``record`` as a JSON object."""
+    if source == "ratings":
+        records = rename_columns(READERS[source](files, numbered=True).records(), RATING_RENAMES)
+    else:
+        records = READERS[source](files).records()
+    content = [name for name in records.columns if name not in ("file_id", "pos")]
+    record = F.col(RECORD) if source == "wiki" else F.struct(*content)
+    shown = preview(records, ["file_id", "pos"], n, seed)
+    text = F.to_json(record, {"ignoreNullFields": "false"})
+    return shown.withColumn("record", text).drop(*content)
 
 
 def read_wiki_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
@@ -63,4 +83,34 @@ def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(reports, "source")
 
 
-JOBS = (validate_source_files,)
+def preview_sources(
+    spark: SparkSession,
+    data_dir: str,
+    target: Target | None = None,
+    sources: Sequence[str] = tuple(READERS),
+    n: int = 5,
+    seed: int = 0,
+) -> DataFrame:
+    """The size and the first and last ``n`` records of each archived source, in file order.
+
+    ``n`` random records of each are stored in ``source_samples``, the same for the same seed.
+    Rejected files add nothing.
+    """
+    if not sources or not set(sources) <= set(READERS):
+        raise TablewashError(f"choose sources among {', '.join(READERS)}")
+
+    def look_at(source: str) -> DataFrame:
+        return preview_files(_archived_files(spark, data_dir, source), source, n, seed)
+
+    previews = side_by_side(spark, [partial(look_at, source) for source in sources])
+    shown = labelled_union(dict(zip(sources, previews, strict=True)), "source")
+    drawn = shown.filter("side = 'sample'").select("source", "file_id", "pos", "record")
+    write_replace_rows(drawn, open_table(spark, target, "source_samples"))
+    return shown.filter("side != 'sample'")
+
+
+def _archived_files(spark: SparkSession, data_dir: str, source: str) -> RawFiles:
+    return files_in_table(load_for_parsing(spark, data_dir, ARCHIVES[source], "file_id"))
+
+
+JOBS = (validate_source_files, preview_sources)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.errors import MissingInputError, RejectedFileError
@@ -180,6 +180,20 @@ class Delivery:
         return records.join(self.rejected.select("file_id"), "file_id", "left_anti")
 
 
+def with_positions(stored: DataFrame) -> DataFrame:
+    """Add ``pos``, each record's place in its file from 0, without sorting the records.
+
+    Their ``serial`` numbers must be consecutive within each ``block`` of a file.
+    """
+    blocks = stored.groupBy("file_id", "block").agg(
+        F.count("*").alias("n_records"), F.max("serial").alias("last_serial")
+    )
+    last_pos = F.sum("n_records").over(Window.partitionBy("file_id").orderBy("block")) - 1
+    shifts = blocks.select("file_id", "block", (last_pos - F.col("last_serial")).alias("shift"))
+    shifted = stored.join(materialize(shifts), ["file_id", "block"])
+    return shifted.withColumn("pos", F.expr("serial + shift")).drop("shift")
+
+
 def _file_name(escaped: Column) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
 

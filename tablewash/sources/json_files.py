@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions import cells
 from tablewash.operators.records import accept_repeated_keys
-from tablewash.sources.files import WHOLE_FILE_BYTES, Delivery, RawFiles
-from tablewash.workspace import materialize
+from tablewash.sources.files import WHOLE_FILE_BYTES, Delivery, RawFiles, with_positions
 
 _FAULT = "invalid JSON, something other than an object, or a number or nesting beyond the limits"
 
@@ -36,7 +35,8 @@ def scan_json_records(files: RawFiles, whole_file_bytes: int = WHOLE_FILE_BYTES)
         )
 
     def as_records(rows: DataFrame) -> DataFrame:
-        return _numbered(rows) if any_split else rows.selectExpr("file_id", "serial AS pos", "rec")
+        placed = with_positions(rows) if any_split else rows.withColumnRenamed("serial", "pos")
+        return placed.select("file_id", "pos", "rec")
 
     scanned = scanned.withColumn("is_object", F.col("rec").isNotNull())
     return Delivery(files, scanned, findings, as_records, needs_header=False)
@@ -62,15 +62,3 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(_has_content(line)).select(
         "file_id", "block", F.monotonically_increasing_id(), cells.parse_object(line)
     )
-
-
-def _numbered(stored: DataFrame) -> DataFrame:
-    """Number the records of each file from the record counts of its blocks, unshuffled."""
-    blocks = stored.groupBy("file_id", "block").agg(
-        F.count("*").alias("n_records"), F.max("serial").alias("last_serial")
-    )
-    last_pos = F.sum("n_records").over(Window.partitionBy("file_id").orderBy("block")) - 1
-    shifts = blocks.select("file_id", "block", (last_pos - F.col("last_serial")).alias("shift"))
-    return stored.join(materialize(shifts), ["file_id", "block"]).selectExpr(
-        "file_id", "serial + shift AS pos", "rec"
-    )

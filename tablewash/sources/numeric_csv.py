@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewash.functions.basics import all_true, column
 from tablewash.functions.casts import converts
-from tablewash.sources.files import Delivery, RawFiles, deep_reader
+from tablewash.sources.files import Delivery, RawFiles, deep_reader, with_positions
 
 # Numbers so short that they are certain to fit their type. Nearly every line has only these.
 _SHORT_FORMS = {"bigint": r"-?\d{1,18}", "double": r"-?\d{1,18}(?:\.\d+)?"}
@@ -42,12 +42,13 @@ def scan_csv_typed(
     return rows.select(*map(typed, schema))
 
 
-def scan_csv_numeric(files: RawFiles, schema: StructType) -> Delivery:
+def scan_csv_numeric(files: RawFiles, schema: StructType, numbered: bool = False) -> Delivery:
     """Read ``file_id`` and the schema's bigint and double columns, setting broken files aside.
 
     Lines end in LF or CRLF and empty ones are skipped. The first must be exactly the header. In
     the others every field must be empty, which gives null, or a well-formed number. Anything else
-    rejects the file, so a bad value never turns into null.
+    rejects the file, so a bad value never turns into null. If ``numbered``, each record also has
+    ``pos``, its place after the header from 0.
     """
     header = ",".join(schema.names)
     types = [field.dataType.simpleString() for field in schema]
@@ -75,7 +76,10 @@ def scan_csv_numeric(files: RawFiles, schema: StructType) -> Delivery:
     )
 
     def as_records(rows: DataFrame) -> DataFrame:
-        return rows.filter("is_record").select("file_id", "record.*")
+        records = rows.filter("is_record")
+        if numbered:
+            return with_positions(records).select("file_id", "pos", "record.*")
+        return records.select("file_id", "record.*")
 
     return Delivery(files, scanned, _findings, as_records, needs_header=True)
 
