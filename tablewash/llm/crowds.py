@@ -1,9 +1,12 @@
 """Exact links within crowds: groups of texts so alike that no subtree can tell them apart.
 
-The forest would meet each pair of a crowd in most of its trees. Instead a crowd is cut into
-bounded blocks, and each two blocks are compared once, as a matrix product in one task. A task
-returns one row per text, never pairs. The work is quadratic in the distinct texts of a crowd,
-which is the price of exact link counts, but it spreads over as many tasks as it needs.
+The forest would meet each pair of a crowd in most of its trees. Instead every text is first
+measured against one consensus text. Jaccard distance obeys the triangle inequality, so the texts
+within half the allowed distance of it, the core, are all linked and need no comparison.
+
+The others, the fringe, are compared with each other and with the core in bounded blocks, each two
+blocks once, as a matrix product in one task. A task returns one row per text, never pairs. The
+work is the fringe times the crowd, and it spreads over as many tasks as it needs.
 """
 
 from __future__ import annotations
@@ -12,16 +15,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.arrays import owners_of, portions, ranges, run_offsets
+from tablewash.llm.execution import store
+from tablewash.llm.minhash import jaccard
 from tablewash.operators.joins import join_null_safe
+from tablewash.operators.windows import top_per_group
+from tablewash.workspace import release
 
 _BLOCK_TEXTS = 1500
 _MIN_BLOCKS = 5
 _CELLS_PER_STEP = 1_000_000
 
+# The texts that vote on a crowd's consensus. They decide how much work is saved, never a link.
+_VOTERS = 9
+_ROUNDING = 1e-9
+
 # A shingle goes into the matrix product if more than this share of all pairs have it.
 _DENSE_SHARE = 0.001
 
@@ -29,16 +40,66 @@ _DENSE_SHARE = 0.001
 def crowd_links(texts: DataFrame, threshold: float, block_shingles: int) -> DataFrame:
     """For texts with ``crowd``, ``copies``, ``size`` and ``shingles``: their links in their crowd.
 
-    A text gets a row for every block that it has partners in: its ``doc_id``, the number of
-    ``links`` to documents there, and as ``label`` the least id that those two blocks join it to.
+    A text gets a row for every part of the crowd that it has partners in: its ``doc_id``, the
+    number of ``links`` to documents there, and as ``label`` the least id that this part joins it
+    to. The result is stored.
     """
-    weight = F.sum(F.greatest("size", F.lit(block_shingles // _BLOCK_TEXTS)))
-    needed = F.greatest(F.ceil(weight / block_shingles), F.lit(_MIN_BLOCKS))
-    blocks = texts.groupBy("crowd").agg(F.least(F.count("*"), needed).alias("blocks"))
+    marked = mark_cores(texts, threshold)
+    in_core, weight = F.col("in_core"), F.greatest("size", F.lit(block_shingles // _BLOCK_TEXTS))
+
+    def blocks(members: Column, at_least: int) -> Column:
+        needed = F.ceil(F.sum(F.when(members, weight)) / block_shingles)
+        return F.least(F.count_if(members), F.greatest(needed, F.lit(at_least)))
+
+    crowds = store(
+        marked.groupBy("crowd").agg(
+            blocks(~in_core, _MIN_BLOCKS).alias("fringe_blocks"),
+            blocks(in_core, 1).alias("core_blocks"),
+            F.min(F.when(in_core, F.col("doc_id"))).alias("label"),
+            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        )
+    )
+    members = join_null_safe(marked, crowds, ["crowd"])
+    core = members.filter("in_core AND core_copies > copies")
+    core_links = core.selectExpr("doc_id", "label", "core_copies - copies AS links")
+    links = store(core_links.union(_fringe_links(members, threshold)))
+    release(marked, crowds)
+    return links
+
+
+def mark_cores(texts: DataFrame, threshold: float) -> DataFrame:
+    """The stored texts with ``in_core``. Any two of a crowd's core reach the threshold."""
+
+    def consensus(voters: pa.Table) -> pa.Table:
+        votes = np.frombuffer(b"".join(voters["shingles"].to_pylist()), np.uint64)
+        hashes, counts = np.unique(votes, return_counts=True)
+        agreed = hashes[2 * counts > len(voters)]
+        return pa.table({"crowd": voters["crowd"][:1], "consensus": [agreed.tobytes()]})
+
+    def similarities(centres: pa.Array, sets: pa.Array) -> pa.Array:
+        unpacked = ((np.frombuffer(b, np.uint64) for b in a.to_pylist()) for a in (centres, sets))
+        return pa.array(map(jaccard, *unpacked), pa.float64())
+
+    texts = texts.select("crowd", "doc_id", "copies", "size", "shingles")
+    voters = top_per_group(texts, ["crowd"], [F.xxhash64("doc_id")], _VOTERS).groupBy("crowd")
+    centres = store(voters.applyInArrow(consensus, "crowd long, consensus binary"))
+    similarity = F.arrow_udf(similarities, "double")("consensus", "shingles")
+    in_core = (similarity >= (1 + threshold) / 2 + _ROUNDING).alias("in_core")
+    marked = store(join_null_safe(texts, centres, ["crowd"]).select(*texts.columns, in_core))
+    release(centres)
+    return marked
+
+
+def _fringe_links(members: DataFrame, threshold: float) -> DataFrame:
+    """Compare every two blocks unless both are of the core, whose blocks are numbered last."""
+    in_core, fringe, core = F.col("in_core"), F.col("fringe_blocks"), F.col("core_blocks")
+    draw = F.xxhash64("doc_id")
+    block = F.when(in_core, fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe))
+    partners = F.when(in_core, fringe).otherwise(fringe + core)
     seats = (
-        join_null_safe(texts, blocks, ["crowd"])
-        .withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
+        members.filter(fringe > 0)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .selectExpr(
             "crowd",
             "least(block, other) AS low_block",

@@ -73,7 +73,7 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     found = _search(contenders, forest, floor)
     crowded = contenders.filter("crowd IS NOT NULL")
     if not crowded.isEmpty():
-        found.append(store(crowd_links(crowded, forest.threshold, forest.block_shingles)))
+        found.append(crowd_links(crowded, forest.threshold, forest.block_shingles))
 
     links = reduce(DataFrame.union, (part.select("doc_id", "label", "links") for part in found))
     components = _components(links.select("doc_id", "label")).toDF("doc_id", "component")
