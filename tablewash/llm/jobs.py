@@ -21,6 +21,7 @@ from tablewash.llm import (
     top_k,
 )
 from tablewash.llm.tokenizing import tokenizer_file
+from tablewash.operators.joins import join_null_safe
 from tablewash.sources.tables import load_for_parsing, load_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -137,16 +138,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items: how many, and the best match with its score."""
+    """Whether each document holds benchmark items: how many, and the best match with its score.
+
+    Rows that share a ``doc_id``, be it null, are judged together, and an item counts once for them.
+    """
     items = load_table(spark, data_dir, "benchmark")
     leaks = decontamination.find_leaks(load_documents(spark, data_dir), items)
-    leaks = leaks.groupBy("doc_id").agg(
+    best = leaks.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+    leaking = best.groupBy("doc_id").agg(
         F.count("*").alias("n_items"),
         F.min_by("item_id", F.struct(-F.col("score"), "item_id")).alias("item_id"),
         F.max("score").alias("score"),
     )
     ids = load_table(spark, data_dir, "documents").select("doc_id")
-    return ids.join(leaks, "doc_id", "left").selectExpr(
+    return join_null_safe(ids, leaking, ["doc_id"], "left").selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",

@@ -10,7 +10,7 @@ import pytest
 from tablewash.llm import decontamination, jobs
 from tablewash.llm.alignment import GAP, MATCH, MISMATCH, align
 from tests.llm.corpora import prose, table, words
-from tests.support import assert_same_rows, read_rows, values
+from tests.support import assert_same_rows, read_rows, values, write_tables
 
 ITEMS = "item_id long, text string"
 
@@ -95,3 +95,23 @@ def test_the_report_flags_every_verbatim_copy_in_the_sample(spark, sample):
     flagged = {row.doc_id for row in report if row.contaminated}
     assert len(report) == len(texts)
     assert verbatim and verbatim <= flagged and len(flagged) <= 1.2 * len(verbatim)
+
+
+def test_the_report_counts_an_item_once_for_repeated_rows_and_flags_null_ids(spark, tmp_path):
+    item, other, clean = (prose(random.Random(seed), 30) for seed in range(3))
+    rows = [(1, item), (1, item), (2, f"{other} {item}"), (3, clean), (None, other)]
+    folder = write_tables(
+        tmp_path,
+        documents=[{"doc_id": doc_id, "text": text} for doc_id, text in rows],
+        benchmark=[{"item_id": 7, "text": item}, {"item_id": 8, "text": other}],
+    )
+    assert_same_rows(
+        jobs.contamination_report(spark, folder),
+        [
+            (1, True, 1, 7, 1.0),
+            (1, True, 1, 7, 1.0),
+            (2, True, 2, 7, 1.0),
+            (3, False, 0, None, 0.0),
+            (None, True, 1, 8, 1.0),
+        ],
+    )
