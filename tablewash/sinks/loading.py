@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewash.errors import LoadError, RejectedFileError
+from tablewash.errors import LoadError, MissingInputError, RejectedFileError
 from tablewash.functions.basics import quoted
 from tablewash.operators.columns import rename_columns
 from tablewash.operators.windows import running_total
@@ -90,6 +90,8 @@ def bulk_load(
     spark = table.spark
     outcome = "replaced" if table.exists() else "created"
     chunks = _chunks(list_files(spark, path), len(",".join(schema.names)), chunk_bytes)
+    if not chunks:
+        raise MissingInputError(f"there are no files at {path}")
     load = hashlib.sha256(repr((chunks, schema, renames)).encode()).hexdigest()[:32]
 
     in_place = isinstance(table, FolderTable)
@@ -153,18 +155,14 @@ def _chunks(listing: DataFrame, header_bytes: int, chunk_bytes: int) -> list[_Ch
     """Consecutive files of about ``chunk_bytes`` in all. A file that cannot be loaded raises."""
     size = F.col("n_bytes")
     fault = F.when(size.isNull(), HIDDEN_DETAIL).when(size < header_bytes, "the header is missing")
-    summary = [
-        F.min(F.concat("file_name", F.lit(": "), fault)),
-        F.sum(size),
-        F.min("file_id"),
-        F.max("file_id"),
-        F.bit_xor(F.xxhash64("file_id", size, "modified")),
-    ]
-    first_fault, total, *everything = listing.agg(*summary).first()
-    if first_fault:
-        raise RejectedFileError(first_fault)
-    if total <= chunk_bytes:
-        return [_Chunk(*everything)]
     lined_up = running_total(listing, [], ["file_id"], size, "through")
-    chunks = lined_up.groupBy(F.expr(f"(through - n_bytes) DIV {chunk_bytes}")).agg(*summary[2:])
-    return sorted(_Chunk(*chunk) for _, *chunk in chunks.collect())
+    chunks = lined_up.groupBy(F.expr(f"(through - n_bytes) DIV {max(chunk_bytes, 1)}")).agg(
+        F.min(F.concat("file_name", F.lit(": "), fault)).alias("fault"),
+        F.min("file_id").alias("first"),
+        F.max("file_id").alias("last"),
+        F.bit_xor(F.xxhash64("file_id", size, "modified")).alias("digest"),
+    )
+    found = chunks.collect()
+    if faults := [chunk.fault for chunk in found if chunk.fault]:
+        raise RejectedFileError(min(faults))
+    return sorted(_Chunk(chunk.first, chunk.last, chunk.digest) for chunk in found)

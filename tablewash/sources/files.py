@@ -56,7 +56,7 @@ def deep_reader(spark: SparkSession) -> DataFrameReader:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``listing`` of all files at or below a path, with the time each was ``modified``.
 
-    The path may be a folder, a file or a glob. One that is missing or has no files is an error.
+    The path may be a folder, a file or a glob. One that is missing is an error.
     """
     scan = deep_reader(spark).format("binaryFile").load(path)
     sizes = scan.select(
@@ -75,14 +75,14 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     leaves = FileSystem(spark, path).leaves(path)
     hidden = leaves.filter(F.col("tail").rlike(_HIDDEN) & ~F.col("path").rlike(_BOOKKEEPING))
     hidden = hidden.selectExpr("path AS file_id", "tail AS file_name")
-    listing = materialize(visible.unionByName(hidden, allowMissingColumns=True))
-    if listing.isEmpty():
-        raise MissingInputError(f"there are no files at {path}")
-    return listing
+    return visible.unionByName(hidden, allowMissingColumns=True)
 
 
 def files_in_folder(spark: SparkSession, path: str) -> RawFiles:
-    """The files of ``list_files``. ``file_id`` is the path, so they are in the order of names."""
+    """The files of ``list_files``, at least one. ``file_id`` is the path, which orders them."""
+    listing = materialize(list_files(spark, path))
+    if listing.isEmpty():
+        raise MissingInputError(f"there are no files at {path}")
     about = [
         F.col("_metadata.file_path").alias("file_id"),
         _file_name(F.col("_metadata.file_name")),
@@ -99,7 +99,7 @@ def files_in_folder(spark: SparkSession, path: str) -> RawFiles:
         block = F.col("_metadata.file_block_start").alias("block")
         return split.select(*about, block, F.col("value").alias("line"))
 
-    return RawFiles(list_files(spark, path), bodies, lines)
+    return RawFiles(listing, bodies, lines)
 
 
 def files_in_table(table: DataFrame, block_lines: int = 100_000) -> RawFiles:

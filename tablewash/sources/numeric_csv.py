@@ -29,9 +29,12 @@ def scan_csv_typed(
 
     def typed(field: StructField) -> Column:
         text, to = column(field.name), field.dataType.simpleString()
-        sound = text.isNull() | converts(text, to) | (text.rlike(_NON_FINITE) & (to == "double"))
+        value = text.try_cast(to)
+        # A number that prints as it was written needs no pattern, and nearly all do.
+        plain = value.cast("string").eqNullSafe(text) if to in _SHORT_FORMS else text.isNull()
+        sound = plain | converts(text, to) | (text.rlike(_NON_FINITE) & (to == "double"))
         message = F.format_string(f"%s: '%s' is no {to}", "_metadata.file_name", text)
-        return F.when(~sound, F.raise_error(message)).otherwise(text.try_cast(to)).alias(field.name)
+        return F.when(sound, value).otherwise(F.raise_error(message)).alias(field.name)
 
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     rows = deep_reader(spark).csv(

@@ -15,7 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from tablewash.errors import LoadError, RejectedFileError, SchemaMismatchError
+from tablewash.errors import LoadError, MissingInputError, RejectedFileError, SchemaMismatchError
 from tablewash.operators.dedupe import sum_by_key
 from tablewash.sinks import loading
 from tablewash.sinks.folder import Batch, FolderTable
@@ -282,6 +282,20 @@ def test_a_bulk_load_takes_subfolders_and_values_that_are_not_finite(folder, loa
     assert_same_rows(stored, [("NaN",), ("-Infinity",)])
 
 
+def test_a_bulk_load_takes_numbers_that_are_not_written_as_they_print(folder, load_csv, tmp_path):
+    (tmp_path / "csv" / "a.csv").write_text("k,x\n007,4\n+7,.5\n 7 ,1e1\n")
+    load_csv(folder)
+    assert_same_rows(folder.read().filter("k = 7"), [(7, 4.0), (7, 0.5), (7, 10.0)])
+
+
+def test_a_bulk_load_without_files_changes_nothing(folder, load_csv, tmp_path):
+    load_csv(folder)
+    (tmp_path / "bare").mkdir()
+    with pytest.raises(MissingInputError):
+        loading.bulk_load(str(tmp_path / "bare"), folder.read().schema, folder)
+    assert folder.count() == 6
+
+
 def test_copies_are_compared_by_how_often_each_row_occurs(spark):
     def rows(*numbers):
         return spark.createDataFrame([(number,) for number in numbers], "x int")
