@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.basics import quoted
 from tablewash.operators.columns import rename_columns
+from tablewash.session import fits_broadcast
+
+
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per key, to be joined without sorting the larger side."""
+    if fits_broadcast(stored.sparkSession, 8 * len(stored.columns) * stored.count()):
+        return F.broadcast(stored)
+    return stored.hint("shuffle_hash")
 
 
 def join_null_safe(

@@ -1,30 +1,40 @@
 """For every set, the other sets that it overlaps most, exactly.
 
-The shared members of all sets are a sparse matrix times its own transpose. That product is cut
-into tiles of about equal work. A member's sets reach a tile as two arrays, the task counts in
-memory, and only each set's best partners leave it, so the pairs behind the counts never become
-rows. A set too large for one tile is spread over several, whose counts are then added up.
+The shared members of all sets are a sparse matrix times its own transpose. The sets are dealt into
+blocks, and every two blocks make a square tile of that product, so the number of blocks, and with
+it the copies of the input, grows only with the root of the work. A member's sets reach a tile
+packed into parcels, the task counts them a portion at a time, and only each set's best partners
+leave it, so the pairs behind the counts are never shuffled. A set too large for one tile is spread
+over several blocks, whose counts are then added up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.basics import column
-from tablewash.operators.joins import join_null_safe
+from tablewash.operators.joins import as_lookup, join_null_safe
+from tablewash.operators.spreading import distinct_rows, task_count
 from tablewash.operators.windows import top_per_group
 from tablewash.workspace import materialize, release
 
 # The coincidences that a tile counts on average, and the most sets in one array of a member.
-TILE_WORK = 1_000_000
+TILE_WORK = 12_000_000
 LIST_LENGTH = 50_000
 
-_COUNTS = "set_id long, other_id long, both_sizes long, n_shared long"
+# The entries that a task packs, or the coincidences that it counts, at a time.
+_PORTION = 500_000
+
+_PARCELS = "tile int, left binary, left_lengths binary, right binary, right_lengths binary"
+_COUNTS = "set_id long, other_id long, both_sizes long, n_shared long, is_partial boolean"
 
 
 def top_overlaps(
@@ -42,39 +52,35 @@ def top_overlaps(
     rows with a null not at all, and sets that share nothing are no partners.
     """
     named = df.select(column(set_col).cast("long"), column(member_col)).toDF("set_id", "member")
-    pairs = materialize(named.dropna().distinct())
-    degrees = pairs.groupBy("member").agg(F.count("*").alias("degree"))
-    figures = map(F.expr, ("count(*) AS size", "sum(degree) AS work", "max(degree) AS longest"))
-    sets = materialize(join_null_safe(pairs, degrees, ["member"]).groupBy("set_id").agg(*figures))
-    work, longest = sets.agg(F.sum("work"), F.max("longest")).first()
-    stripes = (longest or 0) // list_length + 1
-    block_work = tile_work * stripes
-    blocks = (work or 0) // block_work + 1
-
-    shares = sets.selectExpr("set_id", "size", f"work DIV {block_work} + 1 AS parts")
-    sized = materialize(join_null_safe(pairs, shares, ["set_id"]))
-    release(pairs, sets)
-    block = F.pmod(F.hash("set_id") + F.pmod(F.xxhash64("member"), "parts"), blocks)
-    rows = sized.groupBy("member", block.alias("block")).agg(
-        F.collect_list(F.struct("set_id", "size", "parts")).alias("sets")
-    )
-    columns = sized.groupBy("member", F.pmod(F.xxhash64("set_id"), stripes).alias("stripe")).agg(
-        F.collect_list(F.struct("set_id", "size")).alias("others")
+    pairs = materialize(distinct_rows(named.dropna()))
+    tasks = task_count(df.sparkSession, pairs.count())
+    sizes = pairs.groupBy("set_id").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.withColumn("parts", F.expr(f"4 * size DIV {tile_work} + 1")))
+    members = materialize(
+        join_null_safe(pairs, as_lookup(sizes), ["set_id"])
+        .repartition(tasks, "member")
+        .groupBy("member")
+        .agg(
+            F.expr("collect_list(struct(set_id, pmod(xxhash64(member), parts) AS part)) AS sets"),
+            F.expr(f"get(sort_array(collect_list(size)), {n}) AS reach"),
+        )
+        .selectExpr("sets", "reach", "bigint(size(sets)) AS degree")
+        .filter("degree > 1")
     )
-    tiles = rows.selectExpr("*", f"explode(sequence(0L, {stripes - 1})) AS stripe")
-    tiles = tiles.join(columns, ["member", "stripe"])
+    sets = materialize(_with_floors(sizes, members))
+    release(pairs, sizes)
 
-    # Tiles are small in bytes but costly, so Spark must not merge their partitions by size.
-    most = max(
-        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        df.sparkSession.sparkContext.defaultParallelism,
-    )
-    tiles = tiles.repartition(min(blocks * stripes, most), "block", "stripe")
-    counts = tiles.groupBy("block", "stripe").applyInArrow(_tile_counter(n), _COUNTS)
+    work, longest = members.selectExpr("sum(degree * degree)", "max(degree)").first()
+    blocks = max(math.isqrt((work or 0) // tile_work), (longest or 0) // list_length) + 1
+    counts = _count_in_tiles(members, sets, blocks, n)
+
+    # A set's finished counts meet in one task, which cuts them. Its partial ones stay spread.
     scored = (
-        counts.groupBy("set_id", "other_id", "both_sizes")
+        counts.withColumn("lane", F.expr("if(is_partial, other_id, NULL)"))
+        .repartition(tasks, "set_id", "lane")
+        .groupBy("set_id", "lane", "other_id", "both_sizes")
         .agg(F.sum("n_shared").alias("n_shared"))
-        .withColumn("n_either", F.expr("both_sizes - n_shared"))
+        .selectExpr("set_id", "other_id", "n_shared", "both_sizes - n_shared AS n_either")
         .withColumn("similarity", F.expr("n_shared / n_either"))
     )
     order = [F.desc("similarity"), F.desc("n_shared"), "other_id"]
@@ -82,40 +88,159 @@ def top_overlaps(
     return best.select("set_id", "place", "other_id", "n_shared", "n_either", "similarity")
 
 
-def _tile_counter(n: int) -> Callable[[pa.Table], pa.Table]:
+def _with_floors(sizes: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``floor``, a similarity that all of a set's best partners are sure to have.
+
+    A member with a ``reach`` is in enough sets of at most that size to fill anyone's list of
+    partners, and each of them shares at least this member with the member's other sets.
+    """
+    entries = members.dropna(subset="reach").selectExpr("explode(sets.set_id) AS set_id", "reach")
+    reaches = entries.groupBy("set_id").agg(F.min("reach").alias("reach"))
+    floor = "coalesce(1 / (size + reach - 1), 0) AS floor"
+    return sizes.join(reaches, "set_id", "left").selectExpr("set_id", "size", "parts", floor)
+
+
+def _count_in_tiles(members: DataFrame, sets: DataFrame, blocks: int, n: int) -> DataFrame:
+    """From every tile, each set's best partners and the partial counts of the sets in parts."""
+    placed = members.selectExpr(
+        "sets.set_id AS ids", f"transform(sets, s -> pmod(hash(s.set_id) + s.part, {blocks})) AS at"
+    )
+    parcels = placed.mapInArrow(_parcel_packer(blocks), _PARCELS)
+
+    homes = f"transform(sequence(0, parts - 1), part -> pmod(hash(set_id) + part, {blocks}))"
+    tile = "int(greatest(a, b) * (greatest(a, b) + 1) DIV 2 + least(a, b))"
+    tiles = f"flatten(transform({homes}, a -> transform(sequence(0, {blocks - 1}), b -> {tile})))"
+    listed = sets.selectExpr("*", f"explode(array_distinct({tiles})) AS tile")
+
+    # Tiles are small in bytes but costly, so Spark must not merge their partitions by size.
+    n_tiles = blocks * (blocks + 1) // 2
+    one, other = (t.repartitionById(n_tiles, "tile").groupBy("tile") for t in (parcels, listed))
+    return one.cogroup(other).applyInArrow(_tile_counter(n), _COUNTS)
+
+
+def _parcel_packer(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pack, for every two blocks, the sets in either of the members that have some in both.
+
+    The tile of a block with itself has only a left side.
+    """
+
+    def pack(numbers: np.ndarray) -> bytes:
+        """The count, then the numbers' bytes in planes, of which most are constant."""
+        planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+        return len(numbers).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+    def parcels(members: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, at = (pc.list_flatten(members[name]).to_numpy() for name in ("ids", "at"))
+        owner = np.repeat(np.arange(len(members)), pc.list_value_length(members["ids"]).to_numpy())
+        ends = np.bincount(at, minlength=blocks).cumsum()
+        lists, present = [], np.zeros((blocks, len(members)), bool)
+        for block, entries in enumerate(np.split(np.argsort(at, kind="stable"), ends[:-1])):
+            lists.append((ids[entries], *np.unique(owner[entries], return_counts=True)))
+            present[block, owner[entries]] = True
+
+        def side(block: int, other: int) -> tuple[np.ndarray, np.ndarray]:
+            sets, owners, lengths = lists[block]
+            wanted = lengths > 1 if block == other else present[other, owners]
+            return sets[np.repeat(wanted, lengths)], lengths[wanted]
+
+        names = ["tile", "left", "left_lengths", "right", "right_lengths"]
+        for low, high in combinations_with_replacement(range(blocks), 2):
+            left = side(low, high)
+            if len(left[0]):
+                right = (None, None) if low == high else map(pack, side(high, low))
+                packed = [pa.array([part], pa.binary()) for part in (*map(pack, left), *right)]
+                tile = pa.array([high * (high + 1) // 2 + low], pa.int32())
+                yield pa.record_batch([tile, *packed], names)
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_entries = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_entries += len(batch["ids"].flatten())
+            if n_entries >= _PORTION:
+                yield from parcels(pa.Table.from_batches(held))
+                held, n_entries = [], 0
+        if n_entries:
+            yield from parcels(pa.Table.from_batches(held))
+
+    return pack_all
+
+
+def _tile_counter(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The work of one tile. The functions are local so that they travel with the task."""
 
-    def distinct_sets(lists: pa.ListArray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """The fields of the different sets by rising id, and each entry's index among them."""
-        entries = lists.flatten()
-        ids = entries.field("set_id").to_numpy()
-        _, first, index = np.unique(ids, return_index=True, return_inverse=True)
-        return {f.name: entries.field(f.name).to_numpy()[first] for f in entries.type}, index
-
-    def count(tile: pa.Table) -> pa.Table:
-        left, right = (tile[name].combine_chunks() for name in ("sets", "others"))
-        (sets, set_index), (others, other_index) = distinct_sets(left), distinct_sets(right)
-        lengths = right.value_lengths().to_numpy().astype(np.int64)
-        member = left.value_parent_indices().to_numpy()
-        runs = lengths[member]
-        at = np.arange(runs.sum()) + np.repeat(lengths.cumsum()[member] - runs.cumsum(), runs)
-        width = len(others["set_id"])
-        coincidences = np.repeat(set_index, runs) * width + other_index[at]
-        cells, shared = np.unique(coincidences, return_counts=True)
-        row, col = np.divmod(cells, width)
-        both_sizes = sets["size"][row] + others["size"][col]
-
-        # The sort is stable, so ties stay in the order of ids. A set is among its own best.
-        ranked = np.lexsort((-shared, -shared / (both_sizes - shared), row))
-        place = np.arange(len(row)) - np.searchsorted(row, np.arange(len(sets["set_id"])))[row]
-        kept = ranked[(place <= n) | (sets["parts"][row] > 1)]
-        kept = kept[sets["set_id"][row[kept]] != others["set_id"][col[kept]]]
+    def unpack(parcels: pa.ChunkedArray) -> np.ndarray:
+        numbers = []
+        for packed in parcels.to_pylist():
+            planes = pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8]), "zstd")
+            numbers.append(np.frombuffer(planes, np.uint8).reshape(8, -1).T.flatten().view("<i8"))
+        return np.concatenate(numbers)
+
+    def shared_members(parcels: pa.Table, ids: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """Portions of (one set, another, members shared), each pair once, as indices in ``ids``."""
+        if not len(parcels):
+            return
+
+        def side(name: str) -> tuple[np.ndarray, np.ndarray]:
+            index = pc.index_in(unpack(parcels[name]), ids).to_numpy()
+            return index, unpack(parcels[f"{name}_lengths"])
+
+        one_block = parcels["right"].null_count > 0
+        left, left_lengths = side("left")
+        right, lengths = (left, left_lengths) if one_block else side("right")
+        by_set = np.argsort(left)
+        member = np.repeat(np.arange(len(lengths), dtype=np.int32), left_lengths)[by_set]
+        left, runs, ends = left[by_set], lengths[member], lengths.cumsum()[member]
+
+        # A portion ends where a set does, so that its counts are complete.
+        marks = np.searchsorted(runs.cumsum(), np.arange(0, runs.sum(), _PORTION))
+        for start, stop in pairwise([*np.unique(np.searchsorted(left, left[marks])), len(left)]):
+            run = runs[start:stop]
+            at = np.arange(run.sum()) + np.repeat(ends[start:stop] - run.cumsum(), run)
+            coincidences = np.repeat(left[start:stop].astype(np.int64) << 32, run) | right[at]
+            cells, shared = np.unique(coincidences, return_counts=True)
+            row, col = cells >> 32, cells & 0xFFFFFFFF
+            once = row < col if one_block else slice(None)
+            yield row[once], col[once], shared[once]
+
+    def count(parcels: pa.Table, sets: pa.Table) -> pa.Table:
+        sets = sets.sort_by("set_id")
+        ids, size, floor = (sets[name].to_numpy().copy() for name in ("set_id", "size", "floor"))
+        in_parts = sets["parts"].to_numpy() > 1
+
+        def cut(found: list[np.ndarray]) -> np.ndarray:
+            """Keep each set's best, and raise its floor to the last of a full list."""
+            row, col, shared = cells = np.hstack(found)
+            similarity = shared / (size[row] + size[col] - shared)
+            ranked = np.lexsort((col, -shared, -similarity, row))
+            place = np.arange(1, len(row) + 1) - np.searchsorted(row[ranked], row[ranked])
+            last = ranked[place == n]
+            floor[row[last]] = similarity[last]
+            return cells[:, ranked[place <= n]]
+
+        best, partial, n_new = [np.empty((3, 0), np.int64)], [], 0
+        for one, other, shared in shared_members(parcels, pa.array(ids)):
+            # A partial count may yet grow to the size of the smaller set.
+            unfinished, sizes = in_parts[one] | in_parts[other], (size[one], size[other])
+            most = np.where(unfinished, np.minimum(*sizes), shared)
+            at_best = most / (np.add(*sizes) - most)
+            for row, col in ((one, other), (other, one)):
+                kept = np.flatnonzero(at_best >= floor[row])
+                cells = np.stack([row[kept], col[kept], shared[kept]])
+                partial.append(cells[:, unfinished[kept]])
+                best.append(cells[:, ~unfinished[kept]])
+                n_new += best[-1].shape[1]
+            if n_new > max(_PORTION, best[0].shape[1]):
+                best, n_new = [cut(best)], 0
+
+        row, col, shared = np.hstack([cut(best), *partial])
         return pa.table(
             {
-                "set_id": sets["set_id"][row[kept]],
-                "other_id": others["set_id"][col[kept]],
-                "both_sizes": both_sizes[kept],
-                "n_shared": shared[kept],
+                "set_id": ids[row],
+                "other_id": ids[col],
+                "both_sizes": size[row] + size[col],
+                "n_shared": shared,
+                "is_partial": in_parts[row] | in_parts[col],
             }
         )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tablewash.session import build_session
 from tests import odd_tables
-from tests.support import sample_dir, write_tables
+from tests.support import Shuffles, sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,37 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shuffles_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Run a step with an event log, and return its result and what its tasks shuffled."""
+
+    def run(step: Callable[[], object]) -> tuple[object, Shuffles]:
+        folder, context, jvm = tmp_path_factory.mktemp("log"), spark._jsc.sc(), spark._jvm
+        plain = context.getConf().set("spark.eventLog.compress", "false")
+        plain.set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            result = step()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "events").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return result, Shuffles(
+            sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+            sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+            max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        )
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_dir("sf0.01")

@@ -6,6 +6,7 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
+class Shuffles(NamedTuple):
+    """What a step shuffled in all, and the most rows that one of its tasks received."""
+
+    n_bytes: int
+    n_rows: int
+    largest_task: int
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as 'sf0.01'."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

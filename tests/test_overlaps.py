@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from tablewash.operators import overlaps
 from tablewash.operators.overlaps import top_overlaps
 from tests.support import assert_same_rows
 
@@ -36,3 +37,21 @@ def test_the_result_does_not_depend_on_the_tiles(spark, tile_work, list_length):
     df = spark.createDataFrame([*rows, (None, 1), (1, None), (2, None)], "film long, viewer long")
     found = top_overlaps(df, "film", "viewer", 3, tile_work, list_length)
     assert_same_rows(found, brute_force(rows, 3))
+
+
+def test_the_shuffle_follows_the_rows_and_not_the_pairs_of_sets(spark, shuffles_of):
+    rng = random.Random(2)
+    rows = [(set_id, member) for member in range(60) for set_id in rng.sample(range(600), 400)]
+    df = spark.createDataFrame(rows, "film long, viewer long")
+    found, shuffles = shuffles_of(lambda: top_overlaps(df, "film", "viewer", 3, 200_000).collect())
+    assert_same_rows(found, brute_force(rows, 3))
+    assert shuffles.n_bytes < 100 * len(rows)
+
+
+@pytest.mark.parametrize("tile_work", [10**6, 300])
+def test_ties_among_small_sets_survive_counting_in_portions(spark, monkeypatch, tile_work):
+    monkeypatch.setattr(overlaps, "_PORTION", 40)
+    rng = random.Random(3)
+    rows = [(int(400 ** rng.random()), rng.randrange(150)) for _ in range(900)]
+    df = spark.createDataFrame(rows, "film long, viewer long")
+    assert_same_rows(top_overlaps(df, "film", "viewer", 4, tile_work), brute_force(rows, 4))
