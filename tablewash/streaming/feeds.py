@@ -10,6 +10,7 @@ import logging
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,19 @@ FEED_SCHEMA = (
 )
 RECORD_SCHEMA = "src_pos bigint, rec string"
 
+STATE_BUCKETS = 4096
+
+# A viewer's rating of a film as the state store has it. After the ids, the fields order it by age.
+_HELD_RATING = np.dtype(
+    [
+        ("user_id", "<i8"),
+        ("movie_id", "<i8"),
+        ("has_time", "?"),
+        ("rated_at", "<i8"),
+        ("half_stars", "i1"),
+    ]
+)
+
 
 def rating_loader(feed: DataFrame, folder: str) -> StreamJob:
     """Append each distinct rating to ``ratings`` once, however much later it is delivered again.
@@ -60,12 +74,16 @@ def rating_loader(feed: DataFrame, folder: str) -> StreamJob:
     return StreamJob(ratings.dropDuplicates(), store, table.read)
 
 
-def live_rating_counts(feed: DataFrame, catalogue: DataFrame, folder: str) -> StreamJob:
+def live_rating_counts(
+    feed: DataFrame, catalogue: DataFrame, folder: str, buckets: int = STATE_BUCKETS
+) -> StreamJob:
     """Count each film's viewers by their current rating, which replaces any earlier one of theirs.
 
-    Spark's state store holds the current rating of each viewer and film, so a batch touches only
-    its own pairs and adds only the differences it makes to ``viewer_counts``. The result has
-    titles from the typed ``catalogue``.
+    Spark's state store holds the current rating of each viewer and film, in ``buckets`` that are
+    chosen by both, so no film or viewer makes a hot one. A batch touches only the buckets of its
+    own pairs and adds only the differences it makes to ``viewer_counts``. Allow a bucket for every
+    10,000 pairs expected; their number must not change while a checkpoint is in use. The result
+    has titles from the typed ``catalogue``.
     """
     table = folder_table(feed.sparkSession, folder, "viewer_counts")
     counts = MergedTable(table, ["movie_id"], sum_by_key)
@@ -82,7 +100,7 @@ def live_rating_counts(feed: DataFrame, catalogue: DataFrame, folder: str) -> St
         titled = left_enrich(counts.read(), titles, ["movie_id"], ["id"])
         return titled.select("movie_id", "title", *COUNT_COLUMNS)
 
-    return StreamJob(_rating_moves(feed.filter(is_countable())), store, read)
+    return StreamJob(_rating_moves(feed.filter(is_countable()), buckets), store, read)
 
 
 def daily_feed_monitor(feed: DataFrame, folder: str) -> StreamJob:
@@ -120,34 +138,43 @@ def first_film_records(scraped: DataFrame, folder: str) -> StreamJob:
     return StreamJob(typed, films.merge, films.read)
 
 
-def _rating_moves(feed: DataFrame) -> DataFrame:
+def _rating_moves(feed: DataFrame, buckets: int) -> DataFrame:
     """A ``step`` of 1 for each rating that becomes current, and of -1 for the one it displaces."""
 
     def update(
-        key: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
+        key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        ages = ("has_time", "rated_at", "rating")
-        latest = max(max(zip(*(rows[name].tolist() for name in ages))) for rows in arrivals)
-        if state.exists and latest <= state.get:
-            return
-        moves = [(key[1], latest[-1], 1)]
-        if state.exists:
-            moves.append((key[1], state.get[-1], -1))
-        state.update(latest)
-        yield pd.DataFrame(moves, columns=["movie_id", "rating", "step"])
+        fields = _HELD_RATING.names
+        held = np.frombuffer(state.get[0] if state.exists else b"", _HELD_RATING)
+        for frame in arrivals:
+            rows = np.empty(len(held) + len(frame), _HELD_RATING)
+            for name in fields:
+                rows[name] = np.concatenate([frame[name].to_numpy(), held[name]])
+            # The sort is stable, so a held rating comes after its redeliveries and stays current.
+            order = np.lexsort([rows[name] for name in reversed(fields)])
+            rows = rows[order]
+            users, movies = rows["user_id"], rows["movie_id"]
+            is_current = np.append((users[1:] != users[:-1]) | (movies[1:] != movies[:-1]), True)
+            step = is_current.astype(np.int64) - (order >= len(frame))
+            held, moved = rows[is_current], step != 0
+            if moved.any():
+                state.update((held.tobytes(),))
+                moves = {"movie_id": movies, "rating": rows["half_stars"] / 2, "step": step}
+                yield pd.DataFrame({name: values[moved] for name, values in moves.items()})
 
     # A null would turn the times into floats in pandas, which cannot hold every long.
     aged = feed.selectExpr(
+        f"pmod(xxhash64(user_id, movie_id), {buckets}) AS bucket",
         "user_id",
         "movie_id",
         "rated_at IS NOT NULL AS has_time",
         "coalesce(rated_at, 0) AS rated_at",
-        "rating",
+        "tinyint(2 * rating) AS half_stars",
     )
-    return aged.groupBy("user_id", "movie_id").applyInPandasWithState(
+    return aged.groupBy("bucket").applyInPandasWithState(
         update,
         outputStructType="movie_id long, rating double, step long",
-        stateStructType="has_time boolean, rated_at long, rating double",
+        stateStructType="ratings binary",
         outputMode="append",
         timeoutConf="NoTimeout",
     )

@@ -164,3 +164,32 @@ def test_a_new_checkpoint_at_the_old_path_does_not_skip_new_rows(spark, odd, tmp
         job.catch_up(str(checkpoint))
         checkpoint.rename(tmp_path / f"{run} checkpoint")
     assert sum(row.n_rows for row in job.read().collect()) == 2 * feed.count()
+
+
+def test_live_counts_handle_many_pairs_with_each_call_to_python(spark, odd, tmp_path):
+    arrivals = str(tmp_path / "arrivals")
+    ratings = spark.range(12_000).selectExpr("id AS user_id", "1L AS movie_id", "5D AS rating")
+    ratings.write.parquet(arrivals)
+    stream = read_arrivals(spark, arrivals, feeds.FEED_SCHEMA)
+    job = feeds.live_rating_counts(stream, catalogue.load_catalogue(spark, odd), f"{tmp_path}/out")
+    query = job.follow(str(tmp_path / "checkpoint"), interval="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read(), [(1, "Film 1", *[0] * 9, 12_000)])
+    assert 0 < query.recentProgress[0].stateOperators[0].numRowsUpdated <= 4096
+
+
+def test_pairs_that_share_a_bucket_keep_their_own_ratings(spark, odd, feed, replay_feed, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    ages = defaultdict(list)
+    for row in filter(is_valid, feed):
+        age = row["rated_at"] is not None, row["rated_at"] or 0, row["rating"]
+        ages[row["user_id"], row["movie_id"]].append(age)
+    counts = Counter((movie, max(seen)[-1]) for (_, movie), seen in ages.items())
+    movies = {movie for movie, _ in counts}
+    expected = [(movie, *(counts[movie, rating] for rating in RATING_SCALE)) for movie in movies]
+    listed = catalogue.load_catalogue(spark, odd)
+    result = replay_feed(lambda rows, folder: feeds.live_rating_counts(rows, listed, folder, 2))
+    assert_same_rows(result.drop("title"), expected)
