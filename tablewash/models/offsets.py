@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tablewash.errors import NotConvergedError
 from tablewash.models.viewer_graph import viewer_graph
-from tablewash.operators.joins import left_enrich
+from tablewash.operators.joins import as_lookup, left_enrich
+from tablewash.operators.spreading import summarise_by_key, task_count
 from tablewash.plans.fields import RATING_SCALE
 from tablewash.plans.ratings import in_range, load_feed, load_ratings
-from tablewash.workspace import materialize, supersede
+from tablewash.workspace import materialize, release, supersede
 
 LOWEST, HIGHEST = min(RATING_SCALE), max(RATING_SCALE)
 
@@ -41,13 +42,11 @@ def fit_offsets(
     ratings: DataFrame, penalty: float, tolerance: float, max_steps: int = 500
 ) -> Offsets:
     """Fit ratings without nulls, until every film's offset is within ``tolerance`` of its best."""
-    pairs = materialize(
-        ratings.groupBy("user_id", "movie_id").agg(
-            F.count("*").alias("n"), F.sum("rating").alias("stars")
-        )
-    )
-    mean = pairs.selectExpr("sum(stars) / sum(n)").first()[0] or (LOWEST + HIGHEST) / 2
-    pairs = pairs.withColumn("excess", F.col("stars") - F.col("n") * mean).drop("stars")
+    keys = ["user_id", "movie_id"]
+    tallies = [F.count("*").alias("n"), F.sum("rating").alias("stars")]
+    stored = materialize(summarise_by_key(ratings, keys, lambda df: df.groupBy(keys).agg(*tallies)))
+    mean = stored.selectExpr("sum(stars) / sum(n)").first()[0] or (LOWEST + HIGHEST) / 2
+    pairs = stored.withColumn("excess", F.col("stars") - F.col("n") * mean).drop("stars")
 
     # Each rating takes this share of whatever its viewer's offset has to make up for.
     share = F.col("n") / (F.col("viewer_n") + penalty)
@@ -75,16 +74,22 @@ def fit_offsets(
         )
         solved = _conjugate_gradients(materialize(system), with_product, tolerance, max_steps)
 
-    movies = solved.selectExpr("movie_id", "n_ratings", "raw_mean", "solution AS movie_offset")
-    viewer_offset = F.expr("sum(excess - n * movie_offset)") / (F.sum("n") + penalty)
-    viewers = pairs.join(movies, "movie_id").groupBy("user_id")
-    return Offsets(mean, movies, viewers.agg(viewer_offset.alias("viewer_offset")))
+        movies = solved.selectExpr("movie_id", "n_ratings", "raw_mean", "solution AS movie_offset")
+        sums = {"viewer_n": "n", "unexplained": "excess - n * movie_offset"}
+        viewers = graph.viewer_sums(sums, movies.select("movie_id", "movie_offset"))
+        viewer_offset = F.col("unexplained") / (F.col("viewer_n") + penalty)
+        viewers = materialize(viewers.select("user_id", viewer_offset.alias("viewer_offset")))
+
+    release(stored)
+    return Offsets(mean, movies, viewers)
 
 
 def predict(model: Offsets, pairs: DataFrame) -> DataFrame:
     """Add the ``predicted`` rating, kept on the scale. An unseen viewer or film has no offset."""
-    known = left_enrich(pairs, model.movies.select("movie_id", "movie_offset"), ["movie_id"])
-    known = left_enrich(known, model.viewers, ["user_id"])
+    films = as_lookup(model.movies.select("movie_id", "movie_offset"))
+    tasks = task_count(pairs.sparkSession, pairs.count() + model.viewers.count())
+    known = left_enrich(pairs, films, ["movie_id"]).repartition(tasks, "user_id")
+    known = known.join(model.viewers.repartition(tasks, "user_id"), "user_id", "left")
     estimate = F.expr("coalesce(movie_offset, 0) + coalesce(viewer_offset, 0)") + model.mean
     on_scale = F.least(F.greatest(estimate, F.lit(LOWEST)), F.lit(HIGHEST))
     return known.select(*pairs.columns, on_scale.alias("predicted"))

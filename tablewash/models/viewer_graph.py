@@ -47,10 +47,16 @@ class ViewerGraph:
         if self.prolific is None:
             return summed
         pairs = self.prolific if films is None else self.prolific.join(films, "movie_id")
-        totals = pairs.groupBy("user_id").agg(
-            *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
-        )
-        return summed.unionByName(pairs.join(materialize(totals), "user_id"))
+        totals = materialize(_sums_by(pairs, ["user_id"], sums))
+        return summed.unionByName(pairs.join(totals, "user_id"))
+
+    def viewer_sums(self, sums: Mapping[str, str], films: DataFrame) -> DataFrame:
+        """One row per viewer, with sums of SQL expressions over their pairs and those films."""
+        summed = _sums_by(self._with_films(films), ["block", "user_id"], sums).drop("block")
+        if self.prolific is None:
+            return summed
+        pairs = self.prolific.join(films, "movie_id")
+        return summed.unionByName(_sums_by(pairs, ["user_id"], sums))
 
     def _with_films(self, films: DataFrame) -> DataFrame:
         if fits_broadcast(films.sparkSession, 8 * len(films.columns) * self.n_films):
@@ -81,3 +87,7 @@ def viewer_graph(pairs: DataFrame) -> Iterator[ViewerGraph]:
     finally:
         ordinary.unpersist()
         release(routes)
+
+
+def _sums_by(pairs: DataFrame, keys: list[str], sums: Mapping[str, str]) -> DataFrame:
+    return pairs.groupBy(*keys).agg(*(F.expr(f"sum({term}) AS {n}") for n, term in sums.items()))

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from tablewash import workspace
 from tablewash.errors import TablewashError
+from tablewash.models import offsets
 from tablewash.models.viewer_graph import viewer_graph
 from tablewash.operators.joins import join_with_suffixes, left_enrich
+from tablewash.operators.spreading import TASK_ROWS_SETTING
 from tablewash.plans import incremental, incremental_sql, movies, summaries
 from tablewash.plans.ratings import load_feed, load_ratings
 from tablewash.sinks.loading import write_replace_rows
 from tablewash.sinks.targets import open_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -139,3 +141,15 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
     assert workspace.shared_folder(session("local[2]"))
     with pytest.raises(TablewashError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session("yarn"))
+
+
+def test_no_task_of_a_prediction_receives_a_films_whole_audience(spark, configure, shuffles_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "2000"})
+    hot_film = "if(id % 2 = 0, 0, id % 100) AS movie_id"
+    ratings = spark.range(40_000).selectExpr("id DIV 2 AS user_id", hot_film, "3D AS rating")
+    asked = spark.range(5).selectExpr("id AS user_id", "id AS movie_id")
+    predicted, shuffles = shuffles_of(
+        lambda: offsets.predict(offsets.fit_offsets(ratings, 3.0, 0.1), asked).collect()
+    )
+    assert_same_rows(predicted, [(number, number, 3.0) for number in range(5)])
+    assert shuffles.largest_task < 10_000
