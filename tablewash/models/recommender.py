@@ -1,7 +1,7 @@
 """Recommend the films that a viewer is most likely to rate next.
 
 Viewers are grouped into tastes by the films they rated: a mixture of multinomials, fitted by
-assigning each viewer to their likeliest taste and recounting. Each taste ranks all films once.
+assigning each viewer to their likeliest taste and recounting. Each taste ranks the films once.
 A viewer's recommendations are the first films of that ranking that they have not rated, so the
 result is the model's exact top ten although no viewer is ever paired with all films.
 """
@@ -14,25 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.models.viewer_graph import viewer_graph
-from tablewash.operators.joins import left_enrich
-from tablewash.operators.windows import running_total, top_per_group
+from tablewash.operators.spreading import distinct_rows, summarise_by_key, task_count
+from tablewash.operators.windows import number_rows, top_per_group
 from tablewash.plans.ratings import load_feed, load_ratings
-from tablewash.workspace import materialize
+from tablewash.workspace import materialize, release
 
 # A film with this many viewers is judged half by their tastes and half by everyone's.
 _PRIOR_VIEWERS = 10
 
-# The ranks that a viewer has rated are marked as bits, one 64-bit page of ranks per row.
+# The ranks that a viewer has rated are marked as bits, in pages of 64 ranks.
 _PAGE = 64
 _RANK_BIT = f"shiftleft(1L, int((rank - 1) % {_PAGE}))"
 
-# Nearly all viewers look up the same first ranks, so this many pages per taste are broadcast.
-_HEAD_PAGES = 16
+# Nearly all viewers look up the same first ranks, so this many per taste are broadcast.
+_HEAD_RANKS = 1024
 
 
 def viewed_pairs(ratings: DataFrame) -> DataFrame:
     """The distinct viewers and films, whatever the rating was."""
-    return ratings.select("user_id", "movie_id").dropna().distinct()
+    return distinct_rows(ratings.select("user_id", "movie_id").dropna())
 
 
 def fit_tastes(history: DataFrame, n_tastes: int, steps: int) -> tuple[DataFrame, DataFrame]:
@@ -45,16 +45,18 @@ def fit_tastes(history: DataFrame, n_tastes: int, steps: int) -> tuple[DataFrame
     assigned = history.selectExpr("*", f"int(pmod(xxhash64(user_id), {n_tastes})) AS taste")
     with viewer_graph(history) as graph:
         for _ in range(steps):
-            films, shares = _appeal_to_tastes(assigned, tastes)
-            logs = films.selectExpr("movie_id", *(f"ln(appeal[{t}]) AS log_{t}" for t in tastes))
-            sums = {"n_rated": "1", **{f"fit_{t}": f"log_{t}" for t in tastes}}
+            # Counts are small and mostly 0, so they travel far cheaper than the appeals would.
+            counts, shares = _count_fans(assigned, tastes)
+            appeals = [_appeal(t, shares[t]) for t in tastes]
+            sums = {"n_rated": "1", **{f"fit_{t}": f"ln({appeals[t]})" for t in tastes}}
             fits = f"array({', '.join(f'fit_{t} + {math.log(shares[t])}D' for t in tastes)})"
-            assigned = graph.with_viewer_sums(sums, logs).selectExpr(
+            assigned = graph.with_viewer_sums(sums, counts).selectExpr(
                 "user_id",
                 "movie_id",
                 f"int(array_position({fits}, array_max({fits}))) - 1 AS taste",
                 "n_rated",
             )
+        films = counts.selectExpr("movie_id", f"array({', '.join(appeals)}) AS appeal")
         return materialize(assigned), films
 
 
@@ -64,60 +66,104 @@ def recommend(history: DataFrame, films: DataFrame, n: int) -> DataFrame:
     The arguments are the results of ``fit_tastes``. The score is the chance that the film is the
     next one they rate, among those they have not.
     """
+    spark = history.sparkSession
+    # Someone who rated r films finds n unrated ones within the first r + n ranks.
+    history = history.selectExpr("user_id", "movie_id", "taste", f"n_rated + {n} AS depth")
+    n_pairs, deepest = history.agg(F.count("*"), F.max("depth")).first()
+    ranking, unranked = _rank_films(films, deepest or 0)
+    head = F.broadcast(ranking.filter(F.col("rank") <= _HEAD_RANKS))
+
+    # The head has the films with the most viewers, so no key of the shuffled join is hot.
+    tail = ranking.filter(F.col("rank") > _HEAD_RANKS).unionByName(unranked)
+    keys, tasks = ["taste", "movie_id"], task_count(spark, n_pairs)
+    in_tail = history.join(head, keys, "left_anti").repartition(tasks, *keys)
+    rated = history.join(head, keys).unionByName(in_tail.join(tail.repartition(tasks, *keys), keys))
+    viewers = materialize(summarise_by_key(rated, ["user_id"], _mark_rated, measured_on=history))
+
+    # Viewers are dealt to tasks before their candidates are listed, which then stay where they are.
+    tasks = task_count(spark, n_pairs + n * viewers.count())
+    in_head = F.col("depth") <= _HEAD_RANKS
+    shallow = _best_unrated(viewers.filter(in_head).repartition(tasks, "user_id"), head, n)
+    deep = _best_unrated(viewers.filter(~in_head), ranking, n)
+    return shallow.union(deep.repartition(tasks, "user_id"))
+
+
+def recommend_movies(
+    spark: SparkSession, data_dir: str, n: int = 10, n_tastes: int = 16, steps: int = 4
+) -> DataFrame:
+    """Recommend ``n`` films to every viewer of the history; ``hit`` if the feed bears it out."""
+    history = materialize(viewed_pairs(load_ratings(spark, data_dir)))
+    assigned, films = fit_tastes(history, n_tastes, steps)
+    recommended = recommend(assigned, films, n)
+    release(history, assigned)
+    # Joined by viewer alone, the recommendations need no shuffle.
+    later = viewed_pairs(load_feed(spark, data_dir)).groupBy("user_id")
+    later = materialize(later.agg(F.collect_list("movie_id").alias("later")))
+    hit = "coalesce(array_contains(later, movie_id), false) AS hit"
+    return recommended.join(later, "user_id", "left").selectExpr(*recommended.columns, hit)
+
+
+def _count_fans(assigned: DataFrame, tastes: range) -> tuple[DataFrame, list[float]]:
+    """Each film's viewers (``n``) and those of every taste, and each taste's share of pairs."""
+    fans = (F.expr(f"count_if(taste = {t}) AS fans_{t}") for t in tastes)
+    counts = materialize(assigned.groupBy("movie_id").agg(*fans, F.count("*").alias("n")))
+    totals = counts.selectExpr(*(f"1 + coalesce(sum(fans_{t}), 0)" for t in tastes)).first()
+    return counts, [total / sum(totals) for total in totals]
+
+
+def _appeal(taste: int, share: float) -> str:
+    """SQL over a film's counts for the viewers it would have if all had this taste."""
+    return f"(fans_{taste} / {share}D + {_PRIOR_VIEWERS}) / (1 + {_PRIOR_VIEWERS} / n)"
+
+
+def _rank_films(films: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Every film's ``chance`` with every taste: the leaders with their ``rank``, and the rest.
+
+    The leaders are at least each taste's first ``depth`` films. Counting the films in bands of
+    appeal shows where they end, so that the rest need not be sorted.
+    """
     appeals = films.select("movie_id", F.posexplode("appeal").alias("taste", "appeal"))
-    order = [F.desc("appeal"), "movie_id"]
-    ranking = running_total(appeals, ["taste"], order, F.lit(1), "rank", {"total": F.col("appeal")})
-    chances = ranking.selectExpr("taste", "rank", "movie_id", "appeal / total AS chance")
-    ranking = materialize(chances)
+    bands = appeals.groupBy("taste", F.expr("floor(8 * log2(appeal))")).agg(
+        F.count("*").alias("n"), F.sum("appeal").alias("total"), F.min("appeal").alias("lowest")
+    )
+    ahead = F.expr("sum(n) OVER (PARTITION BY taste ORDER BY lowest DESC) - n")
+    tastes = bands.withColumn("ahead", ahead).groupBy("taste").agg(
+        F.sum("total").alias("total"), F.expr(f"min(if(ahead <= {depth}, lowest, NULL)) AS lowest")
+    )
+    chances = appeals.join(F.broadcast(materialize(tastes)), "taste")
+    leads, order = F.expr("appeal >= lowest"), [F.desc("appeal"), "movie_id"]
+    leaders = number_rows(chances.filter(leads), ["taste"], order, "rank")
+    rest = chances.filter(~leads).withColumn("rank", F.lit(None))
+    columns = ("taste", "rank", "movie_id", "appeal / total AS chance")
+    return materialize(leaders.selectExpr(*columns)), rest.selectExpr(*columns)
 
-    # Someone who rated r films finds n unrated ones within the first r + n ranks.
-    rated = history.withColumn("depth", F.col("n_rated") + n).join(ranking, ["taste", "movie_id"])
+
+def _mark_rated(rated: DataFrame) -> DataFrame:
+    """Per viewer, the chance ``spent`` on their films and the ranks ``taken`` by them, by page."""
     page = F.expr(f"(least(rank, depth) - 1) DIV {_PAGE} AS page")
-    taken = materialize(
-        rated.groupBy("user_id", "taste", "depth", page).agg(
-            F.expr(f"bit_or(if(rank <= depth, {_RANK_BIT}, 0)) AS taken"),
-            F.sum("chance").alias("spent"),
-        )
+    pages = rated.groupBy("user_id", "taste", "depth", page).agg(
+        F.expr(f"bit_or(if(rank <= depth, {_RANK_BIT}, 0)) AS taken"),
+        F.sum("chance").alias("spent"),
     )
-    viewers = taken.groupBy("user_id", "taste", "depth").agg(F.sum("spent").alias("spent"))
+    return pages.groupBy("user_id", "taste", "depth").agg(
+        F.sum("spent").alias("spent"),
+        F.expr("map_from_entries(collect_list(struct(page, taken))) AS taken"),
+    )
+
+
+def _best_unrated(viewers: DataFrame, ranking: DataFrame, n: int) -> DataFrame:
+    """The recommendations for marked viewers, from a ranking that reaches their depth."""
     pages = viewers.selectExpr("*", f"explode(sequence(0, (depth - 1) DIV {_PAGE})) AS page")
     on_page = f"sequence(page * {_PAGE} + 1, least((page + 1) * {_PAGE}, depth))"
     free = (
-        pages.join(taken.select("user_id", "page", "taken"), ["user_id", "page"], "left")
+        pages.withColumn("taken", F.expr("coalesce(try_element_at(taken, page), 0)"))
         .selectExpr("user_id", "taste", "spent", "taken", f"explode({on_page}) AS rank")
-        .filter(f"coalesce(taken, 0) & {_RANK_BIT} = 0")
+        .filter(f"taken & {_RANK_BIT} = 0")
     )
-    in_head, keys = F.col("page") < _HEAD_PAGES, ["taste", "rank"]
-    head = F.broadcast(ranking.filter(F.col("rank") <= _HEAD_PAGES * _PAGE))
-    found = free.filter(in_head).join(head, keys).union(free.filter(~in_head).join(ranking, keys))
     score = "chance / greatest(1 - spent, chance) AS score"
-    scored = found.selectExpr("user_id", "movie_id", score)
+    scored = free.join(ranking, ["taste", "rank"]).selectExpr("user_id", "movie_id", score)
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], n)
     return best.select("user_id", "place", "movie_id", "score")
 
 
-def recommend_movies(
-    spark: SparkSession, data_dir: str, n: int = 10, n_tastes: int = 16, steps: int = 4
-) -> DataFrame:
-    """Recommend ``n`` films to every viewer of the history; ``hit`` if the feed bears it out."""
-    history = materialize(viewed_pairs(load_ratings(spark, data_dir)))
-    recommended = recommend(*fit_tastes(history, n_tastes, steps), n)
-    later = viewed_pairs(load_feed(spark, data_dir)).withColumn("hit", F.lit(True))
-    return left_enrich(recommended, later, ["user_id", "movie_id"]).fillna(False, ["hit"])
-
-
-def _appeal_to_tastes(assigned: DataFrame, tastes: range) -> tuple[DataFrame, list[float]]:
-    """The viewers each film would have if all had one taste, and each taste's share of pairs."""
-    fans = F.expr(f"array({', '.join(f'count_if(taste = {t})' for t in tastes)}) AS fans")
-    counts = materialize(assigned.groupBy("movie_id").agg(fans, F.count("*").alias("n")))
-    totals = counts.selectExpr(*(f"1 + coalesce(sum(fans[{t}]), 0)" for t in tastes)).first()
-    shares = [total / sum(totals) for total in totals]
-    appeal = F.zip_with(
-        "fans",
-        F.lit(shares),
-        lambda fans, share: (fans / share + _PRIOR_VIEWERS) / (1 + _PRIOR_VIEWERS / F.col("n")),
-    )
-    return counts.select("movie_id", appeal.alias("appeal")), shares
-
-
 JOBS = (recommend_movies,)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewash import workspace
 from tablewash.errors import TablewashError
-from tablewash.models import offsets
+from tablewash.models import offsets, recommender
 from tablewash.models.viewer_graph import viewer_graph
 from tablewash.operators.joins import join_with_suffixes, left_enrich
 from tablewash.operators.spreading import TASK_ROWS_SETTING
@@ -21,7 +22,7 @@ from tablewash.plans import incremental, incremental_sql, movies, summaries
 from tablewash.plans.ratings import load_feed, load_ratings
 from tablewash.sinks.loading import write_replace_rows
 from tablewash.sinks.targets import open_table
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, write_tables
 
 
 @pytest.fixture
@@ -153,3 +154,18 @@ def test_no_task_of_a_prediction_receives_a_films_whole_audience(spark, configur
     )
     assert_same_rows(predicted, [(number, number, 3.0) for number in range(5)])
     assert shuffles.largest_task < 10_000
+
+
+def test_longer_recommendation_lists_shuffle_no_more(spark, configure, shuffles_of, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rated = [{"user_id": number // 2, "movie_id": number % 101} for number in range(4000)]
+    data_dir = write_tables(tmp_path, ratings=rated)
+    feed = spark.range(2000).selectExpr("id AS user_id", "id % 7 AS movie_id")
+    feed.write.parquet(f"{data_dir}/rating_feed.parquet")
+
+    def recommend(n):
+        return recommender.recommend_movies(spark, data_dir, n, n_tastes=2, steps=1).collect()
+
+    (short, few), (long, many) = (shuffles_of(partial(recommend, n)) for n in (1, 30))
+    assert (len(short), len(long)) == (2000, 60_000)
+    assert many.n_rows < 1.1 * few.n_rows
