@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.operators.spreading import task_count, task_rows
 from tablewash.operators.windows import group_limit
 from tablewash.session import fits_broadcast, setting
 from tablewash.workspace import materialize, release
 
-_MIN_BLOCK_PAIRS = 50_000
+# A block holds this many tasks' worth of pairs, since every further block adds to each pass.
+_BLOCK_TASKS = 4
+
+# The pairs sampled from a viewer who is just large enough to count as prolific.
+_PROLIFIC_SAMPLES = 200
 
 # Without this, Spark shuffles a table that is partitioned by only one of a join's keys.
 _NEEDS_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
@@ -24,7 +29,7 @@ class ViewerGraph:
     """Pairs of ``user_id`` and ``movie_id``, laid out for many passes.
 
     The pairs of ordinary viewers stay in ``blocks`` partitions, sorted by viewer, and never move.
-    ``routes`` says which ``block`` needs which film, so a film's values go once to each such
+    ``routes`` lists the ``blocks`` that need each film, so a film's values go once to each such
     block however many viewers it has. The pairs of prolific viewers, too many for one task, stay
     spread and are aggregated.
     """
@@ -61,32 +66,39 @@ class ViewerGraph:
     def _with_films(self, films: DataFrame) -> DataFrame:
         if fits_broadcast(films.sparkSession, 8 * len(films.columns) * self.n_films):
             return self.ordinary.join(F.broadcast(films), "movie_id")
-        routed = self.routes.join(films, "movie_id").repartitionById(self.blocks, "block")
+        routed = self.routes.join(films, "movie_id").withColumn("block", F.explode("blocks"))
+        routed = routed.drop("blocks").repartitionById(self.blocks, "block")
         return self.ordinary.join(routed.hint("shuffle_hash"), ["block", "movie_id"])
 
 
 @contextmanager
 def viewer_graph(pairs: DataFrame) -> Iterator[ViewerGraph]:
     """Cache stored pairs as a ``ViewerGraph``. What a lost executor held is read again."""
-    spark, sizes = pairs.sparkSession, pairs.groupBy("user_id").count()
-    prolific = materialize(sizes.filter(F.col("count") > group_limit(spark)))
-    n_pairs, n_films = pairs.agg(F.count("*"), F.count_distinct("movie_id")).first()
-    # Spark does not merge the small partitions of a cached table, and every pass would visit them.
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(most, n_pairs // _MIN_BLOCK_PAIRS + 1)
-    ordinary = pairs.join(prolific, "user_id", "left_anti")
+    spark = pairs.sparkSession
+    # Either kind of viewer gets the same sums, so a sample may tell them apart.
+    share = min(1.0, _PROLIFIC_SAMPLES / group_limit(spark))
+    sizes = pairs.sample(share, seed=0).groupBy("user_id").count()
+    prolific = materialize(sizes.filter(F.col("count") > share * group_limit(spark)))
+    ordinary, crowded = pairs, None
+    if not prolific.isEmpty():
+        ordinary = pairs.join(prolific, "user_id", "left_anti")
+        crowded = pairs.join(prolific, "user_id", "left_semi")
+
+    n_pairs, n_films = pairs.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
+    blocks = task_count(spark, n_pairs, _BLOCK_TASKS * task_rows(spark))
     ordinary = ordinary.withColumn("block", F.pmod(F.hash("user_id"), blocks))
-    routes = materialize(ordinary.select("block", "movie_id").distinct())
     ordinary = ordinary.repartitionById(blocks, "block").sortWithinPartitions("block", "user_id")
-    crowded = None if prolific.isEmpty() else pairs.join(prolific, "user_id", "left_semi")
-    try:
+    with ExitStack() as cleanup:
+        cleanup.callback(ordinary.unpersist)
         # Spark plans around a cached layout only once the cache is filled.
         ordinary.persist().count()
+        needs = ordinary.select("block", "movie_id").distinct().repartition(blocks, "movie_id")
+        routes = materialize(
+            needs.groupBy("movie_id").agg(F.expr("sort_array(collect_list(block)) AS blocks"))
+        )
+        cleanup.callback(release, routes)
         with setting(spark, _NEEDS_ALL_JOIN_KEYS, "false"):
             yield ViewerGraph(ordinary, blocks, routes, n_films, crowded)
-    finally:
-        ordinary.unpersist()
-        release(routes)
 
 
 def _sums_by(pairs: DataFrame, keys: list[str], sums: Mapping[str, str]) -> DataFrame:

@@ -169,3 +169,14 @@ def test_longer_recommendation_lists_shuffle_no_more(spark, configure, shuffles_
     (short, few), (long, many) = (shuffles_of(partial(recommend, n)) for n in (1, 30))
     assert (len(short), len(long)) == (2000, 60_000)
     assert many.n_rows < 1.1 * few.n_rows
+
+
+def test_a_model_step_does_not_grow_with_the_shuffle_partitions(spark, configure, shuffles_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20"})
+    pairs = spark.range(1_000_000).selectExpr("id DIV 5 AS user_id", "id % 1000 AS movie_id")
+    films = spark.range(1000).selectExpr("id AS movie_id", "1 AS worth")
+    with viewer_graph(workspace.materialize(pairs)) as graph:
+        summed = graph.with_viewer_sums({"total": "worth"}, films)
+        totals, shuffles = shuffles_of(summed.groupBy("movie_id").sum("total").collect)
+    assert_same_rows(totals, [(movie, 5000) for movie in range(1000)])
+    assert shuffles.n_rows <= 1000 * (2 * spark.sparkContext.defaultParallelism + 2)
