@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tablewash.errors import LoadError, MissingInputError, RejectedFileError
 from tablewash.functions.basics import quoted
 from tablewash.operators.columns import rename_columns
+from tablewash.operators.spreading import summarise_by_key
 from tablewash.operators.windows import running_total
 from tablewash.session import setting
 from tablewash.sinks.folder import Batch, FolderTable
@@ -126,13 +127,16 @@ def compare_rows(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFram
     """Compare stored copies with their source, row by row and by how often each row occurs.
 
     One row per copy (``target``): ``expected_rows``, ``stored_rows``, ``missing_rows``,
-    ``surplus_rows`` and ``ok``. All copies share one scan of the source and one shuffle.
+    ``surplus_rows`` and ``ok``. The source and all copies share one shuffle, into as many tasks as
+    their rows need.
     """
     tagged = source.withColumn("_side", F.lit(0))
     for side, copy in enumerate(copies.values(), start=1):
         tagged = tagged.unionByName(copy.withColumn("_side", F.lit(side)))
     counts = [F.count_if(F.col("_side") == side) for side in range(len(copies) + 1)]
-    tallies = tagged.groupBy(*map(quoted, source.columns)).agg(F.array(*counts).alias("_counts"))
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*map(quoted, source.columns)).agg(F.array(*counts).alias("_counts"))
 
     def total(value: str, name: str) -> Column:
         return F.expr(f"coalesce(sum(greatest({value}, 0)), 0) AS {name}")
@@ -147,6 +151,7 @@ def compare_rows(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFram
         )
         for side, name in enumerate(copies, start=1)
     ]
+    tallies = summarise_by_key(tagged, source.columns, tally)
     report = tallies.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
     return report.withColumn("ok", F.expr("missing_rows = 0 AND surplus_rows = 0"))
 

@@ -20,7 +20,7 @@ from tablewash.operators.joins import join_with_suffixes, left_enrich
 from tablewash.operators.spreading import TASK_ROWS_SETTING
 from tablewash.plans import incremental, incremental_sql, movies, summaries
 from tablewash.plans.ratings import load_feed, load_ratings
-from tablewash.sinks.loading import write_replace_rows
+from tablewash.sinks.loading import compare_rows, write_replace_rows
 from tablewash.sinks.targets import open_table
 from tests.support import assert_matches_sql, assert_same_rows, write_tables
 
@@ -180,3 +180,12 @@ def test_a_model_step_does_not_grow_with_the_shuffle_partitions(spark, configure
         totals, shuffles = shuffles_of(summed.groupBy("movie_id").sum("total").collect)
     assert_same_rows(totals, [(movie, 5000) for movie in range(1000)])
     assert shuffles.n_rows <= 1000 * (2 * spark.sparkContext.defaultParallelism + 2)
+
+
+def test_copies_are_compared_in_tasks_of_bounded_size(spark, configure, shuffles_of):
+    configure({TASK_ROWS_SETTING: "4000"})
+    source = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id) AS `a.b`", "0.5D AS rating")
+    copies = {"cut": source.filter("`a.b` IS DISTINCT FROM 1")}
+    report, shuffles = shuffles_of(lambda: compare_rows(source, copies).collect())
+    assert_same_rows(report, [("cut", 30_000, 29_999, 1, 0, False)])
+    assert shuffles.largest_task < 6000
