@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tablewash.functions.patterns import trim_space
 from tablewash.operators.distributions import describe_numeric
 from tablewash.operators.filters import filter_nulls
-from tablewash.operators.joins import left_enrich
+from tablewash.operators.joins import as_lookup, left_enrich
+from tablewash.operators.spreading import summarise_by_key
 from tablewash.operators.windows import top_per_group
 from tablewash.plans import catalogue, movies, wiki
 from tablewash.plans.ratings import in_range, load_ratings, rating_totals
@@ -118,20 +119,31 @@ def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ratings = in_range(load_ratings(spark, data_dir), "user_id", "movie_id")
     known = movies.load_sound_pairs(spark, data_dir).selectExpr("id AS movie_id", "true AS known")
-    by_value = ratings.groupBy("user_id", "rating").agg(F.count("*").alias("n"))
-    habits = by_value.groupBy("user_id").agg(
+    marked = left_enrich(ratings, as_lookup(materialize(known.distinct())), ["movie_id"])
+    return summarise_by_key(marked, ["user_id"], _viewer_habits, measured_on=ratings)
+
+
+def _viewer_habits(ratings: DataFrame) -> DataFrame:
+    """The profiles of the viewers of some ratings, which have ``known`` filled for known films."""
+    cells = ratings.groupBy("user_id", "movie_id", "rating").agg(
+        F.count("*").alias("n"), F.count("known").alias("n_known")
+    )
+    opens_film = F.expr("row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rating) = 1")
+    by_value = (
+        cells.withColumn("opens_film", opens_film)
+        .groupBy("user_id", "rating")
+        .agg(
+            F.sum("n").alias("n"),
+            F.count_if("opens_film").alias("n_movies"),
+            F.sum("n_known").alias("n_known"),
+        )
+    )
+    return by_value.groupBy("user_id").agg(
         F.sum("n").alias("n_ratings"),
+        F.sum("n_movies").alias("n_movies"),
         F.expr("sum(n * rating) / sum(n) AS mean_rating"),
         F.expr("max(struct(n, rating)).rating AS usual_rating"),
-    )
-    by_film = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"))
-    breadth = (
-        left_enrich(by_film, materialize(known.distinct()), ["movie_id"])
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_movies"), F.expr("sum(if(known, n, 0)) AS n_known"))
-    )
-    return habits.join(breadth, "user_id").select(
-        "user_id", "n_ratings", "n_movies", "mean_rating", "usual_rating", "n_known"
+        F.sum("n_known").alias("n_known"),
     )
 
 

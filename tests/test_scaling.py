@@ -18,11 +18,12 @@ from tablewash.models import offsets, recommender
 from tablewash.models.viewer_graph import viewer_graph
 from tablewash.operators.joins import join_with_suffixes, left_enrich
 from tablewash.operators.spreading import TASK_ROWS_SETTING
-from tablewash.plans import incremental, incremental_sql, movies, summaries
+from tablewash.plans import incremental, incremental_sql, movies, summaries, summaries_sql
 from tablewash.plans.ratings import load_feed, load_ratings
 from tablewash.sinks.loading import compare_rows, write_replace_rows
 from tablewash.sinks.targets import open_table
-from tests.support import assert_matches_sql, assert_same_rows, write_tables
+from tests import odd_tables
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_tables
 
 
 @pytest.fixture
@@ -189,3 +190,15 @@ def test_copies_are_compared_in_tasks_of_bounded_size(spark, configure, shuffles
     report, shuffles = shuffles_of(lambda: compare_rows(source, copies).collect())
     assert_same_rows(report, [("cut", 30_000, 29_999, 1, 0, False)])
     assert shuffles.largest_task < 6000
+
+
+def test_viewers_are_profiled_in_tasks_of_bounded_size(spark, configure, shuffles_of, tmp_path):
+    configure({TASK_ROWS_SETTING: "2000"})
+    rated = [
+        {"user_id": at // 8 if at % 3 else -1, "movie_id": at % 5, "rating": at % 7 / 2}
+        for at in range(40_000)
+    ]
+    data_dir = write_tables(tmp_path, **{**odd_tables.TABLES, "ratings": rated})
+    rows, shuffles = shuffles_of(lambda: summaries.user_rating_profile(spark, data_dir).collect())
+    assert_same_rows(rows, sql_rows(summaries_sql.USER_RATING_PROFILE, data_dir)[1])
+    assert shuffles.largest_task < 3000
