@@ -6,6 +6,9 @@ it the copies of the input, grows only with the root of the work. A member's set
 packed into parcels, the task counts them a portion at a time, and only each set's best partners
 leave it, so the pairs behind the counts are never shuffled. A set too large for one tile is spread
 over several blocks, whose counts are then added up.
+
+Up to the tiles a set travels as its rank by number of rows. The rank tells which of two sets is the
+larger, and the most frequent sets have the lowest ranks, which compress far better than their ids.
 """
 
 from __future__ import annotations
@@ -21,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.basics import column
-from tablewash.operators.joins import as_lookup, join_null_safe
+from tablewash.operators.joins import as_lookup, join_null_safe, left_enrich
 from tablewash.operators.spreading import distinct_rows, task_count
-from tablewash.operators.windows import top_per_group
+from tablewash.operators.windows import number_rows, top_per_group
 from tablewash.workspace import materialize, release
 
 # The coincidences that a tile counts on average, and the most sets in one array of a member.
@@ -52,27 +55,17 @@ def top_overlaps(
     rows with a null not at all, and sets that share nothing are no partners.
     """
     named = df.select(column(set_col).cast("long"), column(member_col)).toDF("set_id", "member")
-    pairs = materialize(distinct_rows(named.dropna()))
-    tasks = task_count(df.sparkSession, pairs.count())
-    sizes = pairs.groupBy("set_id").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.withColumn("parts", F.expr(f"4 * size DIV {tile_work} + 1")))
-    members = materialize(
-        join_null_safe(pairs, as_lookup(sizes), ["set_id"])
-        .repartition(tasks, "member")
-        .groupBy("member")
-        .agg(
-            F.expr("collect_list(struct(set_id, pmod(xxhash64(member), parts) AS part)) AS sets"),
-            F.expr(f"get(sort_array(collect_list(size)), {n}) AS reach"),
-        )
-        .selectExpr("sets", "reach", "bigint(size(sets)) AS degree")
-        .filter("degree > 1")
-    )
-    sets = materialize(_with_floors(sizes, members))
-    release(pairs, sizes)
-
-    work, longest = members.selectExpr("sum(degree * degree)", "max(degree)").first()
+    pairs = named.dropna()
+    ranked = materialize(_ranked_sets(pairs, tile_work))
+    tasks = task_count(df.sparkSession, ranked.agg(F.sum("n_rows")).first()[0] or 0)
+    members = materialize(_sets_by_member(pairs, ranked, n))
+    sets = materialize(_with_floors(ranked, members))
+    release(ranked)
+
+    shared = members.filter("degree > 1")
+    work, longest = shared.selectExpr("sum(degree * degree)", "max(degree)").first()
     blocks = max(math.isqrt((work or 0) // tile_work), (longest or 0) // list_length) + 1
-    counts = _count_in_tiles(members, sets, blocks, n)
+    counts = _count_in_tiles(shared, sets, blocks, n)
 
     # A set's finished counts meet in one task, which cuts them. Its partial ones stay spread.
     scored = (
@@ -88,26 +81,53 @@ def top_overlaps(
     return best.select("set_id", "place", "other_id", "n_shared", "n_either", "similarity")
 
 
-def _with_floors(sizes: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``floor``, a similarity that all of a set's best partners are sure to have.
+def _ranked_sets(pairs: DataFrame, tile_work: int) -> DataFrame:
+    """Each set's ``n_rows``, its ``rank`` by them from the largest down, and its ``parts``."""
+    counted = pairs.groupBy("set_id").agg(F.count("*").alias("n_rows"))
+    ranked = number_rows(counted, [], [F.desc("n_rows"), "set_id"], "rank")
+    return ranked.withColumn("parts", F.expr(f"4 * n_rows DIV {tile_work} + 1"))
+
+
+def _sets_by_member(pairs: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
+    """A row per member: its different ``sets``, their number as ``degree``, and ``reach_rank``."""
 
-    A member with a ``reach`` is in enough sets of at most that size to fill anyone's list of
-    partners, and each of them shares at least this member with the member's other sets.
+    def gather(rows: DataFrame) -> DataFrame:
+        entry = "struct(rank, pmod(xxhash64(member), parts) AS part)"
+        return rows.groupBy("member").agg(F.expr(f"collect_set({entry}) AS sets"))
+
+    entries = join_null_safe(pairs, as_lookup(ranked.drop("n_rows")), ["set_id"]).drop("set_id")
+    return distinct_rows(entries, ["member"], gather, measured_on=pairs).selectExpr(
+        "sets",
+        "bigint(size(sets)) AS degree",
+        f"get(sort_array(sets.rank, false), {n}) AS reach_rank",
+    )
+
+
+def _with_floors(ranked: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``size`` and ``floor``, a similarity that all of a set's best partners are sure to have.
+
+    A member with a ``reach_rank`` is in enough sets of that rank or a later one to fill anyone's
+    list of partners. None of them has more members than the set of that rank has rows, and each
+    shares at least this member with the member's other sets.
     """
-    entries = members.dropna(subset="reach").selectExpr("explode(sets.set_id) AS set_id", "reach")
-    reaches = entries.groupBy("set_id").agg(F.min("reach").alias("reach"))
+    entries = members.selectExpr("explode(sets.rank) AS rank", "reach_rank")
+    sizes = entries.groupBy("rank").agg(
+        F.count("*").alias("size"), F.max("reach_rank").alias("reach_rank")
+    )
+    reaches = ranked.selectExpr("rank AS reach_rank", "n_rows AS reach")
+    sets = left_enrich(ranked.join(sizes, "rank"), reaches, ["reach_rank"])
     floor = "coalesce(1 / (size + reach - 1), 0) AS floor"
-    return sizes.join(reaches, "set_id", "left").selectExpr("set_id", "size", "parts", floor)
+    return sets.selectExpr("set_id", "rank", "size", "parts", floor)
 
 
 def _count_in_tiles(members: DataFrame, sets: DataFrame, blocks: int, n: int) -> DataFrame:
     """From every tile, each set's best partners and the partial counts of the sets in parts."""
     placed = members.selectExpr(
-        "sets.set_id AS ids", f"transform(sets, s -> pmod(hash(s.set_id) + s.part, {blocks})) AS at"
+        "sets.rank AS ids", f"transform(sets, s -> pmod(s.rank + s.part, {blocks})) AS at"
     )
     parcels = placed.mapInArrow(_parcel_packer(blocks), _PARCELS)
 
-    homes = f"transform(sequence(0, parts - 1), part -> pmod(hash(set_id) + part, {blocks}))"
+    homes = f"transform(sequence(0, parts - 1), part -> pmod(rank + part, {blocks}))"
     tile = "int(greatest(a, b) * (greatest(a, b) + 1) DIV 2 + least(a, b))"
     tiles = f"flatten(transform({homes}, a -> transform(sequence(0, {blocks - 1}), b -> {tile})))"
     listed = sets.selectExpr("*", f"explode(array_distinct({tiles})) AS tile")
@@ -219,7 +239,7 @@ def _tile_counter(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             return cells[:, ranked[place <= n]]
 
         best, partial, n_new = [np.empty((3, 0), np.int64)], [], 0
-        for one, other, shared in shared_members(parcels, pa.array(ids)):
+        for one, other, shared in shared_members(parcels, sets["rank"].combine_chunks()):
             # A partial count may yet grow to the size of the smaller set.
             unfinished, sizes = in_parts[one] | in_parts[other], (size[one], size[other])
             most = np.where(unfinished, np.minimum(*sizes), shared)

@@ -68,6 +68,16 @@ def summarise_by_key(
     return summarise(dealt).unionByName(summarise(df.filter(digest.isin(frequent))))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """``df.distinct()`` for a large table in which most rows occur once."""
-    return summarise_by_key(df, df.columns, lambda rows: rows.distinct())
+def distinct_rows(
+    df: DataFrame,
+    keys: Sequence[str] | None = None,
+    summarise: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    measured_on: DataFrame | None = None,
+) -> DataFrame:
+    """``df.distinct()`` for a large table in which most rows occur once.
+
+    A summary of the distinct rows by some ``keys`` shares their shuffle if it is given here, with
+    the arguments of ``summarise_by_key``.
+    """
+    keys = keys or df.columns
+    return summarise_by_key(df, keys, lambda rows: summarise(rows.distinct()), measured_on)

@@ -9,6 +9,7 @@ import pytest
 
 from tablewash.operators import overlaps
 from tablewash.operators.overlaps import top_overlaps
+from tablewash.operators.spreading import TASK_ROWS_SETTING
 from tests.support import assert_same_rows
 
 
@@ -55,3 +56,30 @@ def test_ties_among_small_sets_survive_counting_in_portions(spark, monkeypatch,
     rows = [(int(400 ** rng.random()), rng.randrange(150)) for _ in range(900)]
     df = spark.createDataFrame(rows, "film long, viewer long")
     assert_same_rows(top_overlaps(df, "film", "viewer", 4, tile_work), brute_force(rows, 4))
+
+
+def test_repeats_are_dropped_in_the_shuffle_that_gathers_the_members(spark, configure, shuffles_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(4)
+    rows = [(rng.randrange(40), rng.randrange(3000)) for _ in range(20_000)]
+    df = spark.createDataFrame(rows, "film long, viewer long")
+    found, shuffles = shuffles_of(lambda: top_overlaps(df, "film", "viewer", 3).collect())
+    assert_same_rows(found, brute_force(rows, 3))
+    assert shuffles.n_rows < 2.2 * len(rows)
+
+
+@pytest.mark.parametrize("tile_work", [10**6, 400])
+def test_repeated_rows_and_a_member_of_all_sets_do_not_mislead(spark, configure, tile_work):
+    configure({TASK_ROWS_SETTING: "400"})
+    rng = random.Random(5)
+    rows = [(int(60 ** rng.random()), f"v{rng.randrange(80)}") for _ in range(300)]
+    rows += [(set_id, "everywhere") for set_id in range(60) for _ in range(set_id)]
+    blanks = [(None, "v1"), (1, None), (70, None), (None, None)]
+    df = spark.createDataFrame([*rows, *blanks], "film long, viewer string")
+    assert_same_rows(top_overlaps(df, "film", "viewer", 4, tile_work), brute_force(rows, 4))
+
+
+@pytest.mark.parametrize("rows", [[], [(None, 1), (1, None)], [(1, 1), (1, 1), (2, 2)]])
+def test_sets_that_share_nothing_give_no_rows(spark, rows):
+    df = spark.createDataFrame(rows, "film long, viewer long")
+    assert top_overlaps(df, "film", "viewer", 3).collect() == []
