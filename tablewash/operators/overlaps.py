@@ -27,6 +27,7 @@ from tablewash.functions.basics import column
 from tablewash.operators.joins import as_lookup, join_null_safe, left_enrich
 from tablewash.operators.spreading import distinct_rows, task_count
 from tablewash.operators.windows import number_rows, top_per_group
+from tablewash.session import broadcast_limit
 from tablewash.workspace import materialize, release
 
 # The coincidences that a tile counts on average, and the most sets in one array of a member.
@@ -88,6 +89,20 @@ def _ranked_sets(pairs: DataFrame, tile_work: int) -> DataFrame:
     return ranked.withColumn("parts", F.expr(f"4 * n_rows DIV {tile_work} + 1"))
 
 
+def _with_ranks(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Replace each row's ``set_id`` by the set's ``rank`` and ``parts``.
+
+    The largest sets, as many as the session lets a join broadcast, are looked up where their rows
+    lie. Only the rows of the others are shuffled, so the join has no hot key either.
+    """
+    lookup = ranked.select("set_id", "rank", "parts")
+    is_large = F.col("rank") <= broadcast_limit(pairs.sparkSession) // (8 * len(lookup.columns))
+    large = F.broadcast(lookup.filter(is_large))
+    others = pairs.join(large, "set_id", "left_anti")
+    shuffled = join_null_safe(others, as_lookup(lookup.filter(~is_large)), ["set_id"])
+    return pairs.join(large, "set_id").unionByName(shuffled).drop("set_id")
+
+
 def _sets_by_member(pairs: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
     """A row per member: its different ``sets``, their number as ``degree``, and ``reach_rank``."""
 
@@ -95,8 +110,8 @@ def _sets_by_member(pairs: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
         entry = "struct(rank, pmod(xxhash64(member), parts) AS part)"
         return rows.groupBy("member").agg(F.expr(f"collect_set({entry}) AS sets"))
 
-    entries = join_null_safe(pairs, as_lookup(ranked.drop("n_rows")), ["set_id"]).drop("set_id")
-    return distinct_rows(entries, ["member"], gather, measured_on=pairs).selectExpr(
+    members = distinct_rows(_with_ranks(pairs, ranked), ["member"], gather, measured_on=pairs)
+    return members.selectExpr(
         "sets",
         "bigint(size(sets)) AS degree",
         f"get(sort_array(sets.rank, false), {n}) AS reach_rank",

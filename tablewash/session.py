@@ -37,9 +37,14 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether the session's threshold allows a table of this size to be broadcast."""
-    return n_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return n_bytes <= broadcast_limit(spark)
 
 
 @contextmanager

@@ -68,9 +68,20 @@ def test_repeats_are_dropped_in_the_shuffle_that_gathers_the_members(spark, conf
     assert shuffles.n_rows < 2.2 * len(rows)
 
 
+def test_the_rows_of_the_largest_sets_are_shuffled_only_once(spark, configure, shuffles_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    rng = random.Random(6)
+    rows = [(rng.randrange(3 if at % 10 else 40), rng.randrange(3000)) for at in range(20_000)]
+    df = spark.createDataFrame(rows, "film long, viewer long")
+    found, shuffles = shuffles_of(lambda: top_overlaps(df, "film", "viewer", 3).collect())
+    assert_same_rows(found, brute_force(rows, 3))
+    assert shuffles.n_rows < 1.3 * len(rows)
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "500"])
 @pytest.mark.parametrize("tile_work", [10**6, 400])
-def test_repeated_rows_and_a_member_of_all_sets_do_not_mislead(spark, configure, tile_work):
-    configure({TASK_ROWS_SETTING: "400"})
+def test_repeats_and_a_member_of_all_sets_do_not_mislead(spark, configure, tile_work, broadcast):
+    configure({TASK_ROWS_SETTING: "400", "spark.sql.autoBroadcastJoinThreshold": broadcast})
     rng = random.Random(5)
     rows = [(int(60 ** rng.random()), f"v{rng.randrange(80)}") for _ in range(300)]
     rows += [(set_id, "everywhere") for set_id in range(60) for _ in range(set_id)]
