@@ -26,33 +26,48 @@ def group_count(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> Data
 
 
 def pivot_sums(
-    df: DataFrame, index: str, col: str, weight: Column, names: Mapping[object, str]
+    df: DataFrame,
+    index: str,
+    col: str,
+    weight: Column,
+    names: Mapping[object, str],
+    total: str | None = None,
 ) -> DataFrame:
     """One row per ``index`` and one column per value in ``names``, summing ``weight``.
 
-    A cell without any row is null.
+    A cell without any row is null. ``total`` names a further column that counts all rows.
     """
     grouped, value = df.groupBy(quoted(index)), column(col)
+    cells = (F.sum(F.when(value == v, weight)).alias(n) for v, n in names.items())
+    if total:
+        return grouped.agg(*cells, F.count("*").alias(total))
     if not names:
         return df.select(quoted(index)).distinct()
     if len(names) > _FEW_VALUES:
         wide = grouped.pivot(quoted(col), list(names)).agg(F.sum(weight))
         return wide.toDF(index, *names.values())
-    return grouped.agg(*(F.sum(F.when(value == v, weight)).alias(n) for v, n in names.items()))
+    return grouped.agg(*cells)
 
 
 def pivot_counts(
-    df: DataFrame, index: str, col: str, counted: str, names: Mapping[object, str] | None = None
+    df: DataFrame,
+    index: str,
+    col: str,
+    counted: str,
+    names: Mapping[object, str] | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Pivot to the number of non-null ``counted`` values per ``index`` and value of ``col``.
 
     ``names`` maps the wanted values to column names. Without it every value in the data gets a
     column, in ascending order. Rows with a null key are left out; a cell without rows is null.
+    With ``total`` no row is left out, and a column of that name counts all rows of the ``index``.
     """
     keyed = df.dropna(subset=[quoted(index), quoted(col)])
     if names is None:
         names = {value: f"{col}_{_label(value)}" for value in found_values(keyed, col)}
-    return pivot_sums(keyed, index, col, column(counted).isNotNull().cast("bigint"), names)
+    weight = column(counted).isNotNull().cast("bigint")
+    return pivot_sums(df if total else keyed, index, col, weight, names, total)
 
 
 def found_values(df: DataFrame, col: str, max_values: int | None = None) -> list:

@@ -79,9 +79,15 @@ def movie_table(films: DataFrame, catalogue: DataFrame, also: Collection[str] =
     return select_columns(rename_columns(filled, FINAL_NAMES), [*MOVIE_COLUMNS, *also])
 
 
-def with_rating_counts(movies: DataFrame, ratings: DataFrame, zero_fill: bool = True) -> DataFrame:
-    """Add each movie's ten rating counts. The ratings are reduced to one row per film first."""
-    counted = left_enrich(movies, rating_counts(ratings), ["kaggle_id"], ["movie_id"])
+def with_rating_counts(
+    movies: DataFrame, ratings: DataFrame, zero_fill: bool = True, per_film: bool = False
+) -> DataFrame:
+    """Add each movie's ten rating counts. The ratings are reduced to one row per film first.
+
+    With ``per_film`` they are taken to be the result of ``rating_counts`` already.
+    """
+    counts = ratings if per_film else rating_counts(ratings)
+    counted = left_enrich(movies, counts, ["kaggle_id"], ["movie_id"])
     return fill_nulls(counted, COUNT_COLUMNS) if zero_fill else counted
 
 

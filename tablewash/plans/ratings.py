@@ -45,9 +45,12 @@ def is_countable() -> Column:
     return has_ids & holds(F.col("rating").isin(*RATING_SCALE))
 
 
-def rating_counts(ratings: DataFrame) -> DataFrame:
-    """Per ``movie_id``, the ratings with a viewer at each scale value; null without any row."""
-    return pivots.pivot_counts(ratings, "movie_id", "rating", "user_id", RATING_SCALE)
+def rating_counts(ratings: DataFrame, total: str | None = None) -> DataFrame:
+    """Per ``movie_id``, the ratings with a viewer at each scale value; null without any row.
+
+    ``total`` names a further column that counts every row, also those without a film or a value.
+    """
+    return pivots.pivot_counts(ratings, "movie_id", "rating", "user_id", RATING_SCALE, total)
 
 
 def rating_totals(ratings: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -14,11 +15,12 @@ from tablewash.operators.unions import labelled_union
 from tablewash.plans import catalogue, movies, wiki
 from tablewash.plans.deliveries import folder_delivery
 from tablewash.plans.fields import CATALOGUE_COLUMNS, RATING_FILE_SCHEMA, RATING_RENAMES
-from tablewash.plans.ratings import load_ratings
+from tablewash.plans.ratings import load_ratings, rating_counts
 from tablewash.session import side_by_side
 from tablewash.sinks.databases import JdbcTable
 from tablewash.sinks.loading import LoadReport, bulk_load, write_replace_rows
 from tablewash.sinks.table import Table
+from tablewash.sinks.tallied import TalliedTable
 from tablewash.sinks.targets import Target, open_table
 from tablewash.workspace import fresh_path, materialize, release, small_table
 
@@ -38,17 +40,24 @@ def refresh_tables(
     target: Target,
     with_rating_counts: bool = False,
     strict: bool = False,
+    on_loaded: Callable[[str, Table], None] | None = None,
 ) -> dict[str, LoadReport]:
     """Replace the rows of ``movies``, ``ratings`` and, on request, ``movies_with_ratings``.
 
     Nothing is written until the target has answered and the movies are complete. Every table is
     counted after its load. Earlier runs, finished or stopped, make no difference to the result.
-    An existing table keeps its definition, and columns that only it has become null.
+    An existing table keeps its definition, and columns that only it has become null. At the end
+    ``on_loaded`` is given each name and table, which can reuse what its load has counted.
     """
     names = ["movies", "ratings", *(["movies_with_ratings"] if with_rating_counts else [])]
     tables = {name: open_table(ratings.sparkSession, target, name) for name in names}
     for table in tables.values():
         table.check_reachable()
+    # Stored files are quicker to scan than the source, which may be text. A database is not.
+    tallied = None
+    if with_rating_counts and not isinstance(tables["ratings"], JdbcTable):
+        per_film = partial(rating_counts, total="n_rows")
+        tables["ratings"] = tallied = TalliedTable(tables["ratings"], "movie_id", per_film)
     typed = catalogue.typed_catalogue(raw_catalogue, strict)
     reconciled = materialize(movies.movie_table(wiki.film_table(records), typed))
 
@@ -56,14 +65,18 @@ def refresh_tables(
     fitted = {name: tables[name].fitted(rows) for name, rows in offered.items()}
     loads = {name: write_replace_rows(rows, tables[name]) for name, rows in fitted.items()}
     if with_rating_counts:
-        # Stored files are quicker to scan than the source, which may be text. A database is not.
-        in_database = isinstance(tables["ratings"], JdbcTable)
-        counted = movies.with_rating_counts(
-            reconciled, ratings if in_database else tables["ratings"].read()
-        )
+        if tallied:
+            counted = movies.with_rating_counts(reconciled, tallied.summary(), per_film=True)
+        else:
+            counted = movies.with_rating_counts(reconciled, ratings)
         table = tables["movies_with_ratings"]
         loads["movies_with_ratings"] = write_replace_rows(table.fitted(counted), table)
     release(reconciled)
+    if on_loaded:
+        for name, table in tables.items():
+            on_loaded(name, table)
+    if tallied:
+        tallied.release()
     return loads
 
 
@@ -121,18 +134,22 @@ def load_rating_files(path: str, table: Table, **options) -> LoadReport:
 def refresh_database(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Refresh all three tables from the parsed sources and report their rows and films."""
     target = target or Target(fresh_path(spark, "target"))
+    films = {}
+
+    def count_films(name: str, table: Table) -> None:
+        films[name] = table.count_distinct("movie_id" if name == "ratings" else "kaggle_id")
+
     loads = refresh_tables(
         wiki.load_records(spark, data_dir),
         catalogue.load_raw(spark, data_dir),
         load_ratings(spark, data_dir),
         target,
         with_rating_counts=True,
+        on_loaded=count_films,
     )
 
     def summary(name: str, load: LoadReport) -> tuple[str, int, int, int]:
-        film = "movie_id" if name == "ratings" else "kaggle_id"
-        n_films = open_table(spark, target, name).count_distinct(film)
-        return name, load.written_rows, load.stored_rows, n_films
+        return name, load.written_rows, load.stored_rows, films[name]
 
     schema = "table_name string, expected_rows long, stored_rows long, n_films long"
     return small_table(spark, [summary(name, load) for name, load in loads.items()], schema)

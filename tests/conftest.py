@@ -76,6 +76,7 @@ def shuffles_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
             sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
             sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
             max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+            sum(task["Input Metrics"]["Records Read"] for task in tasks),
         )
 
     return run

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 
 
 class Shuffles(NamedTuple):
-    """What a step shuffled in all, and the most rows that one of its tasks received."""
+    """What a step shuffled in all, the most rows that one task received, and the rows it read."""
 
     n_bytes: int
     n_rows: int
     largest_task: int
+    rows_read: int
 
 
 def sample_dir(scale: str) -> str:

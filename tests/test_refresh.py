@@ -9,11 +9,13 @@ from pyspark.errors import AnalysisException
 
 from tablewash import cli
 from tablewash.errors import ConversionError, LoadError, MissingInputError, RejectedFileError
-from tablewash.plans import catalogue, refresh, wiki
+from tablewash.plans import catalogue, movies_sql, refresh, refresh_sql, wiki
 from tablewash.plans.fields import MOVIE_COLUMNS
+from tablewash.sinks.folder import FolderTable
 from tablewash.sinks.targets import Target, open_table
+from tests import odd_tables
 from tests.odd_tables import HEADER, RATING_HEADER, page
-from tests.support import assert_same_rows, values
+from tests.support import assert_matches_sql, assert_same_rows, values, write_tables
 
 # A made-up delivery with a film scraped twice, two broken files and a row that does not convert.
 FILES = {
@@ -84,6 +86,41 @@ def test_a_run_that_stopped_between_tables_is_made_good_by_the_next(
     assert_same_rows(stored, [(1, 2), (2, 0)])
 
 
+def test_a_refresh_reads_the_stored_ratings_once(spark, shuffles_of, target, tmp_path):
+    rated = [{"user_id": at, "movie_id": at % 9, "rating": at % 11 / 2} for at in range(20_000)]
+    data_dir = write_tables(tmp_path, **{**odd_tables.TABLES, "ratings": rated})
+    report, work = shuffles_of(lambda: refresh.refresh_database(spark, data_dir, target))
+    assert_matches_sql(report, refresh_sql.REFRESH_DATABASE, data_dir)
+    assert work.rows_read < 2.1 * len(rated)
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_ratings_without_a_film_or_a_value_are_counted_too(
+    spark, configure, target, tmp_path, broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast})
+    rows = [(1, 1, 4.0), (1, 1, 4.0), (None, 1, 4.0), (1, None, 4.0), (None, None, None)]
+    rows += [(1, 2, None), (1, 3, float("nan")), (1, 4, 3.25), (None, 5, 5.0)]
+    rated = [dict(zip(("user_id", "movie_id", "rating"), row, strict=True)) for row in rows]
+    data_dir = write_tables(tmp_path, **{**odd_tables.TABLES, "ratings": rated})
+    assert ("ratings", 9, 9, 5) in refresh.refresh_database(spark, data_dir, target).collect()
+    stored = open_table(spark, target, "movies_with_ratings").read()
+    assert_matches_sql(stored, movies_sql.MOVIES_WITH_RATINGS, data_dir)
+
+
+def test_ratings_lost_in_the_target_end_the_job(spark, odd, target, monkeypatch):
+    replace = FolderTable.replace
+
+    def lose_ratings(table, rows):
+        replace(table, rows.limit(1) if table.name == "ratings" else rows)
+        return rows.count()
+
+    monkeypatch.setattr(FolderTable, "replace", lose_ratings)
+    with pytest.raises(LoadError, match="ratings holds 1 rows"):
+        refresh.refresh_database(spark, odd, target)
+    assert not open_table(spark, target, "movies_with_ratings").exists()
+
+
 def test_nothing_is_written_if_an_input_is_missing_or_fails_a_strict_run(spark, paths, target):
     scraped, metadata, ratings = paths
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -20,6 +20,7 @@ from tablewash.operators.dedupe import sum_by_key
 from tablewash.sinks import loading
 from tablewash.sinks.folder import Batch, FolderTable
 from tablewash.sinks.merging import MergedTable
+from tablewash.sinks.tallied import TalliedTable
 from tablewash.sinks.targets import Target, open_table
 from tests.support import assert_same_rows
 
@@ -296,6 +297,16 @@ def test_a_bulk_load_without_files_changes_nothing(folder, load_csv, tmp_path):
     assert folder.count() == 6
 
 
+def test_a_tally_follows_the_writes(spark, table):
+    df = spark.createDataFrame([(1, 5), (1, 6), (None, 7)], "k bigint, x bigint")
+    tallied = TalliedTable(table, "k", lambda rows: rows.groupBy("k").count().toDF("k", "n_rows"))
+    assert [loading.write_append(df, tallied).stored_rows for _ in range(2)] == [3, 6]
+    assert (tallied.count_distinct("k"), tallied.count_distinct("x")) == (1, 3)
+    assert_same_rows(tallied.summary(), [(1,), (None,)])
+    assert loading.write_replace_rows(df.limit(0), tallied).stored_rows == 0
+    assert tallied.count_distinct("k") == 0
+
+
 def test_copies_are_compared_by_how_often_each_row_occurs(spark):
     def rows(*numbers):
         return spark.createDataFrame([(number,) for number in numbers], "x int")
