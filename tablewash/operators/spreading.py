Read each stored copy once in verify_ratings_load

Symptom: verify_ratings_load read 66 million rows in 11 scans to write and compare three copies of 6 million ratings.
Evidence: compare_rows scanned the source and every copy twice. The first pass, 24 million rows, only chose the number of tasks and found very frequent rows.
Fix: When all sides are stored tables within a factor of two in size, make that plan from the source alone, scaled by the sizes. Other inputs are measured as before, and every stored row is still compared.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 687 -> 477 s, shuffle 4.31 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 4.59 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3023 -> 2533 s, shuffle 26.91 -> 27.04 GB, spill 0.00 -> 0.00 GB, read 39.60 -> 27.56 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 485 -> 520 s, shuffle 4.17 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.67 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -41,20 +41,21 @@ def summarise_by_key(
     keys: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
     measured_on: DataFrame | None = None,
+    times: float = 1.0,
 ) -> DataFrame:
     """``summarise(df)`` in bounded tasks, for aggregations that treat each key on its own.
 
     Keys frequent enough to fill a task are not dealt: they are few, so Spark reduces them where
     they lie. A sample decides which way a key takes, and never the result. It is drawn from
-    ``measured_on``, if that has the same keys as often and is cheaper to read.
+    ``measured_on``, if that is cheaper to read and ``df`` has its keys about ``times`` as often.
     """
     spark, types = df.sparkSession, dict(df.dtypes)
     # Spark groups by maps but refuses to hash them.
     hashed = [column(key) for key in keys if "map<" not in types[key]]
     if not hashed:
         return summarise(df)
-    digest, share = F.xxhash64(*hashed), min(1.0, _SAMPLES_PER_TASK / task_rows(spark))
-    sample = (df if measured_on is None else measured_on).sample(share, seed=0)
+    digest, share = F.xxhash64(*hashed), min(1 / times, _SAMPLES_PER_TASK / task_rows(spark))
+    sample = (df if measured_on is None else measured_on).sample(share * times, seed=0)
     counts = sample.groupBy(digest.alias("digest")).count()
     fills_task = F.col("count") > share * task_rows(spark) / 2
     n_sampled, frequent = counts.agg(

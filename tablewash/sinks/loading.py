@@ -25,6 +25,9 @@ from tablewash.workspace import materialize, release, shared_folder
 # A restarted bulk load repeats at most this much input, or one file if that is larger.
 CHUNK_BYTES = 1024**4
 
+# Another writer or codec can change the size of the same rows by about this factor.
+_SIZE_SPREAD = 2
+
 
 class LoadReport(NamedTuple):
     """The result of a load. ``outcome`` is 'created', 'appended' or 'replaced'."""
@@ -128,7 +131,8 @@ def compare_rows(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFram
 
     One row per copy (``target``): ``expected_rows``, ``stored_rows``, ``missing_rows``,
     ``surplus_rows`` and ``ok``. The source and all copies share one shuffle, into as many tasks as
-    their rows need.
+    their rows need. If all are stored tables of a like size, those tasks are planned from the
+    source alone, and each copy is read once.
     """
     tagged = source.withColumn("_side", F.lit(0))
     for side, copy in enumerate(copies.values(), start=1):
@@ -151,11 +155,23 @@ def compare_rows(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFram
         )
         for side, name in enumerate(copies, start=1)
     ]
-    tallies = summarise_by_key(tagged, source.columns, tally)
+    sizes = [_stored_bytes(side) for side in (source, *copies.values())]
+    measured_on, times = tagged, 1.0
+    if all(sizes) and max(sizes) <= _SIZE_SPREAD * min(sizes):
+        # A larger copy may have more rows, while a smaller one may only be packed better.
+        measured_on, times = tagged.filter("_side = 0"), sum(max(n / sizes[0], 1) for n in sizes)
+    tallies = summarise_by_key(tagged, source.columns, tally, measured_on, times)
     report = tallies.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
     return report.withColumn("ok", F.expr("missing_rows = 0 AND surplus_rows = 0"))
 
 
+def _stored_bytes(df: DataFrame) -> int | None:
+    """The size of a table that is read as it is stored, if Spark knows it without a scan."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    size = plan.stats().sizeInBytes()
+    return size if plan.children().isEmpty() and size < plan.conf().defaultSizeInBytes() else None
+
+
 def _chunks(listing: DataFrame, header_bytes: int, chunk_bytes: int) -> list[_Chunk]:
     """Consecutive files of about ``chunk_bytes`` in all. A file that cannot be loaded raises."""
     size = F.col("n_bytes")

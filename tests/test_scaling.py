@@ -192,6 +192,44 @@ def test_copies_are_compared_in_tasks_of_bounded_size(spark, configure, shuffles
     assert shuffles.largest_task < 6000
 
 
+def test_copies_of_about_the_right_size_are_read_once(spark, configure, shuffles_of):
+    configure({TASK_ROWS_SETTING: "4000"})
+    rows = spark.range(30_000).selectExpr("if(id % 100 = 0, NULL, id) AS `a.b`", "0.5D AS rating")
+    source = workspace.materialize(rows)
+    damaged = {"cut": rows.dropna(subset="`a.b`"), "retried": rows.union(rows.limit(150))}
+    copies = {name: workspace.materialize(copy) for name, copy in damaged.items()}
+    report, work = shuffles_of(lambda: compare_rows(source, copies).collect())
+    assert_same_rows(
+        report, [("cut", 30_000, 29_700, 300, 0, False), ("retried", 30_000, 30_150, 0, 150, False)]
+    )
+    assert work.rows_read == 2 * 30_000 + 29_700 + 30_150
+    assert work.largest_task < 6000
+
+
+def test_a_frequent_row_makes_no_large_task_in_a_copy_of_wider_types(spark, configure, shuffles_of):
+    configure({TASK_ROWS_SETTING: "4000"})
+    numbers = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS x")
+    source = workspace.materialize(numbers.selectExpr("x", "1 AS stars"))
+    copy = workspace.materialize(numbers.selectExpr("1L AS stars", "x"))
+    report, work = shuffles_of(lambda: compare_rows(source, {"wide": copy}).collect())
+    assert_same_rows(report, [("wide", 30_000, 30_000, 0, 0, True)])
+    assert work.largest_task < 6000
+
+
+@pytest.mark.parametrize("stored", [True, False])
+@pytest.mark.parametrize("n_rows", [0, 100])
+def test_a_copy_unlike_its_source_makes_no_large_task(
+    spark, configure, shuffles_of, stored, n_rows
+):
+    configure({TASK_ROWS_SETTING: "4000"})
+    copy = workspace.materialize(spark.range(40_000).selectExpr("if(id < 20000, id, NULL) AS x"))
+    source = copy.filter(f"x < {n_rows}")
+    source = workspace.materialize(source) if stored else source
+    report, work = shuffles_of(lambda: compare_rows(source, {"wrong": copy}).collect())
+    assert_same_rows(report, [("wrong", n_rows, 40_000, 0, 40_000 - n_rows, False)])
+    assert work.largest_task < 6000
+
+
 def test_viewers_are_profiled_in_tasks_of_bounded_size(spark, configure, shuffles_of, tmp_path):
     configure({TASK_ROWS_SETTING: "2000"})
     rated = [
