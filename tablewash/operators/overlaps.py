@@ -130,7 +130,9 @@ def _with_floors(ranked: DataFrame, members: DataFrame) -> DataFrame:
         F.count("*").alias("size"), F.max("reach_rank").alias("reach_rank")
     )
     reaches = ranked.selectExpr("rank AS reach_rank", "n_rows AS reach")
-    sets = left_enrich(ranked.join(sizes, "rank"), reaches, ["reach_rank"])
+    # Spark would broadcast all sets by the size of their files, a fraction of their memory.
+    sized = ranked.hint("merge").join(sizes, "rank")
+    sets = left_enrich(sized, reaches.hint("merge"), ["reach_rank"])
     floor = "coalesce(1 / (size + reach - 1), 0) AS floor"
     return sets.selectExpr("set_id", "rank", "size", "parts", floor)
 

@@ -10,6 +10,7 @@ import pytest
 from tablewash.operators import overlaps
 from tablewash.operators.overlaps import top_overlaps
 from tablewash.operators.spreading import TASK_ROWS_SETTING
+from tablewash.workspace import materialize
 from tests.support import assert_same_rows
 
 
@@ -94,3 +95,12 @@ def test_repeats_and_a_member_of_all_sets_do_not_mislead(spark, configure, tile_
 def test_sets_that_share_nothing_give_no_rows(spark, rows):
     df = spark.createDataFrame(rows, "film long, viewer long")
     assert top_overlaps(df, "film", "viewer", 3).collect() == []
+
+
+def test_the_table_of_all_sets_is_not_broadcast_for_the_floors(spark, capsys):
+    pairs = spark.range(100).selectExpr("id % 7 AS set_id", "id % 10 AS member")
+    ranked = materialize(overlaps._ranked_sets(pairs, overlaps.TILE_WORK))
+    members = materialize(overlaps._sets_by_member(pairs, ranked, 3))
+    overlaps._with_floors(ranked, members).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
